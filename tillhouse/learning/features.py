@@ -1,5 +1,9 @@
-"""Features that several models share."""
+"""Features and fitting that several models share."""
 
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +30,10 @@ def with_group_mean(rows: DataFrame, key: str, known: Column, overall: float, na
     others = or_zero(F.col("_count") - known.isNotNull().cast("int"))
     mean = (others_sum + PRIOR_EXAMPLES * overall) / (others + PRIOR_EXAMPLES)
     return skew_safe_join(rows, sums, key, "left").select(*rows.columns, mean.alias(name))
+
+
+def fit_linear(learner: Estimator, training: DataFrame, features: Sequence[str]) -> Column:
+    """Fit a linear model and return its linear term as a plain expression, which needs no vectors to score."""
+    model = learner.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(training))
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))

@@ -6,15 +6,13 @@ distance. So a linear regression gets those measures, each also scaled by the de
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of
 from tillhouse.functions.money import or_zero
-from tillhouse.learning.features import customer_states, with_group_mean
+from tillhouse.learning.features import customer_states, fit_linear, with_group_mean
 from tillhouse.models.staging import Staging
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.sources.storage import materialize
@@ -42,14 +40,9 @@ def predict_freight(staging: Staging, cutoff: date) -> DataFrame:
     }
     sizes |= {f"{name}_by_distance": size * F.col("usual_freight") for name, size in sizes.items()}
     features = with_group_mean(examples, "state", past_freight, overall, "usual_freight").withColumns(sizes)
-    learner = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["usual_freight", "price", *sizes], outputCol="features"),
-            LinearRegression(labelCol="freight_value", solver="normal", regParam=1e-3),
-        ]
-    )
-    predicted = learner.fit(features.where("is_past")).transform(features.where("NOT is_past"))
-    return predicted.select(*_ITEM, F.greatest("prediction", F.lit(0.0)).alias("predicted_freight"))
+    learner = LinearRegression(labelCol="freight_value", solver="normal", regParam=1e-3)
+    predicted = fit_linear(learner, features.where("is_past"), ["usual_freight", "price", *sizes])
+    return features.where("NOT is_past").select(*_ITEM, F.greatest(predicted, F.lit(0.0)).alias("predicted_freight"))
 
 
 def _examples(staging: Staging, cutoff: date) -> DataFrame:

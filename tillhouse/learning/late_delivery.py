@@ -6,17 +6,14 @@ over and how long the carrier usually takes to its state. Those habits are learn
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.fulfilment import is_late
 from tillhouse.functions.dates import date_of, days_between
 from tillhouse.functions.money import or_zero
-from tillhouse.learning.features import customer_states, with_group_mean
+from tillhouse.learning.features import customer_states, fit_linear, with_group_mean
 from tillhouse.models.staging import Staging
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.rows import repeated_values
@@ -44,15 +41,10 @@ def predict_late_deliveries(staging: Staging, cutoff: date) -> DataFrame:
         return examples.where("NOT is_past").select("order_id", "is_late", base_rate.alias("late_probability"))
 
     features = materialize(_features(examples, staging.order_items, past.handling, past.transit), "features")
-    learner = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-            LogisticRegression(regParam=1e-3, tol=1e-4),
-        ]
-    )
-    model = learner.fit(features.where("is_past").withColumn("label", F.col("is_late").cast("double")))
-    scored = model.transform(features.where("NOT is_past"))
-    return scored.select("order_id", "is_late", vector_to_array("probability")[1].alias("late_probability"))
+    labelled = features.where("is_past").withColumn("label", F.col("is_late").cast("double"))
+    log_odds = fit_linear(LogisticRegression(regParam=1e-3, tol=1e-4), labelled, _FEATURES)
+    probability = 1 / (1 + F.exp(-log_odds))
+    return features.where("NOT is_past").select("order_id", "is_late", probability.alias("late_probability"))
 
 
 def _examples(staging: Staging, cutoff: date) -> DataFrame:
