@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_tables
+from tests.simulated_shop import simulated_shop
 from tests.support import write_tables
 from tillhouse.session import start_session
 
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         "tillhouse-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -33,6 +35,16 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def shop_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("shop"), **simulated_shop())
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
@@ -41,3 +53,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def data_dir(request):
+    """The input folder whose fixture a test names as its parameter."""
+    return request.getfixturevalue(request.param)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tillhouse.definitions import sql_definition
 from tillhouse.schemas import INTEGER, NUMBER, RAW_SCHEMAS, TEXT, TIME
 
 _FEED = {"update_id": INTEGER, "changed_at": TIME, "sent_at": TIME}
@@ -54,9 +55,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def run_sql(data_dir: str, query: str) -> pa.Table:
+def run_sql(data_dir: str, text: str) -> pa.Table:
     with connect(data_dir) as connection:
-        return connection.sql(query).to_arrow_table()
+        return connection.sql(text).to_arrow_table()
+
+
+def query(data_dir: str, text: str, definition: str) -> pa.Table:
+    """Run SQL that reads one of the library's SQL definitions by its name."""
+    return run_sql(data_dir, f"WITH {definition} AS ({sql_definition(definition)}) FROM ({text})")
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
