@@ -7,7 +7,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.definitions import sql_definition
 from tillhouse.schemas import INTEGER, NUMBER, RAW_SCHEMAS, TEXT, TIME
@@ -40,6 +41,15 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """The same rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), input_schema(name))
+
+
+def input_schema(name: str) -> StructType:
+    return StructType.fromDDL(", ".join(f"{column} {kind}" for column, kind in INPUT_SCHEMAS[name].items()))
+
+
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     """Write an input folder. The tables that are not given are empty."""
     for name in INPUT_SCHEMAS:

@@ -27,7 +27,7 @@ def buyer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer ids that belong to one person, following merged accounts in the customers and their feed."""
-    customers = Staging.from_folder(spark, data_dir).customers
+    customers = Staging.from_folder(spark, data_dir, "customers").customers
     return buyers.identity_groups(customers, read_input(spark, data_dir, "customer_updates"))
 
 
@@ -38,18 +38,18 @@ def product_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are repeatedly bought in one order, with their lift."""
-    return products.bought_together(Staging.from_folder(spark, data_dir).order_items)
+    return products.bought_together(Staging.from_folder(spark, data_dir, "order_items").order_items)
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set of categories that at least 0.5% of orders, and at least five, contain."""
-    staging = Staging.from_folder(spark, data_dir)
+    staging = Staging.from_folder(spark, data_dir, "order_items", "products")
     return products.frequent_category_sets(staging.order_items, staging.products)
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts, orders and installments by purchase month and payment type."""
-    staging = Staging.from_folder(spark, data_dir)
+    staging = Staging.from_folder(spark, data_dir, "order_payments", "orders")
     return payments.payment_mix(staging.order_payments, staging.orders)
 
 
@@ -63,19 +63,19 @@ def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery times and late deliveries by purchase month and customer state."""
-    staging = Staging.from_folder(spark, data_dir)
+    staging = Staging.from_folder(spark, data_dir, "orders", "customers")
     return fulfilment.delivery_performance(staging.orders, staging.customers)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, cancellations and missed shipping deadlines of every seller."""
-    staging = Staging.from_folder(spark, data_dir)
+    staging = Staging.from_folder(spark, data_dir, "order_items", "orders")
     return fulfilment.seller_scorecard(staging.order_items, staging.orders)
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders waiting for delivery, and the overdue ones, at the end of each day."""
-    return fulfilment.open_order_backlog(Staging.from_folder(spark, data_dir).orders)
+    return fulfilment.open_order_backlog(Staging.from_folder(spark, data_dir, "orders").orders)
 
 
 def approx_orders_and_buyers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -91,4 +91,4 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and sellers with at least a thousandth of all units, with estimated counts."""
-    return estimates.best_sellers(Staging.from_folder(spark, data_dir).order_items)
+    return estimates.best_sellers(Staging.from_folder(spark, data_dir, "order_items").order_items)

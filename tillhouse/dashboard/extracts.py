@@ -8,9 +8,16 @@ from tillhouse.functions.dates import is_weekend, month_start
 from tillhouse.models.sales import BUYER, Sales, line_cents
 from tillhouse.models.selection import EVERYTHING, Selection
 from tillhouse.operators.rows import repeat_rows
+from tillhouse.operators.subtotals import subtotals
 
 CUBE_AXES = ("month", "state", "category")
 
+_GROUPINGS = (
+    (), ("month",), ("month", "state"), CUBE_AXES,
+    ("state",), ("state", "category"),
+    ("category",), ("category", "month"),
+)
+
 
 def sales_detail(sales: Sales, selection: Selection = EVERYTHING) -> DataFrame:
     """One row per sale with its date, buyer, state and category."""
@@ -36,12 +43,8 @@ def sales_cube(sales: Sales, selection: Selection = EVERYTHING) -> DataFrame:
     The ``by_*`` flags tell a subtotal from a group whose value is null. The grand total is always there.
     """
     lines = sales.lines("state", "category", selection=selection).withColumn("month", month_start("full_date"))
-    cube = lines.cube(*CUBE_AXES).agg(
-        *((F.grouping(axis) == 0).alias(f"by_{axis}") for axis in CUBE_AXES),
-        F.sum(line_cents("price")).alias("revenue_cents"),
-        F.sum(line_cents("freight_value")).alias("freight_cents"),
-        F.count_distinct("order_id").alias("orders"),
-    )
+    amounts = {"revenue_cents": line_cents("price"), "freight_cents": line_cents("freight_value")}
+    cube = subtotals(lines, _GROUPINGS, "order_id", "orders", amounts)
     flags = {f"by_{axis}": F.lit(False) for axis in CUBE_AXES}
     complete = with_zero_row(cube, **flags, **dict.fromkeys(CUBE_AXES, F.lit(None)))
     return complete.select(*flags, *CUBE_AXES, "revenue", "freight", "orders")

@@ -44,7 +44,7 @@ HOLIDAY_SEASON = {
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states and the range of purchase dates that the dashboard's filters offer."""
-    staging = Staging.from_folder(spark, data_dir)
+    staging = Staging.from_folder(spark, data_dir, "customers", "orders")
     return panels.filter_options(customer_dimension(staging.customers), date_dimension(staging.orders))
 
 

@@ -1,5 +1,8 @@
 """Column expressions for keys, text, dates, money and CSV fields. All of them run inside the JVM."""
 
+import json
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +17,16 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """Quote a name for use in SQL text, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | float | bool) -> str:
+    """Spell a text, number or truth value for use in SQL text, whatever characters it holds."""
+    if not isinstance(value, str):
+        return repr(value)
+    # Spark would put a setting in the place of ${name}, even inside quotes.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B") + "'"
+
+
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """A nested literal of a given type in one call, where ``lit`` would make one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -16,8 +16,10 @@ MISSING_MARKS = (
 )
 
 # Possessive repeats never backtrack, so fields of any length match in linear time and constant stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^,"\r\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_FIELD_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?,'
 
 _SPELLINGS = {
     INTEGER: r"\A *+[+-]?\d++ *+\z",
@@ -29,31 +31,48 @@ _SPELLINGS = {
 
 def is_record(text: str) -> str:
     """Whether a text is a list of fields, each either wholly quoted or free of quotes and line breaks."""
-    return f"({text} RLIKE r'{_RECORD}')"
+    return rf"({text} RLIKE r'\A{_RECORD}\z')"
+
+
+def split_file(text: str) -> str:
+    """The records of a text without their line ends. A line at which no record begins stands for itself."""
+    return rf"regexp_extract_all({text}, r'({_RECORD}|[^\n]*?)\r?(?:\n|\z)', 1)"
 
 
 def split_record(text: str) -> str:
-    """The fields of a record without their quoting, or null if the text is not a record."""
+    """The fields of a record without their outer quotes, or null if the text is not a record.
+
+    Inner quotes stay doubled until ``unescaped`` is applied to a field that is needed. Doing it for the
+    whole array would take a lambda, which Spark cannot compile with the rest of the stage.
+    """
     needs_care = rf"""contains({text}, '"') OR contains({text}, '\n') OR contains({text}, '\r')"""
-    fields = f"regexp_extract_all(concat({text}, ','), r'({_FIELD}),', 1)"
-    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     return (
         f"CASE WHEN NOT ({needs_care}) THEN split({text}, ',')"
-        f" WHEN {is_record(text)} THEN transform({fields}, f -> {unquoted}) END"
+        f" WHEN {is_record(text)} THEN regexp_extract_all(concat({text}, ','), r'{_FIELD_CONTENT}', 1) END"
     )
 
 
+def unescaped(field: str) -> str:
+    """The text of an element of ``split_record``."""
+    return f"""replace({field}, '""', '"')"""
+
+
 def is_missing(field: str) -> str:
     """Whether a field is absent or a missing-value mark."""
     marks = ", ".join(f"r'{mark}'" for mark in MISSING_MARKS)
     return f"coalesce({field} IN ({marks}), true)"
 
 
+def is_spelled_as(field: str, data_type: str) -> str:
+    """Whether a field has the form of a type. It may still be too large an integer or an impossible date."""
+    return f"({field} RLIKE r'{_SPELLINGS[data_type]}')"
+
+
 def read_as(field: str, data_type: str) -> str:
     """The value of a field in a type; null if it is missing or not spelled as that type."""
     if data_type == TEXT:
         return f"if({is_missing(field)}, NULL, {field})"
-    return f"if({field} RLIKE r'{_SPELLINGS[data_type]}', try_cast({field} AS {data_type}), NULL)"
+    return f"if({is_spelled_as(field, data_type)}, try_cast({field} AS {data_type}), NULL)"
 
 
 def is_unreadable(field: str, data_type: str) -> str:

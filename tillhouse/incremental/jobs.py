@@ -17,7 +17,7 @@ from tillhouse.incremental.facts import merge_changed_orders, order_partitioning
 from tillhouse.incremental.merge import VERSION, insert_new, merge_latest, monthly_batches, unversioned
 from tillhouse.models.marts import FACT, PURCHASE_MONTH, build_fact, customer_dimension, fact_partitioning
 from tillhouse.models.staging import Staging
-from tillhouse.sources.inputs import RawTables, read_input
+from tillhouse.sources.inputs import read_input
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.tables import StoredTable, store
 
@@ -28,7 +28,7 @@ RELOADED_MONTHS = (date(2024, 7, 1), date(2024, 8, 1))
 def orders_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the raw orders and merge the order feed into them month by month."""
     table = StoredTable.under(spark, target, "orders", order_partitioning())
-    table.replace(unversioned(RawTables(spark, data_dir)["orders"]))
+    table.replace(unversioned(read_input(spark, data_dir, "raw_orders")))
     for batch in _deliveries(spark, data_dir, "order_updates"):
         merge_latest(table, batch, "order_id")
     return table.read().drop("changed_at")
@@ -37,7 +37,7 @@ def orders_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
 def dim_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the customer dimension and merge the customer feed into it month by month."""
     table = StoredTable.under(spark, target, "dim_customer", customer_partitioning())
-    table.replace(unversioned(customer_dimension(Staging.from_folder(spark, data_dir).customers)))
+    table.replace(unversioned(customer_dimension(Staging.from_folder(spark, data_dir, "customers").customers)))
     for batch in _deliveries(spark, data_dir, "customer_updates"):
         upsert_customers(table, batch)
     return table.read().drop("changed_at")
@@ -45,7 +45,7 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str, target: str | None =
 
 def dim_customer_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every address that each customer has had, with the period for which it was valid."""
-    customers = Staging.from_folder(spark, data_dir).customers
+    customers = Staging.from_folder(spark, data_dir, "customers").customers
     history = address_history(customers, read_input(spark, data_dir, "customer_updates"))
     return store(history, target, "dim_customer_history")
 

@@ -48,7 +48,7 @@ def merge_latest(
     winning updates into table rows, any number for each. Only partitions that lose or gain rows are
     rewritten; of the others, just the key and version are read. Returns the number of updates applied.
     """
-    stored, partition = table.scan(), table.partitioning.column
+    stored, partition = table.scan(), table.partition_column
     affected = skew_safe_join(stored, updates.select(key).distinct(), key, "left_semi").groupBy(key).agg(
         F.min(F.struct(*version)).alias("_stored_version"), F.collect_set(partition).alias("_partitions")
     )

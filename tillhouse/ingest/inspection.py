@@ -8,10 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import constant
 from tillhouse.functions.csv_fields import is_unreadable
 from tillhouse.operators.rows import union_all
 from tillhouse.quality.raw_suites import RAW_SUITES
-from tillhouse.schemas import MONEY_COLUMNS, NUMBER, RAW_SCHEMAS, TEXT
+from tillhouse.schemas import BOOLEAN, INTEGER, MONEY_COLUMNS, NUMBER, RAW_SCHEMAS, TEXT, TIME
 from tillhouse.session import small_frame
 from tillhouse.sources.csv_records import CsvRecords
 
@@ -70,18 +71,20 @@ def screen_records(records: CsvRecords, schemas: Mapping[str, Mapping[str, str]]
     The first reason that applies is given: ``unknown_file``, ``malformed``, ``short``, or ``bad_value``
     with the leftmost unreadable field in ``column_name``.
     """
-    slots = [
-        f"if(table_name = '{table}' AND {is_unreadable(records.field(name), kind)}, {records.slot(name)}, NULL)"
+    types = {
+        table: [[columns.get(name, TEXT) for name in names] for names in records.layouts]
         for table, columns in schemas.items()
-        for name, kind in columns.items()
-        if kind != TEXT
-    ]
-    judged = records.split().selectExpr("*", f"least(int(NULL), NULL, {', '.join(slots)}) AS bad_slot")
+    }
+    expected = constant(types, "map<string, array<array<string>>>")[F.col("table_name")][F.col("layout")]
+    cases = " ".join(f"WHEN '{kind}' THEN {is_unreadable('field', kind)}" for kind in (INTEGER, NUMBER, TIME, BOOLEAN))
+    unreadable = f"zip_with(fields, expected, (field, kind) -> CASE kind {cases} END)"
+    judged = records.split().withColumn("expected", expected)
+    judged = judged.selectExpr("*", f"int(array_position({unreadable}, true)) - 1 AS bad_slot")
     reason = (
-        F.when(~F.col("table_name").isin(list(schemas)), "unknown_file")
+        F.when(F.col("expected").isNull(), "unknown_file")
         .when(F.col("is_malformed"), "malformed")
         .when(F.col("is_short"), "short")
-        .when(F.col("bad_slot").isNotNull(), "bad_value")
+        .when(F.col("bad_slot") >= 0, "bad_value")
     )
     return judged.select(
         *records.rows.columns,
@@ -90,6 +93,18 @@ def screen_records(records: CsvRecords, schemas: Mapping[str, Mapping[str, str]]
     )
 
 
+def quarantine_records(records: CsvRecords, path: str) -> DataFrame:
+    """Write all records to ``outcome=accepted`` or ``outcome=quarantined`` below a path; return the latter.
+
+    One partitioned write judges each record once. Two filtered writes would parse everything twice.
+    """
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined").alias("outcome")
+    screened = screen_records(records).select(*FILE, "reason", "column_name", "header_line", "record_text", outcome)
+    screened.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(path)
+    stored = screened.sparkSession.read.schema(screened.schema).parquet(path)
+    return stored.where(F.col("outcome") == "quarantined").drop("outcome")
+
+
 def diff_snapshots(records: CsvRecords, columns: Mapping[str, str], key: str) -> DataFrame:
     """The keys ``added``, ``removed`` or ``changed`` between consecutive full exports of one table.
 

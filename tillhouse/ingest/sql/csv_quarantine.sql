@@ -3,7 +3,7 @@ WITH unreadable AS (
     SELECT record_id, arg_min(f.column_name, f.position) AS leftmost
     FROM record_fields f
     JOIN information_schema.columns c ON c.table_name = 'raw_' || f.table_name AND c.column_name = f.column_name
-    WHERE is_first AND as_text IS NOT NULL AND CASE c.data_type
+    WHERE as_text IS NOT NULL AND CASE c.data_type
         WHEN 'BIGINT' THEN as_integer IS NULL WHEN 'DOUBLE' THEN as_number IS NULL
         WHEN 'TIMESTAMP' THEN as_time IS NULL END
     GROUP BY record_id

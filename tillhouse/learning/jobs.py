@@ -11,7 +11,7 @@ from tillhouse.learning.freight import predict_freight
 from tillhouse.learning.late_delivery import predict_late_deliveries
 from tillhouse.learning.recommendations import purchases_before, recommend
 from tillhouse.learning.segments import segment_buyers
-from tillhouse.models.sales import StagedSales
+from tillhouse.models.sales import SALES_TABLES, StagedSales
 from tillhouse.models.staging import Staging
 
 TRAINING_CUTOFF = date(2024, 5, 1)
@@ -19,17 +19,17 @@ TRAINING_CUTOFF = date(2024, 5, 1)
 
 def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """For each order purchased from ``cutoff`` on, the probability of a late delivery and the real outcome."""
-    return predict_late_deliveries(Staging.from_folder(spark, data_dir), cutoff)
+    return predict_late_deliveries(Staging.from_folder(spark, data_dir, "orders", "customers", "order_items"), cutoff)
 
 
 def freight_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """For each item due from ``cutoff`` on, the freight it should cost and the freight it was charged."""
-    return predict_freight(Staging.from_folder(spark, data_dir), cutoff)
+    return predict_freight(Staging.from_folder(spark, data_dir, *SALES_TABLES), cutoff)
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for each product filed as unknown, and for held-out products to judge it by."""
-    return suggest_categories(Staging.from_folder(spark, data_dir).products)
+    return suggest_categories(Staging.from_folder(spark, data_dir, "products").products)
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Ten products per buyer that they had not bought by ``cutoff``, best first."""
-    return recommend(purchases_before(Staging.from_folder(spark, data_dir), cutoff))
+    return recommend(purchases_before(Staging.from_folder(spark, data_dir, *SALES_TABLES), cutoff))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,27 +12,27 @@ from tillhouse.sources.tables import store
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with short names for their five times."""
-    return Staging.from_folder(spark, data_dir).orders
+    return Staging.from_folder(spark, data_dir, "orders").orders
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with a trimmed zip prefix, a capitalised city and an upper-case state."""
-    return Staging.from_folder(spark, data_dir).customers
+    return Staging.from_folder(spark, data_dir, "customers").customers
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with a default category and corrected column names."""
-    return Staging.from_folder(spark, data_dir).products
+    return Staging.from_folder(spark, data_dir, "products").products
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order items whose price and freight are both at least zero."""
-    return Staging.from_folder(spark, data_dir).order_items
+    return Staging.from_folder(spark, data_dir, "order_items").order_items
 
 
 def stg_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments whose value is at least zero."""
-    return Staging.from_folder(spark, data_dir).order_payments
+    return Staging.from_folder(spark, data_dir, "order_payments").order_payments
 
 
 def dim_customer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

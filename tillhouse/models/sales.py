@@ -25,6 +25,7 @@ from tillhouse.schemas import UNKNOWN_CATEGORY
 from tillhouse.sources.storage import materialize
 
 BUYER = "customer_unique_id"
+SALES_TABLES = ("order_items", "orders", "customers", "products")
 TOTALS = ("revenue_cents", "freight_cents", "orders")
 
 _CUSTOMER_ATTRIBUTES = ("state", BUYER)
@@ -61,7 +62,7 @@ class StagedSales(Sales):
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "StagedSales":
         """The sales in the raw tables of an input folder."""
-        return cls(Staging.from_folder(spark, data_dir))
+        return cls(Staging.from_folder(spark, data_dir, *SALES_TABLES))
 
     def prepared_for_items(self, *of_customer: str) -> Callable[[DataFrame], DataFrame]:
         """A function from raw items to their lines, for many batches: the other tables are joined once."""

@@ -130,23 +130,23 @@ def require_stageable(raw: Mapping[str, DataFrame]) -> None:
 
 
 class Staging:
-    """The five staging views over a set of raw tables. A raw table is touched only when it is needed."""
+    """The staging views over a set of raw tables, which needs to hold only those whose views are used."""
 
     def __init__(self, raw: Mapping[str, DataFrame]):
         self.raw = raw
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Staging":
-        """The views over the raw tables of an input folder."""
-        return cls(RawTables(spark, data_dir))
+    def from_folder(cls, spark: SparkSession, data_dir: str, *tables: str) -> "Staging":
+        """The views over some raw tables of an input folder; without ``tables``, over all five."""
+        return cls(RawTables(spark, data_dir, *tables))
 
     def replacing(self, **raw: DataFrame) -> "Staging":
         """The same views with other rows in place of some raw tables."""
         return Staging(ChainMap(raw, self.raw))
 
     def models(self) -> dict[str, DataFrame]:
-        """All five views by their published names."""
-        return {staging_name(table): self._view(table) for table in STAGING_VIEWS}
+        """The views of all its raw tables by their published names."""
+        return {staging_name(table): self._view(table) for table in STAGING_VIEWS if table in self.raw}
 
     @property
     def orders(self) -> DataFrame:

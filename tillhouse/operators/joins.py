@@ -4,7 +4,8 @@ import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from tillhouse.functions import quoted
 
 _SPREAD = "_spread"
 
@@ -23,9 +24,8 @@ def skew_safe_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     seed = zlib.crc32(repr((left.columns, right.columns, how)).encode())
-    spread = F.hash(F.lit(seed), *keys)
-    joined = left.withColumn(_SPREAD, spread).join(right.withColumn(_SPREAD, spread), [_SPREAD, *keys], how)
-    return joined.drop(_SPREAD)
+    spread = f"hash({seed}, {', '.join(map(quoted, keys))}) AS {_SPREAD}"
+    return left.selectExpr("*", spread).join(right.selectExpr("*", spread), [_SPREAD, *keys], how).drop(_SPREAD)
 
 
 def lookup_key(rows: DataFrame, dimension: DataFrame, natural_id: str, key: str) -> DataFrame:

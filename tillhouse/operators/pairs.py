@@ -1,60 +1,63 @@
-"""Pairs of items that share at least two baskets, exact for baskets of any size.
+"""Pairs of items that share at least two baskets, exact for baskets and items of any size.
 
-Only baskets of bounded size are expanded into pairs, so that work is linear in their rows. A pair needs two
-baskets, so every other result lies in the overlap of two large ones. Large baskets are therefore never
-expanded: they are intersected to find those pairs, and probed to complete the counts.
+A row of a basket and an item is followed from whichever end is cheaper, as in Chiba and Nishizeki,
+"Arboricity and Subgraph Listing Algorithms" (1985). If the basket is small, or the item is in more baskets
+than the basket has items, the item is paired with the rarer items of the basket. Other rows are never
+expanded: a pair needs two baskets, so the large baskets are intersected to find pairs and probed to count.
 """
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_safe_join, with_group_totals
+from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.rows import repeated_values, union_all
 from tillhouse.sources.storage import materialize
 
-LARGEST_EXPANDED_BASKET = 500
+SMALL_BASKET = 500
 
 
-def repeated_pairs(members: DataFrame, largest_expanded: int = LARGEST_EXPANDED_BASKET) -> DataFrame:
+def repeated_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
     """From distinct, non-null (``basket``, ``item``) rows, the pairs ``item_a`` < ``item_b`` that recur.
 
     ``shared`` counts their common baskets, ``baskets_a`` and ``baskets_b`` all baskets of each.
-    ``members`` is read several times. ``largest_expanded`` affects the cost only, never the result.
+    ``members`` is read three times. ``small_basket`` affects the cost only, never the result.
     """
-    recurring = skew_safe_join(members, repeated_values(members, "item", "baskets"), "item")
-    entries = recurring.select("basket", F.struct("item", "baskets").alias("entry"))
-    sized = with_group_totals(entries, "basket", F.count("*").alias("size")).where(F.col("size") > 1)
-    is_large = F.col("size") > largest_expanded
+    in_company = skew_safe_join(members, repeated_values(members, "basket", "size"), "basket")
+    recurring = skew_safe_join(in_company, repeated_values(members, "item", "baskets"), "item")
+    # Entries compare by their number of baskets first, so the lesser of two is the rarer.
+    sized = recurring.select("basket", "size", F.struct("baskets", "item").alias("entry"))
+    is_expanded = F.col("size") <= F.greatest("entry.baskets", F.lit(small_basket))
     seen = Observation()
-    sized = materialize(sized.observe(seen, F.count_if(is_large).alias("large")), "baskets")
+    sized = materialize(sized.observe(seen, F.count_if(~is_expanded).alias("probed")), "baskets")
 
-    pairs = _count_by_expanding(sized.where(~is_large))
-    if seen.get["large"]:
-        pairs = _add_large_baskets(pairs, sized.where(is_large).drop("size"))
+    met = skew_safe_join(_entries_as(sized, "a"), _entries_as(sized.where(is_expanded), "b"), "basket")
+    pairs = met.where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    if seen.get["probed"]:
+        pairs = _add_large_baskets(pairs, sized.where(~is_expanded).drop("size"))
     return pairs.where(F.col("shared") > 1).selectExpr(
-        "a.item AS item_a", "b.item AS item_b", "shared", "a.baskets AS baskets_a", "b.baskets AS baskets_b"
+        "least(a.item, b.item) AS item_a",
+        "greatest(a.item, b.item) AS item_b",
+        "shared",
+        "if(a.item < b.item, a.baskets, b.baskets) AS baskets_a",
+        "if(a.item < b.item, b.baskets, a.baskets) AS baskets_b",
     )
 
 
-def _count_by_expanding(small: DataFrame) -> DataFrame:
-    baskets = small.groupBy("basket").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    firsts = baskets.select("entries", F.posexplode("entries").alias("place", "b"))
-    pairs = firsts.select(F.explode(F.slice("entries", 1, F.col("place"))).alias("a"), "b")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+def _add_large_baskets(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """Add the baskets that hold both items of a pair among ``large``, the rows that were not expanded."""
+    overlaps = skew_safe_join(large, large.withColumnRenamed("basket", "other"), "entry").where("basket < other")
+    overlapping = skew_safe_join(_entries_as(overlaps, "a"), _entries_as(overlaps, "b"), ["basket", "other"])
+    unseen = overlapping.where("a < b").select("a", "b", F.lit(0).alias("shared"))
+    candidates = materialize(_added_up(pairs, unseen), "pairs")
 
+    with_rarer = skew_safe_join(candidates, _entries_as(large, "a"), "a")
+    with_both = skew_safe_join(with_rarer, _entries_as(large, "b"), ["basket", "b"])
+    return _added_up(candidates, with_both.select("a", "b", F.lit(1).alias("shared")))
 
-def _add_large_baskets(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    def entries_as(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumnRenamed("entry", name)
 
-    def added_up(*counts: DataFrame) -> DataFrame:
-        return union_all(counts).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+def _entries_as(rows: DataFrame, name: str) -> DataFrame:
+    return rows.drop("size").withColumnRenamed("entry", name)
 
-    overlaps = skew_safe_join(large, large.withColumnRenamed("basket", "other"), "entry").where("basket < other")
-    overlapping = skew_safe_join(entries_as(overlaps, "a"), entries_as(overlaps, "b"), ["basket", "other"])
-    unseen = overlapping.where("a < b").select("a", "b", F.lit(0).alias("shared"))
-    candidates = materialize(added_up(pairs, unseen), "pairs")
 
-    with_first = skew_safe_join(candidates, entries_as(large, "a"), "a")
-    with_both = skew_safe_join(with_first, entries_as(large, "b"), ["basket", "b"])
-    return added_up(candidates, with_both.select("a", "b", F.lit(1).alias("shared")))
+def _added_up(*counts: DataFrame) -> DataFrame:
+    return union_all(counts).groupBy("a", "b").agg(F.sum("shared").alias("shared"))

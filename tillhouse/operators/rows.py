@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import literal
+
 _BLOCK = 10_000
 
 
@@ -17,7 +19,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table, also for an empty one: its name under ``label``, and ``n_rows``."""
     return union_all(
-        rows.agg(F.lit(name).alias(label), F.count("*").alias("n_rows")) for name, rows in tables.items()
+        rows.selectExpr(f"{literal(name)} AS {label}", "count(*) AS n_rows") for name, rows in tables.items()
     )
 
 

@@ -1,0 +1,42 @@
+"""Spreading known hot keys by hand, for stateful stream joins, which adaptive execution cannot split."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HOT_SHARE = 0.01
+HOT_ROWS = 1_000
+SALTS = 64
+
+_LEFT_SALT, _RIGHT_SALT = "_left_salt", "_right_salt"
+
+
+def hot_values(rows: DataFrame, column: str, share: float = HOT_SHARE, min_rows: int = HOT_ROWS) -> list:
+    """The non-null values that hold at least a share of the rows, so at most ``1 / share`` of them."""
+    threshold = max(share * rows.count(), min_rows)
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
+    return sorted(value for value, _ in counts.where(F.col("_rows") >= threshold).collect())
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, hot_left: Collection = (), hot_right: Collection = ()
+) -> DataFrame:
+    """The same rows as an inner join on ``key``.
+
+    Where a key is hot on one side, its rows there are dealt out over ``SALTS`` partitions, and its rows on
+    the other side are copied to each of them. Other keys are neither dealt out nor copied.
+    """
+
+    def salts(hot: Collection) -> Column:
+        return F.when(F.col(key).isin(list(hot)), SALTS).otherwise(1)
+
+    def dealt(hot: Collection, seed: int) -> Column:
+        return (F.rand(seed) * salts(hot)).cast("int")
+
+    def copied(hot: Collection) -> Column:
+        return F.explode(F.sequence(F.lit(0), salts(hot) - 1))
+
+    left = left.withColumn(_LEFT_SALT, dealt(hot_left, seed=1)).withColumn(_RIGHT_SALT, copied(hot_right))
+    right = right.withColumn(_RIGHT_SALT, dealt(hot_right, seed=2)).withColumn(_LEFT_SALT, copied(hot_left))
+    return left.join(right, [key, _LEFT_SALT, _RIGHT_SALT]).drop(_LEFT_SALT, _RIGHT_SALT)

@@ -7,12 +7,14 @@ Days without any order are taken for outages and teach nothing: a long gap stays
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import ColumnOrName
 from tillhouse.functions.dates import date_of
 from tillhouse.functions.money import cents, from_cents, or_zero, safe_ratio
 from tillhouse.models.staging import Staging
 from tillhouse.operators.calendars import fill_days
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.rows import union_all
+from tillhouse.sources.storage import materialize
 
 ALERT_SCORE = 5.0
 LEVEL_DAYS = 28
@@ -72,18 +74,24 @@ def score_days(daily: DataFrame) -> DataFrame:
     deviation in standard errors of a count, so that small and large states can share one threshold.
     Defects are reported as shares of the day's orders.
     """
+    # The weights have one row per calendar day.
     days = daily.join(F.broadcast(_day_weights(daily)), "full_date")
     weight, orders, revenue = F.col("weight"), F.col("orders"), F.col("revenue")
+    days = days.withColumns(
+        {
+            "recent_weight": _past_sum(F.when(F.col("is_open"), weight), LEVEL_DAYS, *_SERIES),
+            "recent_orders": _past_sum(orders, LEVEL_DAYS, *_SERIES),
+            **{
+                f"past_{name}": _past_sum(F.col(name), PATTERN_DAYS, *_SERIES)
+                for name in ("orders", "revenue", "squared_values", *_DEFECTS)
+            },
+        }
+    )
 
-    def past(value: Column, n_days: int) -> Column:
-        return F.sum(value).over(_earlier_open_days(n_days, *_SERIES))
-
-    open_weight = past(F.when(F.col("is_open"), weight), LEVEL_DAYS)
-    expected_orders = safe_ratio(past(orders, LEVEL_DAYS), open_weight) * weight
-    past_orders, past_revenue = past(orders, PATTERN_DAYS), past(revenue, PATTERN_DAYS)
-    expected_revenue = expected_orders * safe_ratio(past_revenue, past_orders)
+    expected_orders = safe_ratio("recent_orders", "recent_weight") * weight
+    expected_revenue = expected_orders * safe_ratio("past_revenue", "past_orders")
     # A sum of orders of varying value scatters like a count of orders of this one value.
-    unit = safe_ratio(past(F.col("squared_values"), PATTERN_DAYS), past_revenue)
+    unit = safe_ratio("past_squared_values", "past_revenue")
     # One big order is no load fault, so a day's own order values may widen the unit.
     unit = F.greatest(unit, F.when(revenue > expected_revenue, safe_ratio("squared_values", revenue)))
 
@@ -97,17 +105,18 @@ def score_days(daily: DataFrame) -> DataFrame:
         ),
     ]
     for defect in _DEFECTS:
-        usual_share = safe_ratio(past(F.col(defect), PATTERN_DAYS), past_orders)
+        usual_share = safe_ratio(f"past_{defect}", "past_orders")
         excess = F.greatest(_deviation(F.col(defect), usual_share * orders), F.lit(0.0))
         metrics.append(_metric(f"{defect}_rate", safe_ratio(defect, orders), usual_share, excess))
 
-    scored = days.withColumn("metrics", F.array(*metrics)).where(F.col("open_days_before") >= MIN_HISTORY_DAYS)
-    return scored.select("full_date", *_SERIES, F.inline("metrics"))
+    has_history = F.col("open_days_before") >= MIN_HISTORY_DAYS
+    return days.where(has_history).select("full_date", *_SERIES, F.inline(F.array(*metrics)))
 
 
 def load_alerts(staging: Staging, alert_score: float = ALERT_SCORE) -> DataFrame:
     """The scored metrics that lie at least ``alert_score`` standard errors from normal."""
-    alerts = score_days(daily_load_metrics(staging)).where(F.abs("score") >= alert_score)
+    daily = materialize(daily_load_metrics(staging), "daily-metrics")
+    alerts = score_days(daily).where(F.abs("score") >= alert_score)
     kind = F.when(F.col("score") > 0, "too_high").when(F.col("observed") == 0, "missing").otherwise("too_low")
     return alerts.withColumn("alert", kind)
 
@@ -118,16 +127,20 @@ def _day_weights(daily: DataFrame) -> DataFrame:
     shop = daily.where(F.col("scope") == "shop").withColumn("is_open", F.col("orders") > 0)
     shop = shop.withColumn("open_days_before", F.count_if("is_open").over(so_far))
 
-    open_orders = F.when(F.col("is_open"), F.col("orders"))
-    same_weekday = _earlier_open_days(PATTERN_DAYS, F.dayofweek("full_date"))
-    on_weekday = or_zero(F.sum(open_orders).over(same_weekday))
-    if_even = F.count(open_orders).over(same_weekday) * F.avg(open_orders).over(_earlier_open_days(PATTERN_DAYS))
-    weight = (on_weekday + _WEEKDAY_PRIOR_ORDERS) / (or_zero(if_even) + _WEEKDAY_PRIOR_ORDERS)
+    orders, open_day, weekday = F.col("orders"), F.col("is_open").cast("int"), F.dayofweek("full_date")
+    per_day = safe_ratio(_past_sum(orders, PATTERN_DAYS), _past_sum(open_day, PATTERN_DAYS))
+    if_even = or_zero(per_day * _past_sum(open_day, PATTERN_DAYS, weekday))
+    weight = (_past_sum(orders, PATTERN_DAYS, weekday) + _WEEKDAY_PRIOR_ORDERS) / (if_even + _WEEKDAY_PRIOR_ORDERS)
     return shop.select("full_date", "is_open", "open_days_before", weight.alias("weight"))
 
 
-def _earlier_open_days(n_days: int, *series):
-    return Window.partitionBy(*series).orderBy("open_days_before").rangeBetween(-n_days, -1)
+def _past_sum(value: Column, n_days: int, *series: ColumnOrName) -> Column:
+    """The sum over the last open days as a difference of running sums; a sliding frame is added anew per row."""
+    in_order = Window.partitionBy(*series).orderBy("open_days_before")
+    until_yesterday, until_first_day = (
+        or_zero(F.sum(value).over(in_order.rangeBetween(Window.unboundedPreceding, -back))) for back in (1, n_days + 1)
+    )
+    return until_yesterday - until_first_day
 
 
 def _deviation(count: Column, expected: Column) -> Column:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.marts import FACT, Marts, build_fact
+from tillhouse.models.sales import SALES_TABLES
 from tillhouse.models.staging import Staging
 from tillhouse.quality import anomalies, expectations
 from tillhouse.quality.model_checks import MODEL_CHECKS, broken_links, check_models, require_checks_passed
 from tillhouse.quality.profile import profile_columns
 from tillhouse.quality.quarantine import quarantine_raw_rows
-from tillhouse.quality.raw_suites import failure_cases, require_suites_passed, validate_raw
+from tillhouse.quality.raw_suites import VALIDATED_TABLES, failure_cases, require_suites_passed, validate_raw
 from tillhouse.quality.reconciliation import reconcile_payments, reconcile_revenue
 from tillhouse.quality.rules import offending_rows, offending_values, only
 from tillhouse.quality.timeline import timeline_violations
@@ -40,8 +41,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order statuses and payment types outside their sets, with their numbers of rows."""
-    staging = Staging.from_folder(spark, data_dir)
-    models = {"stg_orders": staging.orders, "stg_order_payments": staging.order_payments}
+    models = Staging.from_folder(spark, data_dir, "orders", "order_payments").models()
     invalid = offending_values(models, only(MODEL_CHECKS, "accepted_values"))
     return invalid.selectExpr("table_name AS model", "column_name", "value AS value_field", "n_records")
 
@@ -53,12 +53,12 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose stage times contradict each other or their status."""
-    return timeline_violations(Staging.from_folder(spark, data_dir).orders)
+    return timeline_violations(Staging.from_folder(spark, data_dir, "orders").orders)
 
 
 def validate_raw_tables(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The verdicts of the three raw suites. With ``strict``, one ``QualityError`` names all that failed."""
-    verdicts = validate_raw(RawTables(spark, data_dir))
+    verdicts = validate_raw(RawTables(spark, data_dir, *VALIDATED_TABLES))
     if strict:
         verdicts = materialize(verdicts, "verdicts")
         require_suites_passed(verdicts.collect())
@@ -67,17 +67,19 @@ def validate_raw_tables(spark: SparkSession, data_dir: str, strict: bool = False
 
 def raw_failure_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that breaks a rule of the raw suites."""
-    return failure_cases(RawTables(spark, data_dir))
+    return failure_cases(RawTables(spark, data_dir, *VALIDATED_TABLES))
 
 
 def expectation_suites(spark: SparkSession, data_dir: str, suite_folder: str | None = None) -> DataFrame:
     """The observed value and verdict of each rule in a folder of JSON suites, by default the shipped ones."""
-    return expectations.evaluate(RawTables(spark, data_dir), expectations.load_suites(suite_folder))
+    rules = expectations.load_suites(suite_folder)
+    return expectations.evaluate(RawTables(spark, data_dir, *{rule.table for rule in rules}), rules)
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write accepted and rejected raw rows to separate tables below ``target`` and count them."""
-    return quarantine_raw_rows(RawTables(spark, data_dir), target or scratch_path(spark, "screened"))
+    raw = RawTables(spark, data_dir, *VALIDATED_TABLES)
+    return quarantine_raw_rows(raw, target or scratch_path(spark, "screened"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +89,12 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between raw item prices and dashboard revenue, by cause."""
-    return reconcile_revenue(Staging.from_folder(spark, data_dir))
+    return reconcile_revenue(Staging.from_folder(spark, data_dir, *SALES_TABLES))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order was billed next to what was paid for it."""
-    staging = Staging.from_folder(spark, data_dir)
+    staging = Staging.from_folder(spark, data_dir, "order_items", "order_payments")
     return reconcile_payments(staging.order_items, staging.order_payments)
 
 
@@ -100,7 +102,8 @@ def load_anomaly_alerts(
     spark: SparkSession, data_dir: str, alert_score: float = anomalies.ALERT_SCORE
 ) -> DataFrame:
     """The days on which a state's or the shop's volume, revenue or null rates suggest a broken load."""
-    return anomalies.load_alerts(Staging.from_folder(spark, data_dir), alert_score)
+    staging = Staging.from_folder(spark, data_dir, "orders", "customers", "order_items", "order_payments")
+    return anomalies.load_alerts(staging, alert_score)
 
 
 def _all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -1,11 +1,13 @@
 """Column rules and their evaluation. A null breaks only a not-null rule; text is compared exactly."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import literal, quoted
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.rows import repeated_values, union_all
 from tillhouse.session import small_frame
@@ -15,13 +17,13 @@ from tillhouse.session import small_frame
 class Rule:
     """A named demand on one column.
 
-    A value breaks it if ``suspects`` picks the value out, unless the rule is ``about_repeats`` and the
-    value occurs only once, or the rule has a ``parent`` (table and column) that holds the value.
+    A row breaks it if it meets the SQL condition ``suspect``, unless the rule is ``about_repeats`` and the
+    row's value occurs only once, or the rule has a ``parent`` (table and column) that holds the value.
     """
 
     name: str
     column: str
-    suspects: Callable[[Column], Column]
+    suspect: str
     about_repeats: bool = False
     parent: tuple[str, str] | None = None
 
@@ -31,27 +33,32 @@ RuleBook = Mapping[str, Sequence[Rule]]
 
 def not_null(column: str, name: str = "not_null") -> Rule:
     """Every row has a value."""
-    return Rule(name, column, F.isnull)
+    return Rule(name, column, f"{quoted(column)} IS NULL")
 
 
 def unique(column: str, name: str = "unique") -> Rule:
     """No value occurs twice."""
-    return Rule(name, column, F.isnotnull, about_repeats=True)
+    return Rule(name, column, _has_value(column), about_repeats=True)
 
 
 def accepted_values(column: str, values: Collection, name: str = "accepted_values") -> Rule:
-    """Every value is in a set."""
-    return Rule(name, column, lambda value: value.isNotNull() & ~value.isin(list(values)))
+    """Every value is in a set. A column that was loaded in another type fails the rule instead of the job."""
+    allowed = [value for value in values if value is not None]
+    if not allowed:
+        return Rule(name, column, _has_value(column))
+    kind = "string" if isinstance(allowed[0], str) else "double"
+    is_listed = f"try_cast({quoted(column)} AS {kind}) IN ({', '.join(f'{kind}({literal(v)})' for v in allowed)})"
+    return Rule(name, column, f"{_has_value(column)} AND ({is_listed}) IS NOT TRUE")
 
 
 def at_least(column: str, minimum: float, name: str = "at_least") -> Rule:
     """No number is below a bound. Text that is not a number is left to another rule."""
-    return Rule(name, column, lambda value: value.try_cast("double") < minimum)
+    return Rule(name, column, f"try_cast({quoted(column)} AS double) < {literal(minimum)}")
 
 
 def relationship(column: str, parent: str, parent_column: str | None = None) -> Rule:
     """Every value occurs in a column, by default of the same name, of a parent table."""
-    return Rule("relationships", column, F.isnotnull, parent=(parent, parent_column or column))
+    return Rule("relationships", column, _has_value(column), parent=(parent, parent_column or column))
 
 
 def only(rules: RuleBook, name: str) -> RuleBook:
@@ -65,6 +72,7 @@ def offending_values(tables: Mapping[str, DataFrame], rules: RuleBook) -> DataFr
 
     The columns are ``table_name``, ``column_name``, ``check_name``, ``value`` (as text) and ``n_records``.
     """
+    # The labels have one row per rule.
     return _tally(tables, rules).join(F.broadcast(_labels(tables, rules)), "rule_no").drop("rule_no")
 
 
@@ -73,39 +81,43 @@ def count_failures(tables: Mapping[str, DataFrame], rules: RuleBook) -> DataFram
     failures = _tally(tables, rules).groupBy("rule_no").agg(
         F.count("*").alias("n_values"), F.sum("n_records").alias("n_records")
     )
+    # The failures have at most one row per rule.
     return _labels(tables, rules).join(F.broadcast(failures), "rule_no", "left").drop("rule_no").fillna(0)
 
 
 def with_broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``broken_rules``: the positions in ``rules``, from 0, of the rules that each row breaks."""
-    columns = rows.columns
-    broken = []
+    marked, broken = rows, []
     for position, rule in enumerate(rules):
         if rule.parent:
             raise ValueError("a relationship needs its parent table; use orphans")
-        breaks = rule.suspects(F.col(rule.column))
+        breaks = rule.suspect
         if rule.about_repeats:
             count = f"_repeats_{position}"
-            rows = skew_safe_join(rows, repeated_values(rows, rule.column, count), rule.column, "left")
-            breaks &= F.col(count).isNotNull()
-        broken.append(F.when(breaks, position))
-    return rows.select(*columns, F.array_compact(F.array(*broken)).alias("broken_rules"))
+            marked = skew_safe_join(marked, repeated_values(rows, rule.column, count), rule.column, "left")
+            breaks = f"({breaks}) AND {count} IS NOT NULL"
+        broken.append(f"if({breaks}, {position}, NULL)")
+    return marked.selectExpr(*map(quoted, rows.columns), f"array_compact(array({', '.join(broken)})) AS broken_rules")
 
 
 def offending_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row once per rule that it breaks, with that rule's ``check_name`` and ``column_name``."""
     exploded = with_broken_rules(rows, rules).withColumn("_rule", F.explode("broken_rules"))
-    return exploded.select(
-        *rows.columns,
-        F.get(F.lit([rule.name for rule in rules]), "_rule").alias("check_name"),
-        F.get(F.lit([rule.column for rule in rules]), "_rule").alias("column_name"),
+    return exploded.selectExpr(
+        *map(quoted, rows.columns),
+        f"array({', '.join(literal(rule.name) for rule in rules)})[_rule] AS check_name",
+        f"array({', '.join(literal(rule.column) for rule in rules)})[_rule] AS column_name",
     )
 
 
 def orphans(children: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
     """The child rows whose non-null value in ``column`` occurs in no parent row."""
     known = parents.select(F.col(parent_column).alias(column)).distinct()
-    return skew_safe_join(children.where(F.col(column).isNotNull()), known, column, "left_anti")
+    return skew_safe_join(children.where(_has_value(column)), known, column, "left_anti")
+
+
+def _has_value(column: str) -> str:
+    return f"{quoted(column)} IS NOT NULL"
 
 
 def _numbered(rules: RuleBook) -> list[tuple[int, str, Rule]]:
@@ -127,32 +139,22 @@ def _tally(tables: Mapping[str, DataFrame], rules: RuleBook) -> DataFrame:
     A table contributes its suspect values under the numbers of its own rules, and its keys under the
     numbers of the rules that name it as parent. Counting starts map-side, so a hot value costs nothing.
     """
-    numbered = _numbered(rules)
-    entries: dict[str, list[tuple[int, bool, Column]]] = {}
-    for number, table, rule in numbered:
-        value = F.col(rule.column)
-        entries.setdefault(table, []).append((number, False, _entry(rule.suspects(value), value)))
+    entries: dict[str, list[str]] = defaultdict(list)
+    about_repeats = []
+    for number, table, rule in _numbered(rules):
+        entries[table].append(f"{number}, {rule.suspect}, string({quoted(rule.column)}), false")
         if rule.parent:
             parent, key = rule.parent
-            entries.setdefault(parent, []).append((number, True, _entry(F.isnotnull(key), F.col(key))))
-
-    def contribution(table: str) -> DataFrame:
-        numbers, as_parent, values = zip(*entries[table])
-        exploded = tables[table].select(F.posexplode(F.array(*values)).alias("slot", "entry"))
-        return exploded.where("entry IS NOT NULL").selectExpr(
-            f"array({', '.join(map(str, numbers))})[slot] AS rule_no",
-            f"array({', '.join(map(str, as_parent))})[slot] AS is_parent",
-            "entry.value",
-        )
-
-    counted = union_all(map(contribution, entries)).groupBy("rule_no", "value").agg(
+            entries[parent].append(f"{number}, {_has_value(key)}, string({quoted(key)}), true")
+        if rule.about_repeats:
+            about_repeats.append(number)
+
+    stacked = union_all(
+        tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (rule_no, applies, value, is_parent)")
+        for table, own in entries.items()
+    )
+    counted = stacked.where("applies").groupBy("rule_no", "value").agg(
         F.count("*").alias("n_records"), F.bool_or("is_parent").alias("has_parent")
     )
-    about_repeats = F.col("rule_no").isin([number for number, _, rule in numbered if rule.about_repeats])
-    excused = F.col("has_parent") | (about_repeats & (F.col("n_records") == 1))
+    excused = F.col("has_parent") | (F.col("rule_no").isin(about_repeats) & (F.col("n_records") == 1))
     return counted.where(~excused).drop("has_parent")
-
-
-def _entry(applies: Column, value: Column) -> Column:
-    """The value in a struct, so that a null value can be told from no entry."""
-    return F.when(applies, F.struct(value.cast("string").alias("value")))

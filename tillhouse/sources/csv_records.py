@@ -1,20 +1,23 @@
 """CSV records as rows of a DataFrame, each read by the header of its own file."""
 
 import csv
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import quoted
-from tillhouse.functions.csv_fields import read_as, split_record
+from tillhouse.functions import constant, quoted
+from tillhouse.functions.csv_fields import read_as, split_record, unescaped
+from tillhouse.schemas import TEXT
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def column_names(header_line: str) -> list[str]:
     """The names in a header: without outer white space, in lower case, with ``_`` for each space."""
-    return [field.strip().lower().replace(" ", "_") for field in next(csv.reader([header_line]), [])]
+    fields = next(csv.reader([header_line.removeprefix(_BYTE_ORDER_MARK)]), [])
+    return [field.strip().lower().replace(" ", "_") for field in fields]
 
 
 def dated_schema(columns: Mapping[str, str]) -> str:
@@ -22,6 +25,12 @@ def dated_schema(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in {"export_date": "date", **columns}.items())
 
 
+def typed_field(slot: int | str, data_type: str) -> str:
+    """SQL for the value at a position in the ``fields`` of split records."""
+    value = read_as(f"get(fields, {slot})", data_type)
+    return unescaped(value) if data_type == TEXT else value
+
+
 @dataclass(frozen=True)
 class CsvRecords:
     """Unparsed records and the headers they were written under.
@@ -36,15 +45,15 @@ class CsvRecords:
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "CsvRecords":
-        """The records of a DataFrame with the columns ``header_line`` and ``record_text``."""
+        """The records of a DataFrame with a ``header_line`` on every row. Only distinct headers are collected."""
         headers = [row.header_line for row in rows.select("header_line").distinct().collect()]
         layouts = sorted({tuple(column_names(header)) for header in headers})
         numbers = {header: layouts.index(tuple(column_names(header))) for header in headers}
-        layout = _constant(numbers, "map<string, int>")[F.col("header_line")]
+        layout = constant(numbers, "map<string, int>")[F.col("header_line")]
         return cls(rows.withColumn("layout", layout), layouts)
 
     def labelled(self, **labels) -> "CsvRecords":
-        """The same records with more, constant label columns."""
+        """The same records with more label columns, given as values or expressions."""
         return CsvRecords(self.rows.withColumns({name: F.lit(v) for name, v in labels.items()}), self.layouts)
 
     def where(self, condition: Column) -> "CsvRecords":
@@ -53,7 +62,7 @@ class CsvRecords:
 
     def names(self) -> Column:
         """The column names of a row's ``layout``."""
-        return F.get(_constant(self.layouts, "array<array<string>>"), "layout")
+        return F.get(constant(self.layouts, "array<array<string>>"), "layout")
 
     def split(self) -> DataFrame:
         """The rows with their ``fields`` and the flags ``is_malformed`` and ``is_short``.
@@ -86,7 +95,7 @@ class CsvRecords:
 
         A field that is absent, a missing-value mark or not spelled as its type is null.
         """
-        values = [f"{read_as(self.field(name), kind)} AS {quoted(name)}" for name, kind in columns.items()]
+        values = (f"{typed_field(self.slot(name), kind)} AS {quoted(name)}" for name, kind in columns.items())
         return self.well_formed().selectExpr(*labels, *values)
 
     @staticmethod
@@ -94,8 +103,3 @@ class CsvRecords:
         if len(set(numbers)) > 1:
             return f"get(array({', '.join(map(str, numbers))}), layout)"
         return str(numbers[0] if numbers else -1)
-
-
-def _constant(value: Sequence | Mapping, data_type: str) -> Column:
-    """A nested literal in one call, where ``lit`` would make one per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -1,10 +1,9 @@
 """The input folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
-from collections.abc import Iterator, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import RAW_SCHEMAS
+from tillhouse.session import run_concurrently
 from tillhouse.sources.storage import child
 
 
@@ -18,27 +17,17 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, table))
 
 
-class RawTables(Mapping[str, DataFrame]):
-    """The five ``raw_*`` tables of an input folder by their short names, opened on first use."""
+class RawTables(dict[str, DataFrame]):
+    """Some ``raw_*`` tables of an input folder by their short names; without ``names``, all five.
+
+    Opening a table lists its files and reads a footer, so the tables are opened side by side.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, data_dir: str, *names: str):
         self._data_dir = data_dir
-        self._opened: dict[str, DataFrame] = {}
+        names = names or tuple(RAW_SCHEMAS)
+        super().__init__(zip(names, run_concurrently(spark, lambda name: spark.read.parquet(self.path(name)), names)))
 
     def path(self, name: str) -> str:
         """Where a table lies."""
         return input_path(self._data_dir, f"raw_{name}")
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in RAW_SCHEMAS:
-            raise KeyError(name)
-        if name not in self._opened:
-            self._opened[name] = self._spark.read.parquet(self.path(name))
-        return self._opened[name]
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(RAW_SCHEMAS)
-
-    def __len__(self) -> int:
-        return len(RAW_SCHEMAS)

@@ -82,6 +82,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return child(_scratch_roots[application], f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """Where an output of a name goes: into a folder, or into scratch space if no folder is given."""
+    return child(folder, name) if folder else scratch_path(spark, name)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into shared scratch space and continue from there.
 

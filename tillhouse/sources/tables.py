@@ -30,102 +30,94 @@ class Partitioning:
 class StoredTable:
     """A Parquet table in a folder.
 
-    It expects one writer at a time. An instance remembers the columns and size of what it last wrote, so
-    take a new one to follow another writer.
+    It expects one writer at a time. An instance remembers the columns, files and size of what it last wrote,
+    so take a new one to follow another writer.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = str(path)
-        self.partitioning = partitioning or Partitioning(_SINGLE_PARTITION_COLUMN, F.lit(_DEFAULT_PARTITION))
-        self._is_divided = partitioning is not None
+        self.partitioning = partitioning
+        self.partition_column = partitioning.column if partitioning else _SINGLE_PARTITION_COLUMN
         self._written_schema: StructType | None = None
         self._written_rows: int | None = None
+        self._written_scan: DataFrame | None = None
 
     @classmethod
     def under(
         cls, spark: SparkSession, folder: str | None, name: str, partitioning: Partitioning | None = None
     ) -> "StoredTable":
         """The table of a name in a folder, or in scratch space if no folder is given."""
-        path = storage.child(folder, name) if folder else storage.scratch_path(spark, name)
-        return cls(spark, path, partitioning)
+        return cls(spark, storage.output_path(spark, folder, name), partitioning)
 
     def partitions(self) -> list[int]:
         """The partitions that have a folder."""
-        prefix = f"{self.partitioning.column}="
+        prefix = f"{self.partition_column}="
         names = storage.list_names(self.spark, self.path)
         return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
-        return bool(self.partitions())
+        return self._written_schema is not None or bool(self.partitions())
 
     def scan(self) -> DataFrame:
         """The rows with their partition column; a filter on it skips whole folders."""
-        reader = self.spark.read
-        if self._written_schema is not None:
-            reader = reader.schema(self._written_schema)
-        return reader.parquet(self.path)
+        if self._written_schema is None:
+            return self.spark.read.parquet(self.path)
+        if self._written_scan is None:
+            self._written_scan = self.spark.read.schema(self._written_schema).parquet(self.path)
+        return self._written_scan
 
     def read(self) -> DataFrame:
         """The rows as they were written."""
-        return self.scan().drop(self.partitioning.column)
+        return self.scan().drop(self.partition_column)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The rows, or none under the given schema if the table has not been written yet."""
         return self.read() if self.exists() else small_frame(self.spark, [], schema)
 
-    def count(self) -> int:
-        """The number of stored rows."""
-        return self.scan().count() if self._written_rows is None else self._written_rows
+    def size(self) -> tuple[int, int]:
+        """The numbers of stored rows and columns."""
+        n_rows = self.scan().count() if self._written_rows is None else self._written_rows
+        return n_rows, len(self._written_schema or self.scan().schema) - 1
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Replace all rows and all columns, creating the table if need be."""
-        self._written_rows = self._overwrite(rows, self.partitions())
+        self._written_rows = self._write(rows, "overwrite", cleared=self.partitions())
         return self
 
     def replace_partitions(self, rows: DataFrame, cleared: Collection[int] = ()) -> "StoredTable":
         """Replace the partitions that ``rows`` fall into, and empty the others among ``cleared``."""
-        self._written_rows = None
-        self._overwrite(rows, cleared)
+        self._write(rows, "overwrite", cleared)
         return self
 
     def append(self, rows: DataFrame) -> "StoredTable":
         """Add rows without touching the stored ones, creating the table if need be."""
-        if not self.exists():
-            return self.replace(rows)
-        self._written_rows = None
-        self._lay_out(rows).write.mode("append").partitionBy(self.partitioning.column).parquet(self.path)
+        self._write(rows, "append")
         return self
 
-    def _overwrite(self, rows: DataFrame, cleared: Collection[int]) -> int:
-        column = self.partitioning.column
-        seen = Observation()
-        laid_out = self._lay_out(rows).observe(
-            seen, F.collect_set(column).alias("partitions"), F.count("*").alias("rows")
-        )
-        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path)
-        self._written_schema = laid_out.schema
+    def _write(self, rows: DataFrame, mode: str, cleared: Collection[int] = ()) -> int:
+        column, seen = self.partition_column, Observation()
+        self._written_rows = self._written_scan = None
+        if self.partitioning:
+            # Rebalancing merges small partitions and splits a hot one over many tasks.
+            laid_out = rows.withColumn(column, self.partitioning.value.cast("int")).hint("rebalance", column)
+            laid_out = laid_out.observe(seen, F.count("*").alias("rows"), F.collect_set(column).alias("partitions"))
+        else:
+            # Spark sorts the rows even by a constant partition unless that is the last thing to be added.
+            laid_out = rows.observe(seen, F.count("*").alias("rows")).withColumn(column, F.lit(_DEFAULT_PARTITION))
+        laid_out.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=column)
 
         # Spark leaves partitions without new rows alone. An empty file clears one and keeps the columns.
         written = seen.get
-        emptied = set(cleared) - set(written["partitions"])
-        if not written["rows"] and not self.exists():
-            emptied.add(_DEFAULT_PARTITION)
+        filled = written.get("partitions", [_DEFAULT_PARTITION]) if written["rows"] else []
+        emptied = set(cleared) - set(filled) if filled or self.exists() else {_DEFAULT_PARTITION}
         for partition in emptied:
             rows.limit(0).write.mode("overwrite").parquet(storage.child(self.path, f"{column}={partition}"))
+        self._written_schema = laid_out.schema
         return written["rows"]
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column. Rebalancing merges small partitions and splits a hot one over tasks."""
-        column = self.partitioning.column
-        labelled = rows.withColumn(column, self.partitioning.value.cast("int"))
-        return labelled.hint("rebalance", column) if self._is_divided else labelled
-
 
-def store(
-    rows: DataFrame, folder: str | None, name: str, partitioning: Partitioning | None = None
-) -> DataFrame:
+def store(rows: DataFrame, folder: str | None, name: str, partitioning: Partitioning | None = None) -> DataFrame:
     """Replace the table of a name in a folder (or in scratch space) and return what is stored."""
     return StoredTable.under(rows.sparkSession, folder, name, partitioning).replace(rows).read()

@@ -1,38 +1,49 @@
 """Loading CSV files as they land in a folder."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.csv_files import assemble_records, day_in_path, read_lines
-from tillhouse.sources.csv_records import CsvRecords, dated_schema
+from tillhouse.sources.csv_files import day_in_path, read_csv
+from tillhouse.sources.csv_records import dated_schema
 from tillhouse.sources.tables import StoredTable
 from tillhouse.streaming.runner import StreamRunner, append_batch, batch_partitioning
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class CsvIngestStream:
     """Appends each CSV file below a folder to a table, exactly once. Files must appear complete.
 
     Columns are found by each file's own header, and ``export_date`` is the date in the file's path.
-    Malformed records are left out and unreadable fields are null.
+    Malformed records are left out and unreadable fields are null. The stream carries only the names of new
+    files, at most ``files_per_batch`` at a time, and each batch reads them the way a daily load does.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, columns: Mapping[str, str], path: str, files_per_batch: int = 1000
     ):
-        self._lines = read_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        self._arrivals = reader.load(folder, "binaryFile", _BINARY_FILES).select("path")
         self._columns = columns
         self._table = StoredTable(spark, path, batch_partitioning())
 
     def start(self, runner: StreamRunner) -> StreamingQuery:
         """Start or resume the stream."""
-        return runner.for_each_batch(self._lines, self._load)
+        return runner.for_each_batch(self._arrivals, self._load)
 
     def read(self) -> DataFrame:
         """The rows loaded so far."""
         return self._table.read_or_empty(dated_schema(self._columns))
 
-    def _load(self, lines: DataFrame, batch_id: int) -> None:
-        records = CsvRecords.from_rows(assemble_records(lines).withColumn("export_date", day_in_path("file")))
-        append_batch(self._table, records.typed(self._columns, "export_date"), batch_id)
+    def _load(self, arrivals: DataFrame, batch_id: int) -> None:
+        paths = [_without_wildcards(arrival.path) for arrival in arrivals.collect()]
+        if paths:
+            records = read_csv(self._table.spark, paths).labelled(export_date=day_in_path("file"))
+            append_batch(self._table, records.typed(self._columns, "export_date"), batch_id)
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

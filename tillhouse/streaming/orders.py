@@ -4,7 +4,7 @@ Updates may be resent or arrive after newer ones, and a payment may come any tim
 order. A watermark would drop such rows, so these streams keep their state for good.
 """
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,15 @@ from tillhouse.functions.dates import MICROS_PER_DAY, date_key, date_of, micros_
 from tillhouse.incremental.merge import VERSION, merge_latest
 from tillhouse.models.staging import Staging
 from tillhouse.operators.rows import union_all
+from tillhouse.operators.salting import hot_values, salted_join
 from tillhouse.quality.rules import accepted_values
 from tillhouse.schemas import ORDER_STATUSES
+from tillhouse.session import run_concurrently
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.tables import Partitioning, StoredTable
 from tillhouse.streaming.runner import StreamRunner
 
 LATE_AFTER_MICROS = MICROS_PER_DAY
-HOT_ORDER_SALTS = 64
 
 
 class OrderStatusStream:
@@ -64,7 +65,7 @@ class QualityMonitorStream:
             "update_id",
             date_of("changed_at").alias("change_date"),
             (F.isnull("order_id") | F.isnull("customer_id") | F.isnull("order_status")).alias("is_missing"),
-            accepted_values("order_status", ORDER_STATUSES).suspects(F.col("order_status")).alias("is_invalid"),
+            F.expr(accepted_values("order_status", ORDER_STATUSES).suspect).alias("is_invalid"),
             (micros_between("changed_at", "sent_at") > LATE_AFTER_MICROS).alias("is_late"),
         )
         # Every row counts as received, and its first copy counts again with its id and flags.
@@ -91,25 +92,33 @@ class QualityMonitorStream:
 class PaymentMatchStream:
     """Appends each pair of a raw order and one of its usable payments, whichever of them arrives first.
 
-    Adaptive execution cannot split a stateful join. Payments of the ``hot_orders`` are therefore salted over
-    many partitions and their order rows copied to each. The list must stay the same for a checkpoint.
+    ``history`` holds earlier raw ``orders`` and ``order_payments``. Order ids that are hot in it are spread
+    over many partitions. The join state depends on those ids, so the checkpoint keeps the first start's.
     """
 
-    def __init__(self, orders: DataFrame, payments: DataFrame, path: str, hot_orders: Collection[str] = ()):
+    def __init__(
+        self, orders: DataFrame, payments: DataFrame, path: str, history: Mapping[str, DataFrame] | None = None
+    ):
         staging = Staging({"orders": orders, "order_payments": payments})
-        salts = F.when(F.col("order_id").isin(list(hot_orders)), HOT_ORDER_SALTS).otherwise(1)
-        left = staging.orders.select(
-            "order_id", "order_status", "purchased_at", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-        )
-        paid = ["payment_sequential", "payment_type", "payment_value"]
-        right = staging.order_payments.select("order_id", *paid, F.pmod(F.hash(*paid), salts).alias("salt"))
-        self._pairs = left.join(right, ["order_id", "salt"]).drop("salt")
+        self._orders = staging.orders.select("order_id", "order_status", "purchased_at")
+        self._payments = staging.order_payments.drop("payment_installments")
+        self._history = history or {}
         self._path = path
 
     def start(self, runner: StreamRunner) -> StreamingQuery:
         """Start or resume the stream."""
-        return runner.append_files(self._pairs, self._path)
+        hot = runner.fixed_at_first_start(self._orders.sparkSession, "hot-orders", self._find_hot_orders)
+        pairs = salted_join(self._orders, self._payments, "order_id", hot["orders"], hot["order_payments"])
+        return runner.append_files(pairs, self._path)
 
     def read(self) -> DataFrame:
         """The pairs stored so far."""
-        return self._pairs.sparkSession.read.schema(self._pairs.schema).parquet(self._path)
+        columns = self._orders.join(self._payments, "order_id").schema
+        return self._orders.sparkSession.read.schema(columns).parquet(self._path)
+
+    def _find_hot_orders(self) -> dict[str, list[str]]:
+        def hot_in(table: str) -> list[str]:
+            return hot_values(self._history[table], "order_id") if table in self._history else []
+
+        tables = ("orders", "order_payments")
+        return dict(zip(tables, run_concurrently(self._orders.sparkSession, hot_in, tables)))

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.session import temporary_settings
+from tillhouse.sources import storage
 from tillhouse.sources.tables import Partitioning, StoredTable
 
 BATCH = "batch_id"
@@ -43,6 +45,13 @@ class StreamRunner:
         """Call an action per batch. After a crash it gets its last batch again, so it must be repeatable."""
         return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(action))
 
+    def fixed_at_first_start(self, spark: SparkSession, name: str, decide: Callable[[], Any]) -> Any:
+        """A small JSON value that the stream's state depends on. It is decided once and kept with that state."""
+        folder, note = storage.child(self.checkpoint, "decisions"), f"{name}.json"
+        if note not in storage.list_names(spark, folder):
+            storage.write_note(spark, folder, note, decide())
+        return storage.read_note(spark, folder, note)
+
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark = rows.sparkSession
         settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
