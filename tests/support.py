@@ -11,21 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.definitions import sql_definition
-from tillhouse.schemas import INTEGER, NUMBER, RAW_SCHEMAS, TEXT, TIME
-
-_FEED = {"update_id": INTEGER, "changed_at": TIME, "sent_at": TIME}
-INPUT_SCHEMAS = {
-    **{f"raw_{name}": columns for name, columns in RAW_SCHEMAS.items()},
-    "order_updates": _FEED | RAW_SCHEMAS["orders"],
-    "customer_updates": _FEED | RAW_SCHEMAS["customers"],
-    "export_records": {
-        "record_id": INTEGER,
-        "export_date": "date",
-        "table_name": TEXT,
-        "header_line": TEXT,
-        "record_text": TEXT,
-    },
-}
+from tillhouse.functions import schema_text
+from tillhouse.schemas import INPUT_SCHEMAS, INTEGER, NUMBER, TEXT, TIME
+
 _ARROW_TYPES = {
     TEXT: pa.string(),
     INTEGER: pa.int64(),
@@ -43,11 +31,7 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """The same rows as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, rows), input_schema(name))
-
-
-def input_schema(name: str) -> StructType:
-    return StructType.fromDDL(", ".join(f"{column} {kind}" for column, kind in INPUT_SCHEMAS[name].items()))
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(schema_text(INPUT_SCHEMAS[name])))
 
 
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:

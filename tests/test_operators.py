@@ -160,7 +160,7 @@ def test_subtotals_count_each_key_once_per_group(spark, rng):
         (*group, sum(amount for _, amount in own), len({key for key, _ in own} - {None})) for group, own in groups.items()
     ]
     table = small_frame(spark, rows, "key string, month int, state string, amount int")
-    totals = subtotals(table, [(), ("month", "state"), ("state",)], "key", "keys", {"total": F.col("amount")})
+    totals = subtotals(table, [(), ("month", "state"), ("state",)], "key", "keys", ["amount"])
     assert rows_of(totals) == in_order(expected)
 
 

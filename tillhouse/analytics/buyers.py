@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import cents, from_cents
-from tillhouse.models.sales import BUYER, Sales, line_cents
+from tillhouse.models.sales import BUYER, Sales
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.quantiles import with_quantile_scores
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.rows import sum_by, union_all
 from tillhouse.sources.storage import materialize
 
 SCORE_LEVELS = 5
@@ -20,21 +20,21 @@ def cohorts(sales: Sales) -> DataFrame:
     """Buyers, revenue and retention by month of first purchase and months since then."""
     lines = sales.lines(BUYER).where(F.col(BUYER).isNotNull())
     # One row per buyer and month, so even the busiest buyer's window is small.
-    active = lines.groupBy(BUYER, month_start("full_date").alias("month")).agg(F.sum(line_cents()).alias("cents"))
+    active = sum_by(lines, [BUYER, month_start("full_date").alias("month")], ["revenue_cents"])
     active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy(BUYER)))
     months_since = F.months_between("month", "cohort_month").cast("int")
     grid = active.groupBy("cohort_month", months_since.alias("months_since")).agg(
-        F.count("*").alias("buyers"), from_cents(F.sum("cents")).alias("revenue")
+        F.count("*").alias("buyers"), from_cents(F.sum("revenue_cents")).alias("revenue")
     )
     return grid.withColumn("retention", F.col("buyers") / F.max("buyers").over(Window.partitionBy("cohort_month")))
 
 
 def buyer_totals(sales: Sales) -> DataFrame:
     """Each buyer's ``orders``, ``revenue`` and ``recency_days``, counted back from the shop's last sale."""
-    totals = sales.lines(BUYER).groupBy(BUYER).agg(
+    totals = sales.lines("order_id", BUYER).groupBy(BUYER).agg(
         F.max("full_date").alias("last_date"),
         F.count_distinct("order_id").alias("orders"),
-        from_cents(F.sum(line_cents())).alias("revenue"),
+        from_cents(F.sum("revenue_cents")).alias("revenue"),
     )
     seen = Observation()
     totals = materialize(totals.observe(seen, F.max(F.unix_date("last_date")).alias("last_day")), "buyers")

@@ -7,6 +7,7 @@ from tillhouse.models.marts import build_fact
 from tillhouse.models.sales import StagedSales
 from tillhouse.models.staging import Staging
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.storage import materialize
 from tillhouse.sources.tables import store
 
 
@@ -56,9 +57,8 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payment total spread over its fact rows."""
     facts = build_fact(Staging.from_folder(spark, data_dir))
-    return payments.allocate_payments(
-        facts.select("order_id", "order_item_id", "price", "freight_value", "payment_value")
-    )
+    amounts = facts.select("order_id", "order_item_id", "price", "freight_value", "payment_value")
+    return payments.allocate_payments(materialize(amounts, "facts"))
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ def allocate_payments(facts: DataFrame) -> DataFrame:
     """Add ``allocated_payment``: the order's payment in proportion to each fact's price plus freight.
 
     Unlike ``payment_value`` it can be summed by any dimension. Facts of a free order get equal parts.
+    The facts are read twice, so they should come from a stored table.
     """
     billed = cents("price") + cents("freight_value")
     totals = with_group_totals(facts, "order_id", F.sum(billed).alias("_billed"), F.count("*").alias("_facts"))

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, safe_ratio
-from tillhouse.models.sales import StagedSales, line_cents
+from tillhouse.models.sales import Sales
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.operators.ranking import running_totals
+from tillhouse.operators.rows import sum_by
 from tillhouse.schemas import UNKNOWN_CATEGORY
 from tillhouse.session import small_frame
 from tillhouse.sources.storage import materialize
@@ -17,11 +18,10 @@ MIN_SUPPORT = 0.005
 MIN_BASKETS = 5
 
 
-def revenue_share(sales: StagedSales) -> DataFrame:
+def revenue_share(sales: Sales) -> DataFrame:
     """All sold products by revenue, highest first, with the running share of the total."""
-    lines = sales.lines().where(F.col("product_id").isNotNull())
-    products = lines.groupBy("product_id").agg(F.sum("copies").alias("units"), F.sum(line_cents()).alias("cents"))
-    products = materialize(products, "products")
+    lines = sales.lines("product_id").where(F.col("product_id").isNotNull()).withColumnRenamed("revenue_cents", "cents")
+    products = materialize(sum_by(lines, ["product_id"], ["units", "cents"]), "products")
     ranked = running_totals(
         products, [F.desc("cents"), "product_id"], {"position": F.lit(1), "running_cents": F.col("cents")}
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.dashboard.panels import with_zero_row
 from tillhouse.functions.dates import is_weekend, month_start
-from tillhouse.models.sales import BUYER, Sales, line_cents
+from tillhouse.models.sales import AMOUNTS, BUYER, Sales
 from tillhouse.models.selection import EVERYTHING, Selection
 from tillhouse.operators.rows import repeat_rows
 from tillhouse.operators.subtotals import subtotals
@@ -21,19 +21,10 @@ _GROUPINGS = (
 
 def sales_detail(sales: Sales, selection: Selection = EVERYTHING) -> DataFrame:
     """One row per sale with its date, buyer, state and category."""
-    lines = sales.lines(BUYER, "state", "category", selection=selection)
-    return repeat_rows(lines, "copies", "copy").select(
-        "order_id",
-        "order_item_id",
-        "order_status",
-        "full_date",
-        is_weekend("full_date").alias("is_weekend"),
-        BUYER,
-        "state",
-        "category",
-        "price",
-        "freight_value",
-    )
+    item = ("order_id", "order_item_id", "order_status")
+    details = (BUYER, "state", "category", "price", "freight_value")
+    units = repeat_rows(sales.lines(*item, *details, selection=selection), "units", "unit")
+    return units.select(*item, "full_date", is_weekend("full_date").alias("is_weekend"), *details)
 
 
 def sales_cube(sales: Sales, selection: Selection = EVERYTHING) -> DataFrame:
@@ -42,9 +33,8 @@ def sales_cube(sales: Sales, selection: Selection = EVERYTHING) -> DataFrame:
     Order counts do not add up across groups, so a reporting tool cannot derive the subtotals itself.
     The ``by_*`` flags tell a subtotal from a group whose value is null. The grand total is always there.
     """
-    lines = sales.lines("state", "category", selection=selection).withColumn("month", month_start("full_date"))
-    amounts = {"revenue_cents": line_cents("price"), "freight_cents": line_cents("freight_value")}
-    cube = subtotals(lines, _GROUPINGS, "order_id", "orders", amounts)
+    lines = sales.lines("order_id", "state", "category", selection=selection)
+    cube = subtotals(lines.withColumn("month", month_start("full_date")), _GROUPINGS, "order_id", "orders", AMOUNTS)
     flags = {f"by_{axis}": F.lit(False) for axis in CUBE_AXES}
     complete = with_zero_row(cube, **flags, **dict.fromkeys(CUBE_AXES, F.lit(None)))
     return complete.select(*flags, *CUBE_AXES, "revenue", "freight", "orders")

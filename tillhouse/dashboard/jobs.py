@@ -1,7 +1,7 @@
 """Dashboard queries on the raw tables of an input folder.
 
-To ask the same questions of a refreshed warehouse, give ``MartSales(warehouse.marts())`` to the functions
-in ``panels`` and ``extracts``.
+To ask the same questions of a refreshed warehouse, give ``warehouse.sales()`` to the functions in
+``panels`` and ``extracts``, or ``warehouse.sales_summary()`` to those in ``panels``.
 """
 
 from collections.abc import Mapping
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dashboard import extracts, panels
 from tillhouse.dashboard.adhoc import run_query
-from tillhouse.models.marts import Marts, build_fact, customer_dimension, date_dimension
+from tillhouse.models.marts import Marts, customer_dimension, date_dimension, fact_payments
 from tillhouse.models.sales import StagedSales
 from tillhouse.models.selection import EVERYTHING, Selection
 from tillhouse.models.staging import Staging
+from tillhouse.models.summary import SUMMARY, SummarySales, summarize_sales
 from tillhouse.sources.tables import store
 
 # The dashboard's saved filters: all sales, the three focus states and the month when the shop was closed.
@@ -91,9 +92,17 @@ def sales_dashboard(spark: SparkSession, data_dir: str, selection: Selection = F
     return panels.all_panels(StagedSales.from_folder(spark, data_dir), selection)
 
 
+def summary_dashboard(
+    spark: SparkSession, data_dir: str, selection: Selection = FOCUS, target: str | None = None
+) -> DataFrame:
+    """Store the small daily summary of all sales below ``target``, and compute every panel from it alone."""
+    summary = store(summarize_sales(StagedSales.from_folder(spark, data_dir)), target, SUMMARY)
+    return panels.all_panels(SummarySales(summary), selection)
+
+
 def order_level_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table's payments, counted once per order although they repeat on each item."""
-    return panels.order_level_payments(build_fact(Staging.from_folder(spark, data_dir)))
+    return panels.order_level_payments(fact_payments(Staging.from_folder(spark, data_dir)))
 
 
 def parameterized_query(

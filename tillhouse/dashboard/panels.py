@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import format_count, format_money, money_sum, or_zero, safe_ratio
 from tillhouse.functions.text import category_label
-from tillhouse.models.sales import TOTALS, Sales, sales_totals, with_amounts
+from tillhouse.models.sales import BASE_MEASURES, MEASURES, TOTALS, Sales, sales_totals, with_amounts
 from tillhouse.models.selection import EVERYTHING, Selection
 from tillhouse.operators.ranking import number_summary, top_rows
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.rows import sum_by, union_all
 from tillhouse.session import small_frame
 
 TOP_CATEGORIES = 10
@@ -132,21 +132,17 @@ def with_zero_row(totals: DataFrame, **group: Column) -> DataFrame:
     zeros = totals.sparkSession.range(0, 1, numPartitions=1).select(
         *(value.alias(name) for name, value in group.items()), *(F.lit(0).alias(name) for name in TOTALS)
     )
-    padded = union_all([totals, zeros]).groupBy(*group)
-    return with_amounts(padded.agg(*(F.sum(name).alias(name) for name in TOTALS)))
+    return with_amounts(sum_by(union_all([totals, zeros]), group, TOTALS))
 
 
 def _panel_totals(lines: DataFrame, items: Mapping[str, Column], *keys: str) -> DataFrame:
     """Totals per panel and item. Only the category panel counts the copies that its own join adds."""
-    entries = [
-        F.struct(
-            F.lit(panel).alias("panel"),
-            item.alias("item"),
-            F.col("copies" if panel == "category" else "base_copies").alias("copies"),
-        )
-        for panel, item in items.items()
-    ]
-    by_panel = lines.select(*keys, "order_id", "price", "freight_value", F.inline(F.array(*entries)))
+    entries = (F.struct(F.lit(panel).alias("panel"), item.alias("item")) for panel, item in items.items())
+    measures = {
+        name: F.when(F.col("panel") == "category", F.col(name)).otherwise(F.col(base))
+        for name, base in zip(MEASURES, BASE_MEASURES, strict=True)
+    }
+    by_panel = lines.select("*", F.inline(F.array(*entries))).withColumns(measures)
     return sales_totals(by_panel, *keys, "panel", "item")
 
 

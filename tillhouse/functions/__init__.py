@@ -19,6 +19,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def schema_text(columns: Mapping[str, str]) -> str:
+    """Column names and types as a DDL schema."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
 def literal(value: str | float | bool) -> str:
     """Spell a text, number or truth value for use in SQL text, whatever characters it holds."""
     if not isinstance(value, str):

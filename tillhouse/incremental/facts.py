@@ -1,18 +1,21 @@
-"""Bringing a stored fact table up to date from changed and late orders."""
+"""What changed and late orders do to a stored fact table, and to the revenue reported from it."""
 
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, month_key
+from tillhouse.functions.dates import date_key, month_key, month_start
+from tillhouse.functions.money import from_cents
 from tillhouse.incremental.merge import VERSION, latest_per_key, merge_latest
 from tillhouse.models.marts import build_fact
+from tillhouse.models.sales import StagedSales, sales_totals
 from tillhouse.models.staging import Staging
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.rows import union_all
 from tillhouse.schemas import RAW_SCHEMAS
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import materialize, short_lived_scratch
 from tillhouse.sources.tables import Partitioning, StoredTable
 
 _PURCHASE_TIME = "order_purchase_timestamp"
@@ -23,6 +26,13 @@ def order_partitioning() -> Partitioning:
     return Partitioning("purchase_month", month_key(date_key(_PURCHASE_TIME)))
 
 
+def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Raw orders in which the winning update of each id has replaced all its rows, or has been added."""
+    winners = latest_per_key(updates, "order_id")
+    unchanged = skew_safe_join(orders, winners.select("order_id"), "order_id", "left_anti")
+    return union_all([unchanged, winners]).select(*RAW_SCHEMAS["orders"])
+
+
 def merge_changed_orders(fact: StoredTable, staging: Staging, updates: DataFrame) -> int:
     """Rebuild the fact rows of the orders in a batch of updates. The table carries the version columns."""
 
@@ -38,14 +48,30 @@ def reload_months(fact: StoredTable, staging: Staging, updates: DataFrame, month
 
     The folders of other months are not touched, whatever has happened to their orders.
     """
-    winners = latest_per_key(updates, "order_id")
-    unchanged = skew_safe_join(staging.raw["orders"], winners.select("order_id"), "order_id", "left_anti")
-    orders = union_all([unchanged, winners]).select(*RAW_SCHEMAS["orders"])
-
     partitions = [month.year * 100 + month.month for month in months]
-    chosen = materialize(orders.where(order_partitioning().value.isin(partitions)), "orders")
-    rows = union_all([fact.read().limit(0), _facts_of(chosen, staging)])
-    fact.replace_partitions(rows, partitions)
+    chosen = updated_orders(staging.raw["orders"], updates).where(order_partitioning().value.isin(partitions))
+    with short_lived_scratch(fact.spark):
+        rebuilt = _facts_of(materialize(chosen, "orders"), staging)
+        fact.replace_partitions(union_all([fact.read().limit(0), rebuilt]), partitions)
+
+
+def restated_revenue(staging: Staging, updates: DataFrame) -> DataFrame:
+    """Each month's dashboard revenue and orders as reported, and as they will be once the updates are applied."""
+
+    def monthly(models: Staging, version: str) -> DataFrame:
+        totals = sales_totals(StagedSales(models).lines(), month_start("full_date").alias("month"))
+        return totals.select("month", "revenue_cents", "orders").toDF("month", version, f"{version}_orders")
+
+    updated = staging.replacing(orders=updated_orders(staging.raw["orders"], updates))
+    months = monthly(staging, "reported").join(monthly(updated, "restated"), "month", "full").fillna(0)
+    return months.select(
+        "month",
+        from_cents("reported").alias("reported_revenue"),
+        from_cents("restated").alias("restated_revenue"),
+        from_cents(F.col("restated") - F.col("reported")).alias("revenue_change"),
+        "reported_orders",
+        "restated_orders",
+    ).orderBy("month")
 
 
 def _facts_of(orders: DataFrame, staging: Staging) -> DataFrame:

@@ -1,6 +1,7 @@
 """Incremental loads from an input folder, whose ``order_updates`` and ``customer_updates`` are change feeds.
 
-Each job keeps its table below ``target``, or in scratch space without one, and returns what is stored.
+Each job keeps its table below ``target``, or in scratch space without one, and returns what is stored. The
+first run makes the table from the raw tables; later runs on the same target only bring it forward.
 Feeds deliver at least once, so the jobs end by applying their last batch again, which must change nothing.
 """
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, month_of_key
 from tillhouse.functions.money import money_sum
-from tillhouse.incremental.customers import address_history, customer_partitioning, upsert_customers
-from tillhouse.incremental.facts import merge_changed_orders, order_partitioning, reload_months
+from tillhouse.incremental.customers import address_history, upsert_customers
+from tillhouse.incremental.facts import merge_changed_orders, order_partitioning, reload_months, restated_revenue
 from tillhouse.incremental.merge import VERSION, insert_new, merge_latest, monthly_batches, unversioned
 from tillhouse.models.marts import FACT, PURCHASE_MONTH, build_fact, customer_dimension, fact_partitioning
+from tillhouse.models.sales import SALES_TABLES
 from tillhouse.models.staging import Staging
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.storage import materialize
@@ -27,8 +29,9 @@ RELOADED_MONTHS = (date(2024, 7, 1), date(2024, 8, 1))
 
 def orders_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the raw orders and merge the order feed into them month by month."""
-    table = StoredTable.under(spark, target, "orders", order_partitioning())
-    table.replace(unversioned(read_input(spark, data_dir, "raw_orders")))
+    table = StoredTable.under(spark, target, "current_orders", order_partitioning())
+    if not table.exists():
+        table.replace(unversioned(read_input(spark, data_dir, "raw_orders")))
     for batch in _deliveries(spark, data_dir, "order_updates"):
         merge_latest(table, batch, "order_id")
     return table.read().drop("changed_at")
@@ -36,8 +39,9 @@ def orders_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the customer dimension and merge the customer feed into it month by month."""
-    table = StoredTable.under(spark, target, "dim_customer", customer_partitioning())
-    table.replace(unversioned(customer_dimension(Staging.from_folder(spark, data_dir, "customers").customers)))
+    table = StoredTable.under(spark, target, "current_customers")
+    if not table.exists():
+        table.replace(unversioned(customer_dimension(Staging.from_folder(spark, data_dir, "customers").customers)))
     for batch in _deliveries(spark, data_dir, "customer_updates"):
         upsert_customers(table, batch)
     return table.read().drop("changed_at")
@@ -60,7 +64,7 @@ def fact_orders_incremental(
     facts = materialize(build_fact(Staging.from_folder(spark, data_dir)), "facts")
     offers = [facts.where(F.col("date_key") < date_key(F.lit(cutoff))) for cutoff in cutoffs] + [facts]
     loads = [offer.withColumn("load_no", F.lit(number)) for number, offer in enumerate(offers, 1)]
-    table = StoredTable.under(spark, target, FACT, fact_partitioning())
+    table = StoredTable.under(spark, target, "loaded_facts", fact_partitioning())
     for load in _with_redelivery(loads):
         insert_new(table, load, "order_item_key")
     return table.read()
@@ -69,8 +73,9 @@ def fact_orders_incremental(
 def fact_orders_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the fact table and, for each month of the order feed, rebuild just the changed orders' rows."""
     staging = Staging.from_folder(spark, data_dir)
-    table = StoredTable.under(spark, target, FACT, fact_partitioning())
-    table.replace(unversioned(build_fact(staging)))
+    table = StoredTable.under(spark, target, "current_facts", fact_partitioning())
+    if not table.exists():
+        table.replace(unversioned(build_fact(staging)))
     for batch in _deliveries(spark, data_dir, "order_updates"):
         merge_changed_orders(table, staging, batch)
     return table.read().drop(*VERSION)
@@ -82,7 +87,8 @@ def fact_month_reload(
     """Store the fact table, reload some months from the updated orders, and total it by month and status."""
     staging = Staging.from_folder(spark, data_dir)
     table = StoredTable.under(spark, target, FACT, fact_partitioning())
-    table.replace(build_fact(staging))
+    if not table.exists():
+        table.replace(build_fact(staging))
     reload_months(table, staging, read_input(spark, data_dir, "order_updates"), months)
 
     totals = table.scan().groupBy(PURCHASE_MONTH, "order_status").agg(
@@ -93,6 +99,12 @@ def fact_month_reload(
     return totals.select(month_of_key(PURCHASE_MONTH).alias("month"), *totals.columns[1:])
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the order feed moves the revenue and orders of months that have already been reported."""
+    staging = Staging.from_folder(spark, data_dir, *SALES_TABLES)
+    return restated_revenue(staging, read_input(spark, data_dir, "order_updates"))
+
+
 def _deliveries(spark: SparkSession, data_dir: str, feed: str) -> list[DataFrame]:
     return _with_redelivery(monthly_batches(read_input(spark, data_dir, feed)))
 

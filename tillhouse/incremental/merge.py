@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import materialize, short_lived_scratch
 from tillhouse.sources.tables import StoredTable
 
 # Of two updates of one key, the one that is greater in these columns wins.
 VERSION = ("changed_at", "update_id")
 
+# The keys of a merge are broadcast up to this size, which lets the table be rewritten without a shuffle.
+BROADCAST_KEY_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+
 
 def unversioned(rows: DataFrame) -> DataFrame:
     """Rows with null version columns, which any update beats."""
@@ -48,27 +52,24 @@ def merge_latest(
     winning updates into table rows, any number for each. Only partitions that lose or gain rows are
     rewritten; of the others, just the key and version are read. Returns the number of updates applied.
     """
-    stored, partition = table.scan(), table.partition_column
-    affected = skew_safe_join(stored, updates.select(key).distinct(), key, "left_semi").groupBy(key).agg(
-        F.min(F.struct(*version)).alias("_stored_version"), F.collect_set(partition).alias("_partitions")
-    )
-    compared = skew_safe_join(latest_per_key(updates, key, version), affected, key, "left")
-    is_newer = F.col("_stored_version").isNull() | (F.struct(*version) > F.col("_stored_version"))
     seen = Observation()
-    winners = compared.where(is_newer).observe(
+    winners = _newer_than_stored(table, updates, key, version).observe(
         seen,
         F.count("*").alias("applied"),
+        F.sum(F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES).alias("key_bytes"),
         F.array_distinct(F.flatten(F.collect_set(F.sort_array("_partitions")))).alias("left"),
         F.collect_set(table.partitioning.value).alias("entered"),
     )
-    winners = materialize(winners.select(updates.columns), "winners")
-
-    changes = seen.get
-    if changes["applied"]:
-        touched = {*changes["left"], *changes["entered"]}
-        rewritten = stored.where(F.col(partition).isin(*touched)).drop(partition)
-        kept = skew_safe_join(rewritten, winners.select(key), key, "left_anti").select(rewritten.columns)
-        table.replace_partitions(kept.union(to_rows(winners).select(rewritten.columns)), touched)
+    with short_lived_scratch(table.spark):
+        winners = materialize(winners.select(updates.columns), "winners")
+        changes = seen.get
+        if changes["applied"]:
+            touched = {*changes["left"], *changes["entered"]}
+            old = table.scan().where(F.col(table.partition_column).isin(*touched)).drop(table.partition_column)
+            is_small = changes["key_bytes"] <= BROADCAST_KEY_BYTES
+            keys = F.broadcast(winners.select(key)) if is_small else winners.select(key)
+            kept = skew_safe_join(old, keys, key, "left_anti").select(old.columns)
+            table.replace_partitions(kept.union(to_rows(winners).select(old.columns)), touched, as_read=is_small)
     return changes["applied"]
 
 
@@ -79,3 +80,14 @@ def insert_new(table: StoredTable, offered: DataFrame, key: str) -> None:
         new = skew_safe_join(new, table.read().select(key), key, "left_anti")
     others = F.struct(*(name for name in offered.columns if name != key))
     table.append(new.groupBy(key).agg(F.min(others).alias("row")).select(key, "row.*").select(offered.columns))
+
+
+def _newer_than_stored(table: StoredTable, updates: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """The winning updates that the table does not hold yet, with the ``_partitions`` of their stored rows."""
+    affected = skew_safe_join(table.scan(), updates.select(key).distinct(), key, "left_semi")
+    # Going by a key's oldest row makes a rerun finish a merge that had replaced only some partitions.
+    stored = affected.groupBy(key).agg(
+        F.min(F.struct(*version)).alias("_stored_version"), F.collect_set(table.partition_column).alias("_partitions")
+    )
+    is_newer = F.col("_stored_version").isNull() | (F.struct(*version) > F.col("_stored_version"))
+    return latest_per_key(updates, key, version).join(stored, key, "left").where(is_newer)

@@ -5,7 +5,7 @@ All functions take records labelled with ``export_date`` and ``table_name``, whi
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import constant
@@ -15,6 +15,7 @@ from tillhouse.quality.raw_suites import RAW_SUITES
 from tillhouse.schemas import BOOLEAN, INTEGER, MONEY_COLUMNS, NUMBER, RAW_SCHEMAS, TEXT, TIME
 from tillhouse.session import small_frame
 from tillhouse.sources.csv_records import CsvRecords
+from tillhouse.sources.tables import Partitioning, StoredTable
 
 FILE = ("export_date", "table_name")
 
@@ -54,7 +55,7 @@ def schema_drift(definitions: DataFrame) -> DataFrame:
         {"previous_date": F.lag("export_date").over(history), "old": F.lag("new").over(history)}
     )
 
-    def first_type(side: str):
+    def first_type(side: str) -> Column:
         return F.get(F.filter(side, lambda each: each["column_name"] == F.col("column_name")), 0)["data_type"]
 
     columns = pairs.withColumn("column_name", F.explode(F.array_union("old.column_name", "new.column_name")))
@@ -94,15 +95,15 @@ def screen_records(records: CsvRecords, schemas: Mapping[str, Mapping[str, str]]
 
 
 def quarantine_records(records: CsvRecords, path: str) -> DataFrame:
-    """Write all records to ``outcome=accepted`` or ``outcome=quarantined`` below a path; return the latter.
+    """Write all records to the folder ``quarantined=0`` or ``quarantined=1`` below a path; return the latter.
 
     One partitioned write judges each record once. Two filtered writes would parse everything twice.
     """
-    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined").alias("outcome")
-    screened = screen_records(records).select(*FILE, "reason", "column_name", "header_line", "record_text", outcome)
-    screened.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(path)
-    stored = screened.sparkSession.read.schema(screened.schema).parquet(path)
-    return stored.where(F.col("outcome") == "quarantined").drop("outcome")
+    header = records.names().alias("header")
+    screened = screen_records(records).select(*FILE, "reason", "column_name", "record_text", header)
+    apart = Partitioning("quarantined", F.col("reason").isNotNull(), rebalance=False)
+    table = StoredTable(screened.sparkSession, path, apart).replace(screened)
+    return table.scan().where(F.col(apart.column) == 1).drop(apart.column)
 
 
 def diff_snapshots(records: CsvRecords, columns: Mapping[str, str], key: str) -> DataFrame:

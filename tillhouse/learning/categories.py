@@ -5,10 +5,13 @@ categories, which keeps categories of few products usable. Fitting it is a singl
 measure is simply no evidence; Spark ML's version would need it filled in with a made-up value.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero, safe_ratio
+from tillhouse.functions import constant
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.rows import repeated_values
 from tillhouse.schemas import UNKNOWN_CATEGORY
@@ -44,34 +47,30 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         *(F.log1p(name).alias(name) for name in MEASURES),
     )
     is_training = is_known & ~F.col("held_out")
-    asked = examples.where(~is_training).withColumn("model", _fit(examples.where(is_training)).scalar())
-    best = F.array_min(F.transform("model", lambda each: F.struct(_cost(each), each["category"].alias("category"))))
-    return asked.select("product_id", "held_out", "category_name", best["category"].alias("predicted_category"))
-
-
-def _fit(training: DataFrame) -> DataFrame:
-    """One row with an array of one entry per category: its size and each measure's mean and variance."""
-    everything = Window.partitionBy()
-
-    def bell(name: str) -> Column:
-        def overall(of_category: Column) -> Column:
-            return F.sum(of_category).over(everything)
-
-        n = F.count(name)
-        mean = F.coalesce(F.avg(name), safe_ratio(overall(F.sum(name)), overall(n)))
-        variance = safe_ratio(overall(F.var_pop(name) * n), overall(F.greatest(n - 1, F.lit(0))))
-        return F.struct(mean.alias("mean"), F.greatest(variance, F.lit(_MIN_VARIANCE)).alias("variance")).alias(name)
-
-    categories = training.groupBy(F.col("category_name").alias("category")).agg(
-        F.count("*").alias("products"), *map(bell, MEASURES)
-    )
-    return categories.agg(F.collect_list(F.struct(*categories.columns)))
-
-
-def _cost(category: Column) -> Column:
-    """The negative log of how likely a product is to be in a category, up to a constant."""
-    cost = -F.log(category["products"])
-    for name in MEASURES:
-        distance = F.col(name) - category[name]["mean"]
-        cost += or_zero(distance * distance / (2 * category[name]["variance"]))
-    return cost
+    prediction = _fit(examples.where(is_training)).alias("predicted_category")
+    return examples.where(~is_training).select("product_id", "held_out", "category_name", prediction)
+
+
+def _fit(training: DataFrame) -> Column:
+    """Learn from one row of statistics per category, and return the likeliest category as an expression."""
+    statistics = (F.array(*(or_zero(of(name)) for name in MEASURES)) for of in (F.count, F.avg, F.var_pop))
+    categories = sorted(training.groupBy("category_name").agg(F.count("*"), *statistics).collect())
+    if not categories:
+        return F.lit(None).cast("string")
+
+    names, *numbers = zip(*categories)
+    sizes, counts, means, variances = map(np.array, numbers)
+    overall_means = (counts * means).sum(axis=0) / counts.sum(axis=0).clip(min=1)
+    means = np.where(counts > 0, means, overall_means)
+    degrees_of_freedom = (counts - 1).clip(min=0).sum(axis=0).clip(min=1)
+    spread = ((counts * variances).sum(axis=0) / degrees_of_freedom).clip(min=_MIN_VARIANCE)
+    # With a shared spread, the log likelihood is linear in each measure that is present.
+    priors, slopes, offsets = np.log(sizes), (means / spread).T, (means**2 / (2 * spread)).T
+
+    @F.pandas_udf("int")
+    def likeliest(*measures: pd.Series) -> pd.Series:
+        points = np.column_stack(measures)
+        scores = priors + np.nan_to_num(points) @ slopes - ~np.isnan(points) @ offsets
+        return pd.Series(scores.argmax(axis=1))
+
+    return F.get(constant(names, "array<string>"), likeliest(*MEASURES))

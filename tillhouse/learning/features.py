@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import skew_safe_join
+from tillhouse.sources.storage import materialize
 
 # A group's mean counts half, and the overall mean the other half, once the group has this many examples.
 PRIOR_EXAMPLES = 5
@@ -23,9 +24,10 @@ def with_group_mean(rows: DataFrame, key: str, known: Column, overall: float, na
     """Encode a column of any number of values by each value's mean of ``known``, drawn towards ``overall``.
 
     ``known`` must be null wherever it may not be learned from. A row's own value is left out of its mean, so
-    training rows look like new ones. Unlike one-hot encoding this needs no list of the values.
+    training rows look like new ones. Unlike one-hot encoding this needs no list of the values. The sums are
+    stored, so that Spark knows their size and spares the rows a shuffle if they are small enough to broadcast.
     """
-    sums = rows.groupBy(key).agg(F.sum(known).alias("_sum"), F.count(known).alias("_count"))
+    sums = materialize(rows.groupBy(key).agg(F.sum(known).alias("_sum"), F.count(known).alias("_count")), "sums")
     others_sum = or_zero(F.col("_sum") - or_zero(known))
     others = or_zero(F.col("_count") - known.isNotNull().cast("int"))
     mean = (others_sum + PRIOR_EXAMPLES * overall) / (others + PRIOR_EXAMPLES)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, or_zero, safe_ratio
-from tillhouse.models.sales import Sales, line_cents
+from tillhouse.models.sales import Sales
 from tillhouse.operators.calendars import fill_days
 
 HORIZON_DAYS = 28
@@ -23,7 +23,7 @@ def backtest_revenue(sales: Sales, horizon: int = HORIZON_DAYS) -> DataFrame:
     """
     lines = sales.lines("state").where(F.col("state").isNotNull())
     daily = lines.groupBy("state", "full_date").agg(
-        from_cents(F.sum(line_cents())).alias("revenue"), F.count("*").alias("lines")
+        from_cents(F.sum("revenue_cents")).alias("revenue"), F.sum("units").alias("units")
     )
     shop, state = Window.partitionBy(), Window.partitionBy("state")
     weekday = Window.partitionBy(F.dayofweek("full_date"))
@@ -39,7 +39,7 @@ def backtest_revenue(sales: Sales, horizon: int = HORIZON_DAYS) -> DataFrame:
             "offset": day - _mean(day, shop),
             "weekday_factor": safe_ratio(_mean(revenue, weekday), _mean(revenue, shop)),
             "state_factor": safe_ratio(_mean(revenue, state), _mean(revenue, shop)),
-            "has_history": F.bool_or((day <= 0) & (F.col("lines") > 0)).over(state),
+            "has_history": F.bool_or((day <= 0) & (F.col("units") > 0)).over(state),
         }
     )
 

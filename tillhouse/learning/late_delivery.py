@@ -66,10 +66,11 @@ def _examples(staging: Staging, cutoff: date) -> DataFrame:
 
 def _features(examples: DataFrame, items: DataFrame, handling: float, transit: float) -> DataFrame:
     sellers = skew_safe_join(items.select("order_id", "seller_id").distinct(), examples, "order_id")
+    sellers = materialize(sellers.select("order_id", "seller_id", "handling_days"), "sellers")
     sellers = with_group_mean(sellers, "seller_id", F.col("handling_days"), handling, "usual_handling")
     per_order = sellers.groupBy("order_id").agg(
         F.max("usual_handling").alias("slowest_handling"), F.avg("usual_handling").alias("mean_handling")
     )
     located = with_group_mean(examples, "state", F.col("transit_days"), transit, "usual_transit")
-    features = skew_safe_join(located, per_order, "order_id", "left").fillna(handling, per_order.columns[1:])
+    features = located.join(per_order, "order_id", "left").fillna(handling, per_order.columns[1:])
     return features.select("order_id", "is_past", "is_late", *_FEATURES)

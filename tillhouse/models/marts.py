@@ -14,6 +14,7 @@ from tillhouse.functions.keys import composite_key, surrogate_key, whole_number_
 from tillhouse.functions.money import money_sum
 from tillhouse.models.staging import Staging
 from tillhouse.operators.joins import lookup_key, skew_safe_join
+from tillhouse.operators.rows import union_all
 from tillhouse.schemas import NUMBER
 from tillhouse.sources.tables import Partitioning
 
@@ -94,6 +95,22 @@ def build_fact(staging: Staging) -> DataFrame:
     return item_facts(staging.order_items, headers, product_dimension(staging.products))
 
 
+def fact_payments(staging: Staging) -> DataFrame:
+    """The fact's distinct ``order_id`` and ``payment_value``, from one shuffle and without building it."""
+    ledger = union_all(
+        [
+            staging.order_items.select("order_id", F.lit(True).alias("has_items")),
+            staging.orders.select("order_id", F.lit(True).alias("is_known")),
+            staging.order_payments.select("order_id", "payment_value"),
+        ]
+    )
+    orders = ledger.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        (F.bool_or("has_items") & F.bool_or("is_known")).alias("has_facts"),
+        money_sum("payment_value").alias("payment_value"),
+    )
+    return orders.where("has_facts").drop("has_facts")
+
+
 @dataclass(frozen=True)
 class Marts:
     """One consistent set of the four marts. ``monthly_facts`` is the fact with its partition column."""

@@ -1,10 +1,10 @@
 """Sales: the facts that have a purchase date and a known customer, with attributes of their dimensions.
 
 A customer id that occurs n times gives n fact rows per item, and joining the fact back to its dimension
-makes that n * n. Reports have to count all of those, but need not produce them: a sales line stands for
-``copies`` equal rows of the star join. Repeated ids therefore cost a multiplication, not a blow-up.
+makes that n * n. Reports have to count all of those, but need not produce them: a sales line stands for any
+number of rows of the star join and carries their sums. Repeated ids cost a multiplication, not a blow-up.
 
-Lines come either from stored marts or straight from the staging views; both give the same totals.
+Lines come from the staging views, from built marts or from a stored summary; all give the same totals.
 """
 
 from abc import ABC, abstractmethod
@@ -20,41 +20,56 @@ from tillhouse.models.marts import PURCHASE_MONTH, Marts
 from tillhouse.models.selection import EVERYTHING, Selection
 from tillhouse.models.staging import Staging
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.rows import repeated_values
+from tillhouse.operators.rows import repeated_values, sum_by
 from tillhouse.schemas import UNKNOWN_CATEGORY
 from tillhouse.sources.storage import materialize
 
 BUYER = "customer_unique_id"
 SALES_TABLES = ("order_items", "orders", "customers", "products")
-TOTALS = ("revenue_cents", "freight_cents", "orders")
 
-_CUSTOMER_ATTRIBUTES = ("state", BUYER)
+AMOUNTS = ("revenue_cents", "freight_cents")
+MEASURES = ("units", *AMOUNTS, "merged_orders")
+BASE_MEASURES = tuple(f"base_{name}" for name in MEASURES)
+TOTALS = (*AMOUNTS, "orders")
+
+_OF_ITEM = ("order_item_id", "product_id", "price", "freight_value", "category")
+_OF_CUSTOMER = ("state", BUYER)
+_OF_ORDER = ("order_status", *_OF_CUSTOMER)
+
+# Within one order these have few values however large the tables are.
+_FEW_PER_ORDER = {"order_status", "state", "category"}
 
 
 class Sales(ABC):
-    """A source of sales lines."""
+    """A source of sales lines. ``attributes`` names the columns that its lines can be told apart by."""
+
+    attributes = frozenset({"order_id", *_OF_ITEM, *_OF_ORDER})
 
     def lines(self, *attributes: str, selection: Selection = EVERYTHING) -> DataFrame:
-        """The selected sales with any of the attributes ``state``, ``customer_unique_id`` and ``category``.
+        """The selected sales as lines with ``order_id``, ``full_date``, some attributes and the ``MEASURES``.
 
-        Every line has ``order_id``, ``order_item_id``, ``order_status``, ``full_date``, ``price``,
-        ``freight_value`` and ``copies``. Asking for the category joins the product dimension once more,
-        which repeats the sales of repeated products; ``base_copies`` is then the count without that join.
+        Unless ``order_id`` is asked for, a line may lack it and stand for ``merged_orders`` whole orders.
+        Asking for the category joins the product dimension once more, which repeats the sales of repeated
+        products. The lines then also have the ``BASE_MEASURES``, which add up as they would without it.
         """
-        unknown = set(attributes) - {*_CUSTOMER_ATTRIBUTES, "category"}
+        unknown = set(attributes) - self.attributes
         if unknown:
-            raise ValueError(f"sales have no attribute {', '.join(sorted(unknown))}")
-        needed = {*attributes, "state"} if selection.states else set(attributes)
-        of_customer = [name for name in _CUSTOMER_ATTRIBUTES if name in needed]
-        return self._lines(of_customer, "category" in needed, selection)
+            raise ValueError(f"{type(self).__name__} has no attribute {', '.join(sorted(unknown))}")
+        described_by = [name for name in attributes if name != "order_id"]
+        measures = MEASURES + BASE_MEASURES if "category" in attributes else MEASURES
+        return self._lines(described_by, selection).select("order_id", "full_date", *described_by, *measures)
 
     @abstractmethod
-    def _lines(self, of_customer: Sequence[str], with_category: bool, selection: Selection) -> DataFrame:
-        """The lines with the given customer attributes and, if asked for, the category."""
+    def _lines(self, attributes: Sequence[str], selection: Selection) -> DataFrame:
+        """The selected lines, with at least the columns that ``lines`` promises."""
 
 
 class StagedSales(Sales):
-    """Sales computed from the staging views, without building a fact. Lines also have ``product_id``."""
+    """Sales computed from the staging views, without building a fact.
+
+    Items and orders are each summed per order before they meet. A hot order thus shrinks map-side, and the
+    lines come out partitioned by order, so that counting distinct orders needs no further shuffle.
+    """
 
     def __init__(self, staging: Staging):
         self.staging = staging
@@ -64,36 +79,49 @@ class StagedSales(Sales):
         """The sales in the raw tables of an input folder."""
         return cls(Staging.from_folder(spark, data_dir, *SALES_TABLES))
 
-    def prepared_for_items(self, *of_customer: str) -> Callable[[DataFrame], DataFrame]:
+    def prepared_for_items(self, *attributes: str) -> Callable[[DataFrame], DataFrame]:
         """A function from raw items to their lines, for many batches: the other tables are joined once."""
-        orders = materialize(self._orders(of_customer, EVERYTHING).drop("customer_id"), "orders")
-        products = materialize(self._products(with_category=False), "products")
-        return lambda items: self._joined(self.staging.replacing(order_items=items).order_items, products, orders)
+        orders = materialize(self._orders(attributes, EVERYTHING), "orders")
+        products = materialize(self._products(attributes), "products")
+
+        def lines_of(raw_items: DataFrame) -> DataFrame:
+            items = self.staging.replacing(order_items=raw_items).order_items
+            return self._joined(items, products, orders, attributes)
 
-    def _lines(self, of_customer, with_category, selection):
-        orders = self._orders(of_customer, selection)
-        return self._joined(self.staging.order_items, self._products(with_category), orders)
+        return lines_of
+
+    def _lines(self, attributes: Sequence[str], selection: Selection) -> DataFrame:
+        orders = self._orders(attributes, selection)
+        return self._joined(self.staging.order_items, self._products(attributes), orders, attributes)
 
     @staticmethod
-    def _joined(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-        lines = skew_safe_join(skew_safe_join(items, products, "product_id", "left"), orders, "order_id")
-        copies = F.col("order_copies") * _or_once("product_rows")
-        if "category_name" not in products.columns:
-            return lines.withColumn("copies", copies)
-        return lines.withColumns(
-            {
-                "category": _category(),
-                "copies": copies * _or_once("category_rows"),
-                "base_copies": F.col("order_copies") * _or_once("category_rows"),
-            }
-        )
+    def _joined(items: DataFrame, products: DataFrame, orders: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        items = skew_safe_join(items, products, "product_id", "left")
+        if "category" in attributes:
+            items, listed = items.withColumn("category", _category()), _or_once("category_rows")
+            measures = _measures(listed * _or_once("product_rows")) | _measures(listed, BASE_MEASURES)
+        else:
+            measures = _measures(_or_once("product_rows"))
+
+        of_item = _among(attributes, _OF_ITEM)
+        items = items.withColumns(measures)
+        if _FEW_PER_ORDER.issuperset(of_item):
+            items = sum_by(items, ["order_id", *of_item], measures)
+        if _FEW_PER_ORDER.issuperset(attributes):
+            lines = items.join(orders, "order_id")
+        else:
+            lines = skew_safe_join(items, orders, "order_id")
+        return lines.withColumns({name: F.col(name) * F.col("order_copies") for name in measures})
 
-    def _orders(self, of_customer: Sequence[str], selection: Selection) -> DataFrame:
+    def _orders(self, attributes: Sequence[str], selection: Selection) -> DataFrame:
         dated = self.staging.orders.select(
             "order_id", "customer_id", "order_status", date_of("purchased_at").alias("full_date")
         ).where(F.col("full_date").isNotNull() & selection.date_filter())
-        customers = self._customers(of_customer).where(selection.state_filter())
-        return skew_safe_join(dated, customers, "customer_id")
+        of_customer = _among([*attributes, "state"] if selection.states else attributes, _OF_CUSTOMER)
+        orders = skew_safe_join(dated, self._customers(of_customer).where(selection.state_filter()), "customer_id")
+        if _FEW_PER_ORDER.issuperset(attributes):
+            return sum_by(orders, ["order_id", "full_date", *_among(attributes, _OF_ORDER)], ["order_copies"])
+        return orders
 
     def _customers(self, attributes: Sequence[str]) -> DataFrame:
         """One row per customer id and attribute values, with the copies that the two joins make of it."""
@@ -107,13 +135,11 @@ class StagedSales(Sales):
             id_rows = F.col("variant_rows")
             if attributes:
                 id_rows = F.sum(id_rows).over(Window.partitionBy("customer_id"))
-        return variants.select(
-            "customer_id", *attributes, (F.col("variant_rows") * id_rows).alias("order_copies")
-        )
+        return variants.select("customer_id", *attributes, (F.col("variant_rows") * id_rows).alias("order_copies"))
 
-    def _products(self, with_category: bool) -> DataFrame:
+    def _products(self, attributes: Sequence[str]) -> DataFrame:
         """Without the category, only the few repeated product ids matter."""
-        if with_category:
+        if "category" in attributes:
             return _category_listings(self.staging.products, "product_id")
         return repeated_values(self.staging.products, "product_id", "product_rows")
 
@@ -121,24 +147,26 @@ class StagedSales(Sales):
 class MartSales(Sales):
     """Sales read from built marts. A date range skips the other months' folders of a stored fact."""
 
+    attributes = Sales.attributes - {"product_id"}
+
     def __init__(self, marts: Marts):
         self.marts = marts
 
-    def _lines(self, of_customer, with_category, selection):
+    def _lines(self, attributes: Sequence[str], selection: Selection) -> DataFrame:
         # The date dimension has at most one row per calendar day, so it is always small enough to broadcast.
         dates = F.broadcast(self.marts.dim_date.select("date_key", "full_date"))
         customers = self.marts.dim_customer.where(selection.state_filter())
-        variants = customers.groupBy("customer_key", *of_customer).agg(F.count("*").alias("copies"))
+        variants, copies = customers.groupBy("customer_key", *_among(attributes, _OF_CUSTOMER)).count(), F.col("count")
         lines = skew_safe_join(self._facts(selection).join(dates, "date_key"), variants, "customer_key")
-        if not with_category:
-            return lines
-        listings = _category_listings(self.marts.dim_product, "product_key")
+        if "category" not in attributes:
+            return lines.withColumns(_measures(copies))
+        lines = skew_safe_join(lines, _category_listings(self.marts.dim_product, "product_key"), "product_key", "left")
         is_first_listing = F.coalesce("is_first_listing", F.lit(True))
-        return skew_safe_join(lines, listings, "product_key", "left").withColumns(
+        return lines.withColumns(
             {
                 "category": _category(),
-                "copies": F.col("copies") * _or_once("category_rows"),
-                "base_copies": F.col("copies") * is_first_listing.cast("int"),
+                **_measures(copies * _or_once("category_rows")),
+                **_measures(copies * is_first_listing.cast("int"), BASE_MEASURES),
             }
         )
 
@@ -151,20 +179,14 @@ class MartSales(Sales):
         return facts.where(in_months & F.col("date_key").between(first, last))
 
 
-def line_cents(amount: str = "price") -> Column:
-    """What all copies of a line add to the total of an amount, in cents."""
-    return cents(amount) * F.col("copies")
-
-
 def sales_totals(lines: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Per group: ``revenue`` (price only), ``freight``, exact distinct ``orders`` and ``avg_order_value``.
 
     Orders of every status count. ``revenue_cents`` is there for exact comparisons.
     """
     totals = lines.groupBy(*keys).agg(
-        or_zero(F.sum(line_cents("price"))).alias("revenue_cents"),
-        or_zero(F.sum(line_cents("freight_value"))).alias("freight_cents"),
-        F.count_distinct("order_id").alias("orders"),
+        *(or_zero(F.sum(name)).alias(name) for name in AMOUNTS),
+        (F.count_distinct("order_id") + or_zero(F.sum("merged_orders"))).alias("orders"),
     )
     return with_amounts(totals)
 
@@ -181,6 +203,11 @@ def with_amounts(totals: DataFrame) -> DataFrame:
     )
 
 
+def _measures(copies: Column, names: Sequence[str] = MEASURES) -> dict[str, Column]:
+    """What a number of copies of an item add up to."""
+    return dict(zip(names, (copies, copies * cents("price"), copies * cents("freight_value"), F.lit(0)), strict=True))
+
+
 def _category_listings(products: DataFrame, key: str) -> DataFrame:
     """One row per product and category, with the rows of that pair and of the whole product."""
     known = products.where(F.col(key).isNotNull())
@@ -194,6 +221,10 @@ def _category_listings(products: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _among(attributes: Sequence[str], known: Sequence[str]) -> list[str]:
+    return [name for name in known if name in attributes]
+
+
 def _category() -> Column:
     return F.coalesce("category_name", F.lit(UNKNOWN_CATEGORY))
 

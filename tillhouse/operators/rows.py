@@ -1,4 +1,4 @@
-"""Stacking, counting and repeating rows."""
+"""Stacking, counting, summing and repeating rows."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import literal
+from tillhouse.functions import ColumnOrName, literal
 
 _BLOCK = 10_000
 
@@ -23,6 +23,11 @@ def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
+def sum_by(rows: DataFrame, keys: Iterable[ColumnOrName], measures: Iterable[str]) -> DataFrame:
+    """One row per group, with the sum of each measure under the measure's own name."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def repeated_values(rows: DataFrame, column: str, count_name: str = "n_records") -> DataFrame:
     """The non-null values that a column holds more than once, with their numbers of rows."""
     counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias(count_name))

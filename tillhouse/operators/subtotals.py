@@ -1,13 +1,15 @@
 """Subtotals with exact distinct counts, without a copy of every row for every grouping."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.rows import sum_by
+
 
 def subtotals(
-    rows: DataFrame, groupings: Sequence[Sequence[str]], key: str, count_name: str, amounts: Mapping[str, Column]
+    rows: DataFrame, groupings: Sequence[Sequence[str]], key: str, count_name: str, amounts: Sequence[str]
 ) -> DataFrame:
     """Sums of ``amounts`` and the number of distinct non-null ``key`` values, for each of several groupings.
 
@@ -19,19 +21,17 @@ def subtotals(
     subtotals are then taken from a table of one row per combination.
     """
     axes = list(dict.fromkeys(axis for grouping in groupings for axis in grouping))
-    cells = rows.groupBy(key, *axes).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    cells = sum_by(rows, [key, *axes], amounts)
 
     def is_first(grouping: Sequence[str]) -> Column:
         # Going round from the grouping's first axis lets (a), (a, b) and so on share one sort.
         start = axes.index(grouping[0]) if grouping else 0
         others = [axis for axis in axes[start:] + axes[:start] if axis not in grouping]
         place = F.row_number().over(Window.partitionBy(key, *grouping).orderBy(*others)) if others else F.lit(1)
-        return F.col(key).isNotNull() & (place == 1)
+        return (F.col(key).isNotNull() & (place == 1)).cast("int")
 
     firsts = {f"_first_{number}": is_first(grouping) for number, grouping in enumerate(groupings)}
-    sums = [F.sum(name).alias(name) for name in amounts]
-    marked = cells.repartition(key).withColumns(firsts)
-    finest = marked.groupBy(*axes).agg(*sums, *(F.count_if(name).alias(name) for name in firsts))
+    finest = sum_by(cells.repartition(key).withColumns(firsts), axes, [*amounts, *firsts])
 
     def as_part_of(grouping: Sequence[str], count: str) -> Column:
         flags = (F.lit(axis in grouping).alias(f"by_{axis}") for axis in axes)
@@ -39,4 +39,4 @@ def subtotals(
         return F.struct(*flags, *values, F.col(count).alias(count_name))
 
     parts = finest.select(F.inline(F.array(*map(as_part_of, groupings, firsts))), *amounts)
-    return parts.groupBy(*(f"by_{axis}" for axis in axes), *axes).agg(*sums, F.sum(count_name).alias(count_name))
+    return sum_by(parts, [*(f"by_{axis}" for axis in axes), *axes], [*amounts, count_name])

@@ -10,7 +10,7 @@ from tillhouse.operators.rows import union_all
 from tillhouse.quality.raw_suites import RAW_SUITES, Suite
 from tillhouse.quality.rules import with_broken_rules
 from tillhouse.session import run_concurrently
-from tillhouse.sources.storage import child
+from tillhouse.sources.storage import child, materialize, short_lived_scratch
 from tillhouse.sources.tables import store
 
 ACCEPTED = "accepted"
@@ -47,12 +47,11 @@ def quarantine_raw_rows(raw: Mapping[str, DataFrame], target: str) -> DataFrame:
 
     def split(suite: Suite, accepted_orders: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         rows, name = raw[suite.table], f"raw_{suite.table}"
-        judged = judge_rows(rows, suite, accepted_orders)
         is_accepted = F.col("outcome") == ACCEPTED
-        sides = {"accepted": judged.where(is_accepted).select(rows.columns), "quarantine": judged.where(~is_accepted)}
-        accepted, rejected = run_concurrently(
-            rows.sparkSession, lambda side: store(sides[side], child(target, side), name), sides
-        )
+        with short_lived_scratch(rows.sparkSession):
+            judged = materialize(judge_rows(rows, suite, accepted_orders), "judged")
+            accepted = store(judged.where(is_accepted).select(rows.columns), child(target, "accepted"), name)
+            rejected = store(judged.where(~is_accepted), child(target, "quarantine"), name)
         outcomes = union_all([accepted.withColumn("outcome", F.lit(ACCEPTED)), rejected])
         return accepted, outcomes.select(F.lit(name).alias("table_name"), "outcome", "order_id")
 

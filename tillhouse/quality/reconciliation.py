@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import cents, from_cents, or_zero
 from tillhouse.models.staging import STAGING_VIEWS, Staging
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.rows import repeated_values, union_all
+from tillhouse.operators.rows import repeated_values, sum_by, union_all
 
 
 def reconcile_revenue(staging: Staging) -> DataFrame:
@@ -22,8 +22,14 @@ def reconcile_revenue(staging: Staging) -> DataFrame:
         F.expr(f"coalesce({STAGING_VIEWS['order_items'].condition}, false)").alias("is_staged"),
     )
     repeats = repeated_values(staging.products, "product_id", "product_rows")
-    items = skew_safe_join(items, repeats, "product_id", "left")
-    traced = skew_safe_join(items, _copies_per_order(staging), "order_id", "left")
+    item_copies = F.when(F.col("is_staged"), F.coalesce("product_rows", F.lit(1)))
+    per_order = skew_safe_join(items, repeats, "product_id", "left").groupBy("order_id", "is_staged").agg(
+        F.count("*").alias("item_rows"),
+        F.sum("price_cents").alias("raw_cents"),
+        F.sum(item_copies).alias("copied_rows"),
+        F.sum(item_copies * F.col("price_cents")).alias("copied_cents"),
+    )
+    traced = per_order.join(_copies_per_order(staging), "order_id", "left")
 
     outcome = (
         F.when(~F.col("is_staged"), "bad_amount")
@@ -32,13 +38,11 @@ def reconcile_revenue(staging: Staging) -> DataFrame:
         .when(F.col("sales_copies").isNull(), "no_customer")
         .otherwise("counted")
     )
-    item_copies = F.when(F.col("is_staged"), F.coalesce("product_rows", F.lit(1)))
-    counted_cents = F.col("price_cents") * item_copies * F.col("sales_copies")
     return traced.groupBy(outcome.alias("outcome")).agg(
-        F.count("*").alias("item_rows"),
-        from_cents(or_zero(F.sum("price_cents"))).alias("raw_revenue"),
-        or_zero(F.sum(item_copies * F.col("fact_copies"))).alias("fact_rows"),
-        from_cents(or_zero(F.sum(counted_cents))).alias("dashboard_revenue"),
+        F.sum("item_rows").alias("item_rows"),
+        from_cents(or_zero(F.sum("raw_cents"))).alias("raw_revenue"),
+        or_zero(F.sum(F.col("copied_rows") * F.col("fact_copies"))).alias("fact_rows"),
+        from_cents(or_zero(F.sum(F.col("copied_cents") * F.col("sales_copies")))).alias("dashboard_revenue"),
     )
 
 
@@ -47,7 +51,7 @@ def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
     charges = items.select("order_id", (cents("price") + cents("freight_value")).alias("billed"))
     receipts = payments.select("order_id", cents("payment_value").alias("paid"))
     ledger = union_all([charges, receipts]).where(F.col("order_id").isNotNull())
-    orders = ledger.groupBy("order_id").agg(F.sum("billed").alias("billed"), F.sum("paid").alias("paid"))
+    orders = sum_by(ledger, ["order_id"], ["billed", "paid"])
 
     difference = F.col("paid") - F.col("billed")
     outcome = (

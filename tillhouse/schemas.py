@@ -1,4 +1,4 @@
-"""The five raw tables of the shop and the values their coded columns may take."""
+"""The tables that the shop delivers and the values their coded columns may take."""
 
 TEXT = "string"
 INTEGER = "bigint"
@@ -54,6 +54,23 @@ RAW_SCHEMAS = {
     },
 }
 
+# A row of a change feed has these columns, followed by the whole row as it is after the change.
+_UPDATE = {"update_id": INTEGER, "changed_at": TIME, "sent_at": TIME}
+
+# All tables of an input folder: the raw tables, two change feeds and the archive of delivered CSV records.
+INPUT_SCHEMAS = {
+    **{f"raw_{name}": columns for name, columns in RAW_SCHEMAS.items()},
+    "order_updates": _UPDATE | RAW_SCHEMAS["orders"],
+    "customer_updates": _UPDATE | RAW_SCHEMAS["customers"],
+    "export_records": {
+        "record_id": INTEGER,
+        "export_date": "date",
+        "table_name": TEXT,
+        "header_line": TEXT,
+        "record_text": TEXT,
+    },
+}
+
 # The columns that hold money, with at most two decimals.
 MONEY_COLUMNS = ("price", "freight_value", "payment_value")
 

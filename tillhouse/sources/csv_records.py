@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import constant, quoted
+from tillhouse.functions import constant, quoted, schema_text
 from tillhouse.functions.csv_fields import read_as, split_record, unescaped
 from tillhouse.schemas import TEXT
 
@@ -22,7 +22,7 @@ def column_names(header_line: str) -> list[str]:
 
 def dated_schema(columns: Mapping[str, str]) -> str:
     """The schema of typed records that are labelled with their ``export_date``."""
-    return ", ".join(f"{quoted(name)} {kind}" for name, kind in {"export_date": "date", **columns}.items())
+    return schema_text({"export_date": "date", **columns})
 
 
 def typed_field(slot: int | str, data_type: str) -> str:

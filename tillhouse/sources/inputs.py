@@ -1,20 +1,26 @@
-"""The input folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""The input folder: one Parquet file or folder per table, named ``<table>.parquet``.
+
+The raw tables of a warehouse are stored in this layout too, so every job can also run on them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import RAW_SCHEMAS
 from tillhouse.session import run_concurrently
 from tillhouse.sources.storage import child
+from tillhouse.sources.tables import SINGLE_PARTITION_COLUMN
+
+RAW_PREFIX, TABLE_SUFFIX = "raw_", ".parquet"
 
 
-def input_path(data_dir: str, table: str) -> str:
-    """Where the input folder keeps a table."""
-    return child(data_dir, f"{table}.parquet")
+def raw_path(data_dir: str, name: str) -> str:
+    """Where an input folder keeps the raw table of a short name, such as ``orders``."""
+    return child(data_dir, RAW_PREFIX + name + TABLE_SUFFIX)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of the input folder."""
-    return spark.read.parquet(input_path(data_dir, table))
+    return spark.read.parquet(child(data_dir, table + TABLE_SUFFIX)).drop(SINGLE_PARTITION_COLUMN)
 
 
 class RawTables(dict[str, DataFrame]):
@@ -26,8 +32,9 @@ class RawTables(dict[str, DataFrame]):
     def __init__(self, spark: SparkSession, data_dir: str, *names: str):
         self._data_dir = data_dir
         names = names or tuple(RAW_SCHEMAS)
-        super().__init__(zip(names, run_concurrently(spark, lambda name: spark.read.parquet(self.path(name)), names)))
+        tables = run_concurrently(spark, lambda name: read_input(spark, data_dir, RAW_PREFIX + name), names)
+        super().__init__(zip(names, tables, strict=True))
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return input_path(self._data_dir, f"raw_{name}")
+        return raw_path(self._data_dir, name)

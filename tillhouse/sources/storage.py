@@ -4,6 +4,9 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+_short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
 
 
 def child(folder: str, *names: str) -> str:
@@ -71,15 +75,21 @@ def read_note(spark: SparkSession, folder: str, name: str) -> Any:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the cluster's shared folder. It is removed when the application ends."""
-    application = spark.sparkContext.applicationId
-    with _scratch_lock:
-        if application not in _scratch_roots:
-            root = child(_shared_folder(spark), f"tillhouse-{uuid.uuid4().hex}")
-            file_system, location = locate(spark, root)
-            file_system.mkdirs(location)
-            file_system.deleteOnExit(location)
-            _scratch_roots[application] = root
-    return child(_scratch_roots[application], f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return child(_short_lived_root.get() or _application_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder and remove it after the block, so that a stream does not fill the disk."""
+    root = scratch_path(spark, "step")
+    file_system, location = locate(spark, root)
+    file_system.mkdirs(location)
+    outer = _short_lived_root.set(root)
+    try:
+        yield
+    finally:
+        _short_lived_root.reset(outer)
+        file_system.delete(location, True)
 
 
 def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
@@ -98,6 +108,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_root(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _scratch_lock:
+        if application not in _scratch_roots:
+            root = child(_shared_folder(spark), f"tillhouse-{uuid.uuid4().hex}")
+            file_system, location = locate(spark, root)
+            file_system.mkdirs(location)
+            file_system.deleteOnExit(location)
+            _scratch_roots[application] = root
+        return _scratch_roots[application]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

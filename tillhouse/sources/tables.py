@@ -15,16 +15,21 @@ from pyspark.sql.types import StructType
 from tillhouse.session import small_frame
 from tillhouse.sources import storage
 
-_SINGLE_PARTITION_COLUMN = "stored_part"
+SINGLE_PARTITION_COLUMN = "stored_part"
 _DEFAULT_PARTITION = 0
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are divided into folders: a column name and the non-null integer it has for a row."""
+    """How rows are divided into folders: a column name and the non-null integer it has for a row.
+
+    With ``rebalance``, a write first shuffles the rows by folder, which merges small partitions and splits a
+    hot one over many tasks. Without it, each task writes one file to each folder that it has rows for.
+    """
 
     column: str
     value: Column
+    rebalance: bool = True
 
 
 class StoredTable:
@@ -37,8 +42,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = str(path)
-        self.partitioning = partitioning
-        self.partition_column = partitioning.column if partitioning else _SINGLE_PARTITION_COLUMN
+        self.partitioning = partitioning or Partitioning(SINGLE_PARTITION_COLUMN, F.lit(_DEFAULT_PARTITION), False)
+        self.partition_column = self.partitioning.column
         self._written_schema: StructType | None = None
         self._written_rows: int | None = None
         self._written_scan: DataFrame | None = None
@@ -86,26 +91,28 @@ class StoredTable:
         self._written_rows = self._write(rows, "overwrite", cleared=self.partitions())
         return self
 
-    def replace_partitions(self, rows: DataFrame, cleared: Collection[int] = ()) -> "StoredTable":
-        """Replace the partitions that ``rows`` fall into, and empty the others among ``cleared``."""
-        self._write(rows, "overwrite", cleared)
-        return self
+    def replace_partitions(self, rows: DataFrame, cleared: Collection[int] = (), as_read: bool = False) -> None:
+        """Replace the partitions that ``rows`` fall into, and empty the others among ``cleared``.
 
-    def append(self, rows: DataFrame) -> "StoredTable":
+        ``as_read`` says that nearly all rows come unshuffled from these folders, and so need no rebalancing.
+        """
+        self._write(rows, "overwrite", cleared, as_read)
+
+    def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones, creating the table if need be."""
         self._write(rows, "append")
-        return self
 
-    def _write(self, rows: DataFrame, mode: str, cleared: Collection[int] = ()) -> int:
-        column, seen = self.partition_column, Observation()
+    def _write(self, rows: DataFrame, mode: str, cleared: Collection[int] = (), as_read: bool = False) -> int:
+        column, value, seen = self.partition_column, self.partitioning.value.cast("int"), Observation()
         self._written_rows = self._written_scan = None
-        if self.partitioning:
-            # Rebalancing merges small partitions and splits a hot one over many tasks.
-            laid_out = rows.withColumn(column, self.partitioning.value.cast("int")).hint("rebalance", column)
-            laid_out = laid_out.observe(seen, F.count("*").alias("rows"), F.collect_set(column).alias("partitions"))
-        else:
+        if column == SINGLE_PARTITION_COLUMN:
             # Spark sorts the rows even by a constant partition unless that is the last thing to be added.
-            laid_out = rows.observe(seen, F.count("*").alias("rows")).withColumn(column, F.lit(_DEFAULT_PARTITION))
+            laid_out = rows.observe(seen, F.count("*").alias("rows")).withColumn(column, value)
+        else:
+            laid_out = rows.withColumn(column, value)
+            if self.partitioning.rebalance and not as_read:
+                laid_out = laid_out.hint("rebalance", column)
+            laid_out = laid_out.observe(seen, F.count("*").alias("rows"), F.collect_set(column).alias("partitions"))
         laid_out.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=column)
 
         # Spark leaves partitions without new rows alone. An empty file clears one and keeps the columns.

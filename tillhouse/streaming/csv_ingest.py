@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.sources.csv_files import day_in_path, read_csv
 from tillhouse.sources.csv_records import dated_schema
 from tillhouse.sources.tables import StoredTable
-from tillhouse.streaming.runner import StreamRunner, append_batch, batch_partitioning
+from tillhouse.streaming.runner import FILES_PER_BATCH, StreamRunner, append_batch, batch_partitioning
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -23,7 +23,12 @@ class CsvIngestStream:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, columns: Mapping[str, str], path: str, files_per_batch: int = 1000
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Mapping[str, str],
+        path: str,
+        files_per_batch: int = FILES_PER_BATCH,
     ):
         reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         self._arrivals = reader.load(folder, "binaryFile", _BINARY_FILES).select("path")

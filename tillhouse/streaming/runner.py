@@ -14,12 +14,16 @@ from tillhouse.sources.tables import Partitioning, StoredTable
 
 BATCH = "batch_id"
 
+# Stateful operators bring all of a batch's rows of one key to one task, so the size of a batch is limited.
+FILES_PER_BATCH = 1_000
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Without watermarks state is never dropped, so it belongs on the executors' disks and not in their heaps.
 _STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,7 +47,12 @@ class StreamRunner:
         self, rows: DataFrame, action: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
         """Call an action per batch. After a crash it gets its last batch again, so it must be repeatable."""
-        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(action))
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with storage.short_lived_scratch(batch.sparkSession):
+                action(batch, batch_id)
+
+        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(run))
 
     def fixed_at_first_start(self, spark: SparkSession, name: str, decide: Callable[[], Any]) -> Any:
         """A small JSON value that the stream's state depends on. It is decided once and kept with that state."""
@@ -64,7 +73,7 @@ class StreamRunner:
 
 def batch_partitioning() -> Partitioning:
     """One folder per batch of a stream."""
-    return Partitioning(BATCH, F.col(BATCH))
+    return Partitioning(BATCH, F.col(BATCH), rebalance=False)
 
 
 def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:

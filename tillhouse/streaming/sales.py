@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import month_start
 from tillhouse.models import marts
-from tillhouse.models.sales import TOTALS, StagedSales, line_cents, with_amounts
+from tillhouse.models.sales import AMOUNTS, TOTALS, StagedSales, with_amounts
 from tillhouse.models.staging import Staging
-from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.rows import sum_by, union_all
 from tillhouse.sources.storage import materialize
 from tillhouse.sources.tables import StoredTable
 from tillhouse.streaming.runner import BATCH, StreamRunner, append_batch, batch_partitioning
@@ -65,7 +64,7 @@ class MonthlyTrendStream:
             return
         append_batch(self._ledger, self._ledger_entries(items, batch_id), batch_id)
         added = self._ledger.scan().where(F.col(BATCH) == batch_id).select("cell.*", *TOTALS)
-        totals = union_all([*earlier, added]).groupBy("month", "state").agg(*(F.sum(n).alias(n) for n in TOTALS))
+        totals = sum_by(union_all([*earlier, added]), ["month", "state"], TOTALS)
         self._summary.replace(totals.withColumn(BATCH, F.lit(batch_id)))
 
     def read(self) -> DataFrame:
@@ -76,12 +75,9 @@ class MonthlyTrendStream:
     def _ledger_entries(self, items: DataFrame, batch_id: int) -> DataFrame:
         """A batch's amounts per order and (month, state) cell; ``orders`` is 1 if that pair is new."""
         cell = F.struct(month_start("full_date").alias("month"), "state").alias("cell")
-        entries = self._lines_of(items).groupBy("order_id", cell).agg(
-            F.sum(line_cents("price")).alias("revenue_cents"),
-            F.sum(line_cents("freight_value")).alias("freight_cents"),
-        )
+        entries = sum_by(self._lines_of(items), ["order_id", cell], AMOUNTS)
         if not self._ledger.exists():
             return entries.withColumn("orders", F.lit(1))
         counted = self._ledger.scan().where((F.col(BATCH) < batch_id) & (F.col("orders") == 1))
-        entries = skew_safe_join(entries, counted.select("order_id", "cell", "orders"), ["order_id", "cell"], "left")
+        entries = entries.join(counted.select("order_id", "cell", "orders"), ["order_id", "cell"], "left")
         return entries.withColumn("orders", F.col("orders").isNull().cast("int"))
