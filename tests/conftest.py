@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.simulated_shop import simulated_shop
+from tests.small_shop import flawed_tables
 from tests.support import write_tables
 from tillhouse.session import start_session
 
@@ -50,6 +51,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def flawed_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("flawed"), **flawed_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -13,7 +13,7 @@ from typing import Any
 
 from tillhouse.errors import DataError
 from tillhouse.ingest.inference import DECLARED_TYPES, DeclaredTypes
-from tillhouse.ingest.loader import DEFAULT_FILES, FAILED, ingest_folder
+from tillhouse.ingest.loader import DEFAULT_FILES, ingest_folder, require_loaded
 from tillhouse.plans.journal import Journal
 from tillhouse.plans.warehouse import Build, Warehouse
 from tillhouse.quality.model_checks import check_models, require_checks_passed
@@ -139,9 +139,7 @@ class _Run:
     def _ingest(self) -> None:
         loads = ingest_folder(self.csv_folder, self.warehouse.raw, self.options.files, self.options.declared_types)
         self.outcomes[INGEST] = [asdict(load) for load in loads]
-        for load in loads:
-            if load.status == FAILED:
-                raise DataError(f"{load.table_name}: {load.problem}")
+        require_loaded(loads)
 
     def _build(self) -> None:
         build = self.warehouse.build(label=self.label, on_written=self.options.on_mart_written)
@@ -150,8 +148,7 @@ class _Run:
             self._publish()
 
     def _check_models(self) -> None:
-        built = self.warehouse.marts(Build(**self.outcomes[BUILD]))
-        verdicts = check_models(self.warehouse.staging_views() | built.models()).collect()
+        verdicts = check_models(self.warehouse.models(Build(**self.outcomes[BUILD]))).collect()
         self.outcomes[MODEL_CHECKS] = [verdict.asDict() for verdict in verdicts]
         require_checks_passed(verdicts)
 

@@ -19,7 +19,8 @@ from tillhouse.streaming.orders import OrderStatusStream, PaymentMatchStream, Qu
 from tillhouse.streaming.runner import FILES_PER_BATCH, StreamRunner
 from tillhouse.streaming.sales import FactStream, MonthlyTrendStream
 
-STREAMS = ("csv_ingest", "fact_orders", "monthly_trend", "order_status", "quality_monitor", "order_payments")
+ITEM_STREAMS = ("fact_orders", "monthly_trend")
+STREAMS = ("csv_ingest", *ITEM_STREAMS, "order_status", "quality_monitor", "order_payments")
 
 
 class Stream(Protocol):
@@ -48,26 +49,23 @@ def open_stream(
 ) -> Stream:
     """One of the ``STREAMS``, which keeps its result at ``path``.
 
-    ``data_dir`` is an input folder. Item streams join its tables, and the payment match looks for hot orders in it.
+    ``data_dir`` is an input folder. The ``ITEM_STREAMS`` need it for the tables that they join, and the
+    payment match looks for hot orders in it if it is given.
     """
 
     def feed(table: str) -> DataFrame:
         return arrivals(spark, child(inbox, table), table, files_per_batch)
 
-    def standing(*tables: str) -> Staging:
-        if data_dir is None:
-            raise ValueError(f"the stream {name} needs an input folder with the tables {', '.join(tables)}")
-        return Staging.from_folder(spark, data_dir, *tables)
-
     match name:
         case "csv_ingest":
             columns = RAW_SCHEMAS["order_payments"]
             return CsvIngestStream(spark, child(inbox, "payment_files"), columns, path, files_per_batch)
         case "fact_orders":
-            staging = standing("orders", "customers", "products", "order_payments")
+            staging = Staging.from_folder(spark, data_dir, "orders", "customers", "products", "order_payments")
             return FactStream(feed("raw_order_items"), staging, path)
         case "monthly_trend":
-            return MonthlyTrendStream(feed("raw_order_items"), standing("orders", "customers", "products"), path)
+            staging = Staging.from_folder(spark, data_dir, "orders", "customers", "products")
+            return MonthlyTrendStream(feed("raw_order_items"), staging, path)
         case "order_status":
             return OrderStatusStream(feed("order_updates"), path)
         case "quality_monitor":
