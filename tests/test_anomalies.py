@@ -1,6 +1,6 @@
 """Load alerts find faults that are planted in a steady shop, and little else."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -11,6 +11,15 @@ from tillhouse.quality.jobs import load_anomaly_alerts
 OUTAGE, DOUBLE_LOAD, STATE_OUTAGE, LOST_PAYMENTS, NULL_STATUSES = (date(2024, 3, day) for day in (5, 7, 12, 14, 19))
 
 
+def alerts_for(spark, folder, tables: dict[str, list[dict]]) -> set[tuple]:
+    found = load_anomaly_alerts(spark, write_tables(folder, **tables))
+    return {(row.full_date, row.state, row.metric, row.alert) for row in found.collect()}
+
+
+def purchase_date(order: dict) -> date | None:
+    return order["order_purchase_timestamp"] and order["order_purchase_timestamp"].date()
+
+
 @pytest.fixture(scope="module")
 def alerts(spark, tmp_path_factory):
     """Each fault below is made up for the test."""
@@ -19,7 +28,7 @@ def alerts(spark, tmp_path_factory):
 
     orders, unpaid = [], set()
     for order in tables["raw_orders"]:
-        day = order["order_purchase_timestamp"] and order["order_purchase_timestamp"].date()
+        day = purchase_date(order)
         if day == OUTAGE or (day == STATE_OUTAGE and states.get(order["customer_id"]) == "KV"):
             continue
         if day == LOST_PAYMENTS:
@@ -27,9 +36,8 @@ def alerts(spark, tmp_path_factory):
         orders += [order | {"order_status": None} if day == NULL_STATUSES else order] * (2 if day == DOUBLE_LOAD else 1)
     payments = [payment for payment in tables["raw_order_payments"] if payment["order_id"] not in unpaid]
 
-    folder = tmp_path_factory.mktemp("faults")
-    found = load_anomaly_alerts(spark, write_tables(folder, **tables | {"raw_orders": orders, "raw_order_payments": payments}))
-    return {(row.full_date, row.state, row.metric, row.alert) for row in found.collect()}
+    faulty = tables | {"raw_orders": orders, "raw_order_payments": payments}
+    return alerts_for(spark, tmp_path_factory.mktemp("faults"), faulty)
 
 
 @pytest.mark.parametrize(
@@ -55,5 +63,18 @@ def test_a_state_outage_does_not_blame_other_states(alerts):
     assert {state for day, state, *_ in alerts if day == STATE_OUTAGE} <= {"KV", None}
 
 
+def test_a_long_gap_is_found_in_a_shop_too_small_for_one_quiet_day_to_matter(spark, tmp_path):
+    tables, gap = simulated_shop(orders_per_weekday=4), [OUTAGE + timedelta(days=n) for n in range(20)]
+    orders = [order for order in tables["raw_orders"] if purchase_date(order) not in gap]
+    days = {day for day, *_ in alerts_for(spark, tmp_path, tables | {"raw_orders": orders})}
+    assert set(gap[7:]) <= days <= set(gap)
+
+
+def test_a_sale_day_raises_no_alert(spark, tmp_path):
+    tables, sale_day = simulated_shop(orders_per_weekday=100), date(2023, 11, 24)
+    orders = [order for n, order in enumerate(tables["raw_orders"]) if n % 4 == 0 or purchase_date(order) == sale_day]
+    assert alerts_for(spark, tmp_path, tables | {"raw_orders": orders}) == set()
+
+
 def test_too_short_a_history_raises_no_alert(spark, awkward_dir):
     assert load_anomaly_alerts(spark, awkward_dir).isEmpty()

@@ -56,7 +56,8 @@ def test_sql_reaches_every_layer_and_binds_dates_lists_and_text(result_of, wareh
 
 
 def test_a_job_runs_on_the_raw_tables_of_a_warehouse(result_of, warehouse):
-    assert result_of("run", "top_categories", warehouse / "raw", "--top", 1, "--state", "ZU") == [(1, "Bed Bath", 70, 1)]
+    best = result_of("run", "top_categories", warehouse / "raw", "--top", 1, "--state", "ZU")
+    assert best == [(1, "Bed Bath", 70, 1)]
     assert len(result_of("run", "raw_column_profile", warehouse / "raw")) == 34
 
 

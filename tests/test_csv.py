@@ -43,6 +43,12 @@ def test_fields_with_quotes_and_line_breaks_survive(read, tmp_path, line_end):
     assert rows_of(read(tmp_path / "a.csv").typed(COLUMNS)) == list(map(as_loaded, rows))
 
 
+def test_quotes_that_could_open_or_close_a_field_are_followed_across_splits(read, tmp_path):
+    rows = [(number, "\n" + "line\n" * (number % 7 * 150), "x") for number in range(40)]
+    (tmp_path / "a.csv").write_text("\n".join(["id,city,note", *map(csv_line, rows)]))
+    assert rows_of(read(tmp_path / "a.csv").typed(COLUMNS)) == [as_loaded(row) for row in rows]
+
+
 def test_a_broken_record_takes_no_neighbour_with_it(read, tmp_path):
     rows = random_rows(70, ["plain", "a,b", 'say "hi"', "two\nlines"])
     lines = list(map(csv_line, rows))
@@ -56,7 +62,7 @@ def test_a_broken_record_takes_no_neighbour_with_it(read, tmp_path):
 
 
 def test_each_part_is_read_by_its_own_header(read, tmp_path):
-    (tmp_path / "a.csv").write_text("﻿id,city,note\n1,x,y\n\n2,short\n")
+    (tmp_path / "a.csv").write_text("\ufeffid,city,note\n1,x,y\n\n2,short\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"City",extra,Id\nz,,3\n'))
     (tmp_path / "c.csv").write_text("id,city,note\n")
     assert rows_of(read(tmp_path).typed(COLUMNS)) == [(1, "x", "y"), (2, "short", None), (3, "z", None)]
@@ -108,13 +114,15 @@ class TestIngestFolder:
             folder = tmp_path_factory.mktemp("delivery")
             for name, content in files.items():
                 (folder / f"{name}.csv").write_text(content)
-            return [(each.status, each.n_rows, each.n_columns) for each in ingest_folder(str(folder), self.store, self.FILES)]
+            loads = ingest_folder(str(folder), self.store, self.FILES)
+            return [(each.status, each.n_rows, each.n_columns) for each in loads]
 
         return load
 
     def test_types_are_inferred_from_all_values(self, load):
         load(
-            o="Order Approved At,Whole,Gappy,Flag,Day,Blank,whole\n2024-01-01 10:00:00,1,1,true,2024-01-01,,a\n,2,,FALSE,,,b\n",
+            o="Order Approved At,Whole,Gappy,Flag,Day,Blank,whole\n"
+            "2024-01-01 10:00:00,1,1,true,2024-01-01,,a\n,2,,FALSE,,,b\n",
             c="customer_zip_code_prefix\n01310\n",
         )
         assert self.store["orders"].dtypes == [

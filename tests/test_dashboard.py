@@ -50,7 +50,8 @@ class TestSmallShop:
         ]
 
     def test_months_come_in_order_and_without_empty_ones(self, spark, flawed_dir):
-        assert jobs.monthly_trend(spark, flawed_dir).collect() == [(date(2018, 1, 1), 150, 1), (date(2018, 3, 1), 70, 1)]
+        months = jobs.monthly_trend(spark, flawed_dir).collect()
+        assert months == [(date(2018, 1, 1), 150, 1), (date(2018, 3, 1), 70, 1)]
 
     def test_unlisted_and_uncategorised_products_are_one_category(self, spark, flawed_dir):
         assert rows_of(jobs.top_categories(spark, flawed_dir, n=1)) == [(1, "Unknown", 120, 2)]

@@ -77,7 +77,8 @@ def test_a_reload_may_empty_a_month_and_ignores_changes_to_others(spark, tmp_pat
 
 def test_a_restatement_follows_an_order_into_its_new_month_and_adds_a_late_one(spark, tmp_path):
     updates = [update(1, "o2", datetime(2018, 1, 9)), update(2, "o9", datetime(2018, 5, 2))]
-    assert rows_of(jobs.revenue_restatement(spark, write_tables(tmp_path, **flawed_tables(), order_updates=updates))) == [
+    data_dir = write_tables(tmp_path, **flawed_tables(), order_updates=updates)
+    assert rows_of(jobs.revenue_restatement(spark, data_dir)) == [
         (date(2018, 1, 1), 150, 220, 70, 1, 2),
         (date(2018, 3, 1), 70, 0, -70, 1, 0),
         (date(2018, 5, 1), 0, 40, 40, 0, 1),

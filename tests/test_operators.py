@@ -53,6 +53,11 @@ def test_skew_safe_join_equals_the_plain_join(sides, how):
     assert_same_rows(skew_safe_join(left, right, "key", how), left.join(right, "key", how))
 
 
+def test_skew_safe_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="bigint and int"):
+        skew_safe_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id * 7919 AS amount")
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
@@ -122,7 +127,8 @@ def test_value_periods_merge_equal_values_within_and_across_hours(spark, rng):
 
 @pytest.mark.parametrize("width", [1, 7, 10_000])
 def test_exact_medians(spark, rng, width):
-    values = {None: [5], "even": [1, 2, 10, 40], "wide": [rng.randrange(-500, 500) for _ in range(301)], "tied": [3] * 8}
+    wide = [rng.randrange(-500, 500) for _ in range(301)]
+    values = {None: [5], "even": [1, 2, 10, 40], "wide": wide, "tied": [3] * 8}
     counts = [(key, value, n) for key, own in values.items() for value, n in Counter(own).items()]
     medians = exact_medians(small_frame(spark, counts, "key string, value bigint, n bigint"), ["key"], width)
     assert rows_of(medians) == in_order((key, statistics.median(own)) for key, own in values.items())
@@ -148,16 +154,15 @@ def test_running_totals_continue_across_ranges(spark, rng):
 
 
 def test_subtotals_count_each_key_once_per_group(spark, rng):
-    rows = [
-        (rng.choice(["hot"] * 20 + [None, *"abcdefghijkl"]), rng.choice([None, 1, 2]), rng.choice("xyz"), rng.randrange(9))
-        for _ in range(200)
-    ]
+    keys = ["hot"] * 20 + [None, *"abcdefghijkl"]
+    rows = [(rng.choice(keys), rng.choice([None, 1, 2]), rng.choice("xyz"), rng.randrange(9)) for _ in range(200)]
     groups = defaultdict(list)
     for key, month, state, amount in rows:
         for group in ((False, False, None, None), (True, True, month, state), (False, True, None, state)):
             groups[group].append((key, amount))
     expected = [
-        (*group, sum(amount for _, amount in own), len({key for key, _ in own} - {None})) for group, own in groups.items()
+        (*group, sum(amount for _, amount in own), len({key for key, _ in own} - {None}))
+        for group, own in groups.items()
     ]
     table = small_frame(spark, rows, "key string, month int, state string, amount int")
     totals = subtotals(table, [(), ("month", "state"), ("state",)], "key", "keys", ["amount"])
@@ -167,11 +172,13 @@ def test_subtotals_count_each_key_once_per_group(spark, rng):
 def test_fill_days_gives_every_series_the_whole_range(spark):
     days = [date(2024, 2, 28) + timedelta(days=n) for n in range(4)]
     daily = small_frame(spark, [("a", days[0], 1), ("a", days[3], 2), (None, days[1], 3)], "s string, day date, n int")
-    filled = [(None, day, n) for day, n in zip(days, (0, 3, 0, 0))] + [("a", day, n) for day, n in zip(days, (1, 0, 0, 2))]
+    filled = [(None, day, n) for day, n in zip(days, (0, 3, 0, 0))]
+    filled += [("a", day, n) for day, n in zip(days, (1, 0, 0, 2))]
     assert rows_of(fill_days(daily, "day", ["s"])) == filled
 
 
 def test_repeat_rows_numbers_every_copy(spark):
     rows = small_frame(spark, [("once", 1), ("often", 25_001)], "name string, times bigint")
-    copies = repeat_rows(rows, "times", "copy").groupBy("name").agg(F.count_distinct("copy"), F.max("copy"), F.count("*"))
+    repeated = repeat_rows(rows, "times", "copy")
+    copies = repeated.groupBy("name").agg(F.count_distinct("copy"), F.max("copy"), F.count("*"))
     assert rows_of(copies) == [("often", 25_001, 25_001, 25_001), ("once", 1, 1, 1)]

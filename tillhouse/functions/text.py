@@ -22,7 +22,7 @@ def capitalize_words_sql(text: str, word_characters: str = _LETTERS_AND_DIGITS)
 
     Spark's ``initcap`` would start a new word only after a space.
     """
-    words = f"split({text}, r'(?<=[^{word_characters}])')"
+    words = f"regexp_extract_all({text}, r'[{word_characters}]*+[^{word_characters}]*+', 0)"
     return f"array_join(transform({words}, w -> concat(upper(left(w, 1)), lower(substr(w, 2)))), '')"
 
 

@@ -23,6 +23,10 @@ def skew_safe_join(
     Inner joins are split on both sides; left, semi and anti joins on the left side only.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"{key} must have one type to hash alike, not {left_types[key]} and {right_types[key]}")
     seed = zlib.crc32(repr((left.columns, right.columns, how)).encode())
     spread = f"hash({seed}, {', '.join(map(quoted, keys))}) AS {_SPREAD}"
     return left.selectExpr("*", spread).join(right.selectExpr("*", spread), [_SPREAD, *keys], how).drop(_SPREAD)

@@ -48,7 +48,8 @@ def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels
     The score is 1 plus ``levels`` times the share of rows with a smaller value, without the fraction, so
     equal values score the same. Only the few boundary values travel back to the rows, which are read twice.
     """
-    values = rows.select(F.posexplode(F.array(*(m.cast("bigint") for m in measures.values()))).alias("measure", "value"))
+    all_measures = F.array(*(measure.cast("bigint") for measure in measures.values()))
+    values = rows.select(F.posexplode(all_measures).alias("measure", "value"))
     counts = values.groupBy("measure", "value").agg(F.count("*").alias("n"))
 
     def last_rank_of_each_level(size: Column) -> list[Column]:

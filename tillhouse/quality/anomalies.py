@@ -2,6 +2,7 @@
 
 What is normal is learned from the preceding days only, so an alert would have been the same on its day.
 Days without any order are taken for outages and teach nothing: a long gap stays an alert to its end.
+A busy day is no fault. There are too many orders only if their ids repeat more than usual.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,8 @@ MIN_HISTORY_DAYS = 14
 _DEFECTS = ("null_fields", "no_customer", "no_items", "no_payment")
 _SERIES = ("scope", "state")
 _WEEKDAY_PRIOR_ORDERS = 20
+# Most deviations count on one side only, which makes their mean size about half a standard error.
+_ERRORS_PER_MEAN_DEVIATION = 2
 
 
 def daily_load_metrics(staging: Staging) -> DataFrame:
@@ -37,12 +40,15 @@ def daily_load_metrics(staging: Staging) -> DataFrame:
     )
     content = union_all(
         [
+            staging.orders.select("order_id", F.lit(1).alias("id_rows")),
             staging.order_items.select("order_id", cents("price").alias("price_cents")),
             staging.order_payments.select("order_id", "payment_value"),
         ]
     )
     content = content.groupBy("order_id").agg(
-        F.sum("price_cents").alias("value_cents"), F.max("payment_value").alias("payment")
+        F.sum("id_rows").alias("id_rows"),
+        F.sum("price_cents").alias("value_cents"),
+        F.max("payment_value").alias("payment"),
     )
     orders = staging.orders.where(F.col("purchased_at").isNotNull())
     orders = skew_safe_join(skew_safe_join(orders, states, "customer_id", "left"), content, "order_id", "left")
@@ -56,6 +62,7 @@ def daily_load_metrics(staging: Staging) -> DataFrame:
         .agg(
             F.when(F.grouping("state") == 0, "state").otherwise("shop").alias("scope"),
             F.count("*").alias("orders"),
+            F.sum(1 / F.coalesce("id_rows", F.lit(1))).alias("distinct_orders"),
             from_cents(or_zero(F.sum("value_cents"))).alias("revenue"),
             or_zero(F.sum(from_cents("value_cents") ** 2)).alias("squared_values"),
             F.count_if(null_fields).alias("null_fields"),
@@ -70,25 +77,60 @@ def daily_load_metrics(staging: Staging) -> DataFrame:
 def score_days(daily: DataFrame) -> DataFrame:
     """One row per series, day and ``metric`` with its ``observed`` and ``expected`` value and ``score``.
 
-    Expected orders are the series' recent level times the shop's pattern for that weekday. The score is a
-    deviation in standard errors of a count, so that small and large states can share one threshold.
-    Defects are reported as shares of the day's orders.
+    The score is a deviation in standard errors, so that small and large states can share one threshold. The
+    error is that of a count or, where a metric has scattered more than counts do, what its past days show.
+    """
+    deviation, is_open = F.col("deviation"), F.col("is_open")
+    mean_deviation = safe_ratio(
+        _past_sum(F.when(is_open, F.abs(deviation)), PATTERN_DAYS, *_SERIES, "metric"),
+        F.least("open_days_before", F.lit(PATTERN_DAYS)),
+    )
+    error = F.greatest(_ERRORS_PER_MEAN_DEVIATION * mean_deviation, F.lit(1.0))
+    scored = _deviations(_with_history(daily)).withColumn("score", deviation / error)
+    has_history = F.col("open_days_before") >= MIN_HISTORY_DAYS
+    return scored.where(has_history).select("full_date", *_SERIES, "metric", "observed", "expected", "score")
+
+
+def load_alerts(staging: Staging, alert_score: float = ALERT_SCORE) -> DataFrame:
+    """The scored metrics that lie at least ``alert_score`` standard errors from normal."""
+    daily = materialize(daily_load_metrics(staging), "daily-metrics")
+    alerts = score_days(daily).where(F.abs("score") >= alert_score)
+    kind = F.when(F.col("score") > 0, "too_high").when(F.col("observed") == 0, "missing").otherwise("too_low")
+    return alerts.withColumn("alert", kind)
+
+
+def _with_history(daily: DataFrame) -> DataFrame:
+    """Add sums over the past, ``usual_orders`` for the day, and the ``missed_orders`` since the series' last one.
+
+    Usual orders are the series' recent level times the shop's pattern for that weekday.
     """
     # The weights have one row per calendar day.
     days = daily.join(F.broadcast(_day_weights(daily)), "full_date")
-    weight, orders, revenue = F.col("weight"), F.col("orders"), F.col("revenue")
+    weight, orders = F.col("weight"), F.col("orders")
+    recent_weight = _past_sum(F.when(F.col("is_open"), weight), LEVEL_DAYS, *_SERIES)
+    so_far = Window.partitionBy(*_SERIES).orderBy("full_date")
     days = days.withColumns(
         {
-            "recent_weight": _past_sum(F.when(F.col("is_open"), weight), LEVEL_DAYS, *_SERIES),
-            "recent_orders": _past_sum(orders, LEVEL_DAYS, *_SERIES),
+            "usual_orders": safe_ratio(_past_sum(orders, LEVEL_DAYS, *_SERIES), recent_weight) * weight,
+            "last_order_date": F.max(F.when(orders > 0, F.col("full_date"))).over(so_far),
             **{
                 f"past_{name}": _past_sum(F.col(name), PATTERN_DAYS, *_SERIES)
-                for name in ("orders", "revenue", "squared_values", *_DEFECTS)
+                for name in ("orders", "distinct_orders", "revenue", "squared_values", *_DEFECTS)
             },
         }
     )
+    in_gap = Window.partitionBy(*_SERIES, "last_order_date").orderBy("full_date")
+    return days.withColumn("missed_orders", F.sum(F.when(orders == 0, F.col("usual_orders"))).over(in_gap))
 
-    expected_orders = safe_ratio("recent_orders", "recent_weight") * weight
+
+def _deviations(days: DataFrame) -> DataFrame:
+    """Each day's metrics with their ``deviation`` as counts. Defects are shown as shares of the day's orders.
+
+    A day without orders is judged with the whole gap so far, since in a small state no single day stands out.
+    """
+    orders, revenue = F.col("orders"), F.col("revenue")
+    if_busy = F.col("distinct_orders") * safe_ratio("past_orders", "past_distinct_orders")
+    expected_orders = F.greatest("usual_orders", if_busy)
     expected_revenue = expected_orders * safe_ratio("past_revenue", "past_orders")
     # A sum of orders of varying value scatters like a count of orders of this one value.
     unit = safe_ratio("past_squared_values", "past_revenue")
@@ -96,7 +138,7 @@ def score_days(daily: DataFrame) -> DataFrame:
     unit = F.greatest(unit, F.when(revenue > expected_revenue, safe_ratio("squared_values", revenue)))
 
     metrics = [
-        _metric("orders", orders, expected_orders, _deviation(orders, expected_orders)),
+        _metric("orders", orders, expected_orders, _deviation(orders, F.coalesce("missed_orders", expected_orders))),
         _metric(
             "revenue",
             revenue,
@@ -108,17 +150,7 @@ def score_days(daily: DataFrame) -> DataFrame:
         usual_share = safe_ratio(f"past_{defect}", "past_orders")
         excess = F.greatest(_deviation(F.col(defect), usual_share * orders), F.lit(0.0))
         metrics.append(_metric(f"{defect}_rate", safe_ratio(defect, orders), usual_share, excess))
-
-    has_history = F.col("open_days_before") >= MIN_HISTORY_DAYS
-    return days.where(has_history).select("full_date", *_SERIES, F.inline(F.array(*metrics)))
-
-
-def load_alerts(staging: Staging, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """The scored metrics that lie at least ``alert_score`` standard errors from normal."""
-    daily = materialize(daily_load_metrics(staging), "daily-metrics")
-    alerts = score_days(daily).where(F.abs("score") >= alert_score)
-    kind = F.when(F.col("score") > 0, "too_high").when(F.col("observed") == 0, "missing").otherwise("too_low")
-    return alerts.withColumn("alert", kind)
+    return days.select("full_date", *_SERIES, "is_open", "open_days_before", F.inline(F.array(*metrics)))
 
 
 def _day_weights(daily: DataFrame) -> DataFrame:
@@ -148,10 +180,10 @@ def _deviation(count: Column, expected: Column) -> Column:
     return 2 * (F.sqrt(count + 3 / 8) - F.sqrt(expected + 3 / 8))
 
 
-def _metric(name: str, observed: Column, expected: Column, score: Column) -> Column:
+def _metric(name: str, observed: Column, expected: Column, deviation: Column) -> Column:
     return F.struct(
         F.lit(name).alias("metric"),
         observed.cast("double").alias("observed"),
         expected.alias("expected"),
-        score.alias("score"),
+        deviation.alias("deviation"),
     )
