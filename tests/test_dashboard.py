@@ -25,6 +25,7 @@ SELECTIONS = {
 def warehouse(spark, awkward_dir):
     built = Warehouse.in_scratch_space(spark)
     built.publish(built.build(RawTables(spark, awkward_dir)))
+    built.summarize()
     return built
 
 
@@ -77,13 +78,13 @@ def test_a_selection_refuses_half_a_range_and_a_bare_state():
 def test_marts_and_summary_show_the_same_panels_as_the_staging_views(spark, awkward_dir, warehouse, name):
     expected = panels.all_panels(StagedSales.from_folder(spark, awkward_dir), SELECTIONS[name]).toArrow()
     assert_same_rows(panels.all_panels(warehouse.sales(), SELECTIONS[name]), expected)
-    assert_same_rows(panels.all_panels(warehouse.sales_summary(), SELECTIONS[name]), expected)
+    assert_same_rows(panels.all_panels(warehouse.dashboard_sales(), SELECTIONS[name]), expected)
 
 
 def test_all_sources_agree_without_the_category_too(spark, awkward_dir, warehouse):
     expected = jobs.sales_kpis(spark, awkward_dir, SELECTIONS).toArrow()
     assert_same_rows(panels.kpis(warehouse.sales(), SELECTIONS), expected)
-    assert_same_rows(panels.kpis(warehouse.sales_summary(), SELECTIONS), expected)
+    assert_same_rows(panels.kpis(warehouse.dashboard_sales(), SELECTIONS), expected)
 
 
 def test_marts_give_the_same_extract_and_payments(spark, awkward_dir, warehouse):
@@ -95,12 +96,12 @@ def test_marts_give_the_same_extract_and_payments(spark, awkward_dir, warehouse)
 def test_the_summary_keeps_only_the_ids_of_orders_in_several_places(warehouse):
     places = warehouse.sales().lines("state").select("order_id", "full_date", "state").distinct()
     scattered = places.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
-    assert_same_rows(warehouse.sales_summary().summary.select("order_id").dropna().distinct(), scattered)
+    assert_same_rows(warehouse.dashboard_sales().summary.select("order_id").dropna().distinct(), scattered)
 
 
 def test_the_summary_refuses_reports_that_need_every_order(warehouse):
     with pytest.raises(ValueError, match="order_id"):
-        extracts.sales_cube(warehouse.sales_summary())
+        extracts.sales_cube(warehouse.dashboard_sales())
 
 
 def test_a_date_range_skips_the_other_months_of_the_stored_fact(warehouse):

@@ -169,8 +169,21 @@ class TestSegments:
         assert {row[-1] for row in placed} <= set(range(5))
 
 
+@pytest.fixture
+def wholesale_dir(tmp_path):
+    """The simulated shop and three buyers who own nearly every product, all but a few, and every one."""
+    tables = simulated_shop()
+    for buyer, skipped in (("most", range(0, 900, 17)), ("nearly", (3, 500, 899)), ("all", ())):
+        order = {"order_id": buyer, "customer_id": buyer, "order_purchase_timestamp": datetime(2024, 1, 1)}
+        item = {"order_id": buyer, "price": 1.0, "freight_value": 0.0}
+        tables["raw_customers"].append({"customer_id": buyer, "customer_unique_id": buyer})
+        tables["raw_orders"].append(order)
+        tables["raw_order_items"] += [item | {"product_id": f"p{n}"} for n in range(900) if n not in skipped]
+    return write_tables(tmp_path, **tables)
+
+
 class TestRecommendations:
-    @pytest.mark.parametrize("data_dir", ["shop_dir", "awkward_dir"], indirect=True)
+    @pytest.mark.parametrize("data_dir", ["shop_dir", "awkward_dir", "wholesale_dir"], indirect=True)
     def test_equal_scoring_the_whole_catalogue(self, spark, data_dir):
         owned = self.products_by_buyer(data_dir, "<")
         listed = "SELECT product_id, min(ifnull(product_category_name, 'unknown')) FROM raw_products GROUP BY ALL"

@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import cents, from_cents, safe_ratio
-from tillhouse.operators.joins import skew_safe_join, with_group_totals
+from tillhouse.operators.joins import with_group_totals
 
 
 def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments, orders, amount, share of the month and mean installments per purchase month and type."""
     dated = orders.select("order_id", month_start("purchased_at").alias("month")).dropna()
-    totals = skew_safe_join(payments, dated, "order_id").groupBy("month", "payment_type").agg(
-        F.count("*").alias("payments"),
+    # Both sides are summed per order first, so a hot order brings one row per month or type into the join.
+    months = dated.groupBy("order_id", "month").agg(F.count("*").alias("copies"))
+    sums = {
+        "payments": F.count("*"),
+        "cents": F.sum(cents("payment_value")),
+        "installments": F.sum(F.col("payment_installments").cast("double")),
+        "with_installments": F.count("payment_installments"),
+    }
+    paid = payments.groupBy("order_id", "payment_type").agg(*(total.alias(name) for name, total in sums.items()))
+    totals = paid.join(months, "order_id").groupBy("month", "payment_type").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.sum(cents("payment_value")).alias("cents"),
-        F.avg("payment_installments").alias("mean_installments"),
+        *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in sums),
     )
     return totals.select(
         "month",
@@ -24,7 +31,7 @@ def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
         "orders",
         from_cents("cents").alias("amount"),
         safe_ratio("cents", F.sum("cents").over(Window.partitionBy("month"))).alias("share"),
-        "mean_installments",
+        safe_ratio("installments", "with_installments").alias("mean_installments"),
     )
 
 

@@ -21,12 +21,14 @@ from tillhouse.cli.options import (
 )
 from tillhouse.dashboard import panels
 from tillhouse.dashboard.adhoc import run_query
+from tillhouse.ingest.inference import DECLARED_TYPES
 from tillhouse.ingest.loader import ingest_folder, require_loaded
 from tillhouse.plans.audit import audit
 from tillhouse.plans.refresh import RefreshOptions, refresh
 from tillhouse.plans.warehouse import MART_LAYER, STAGING_LAYER, Warehouse
 from tillhouse.quality.model_checks import check_models, require_checks_passed
 from tillhouse.quality.raw_suites import failure_cases, require_suites_passed, validate_raw
+from tillhouse.schemas import RAW_SCHEMAS
 from tillhouse.session import start_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.storage import materialize
@@ -46,22 +48,28 @@ def _refresh(given: Namespace) -> None:
     """Load the CSV files, build and check the models, validate the raw tables and print an audit."""
     warehouse = _open(given)
     options = RefreshOptions(
-        chosen_files(given), check_first=given.check_first, retries=given.retries, retry_delay=given.retry_delay
+        files=chosen_files(given),
+        declared_types=given.declared_types,
+        check_first=given.check_first,
+        retries=given.retries,
+        retry_delay=given.retry_delay,
     )
     report = refresh(given.csv_folder, warehouse, options, given.run_id)
+    warehouse.summarize()
     deliver(audit(warehouse, report).orderBy("layer", "relation"), given)
     report.raise_if_failed()
 
 
 def _ingest(given: Namespace) -> None:
     """Replace the raw tables whose CSV files are in a folder."""
-    require_loaded(ingest_folder(given.csv_folder, _open(given).raw, chosen_files(given)))
+    require_loaded(ingest_folder(given.csv_folder, _open(given).raw, chosen_files(given), given.declared_types))
 
 
 def _build(given: Namespace) -> None:
     """Rebuild and publish the staging views and marts from the raw tables."""
     warehouse = _open(given)
     warehouse.publish(warehouse.build())
+    warehouse.summarize()
     deliver(warehouse.describe_models(), given)
 
 
@@ -89,7 +97,7 @@ def _dashboard(given: Namespace) -> None:
         marts = warehouse.marts()
         deliver(panels.filter_options(marts.dim_customer, marts.dim_date), given)
     else:
-        deliver(_SALES_PANELS[given.panel](warehouse.sales_summary(), selection), given)
+        deliver(_SALES_PANELS[given.panel](warehouse.dashboard_sales(), selection), given)
 
 
 def _sql(given: Namespace) -> None:
@@ -101,10 +109,11 @@ def _sql(given: Namespace) -> None:
 
 
 def _export(given: Namespace) -> None:
-    """Replace the four marts in a relational database with the published ones."""
+    """Copy the published marts, or the raw tables, to a relational database, replacing earlier copies."""
     properties = json.loads(Path(given.properties).read_text(encoding="utf-8")) if given.properties else {}
     database = Database(given.url, properties, given.connections)
-    for name, rows in _open(given).marts().models().items():
+    warehouse = _open(given)
+    for name, rows in (warehouse.raw if given.raw else warehouse.marts().models()).items():
         database.replace_table(rows, name)
 
 
@@ -119,7 +128,18 @@ def _parameter_value(text: str) -> Any:
     return text
 
 
-_CSV_FOLDER = option("csv_folder", "the folder with the delivered CSV files")
+_DELIVERY = (
+    option("csv_folder", "the folder with the delivered CSV files"),
+    FILES,
+    option(
+        "--usual-types",
+        "give all known columns their usual type if it fits, so that ids of digits only stay text",
+        dest="declared_types",
+        action="store_const",
+        const=RAW_SCHEMAS,
+        default=DECLARED_TYPES,
+    ),
+)
 _WAREHOUSE = (
     option("warehouse", "the warehouse's folder"),
     option("--staging-schema", f"the catalog schema of raw tables and staging views (default: {STAGING_LAYER})"),
@@ -146,13 +166,14 @@ _QUERY = (
 )
 _DATABASE = (
     option("url", "the JDBC URL of the database"),
+    option("--raw", "copy the raw tables instead of the marts", action="store_true"),
     option("--properties", "a JSON file of connection properties, such as user and password", metavar="FILE"),
     option("--connections", "connections to open (default: %(default)s)", type=int, default=Database.connections),
 )
 
 COMMANDS = (
-    Command("refresh", _refresh, [_CSV_FOLDER, *_WAREHOUSE, FILES, *_RUN, *OUTPUT]),
-    Command("ingest", _ingest, [_CSV_FOLDER, *_WAREHOUSE, FILES]),
+    Command("refresh", _refresh, [*_DELIVERY, *_WAREHOUSE, *_RUN, *OUTPUT]),
+    Command("ingest", _ingest, [*_DELIVERY, *_WAREHOUSE]),
     Command("build", _build, [*_WAREHOUSE, *OUTPUT]),
     Command("check", _check, [*_WAREHOUSE, *OUTPUT]),
     Command("validate", _validate, [*_WAREHOUSE, _FAILURE_CASES, *OUTPUT]),

@@ -7,17 +7,11 @@ from tillhouse.dashboard.panels import with_zero_row
 from tillhouse.functions.dates import is_weekend, month_start
 from tillhouse.models.sales import AMOUNTS, BUYER, Sales
 from tillhouse.models.selection import EVERYTHING, Selection
+from tillhouse.models.summary import merge_orders
 from tillhouse.operators.rows import repeat_rows
-from tillhouse.operators.subtotals import subtotals
 
 CUBE_AXES = ("month", "state", "category")
 
-_GROUPINGS = (
-    (), ("month",), ("month", "state"), CUBE_AXES,
-    ("state",), ("state", "category"),
-    ("category",), ("category", "month"),
-)
-
 
 def sales_detail(sales: Sales, selection: Selection = EVERYTHING) -> DataFrame:
     """One row per sale with its date, buyer, state and category."""
@@ -34,7 +28,13 @@ def sales_cube(sales: Sales, selection: Selection = EVERYTHING) -> DataFrame:
     The ``by_*`` flags tell a subtotal from a group whose value is null. The grand total is always there.
     """
     lines = sales.lines("order_id", "state", "category", selection=selection)
-    cube = subtotals(lines.withColumn("month", month_start("full_date")), _GROUPINGS, "order_id", "orders", AMOUNTS)
-    flags = {f"by_{axis}": F.lit(False) for axis in CUBE_AXES}
-    complete = with_zero_row(cube, **flags, **dict.fromkeys(CUBE_AXES, F.lit(None)))
+    cells = merge_orders(lines.withColumn("month", month_start("full_date")), "month")
+    flags = {f"by_{axis}": F.grouping(axis) == 0 for axis in CUBE_AXES}
+    merged_orders = F.when(flags["by_category"], F.sum("merged_orders")).otherwise(F.sum("base_merged_orders"))
+    cube = cells.cube(*CUBE_AXES).agg(
+        *(flag.alias(name) for name, flag in flags.items()),
+        *(F.sum(name).alias(name) for name in AMOUNTS),
+        (F.count_distinct("order_id") + merged_orders).alias("orders"),
+    )
+    complete = with_zero_row(cube, **dict.fromkeys(flags, F.lit(False)), **dict.fromkeys(CUBE_AXES, F.lit(None)))
     return complete.select(*flags, *CUBE_AXES, "revenue", "freight", "orders")

@@ -1,7 +1,7 @@
 """Dashboard queries on the raw tables of an input folder.
 
 To ask the same questions of a refreshed warehouse, give ``warehouse.sales()`` to the functions in
-``panels`` and ``extracts``, or ``warehouse.sales_summary()`` to those in ``panels``.
+``panels`` and ``extracts``, or ``warehouse.dashboard_sales()`` to those in ``panels``.
 """
 
 from collections.abc import Mapping

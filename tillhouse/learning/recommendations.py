@@ -6,6 +6,7 @@ category: their own products in it, plus a few purchases' worth of the whole sho
 
 No buyer is compared with the whole catalogue. Products are ranked once per shelf (each category, and the
 shop as a whole), and a buyer's best products must lie at the top of the shelves they have bought from.
+Shelves are read in small pages: one is enough for most buyers, and a buyer of everything just reads more.
 """
 
 from datetime import date
@@ -27,6 +28,8 @@ RECOMMENDATIONS = 10
 # The shop's overall taste weighs as much as this many of a buyer's own products.
 SHOP_TASTE_WEIGHT = 3
 
+_PAGE_SIZE = 16
+
 
 def purchases_before(staging: Staging, cutoff: date) -> DataFrame:
     """One row per buyer and product they bought before a day, with one ``category`` for the product."""
@@ -41,22 +44,44 @@ def purchases_before(staging: Staging, cutoff: date) -> DataFrame:
 def recommend(purchases: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     """Each buyer's ``n`` best products among those that only others bought; fewer only if fewer exist."""
     purchases = materialize(purchases, "purchases")
-    # Reading n places deeper than the buyer's own products on a shelf always finds n others.
     visits = purchases.select(BUYER, _on_both_shelves()).groupBy(BUYER, "shelf").agg(F.count("*").alias("owned"))
-    visits = visits.withColumn("depth", F.col("owned") + n)
-    shelves = _ranked_shelves(purchases).where(F.col("place") <= visits.agg(F.max("depth")).scalar())
+    # Reading n places deeper than the buyer's own products on a shelf always finds n others.
+    visits = materialize(visits.withColumn("depth", _page_of(F.col("owned") + n)), "visits")
+    is_in_reach = F.col("page") <= visits.agg(F.max("depth")).scalar()
+    shelves = materialize(_ranked_shelves(purchases).where(is_in_reach), "shelves")
+    pages = _opened_pages(visits, shelves, purchases).select(BUYER, _best_on_page(n).alias("offers"))
 
-    offers = skew_safe_join(repeat_rows(visits, "depth", "place"), shelves, ["shelf", "place"])
-    own_taste = F.when(F.col("shelf.category").isNotNull(), F.col("owned") * F.col("shelf_share")).otherwise(0)
-    scored = offers.select(BUYER, "product_id", (own_taste + SHOP_TASTE_WEIGHT * F.col("shop_share")).alias("score"))
+    # A product lies on two pages, so the best n are on the 2n pages with the best first offers.
+    best_first = Window.partitionBy(BUYER).orderBy(F.get("offers", 0).asc_nulls_last())
+    best_pages = pages.withColumn("page_rank", F.row_number().over(best_first)).where(F.col("page_rank") <= 2 * n)
+    in_order = F.array_distinct(F.sort_array(F.flatten(F.collect_list("offers")))["product_id"])
+    lists = best_pages.groupBy(BUYER).agg(F.slice(in_order, 1, n).alias("products"))
+    listed = lists.select(BUYER, F.posexplode("products").alias("position", "product_id"))
+    return listed.withColumn("position", F.col("position") + 1)
+
+
+def _opened_pages(visits: DataFrame, shelves: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per buyer and page that they read: what is ``listed`` on it, and the places they have ``taken``."""
+    page = ["shelf", "page"]
+    entry = F.struct("place", "product_id", "shelf_share", "shop_share")
+    contents = shelves.groupBy(*page).agg(F.sort_array(F.collect_list(entry)).alias("listed"))
+    bought = skew_safe_join(purchases, shelves, "product_id")
+    taken = bought.groupBy(BUYER, *page).agg(F.collect_list("place").alias("taken"))
+    return skew_safe_join(repeat_rows(visits, "depth", "page").join(taken, [BUYER, *page], "left"), contents, page)
 
-    # Own purchases join in without a score, which marks them for removal in the same aggregate.
-    candidates = union_all([scored, purchases.select(BUYER, "product_id")]).groupBy(BUYER, "product_id").agg(
-        F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned")
-    )
-    best_first = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
-    ranked = candidates.where(~F.col("is_owned")).withColumn("position", F.row_number().over(best_first))
-    return ranked.where(F.col("position") <= n).select(BUYER, "position", "product_id")
+
+def _best_on_page(n: int) -> Column:
+    """The first ``n`` products of an opened page that are not taken, as offers that sort best first."""
+
+    def is_free(product: Column) -> Column:
+        return F.col("taken").isNull() | ~F.array_contains("taken", product["place"])
+
+    def offer(product: Column) -> Column:
+        own_taste = F.when(F.col("shelf.category").isNotNull(), F.col("owned") * product["shelf_share"]).otherwise(0)
+        score = own_taste + SHOP_TASTE_WEIGHT * product["shop_share"]
+        return F.struct((-score).alias("rank"), product["product_id"].alias("product_id"))
+
+    return F.transform(F.slice(F.filter("listed", is_free), 1, n), offer)
 
 
 def _ranked_shelves(purchases: DataFrame) -> DataFrame:
@@ -69,6 +94,7 @@ def _ranked_shelves(purchases: DataFrame) -> DataFrame:
     )
     return skew_safe_join(ranked, sizes, "shelf").select(
         "shelf",
+        _page_of(F.col("place")).alias("page"),
         "place",
         "product_id",
         (F.col("buyers") / F.col("on_shelf")).alias("shelf_share"),
@@ -76,6 +102,10 @@ def _ranked_shelves(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _page_of(place: Column) -> Column:
+    return F.ceil(place / _PAGE_SIZE)
+
+
 def _on_both_shelves() -> Column:
     """Two rows: the ``shelf`` of the row's category, and that of the whole shop, which has none."""
     whole_shop = F.struct(F.lit(None).cast("string").alias("category"))
