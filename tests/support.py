@@ -1,7 +1,7 @@
 """Building small input folders, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillhouse.definitions import sql_definition
 from tillhouse.functions import schema_text
 from tillhouse.schemas import INPUT_SCHEMAS, INTEGER, NUMBER, TEXT, TIME
+from tillhouse.session import run_concurrently
 
 _ARROW_TYPES = {
     TEXT: pa.string(),
@@ -81,6 +82,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows)
 
 
+def assert_job_equals_sql(
+    spark: SparkSession, job: Callable[[SparkSession, str], DataFrame], text: str, folders: Iterable[str]
+) -> list[DataFrame]:
+    """Compare a job with SQL on several input folders side by side, and return the job's results."""
+
+    def compare(data_dir: str) -> DataFrame:
+        result = job(spark.newSession(), data_dir)
+        assert_same_rows(result, run_sql(data_dir, text))
+        return result
+
+    return run_concurrently(spark, compare, folders)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended with."""
     result.collect()
