@@ -28,8 +28,10 @@ def result_of(spark, tmp_path):
 def warehouse(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("cli")
     write_delivery(folder / "day")
-    (folder / "day" / "orders.csv").rename(folder / "day" / "shop_orders.csv")
-    assert main(["refresh", str(folder / "day"), str(folder / "warehouse"), "--file", "orders=shop_orders.csv"]) == 0
+    for file in list((folder / "day").iterdir()):
+        file.rename(file.with_stem("sales" if file.stem == "orders" else f"shop_{file.stem}"))
+    names = ["--file-pattern", "shop_{table}.csv", "--file", "orders=sales.csv"]
+    assert main(["refresh", str(folder / "day"), str(folder / "warehouse"), *names]) == 0
     return folder / "warehouse"
 
 
@@ -107,6 +109,7 @@ def test_jobs_lists_every_job(capsys):
         ("dashboard in --start 2024-01-01", "start and its end"),
         ("stream fact_orders in out", "needs --data-dir"),
         ("ingest in out --file orders", "NAME=VALUE"),
+        ("ingest in out --file-pattern all.csv", "a file of its own"),
     ],
 )
 def test_wrong_options_are_explained(capsys, arguments, message):

@@ -101,7 +101,7 @@ _STREAM = (
 )
 
 COMMANDS = (
-    Command("inspect", _inspect, [*_INSPECTION, FILES, *OUTPUT]),
+    Command("inspect", _inspect, [*_INSPECTION, *FILES, *OUTPUT]),
     Command("stream", _stream, [*_STREAM, *OUTPUT]),
     Command("jobs", _list_jobs),
     Command("run", _run, [*_JOB, *SELECTION, *OUTPUT]),

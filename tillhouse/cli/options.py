@@ -9,8 +9,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tillhouse.ingest.loader import DEFAULT_FILES
+from tillhouse.ingest.loader import FILE_PATTERN
 from tillhouse.models.selection import Selection
+from tillhouse.schemas import RAW_SCHEMAS
 
 Option = Callable[[ArgumentParser], object]
 
@@ -56,13 +57,16 @@ def assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-FILES = option(
-    "--file",
-    "load a table from another file than TABLE.csv; may be repeated",
-    metavar="TABLE=FILE",
-    type=assignment,
-    action="append",
-    default=[],
+FILES = (
+    option("--file-pattern", "how the files are named (default: %(default)s)", default=FILE_PATTERN),
+    option(
+        "--file",
+        "load one table from a file of another name; may be repeated",
+        metavar="TABLE=FILE",
+        type=assignment,
+        action="append",
+        default=[],
+    ),
 )
 SELECTION = (
     option("--start", "the first purchase date, as yyyy-mm-dd", type=date.fromisoformat),
@@ -77,7 +81,9 @@ OUTPUT = (
 
 def chosen_files(given: Namespace) -> dict[str, str]:
     """The map from files to tables. A renamed file keeps its table's place in the load order."""
-    file_of = {table: file for file, table in DEFAULT_FILES.items()} | dict(given.file)
+    file_of = {table: given.file_pattern.replace("{table}", table) for table in RAW_SCHEMAS} | dict(given.file)
+    if len(set(file_of.values())) < len(file_of):
+        raise UsageError("every table needs a file of its own")
     return {file: table for table, file in file_of.items()}
 
 

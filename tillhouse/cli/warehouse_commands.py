@@ -34,7 +34,7 @@ from tillhouse.sources.database import Database
 from tillhouse.sources.storage import materialize
 
 _SALES_PANELS = {
-    "all": panels.all_panels,
+    "all": lambda sales, selection: panels.all_panels(sales, selection).orderBy("panel", "position"),
     "kpis": lambda sales, selection: panels.kpis(sales, {"chosen": selection}).drop("selection"),
     "cards": lambda sales, selection: panels.kpi_cards(sales, {"chosen": selection}).drop("selection"),
     "months": panels.monthly_trend,
@@ -130,7 +130,7 @@ def _parameter_value(text: str) -> Any:
 
 _DELIVERY = (
     option("csv_folder", "the folder with the delivered CSV files"),
-    FILES,
+    *FILES,
     option(
         "--usual-types",
         "give all known columns their usual type if it fits, so that ids of digits only stay text",

@@ -123,6 +123,7 @@ class _Run:
         while self.journal.attempts(step) <= self.options.retries:
             if last_error:
                 time.sleep(self.options.retry_delay)
+            log.info("Run %s starts step %s", self.report.run_id, step)
             self.journal.begin(step)
             try:
                 action()

@@ -4,8 +4,9 @@ Updates may be resent or arrive after newer ones, and a payment may come any tim
 order. A watermark would drop such rows, so these streams keep their state for good.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,12 +26,26 @@ from tillhouse.streaming.runner import StreamRunner
 LATE_AFTER_MICROS = MICROS_PER_DAY
 
 
+def first_copies(updates: DataFrame) -> DataFrame:
+    """Each update of a stream once, however often it is resent.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a flood of resends would all reach one task.
+    Each task therefore first drops the copies within the small batches that it reads.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return updates.mapInArrow(without_nearby_copies, updates.schema).dropDuplicates(["update_id"])
+
+
 class OrderStatusStream:
     """Keeps a table of each order's current status, its number of distinct updates and its first change."""
 
     def __init__(self, updates: DataFrame, path: str):
         known = updates.where(F.col("order_id").isNotNull()).select("order_id", "order_status", *VERSION)
-        orders = known.dropDuplicates(["update_id"]).groupBy("order_id").agg(
+        orders = first_copies(known).groupBy("order_id").agg(
             F.max(F.struct(*VERSION, "order_status")).alias("latest"),
             F.count("*").alias("n_updates"),
             F.min("changed_at").alias("first_changed_at"),
@@ -69,7 +84,7 @@ class QualityMonitorStream:
             (micros_between("changed_at", "sent_at") > LATE_AFTER_MICROS).alias("is_late"),
         )
         # Every row counts as received, and its first copy counts again with its id and flags.
-        counted = union_all([flagged.select("change_date"), flagged.dropDuplicates(["update_id"])])
+        counted = union_all([flagged.select("change_date"), first_copies(flagged)])
         days = counted.groupBy("change_date").agg(
             F.count_if(F.isnull("update_id")).alias("n_rows"),
             F.count("update_id").alias("n_updates"),
