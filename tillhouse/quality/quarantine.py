@@ -44,22 +44,24 @@ def quarantine_raw_rows(raw: Mapping[str, DataFrame], target: str) -> DataFrame:
     Items and payments follow their order into quarantine, so the accepted tables hold no orphans.
     Returns the rows and distinct orders per table and outcome, counted from the written tables.
     """
+    of_orders, *of_dependants = RAW_SUITES
+    spark = raw[of_orders.table].sparkSession
 
     def split(suite: Suite, accepted_orders: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         rows, name = raw[suite.table], f"raw_{suite.table}"
         is_accepted = F.col("outcome") == ACCEPTED
-        with short_lived_scratch(rows.sparkSession):
+        with short_lived_scratch(spark):
             judged = materialize(judge_rows(rows, suite, accepted_orders), "judged")
-            accepted = store(judged.where(is_accepted).select(rows.columns), child(target, "accepted"), name)
-            rejected = store(judged.where(~is_accepted), child(target, "quarantine"), name)
+            sides = {
+                child(target, "accepted"): judged.where(is_accepted).select(rows.columns),
+                child(target, "quarantine"): judged.where(~is_accepted),
+            }
+            accepted, rejected = run_concurrently(spark, lambda folder: store(sides[folder], folder, name), sides)
         outcomes = union_all([accepted.withColumn("outcome", F.lit(ACCEPTED)), rejected])
         return accepted, outcomes.select(F.lit(name).alias("table_name"), "outcome", "order_id")
 
-    of_orders, *of_dependants = RAW_SUITES
     accepted_orders, order_outcomes = split(of_orders)
-    dependants = run_concurrently(
-        accepted_orders.sparkSession, lambda suite: split(suite, accepted_orders), of_dependants
-    )
+    dependants = run_concurrently(spark, lambda suite: split(suite, accepted_orders), of_dependants)
     return (
         union_all([order_outcomes, *(outcomes for _, outcomes in dependants)])
         .groupBy("table_name", "outcome")
