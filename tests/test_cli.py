@@ -79,6 +79,11 @@ def test_single_steps_report_failure_by_their_status(spark, tmp_path):
     assert main(["refresh", write_delivery(tmp_path / "next", orders=['"never closed']), root]) == 1
 
 
+def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, caplog):
+    assert main(["run", "stg_orders", str(tmp_path)]) == 1
+    assert "raw_orders.parquet" in caplog.text
+
+
 def test_inspect_compares_days_without_loading_them(result_of, tmp_path):
     root, first, second = tmp_path / "exports", date(2024, 5, 1), date(2024, 5, 2)
     write_delivery(root / str(first))

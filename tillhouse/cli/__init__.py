@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tillhouse import __version__
 from tillhouse.cli import job_commands, warehouse_commands
 from tillhouse.cli.options import UsageError
@@ -28,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         given.action(given)
     except UsageError as error:
         parser.error(str(error))
-    except (DataError, RefreshFailed) as error:
+    except (AnalysisException, DataError, RefreshFailed) as error:
         log.error("%s", error)
         return 1
     return 0

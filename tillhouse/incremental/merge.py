@@ -66,10 +66,11 @@ def merge_latest(
         if changes["applied"]:
             touched = {*changes["left"], *changes["entered"]}
             old = table.scan().where(F.col(table.partition_column).isin(*touched)).drop(table.partition_column)
-            is_small = changes["key_bytes"] <= BROADCAST_KEY_BYTES
-            keys = F.broadcast(winners.select(key)) if is_small else winners.select(key)
-            kept = skew_safe_join(old, keys, key, "left_anti").select(old.columns)
-            table.replace_partitions(kept.union(to_rows(winners).select(old.columns)), touched, as_read=is_small)
+            new, keys = to_rows(winners).select(old.columns), winners.select(key)
+            if changes["key_bytes"] <= BROADCAST_KEY_BYTES:
+                table.replace_partitions(new, touched, kept=_without(old, F.broadcast(keys), key))
+            else:
+                table.replace_partitions(_without(old, keys, key).union(new), touched)
     return changes["applied"]
 
 
@@ -77,11 +78,15 @@ def insert_new(table: StoredTable, offered: DataFrame, key: str) -> None:
     """Append one whole row for each non-null key that the table lacks. Stored rows are never changed."""
     new = offered.where(F.col(key).isNotNull())
     if table.exists():
-        new = skew_safe_join(new, table.read().select(key), key, "left_anti")
+        new = _without(new, table.read().select(key), key)
     others = F.struct(*(name for name in offered.columns if name != key))
     table.append(new.groupBy(key).agg(F.min(others).alias("row")).select(key, "row.*").select(offered.columns))
 
 
+def _without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    return skew_safe_join(rows, keys, key, "left_anti").select(rows.columns)
+
+
 def _newer_than_stored(table: StoredTable, updates: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """The winning updates that the table does not hold yet, with the ``_partitions`` of their stored rows."""
     affected = skew_safe_join(table.scan(), updates.select(key).distinct(), key, "left_semi")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions import quoted
 from tillhouse.session import small_frame
 from tillhouse.sources import storage
 
@@ -91,28 +92,30 @@ class StoredTable:
         self._written_rows = self._write(rows, "overwrite", cleared=self.partitions())
         return self
 
-    def replace_partitions(self, rows: DataFrame, cleared: Collection[int] = (), as_read: bool = False) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty the others among ``cleared``.
+    def replace_partitions(self, rows: DataFrame, cleared: Collection[int] = (), kept: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` and ``kept`` fall into, and empty the others among ``cleared``.
 
-        ``as_read`` says that nearly all rows come unshuffled from these folders, and so need no rebalancing.
+        ``kept`` is for rows that come unshuffled from these very folders, and so need no rebalancing.
         """
-        self._write(rows, "overwrite", cleared, as_read)
+        self._write(rows, "overwrite", cleared, kept)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones, creating the table if need be."""
         self._write(rows, "append")
 
-    def _write(self, rows: DataFrame, mode: str, cleared: Collection[int] = (), as_read: bool = False) -> int:
+    def _write(self, rows: DataFrame, mode: str, cleared: Collection[int] = (), kept: DataFrame | None = None) -> int:
         column, value, seen = self.partition_column, self.partitioning.value.cast("int"), Observation()
         self._written_rows = self._written_scan = None
+        if self.partitioning.rebalance:
+            rows = rows.withColumn(column, value).hint("rebalance", column).select(*map(quoted, rows.columns))
+        if kept is not None:
+            rows = kept.unionByName(rows)
         if column == SINGLE_PARTITION_COLUMN:
             # Spark sorts the rows even by a constant partition unless that is the last thing to be added.
             laid_out = rows.observe(seen, F.count("*").alias("rows")).withColumn(column, value)
         else:
-            laid_out = rows.withColumn(column, value)
-            if self.partitioning.rebalance and not as_read:
-                laid_out = laid_out.hint("rebalance", column)
-            laid_out = laid_out.observe(seen, F.count("*").alias("rows"), F.collect_set(column).alias("partitions"))
+            counts = F.count("*").alias("rows"), F.collect_set(column).alias("partitions")
+            laid_out = rows.withColumn(column, value).observe(seen, *counts)
         laid_out.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=column)
 
         # Spark leaves partitions without new rows alone. An empty file clears one and keeps the columns.
