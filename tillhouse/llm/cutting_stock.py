@@ -8,7 +8,7 @@ import numpy as np
 
 _TOLERANCE = 1e-9
 _CLOSE_ENOUGH = 1e-4
-_PIVOTS_PER_SIZE = 40
+_PIVOTS_PER_SIZE = 20
 
 
 def plan_bins(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
@@ -36,15 +36,13 @@ def plan_bins(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
 def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and fractional numbers of bins that meet the demand with the fewest bins.
 
-    This is the revised simplex method, starting from one pattern per size. The duals price each size, and a
-    knapsack finds the most valuable pattern, which enters the basis while it is worth more than a bin. Every
+    This is the revised simplex method. The duals price each size, and a knapsack finds the most valuable
+    pattern, which enters the basis until that provably needs at most 0.01% more bins than the optimum. Every
     basis meets the demand, so the limit on pivots can cost only padding.
     """
     capacity, wanted = len(demand), np.flatnonzero(demand)
-    per_bin = capacity // (wanted + 1)
-    basis = np.zeros((len(wanted), capacity), np.int64)
-    basis[np.arange(len(wanted)), wanted] = per_bin
-    inverse, bins = np.diag(1 / per_bin), demand[wanted] / per_bin
+    basis, bins = _starting_basis(demand)
+    inverse = np.linalg.inv(basis[:, wanted].T)
     without_waste = demand @ np.arange(1.0, capacity + 1) / capacity
 
     for _ in range(_PIVOTS_PER_SIZE * len(wanted)):
@@ -79,6 +77,20 @@ def best_pattern(prices: np.ndarray) -> np.ndarray:
     return pattern * (gains > 0)
 
 
+def _starting_basis(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns that meet the demand. Each uses up one size, so they are linearly independent."""
+    left, available = demand.astype(np.float64), np.where(demand > 0, len(demand), 0)
+    basis = np.zeros((np.count_nonzero(demand), len(demand)), np.int64)
+    bins = np.zeros(len(basis))
+    for row in range(len(basis)):
+        basis[row] = pattern = _largest_first(available)
+        scarcest = min(np.flatnonzero(pattern), key=lambda item: left[item] / pattern[item])
+        bins[row] = max(left[scarcest] / pattern[scarcest], 0)
+        left -= bins[row] * pattern
+        available[scarcest] = 0
+    return basis, bins
+
+
 def _largest_first(left: np.ndarray) -> np.ndarray:
     pattern, room = np.zeros_like(left), len(left)
     for item in np.flatnonzero(left)[::-1]:
