@@ -24,7 +24,7 @@ CHARACTER_OF_BYTE = {byte: byte for byte in _VISIBLE} | {byte: 0x100 + n for n,
 BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.items()}
 
 _ID_BYTES = 4
-_MEMO_BYTES, _MEMO_BYTES_PER_WORD = 48 << 20, 130
+_MEMO_WORDS, _LONGEST_MEMO_WORD = 250_000, 32
 
 
 class Vocabulary:
@@ -33,7 +33,6 @@ class Vocabulary:
     def __init__(self, definition: str):
         self._definition = definition
         self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
@@ -46,8 +45,9 @@ class Vocabulary:
         settings = json.loads(definition)
         split = settings.get("pre_tokenizer") or {}
         is_plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
-        if not is_plain or any(settings.get(step) for step in ("normalizer", "truncation", "padding")):
-            raise ValueError(f"{name} is not a byte-level tokenizer that leaves its text unchanged")
+        adds_words = not all(token["special"] for token in settings["added_tokens"])
+        if not is_plain or adds_words or any(settings.get(step) for step in ("normalizer", "truncation", "padding")):
+            raise ValueError(f"{name} is not a plain byte-level tokenizer")
         return cls(definition)
 
     @classmethod
@@ -66,7 +66,8 @@ class Vocabulary:
         cuts = _word_bounds(data, bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        ids, word_starts = raw_bytes(self._encode_words(words.dictionary.to_pylist()).take(words.indices))
+        distinct = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, word_starts = raw_bytes(distinct.take(words.indices))
         return lists_of(ids.view(np.int32), word_starts[np.searchsorted(cuts, bounds)] // _ID_BYTES)
 
     def offsets(self, texts: pa.Array, ids: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
@@ -95,8 +96,6 @@ class Vocabulary:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         return tokenizer
@@ -105,23 +104,31 @@ class Vocabulary:
     def _token_bytes(self) -> pa.Array:
         """The bytes of each id, by the reversed byte table, and last those of an unknown id."""
         ids = json.loads(self._definition)["model"]["vocab"]
-        table = ["�".encode()] * (max(ids.values()) + 2)
+        table = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ids.values()) + 2)
         for spelling, token_id in ids.items():
             table[token_id] = spelling.translate(BYTE_OF_CHARACTER).encode("latin-1")
         return pa.array(table, pa.large_binary())
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        """The ids of each word as packed integers. Recent words are remembered, within ``_MEMO_BYTES``."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+        """The ids of each word as packed integers."""
         packed = list(map(self._memo.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        encodings = self._tokenizer.encode_batch_fast([words[index] for index in missing], add_special_tokens=False)
-        for index, encoding in zip(missing, encodings):
-            packed[index] = self._memo[words[index]] = array("i", encoding.ids).tobytes()
-            self._memo_bytes += _MEMO_BYTES_PER_WORD + len(words[index]) + len(packed[index])
+        for index in [index for index, ids in enumerate(packed) if ids is None]:
+            word = words[index]
+            packed[index] = array("i", self._encode_word(word)).tobytes()
+            if len(word) <= _LONGEST_MEMO_WORD:
+                self._memo[word] = packed[index]
+        if len(self._memo) > _MEMO_WORDS:
+            # Common words are met early, so the latest ones make room.
+            for _ in range(len(self._memo) - _MEMO_WORDS * 3 // 4):
+                self._memo.popitem()
         return pa.array(packed, pa.large_binary())
 
+    def _encode_word(self, word: str) -> list[int]:
+        """Letters after at most one space are a single match of the split pattern, so they skip the splitter."""
+        if word.removeprefix(" ").isalpha():
+            return [token.id for token in self._tokenizer.model.tokenize(_spell(word.encode()))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
 
 def _spell(token: bytes) -> str:
     return token.decode("latin-1").translate(CHARACTER_OF_BYTE)
