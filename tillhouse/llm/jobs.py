@@ -4,19 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
-from tillhouse.llm.columns import text_of
+from tillhouse.llm.columns import in_fold, text_of
 from tillhouse.llm.exact_dedup import exact_duplicates
+from tillhouse.llm.language import LanguageModels, fit_language_models, identify_languages
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.quality import QualityModel, fit_quality_model, score_quality
 from tillhouse.llm.search import quantize, top_k_inner_products
 from tillhouse.llm.sharding import record_size, write_shuffled_shards
 from tillhouse.llm.simhash import near_duplicates
 from tillhouse.llm.vocabulary import Vocabulary
+from tillhouse.llm.web.extraction import extract_main_text, fit_extractor
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.storage import output_path
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SHARDS = 24
 VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 256, 50, 5
+QUALITY_THRESHOLD = 0.3
+# The fold of documents that each model never learns from, and the number of folds.
+QUALITY_HOLD_OUT, LANGUAGE_HOLD_OUT = (0, 5), (2, 4)
 PACKING_VOCABULARY, SEQUENCE_LENGTH, END_ID = "byte_bpe_50k.json", 2048, 1
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -49,6 +55,13 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_input(spark, data_dir, "documents"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts, comments and markup."""
+    pages = read_input(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its SimHash fingerprint and the smallest id among its near duplicates."""
     documents = read_input(spark, data_dir, "documents")
@@ -76,6 +89,25 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether the model was kept from its label."""
+    documents = read_input(spark, data_dir, "documents")
+    return score_quality(documents, learn_quality(documents, read_input(spark, data_dir, "labels"))).select(
+        "doc_id",
+        in_fold("doc_id", *QUALITY_HOLD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's most likely language, how sure that is, and whether the models were kept from it."""
+    documents = read_input(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", *LANGUAGE_HOLD_OUT).alias("held_out")
+    identified = identify_languages(documents, learn_languages(documents))
+    return identified.select("doc_id", held_out, "lang_pred", "score", "cross_entropy", "rejected")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     vocabulary = Vocabulary.load(PACKING_VOCABULARY, tokenizer_dir)
@@ -94,3 +126,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("chars_covered"),
     )
+
+
+def learn_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality model of the labels outside the held-out fold. Its only metadata is the recorded length."""
+    known = labels.where(~in_fold("doc_id", *QUALITY_HOLD_OUT))
+    return fit_quality_model(documents, known, metadata_columns=sorted({"n_chars"} & set(documents.columns)))
+
+
+def learn_languages(documents: DataFrame) -> LanguageModels:
+    """The language models of the documents outside the held-out fold."""
+    return fit_language_models(documents.where(~in_fold("doc_id", *LANGUAGE_HOLD_OUT)))
