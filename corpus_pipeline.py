@@ -83,4 +83,4 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _one_row_per_key(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
     """Repeated rows collapse map-side, and the join reuses that partitioning, so text is shuffled once."""
-    return keyed.dropDuplicates(["key"]).join(chosen.select("key"), "key").select("document.*")
+    return keyed.dropDuplicates(["key"]).join(chosen.select("key").distinct(), "key").select("document.*")
