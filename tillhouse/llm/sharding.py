@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.llm.batches import ship_library
@@ -52,9 +53,10 @@ def write_shuffled_shards(
     ends = running_totals(counts, ["bucket"], {"end": F.col("n_rows")})
 
     ship_library(spark)
-    positioned = StructType([scattered.schema["record"], StructField("position", LongType())])
+    positioned = StructType([scattered.schema["record"], StructField("position", LongType())]).toNullable()
     buckets = scattered.groupBy("bucket").cogroup(ends.groupBy("bucket"))
-    shuffled = buckets.applyInArrow(lambda rows, end: _shuffle_bucket(rows, end, seed), positioned)
+    in_arrow = to_arrow_schema(positioned)
+    shuffled = buckets.applyInArrow(lambda rows, end: _shuffle_bucket(rows, end, seed).cast(in_arrow), positioned)
 
     shard = f"position * {n_shards} div {max(n_rows, 1)}"
     first_position = f"({shard} * {n_rows} + {n_shards - 1}) div {n_shards}"
