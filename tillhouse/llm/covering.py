@@ -55,6 +55,12 @@ class HammingCode:
 
         return reduce(add, map(failed, range(self.checks)))
 
+    def homes(self, fingerprints: DataFrame) -> DataFrame:
+        """Each ``fingerprint`` with one ``anchor`` within the covering radius."""
+        word = self.word(F.col("fingerprint"))
+        correction = F.shiftright(F.call_function("shiftleft", F.lit(1).cast("long"), self.syndrome(word)), 1)
+        return fingerprints.select(self.word(word.bitwiseXOR(correction)).alias("anchor"), "fingerprint")
+
     def replicate(self, fingerprints: DataFrame, radius: int) -> DataFrame:
         """Each ``fingerprint`` with every ``anchor`` within a radius.
 
@@ -81,7 +87,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode |
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
     code = code or HammingCode.for_size(fingerprints.count())
-    residents = code.replicate(fingerprints, COVERING_RADIUS).toDF("anchor", "low")
+    residents = code.homes(fingerprints).toDF("anchor", "low")
     visitors = code.replicate(fingerprints, COVERING_RADIUS + max_distance).toDF("anchor", "high")
     low, high = F.col("low"), F.col("high")
     return (
