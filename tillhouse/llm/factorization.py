@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _STEPS, _BATCH_ROWS = 500, 96
-_WEIGHT_RATE, _FACTOR_RATE = 0.2, 0.02
+_WEIGHT_RATE, _FACTOR_RATE = 0.5, 0.02
 _FACTOR_SPREAD = 0.02
 
 

@@ -36,7 +36,7 @@ _IN_CLASS = np.array([[chr(byte) in members for byte in range(256)] for members
 _SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 _N_STATISTICS = len(_BYTE_CLASSES) + 8
 
-_LEAST_SPREAD = 0.1
+_LEAST_SPREAD = 0.25
 _STATISTIC_PENALTY, _HASHED_PENALTY = 1e-4, 1e-2
 _FEATURES = "features array<int>, values array<float>"
 

@@ -50,8 +50,7 @@ class _Composer:
         column += self._some(0.2, self._related, self._advert, self._form) + after
         columns = [self._part("main", column) if self._chance(0.5) else column, self._some(0.5, self._sidebar)]
         self._random.shuffle(columns)
-        in_table = not self._semantic and self._chance(0.2)
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if in_table else self._wrapped("".join(columns))
+        middle = self._in_table(columns) if not self._semantic and self._chance(0.2) else self._wrapped("".join(columns))
         top = self._some(0.65, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.15, self._advert, self._related) + self._some(0.85, self._footer)
         body = self._wrapped(top + middle + bottom + self._some(0.15, self._notice))
@@ -106,7 +105,8 @@ class _Composer:
             content = self._some(0.6, lambda: self._element("h3", 14)) + content
             return f"<div>{content}</div>" if self._chance(0.5) else content
 
-        return self._part("sidebar", self._several(1, 3, widget) + self._some(0.2, self._advert, self._form), label=0)
+        extras = self._some(0.2, self._advert, self._related, self._form)
+        return self._part("sidebar", self._several(1, 3, widget) + extras, label=0)
 
     def _footer(self) -> str:
         content = self._some(0.4, lambda: self._links(10)) + self._several(1, 2, lambda: self._line(80))
@@ -120,7 +120,8 @@ class _Composer:
         return self._part("notice", self._line(120) + extras, label=0)
 
     def _related(self) -> str:
-        teasers = self._several(2, 4, lambda: f"<div><h4>{self._link(35)}</h4>{self._line(100)}</div>")
+        tag = "article" if self._chance(self._semantic / 2) else "div"
+        teasers = self._several(2, 4, lambda: f"<{tag}><h4>{self._link(35)}</h4>{self._line(100)}</{tag}>")
         heading = self._some(0.5, lambda: self._element("h3", 14))
         return self._part("related", heading + (teasers if self._chance(0.3) else self._links(25)), label=0)
 
@@ -140,6 +141,13 @@ class _Composer:
             return f"<ul>{self._several(1, 7, lambda: f'<li>{self._link(length)}</li>')}</ul>"
         return self._several(2, 7, lambda: f"{self._link(length)} | ")
 
+    def _in_table(self, columns: list[str]) -> str:
+        def banner_row() -> str:
+            return f'<tr><td {LABEL_ATTRIBUTE}="0">{self._line(40)}'
+
+        above, below = self._some(0.5, banner_row), self._some(0.6, banner_row)
+        return f"<table>{above}<tr><td>{'<td>'.join(columns)}{below}</table>"
+
     def _wrapped(self, content: str) -> str:
         while self._chance(0.35):
             content = self._part("wrapper", content)
