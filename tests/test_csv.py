@@ -3,6 +3,7 @@
 import gzip
 import logging
 import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -12,18 +13,42 @@ from tests.support import assert_same_rows, frame, in_order, rows_of
 from tillhouse.functions.csv_fields import MISSING_MARKS
 from tillhouse.ingest.loader import RawStore, ingest_folder, read_daily_files
 from tillhouse.schemas import INTEGER, RAW_SCHEMAS, TEXT
-from tillhouse.session import temporary_settings
-from tillhouse.sources.csv_files import WHOLE_FILE_BYTES, read_csv
+from tillhouse.session import small_frame, temporary_settings
+from tillhouse.sources import csv_records
+from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.csv_output import read_bulk_files, write_bulk_files, write_csv
 
 COLUMNS = {"id": INTEGER, "city": TEXT, "note": TEXT}
 
 
-@pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
+def in_splits_of(spark, size: str):
+    return temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": size})
+
+
+@pytest.fixture(params=["128m", "3k"], ids=["whole", "split"])
 def read(spark, request):
     """Read files in one piece, or as many splits whose boundaries fall inside records."""
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.files.openCostInBytes": "1"}):
-        yield lambda path: read_csv(spark, str(path), whole_file_bytes=request.param)
+    with in_splits_of(spark, request.param):
+        yield lambda path: read_csv(spark, str(path))
+
+
+def read_line_by_line(lines: list[str]) -> list[tuple[str, bool]]:
+    """Each record and whether it is doubtful, the slow and obvious way."""
+    field = r'(?:"(?:[^"]|"")*+"|[^,"\n]*+)'
+    is_record, records, at = re.compile(f"{field}(?:,{field})*").fullmatch, [], 0
+    while at < len(lines):
+        end = at
+        while end < len(lines) and is_record("\n".join(lines[at : end + 1]) + '"'):
+            end += 1
+        if end == at or is_record("\n".join(lines[at : end + 1])):
+            records.append(("\n".join(lines[at : end + 1]), False))
+        elif end < len(lines) and (is_record(lines[end]) or is_record(lines[end] + '"')):
+            end -= 1
+            records += [(line, False) for line in lines[at : end + 1]]
+        else:
+            records += [(line, True) for line in lines[at : end + 1]]
+        at = end + 1
+    return [record for record in records if record[0]]
 
 
 def as_loaded(row: tuple) -> tuple:
@@ -61,6 +86,40 @@ def test_a_broken_record_takes_no_neighbour_with_it(read, tmp_path):
     assert rows_of(records.split().where("is_malformed").select("record_text")) == in_order(zip(BROKEN_RECORDS[:5]))
 
 
+def test_a_valid_record_after_a_broken_multi_line_one_stays_and_no_fragment_becomes_a_row(read, tmp_path):
+    lines = ['1,"a\nb"z,x', '2,"\nTown",x', "3,Plain,x", '4,"Line one\nLine two\nLine three"x,y', '5,"cut off\nhere']
+    (tmp_path / "a.csv").write_text("\n".join(["id,city,note", *lines]))
+    assert rows_of(read(tmp_path / "a.csv").typed(COLUMNS)) == [(2, "\nTown", "x"), (3, "Plain", "x")]
+
+
+@pytest.mark.parametrize("split_size", ["128m", "64k"])
+def test_a_field_may_have_any_number_of_lines(spark, tmp_path, split_size):
+    rows = [(1, "before", "x"), (2, "x\n" * 150_000, "x"), (3, "after", "x")]
+    (tmp_path / "a.csv").write_text("\n".join(["id,city,note", *map(csv_line, rows)]))
+    with in_splits_of(spark, split_size):
+        assert rows_of(read_csv(spark, str(tmp_path)).typed(COLUMNS)) == rows
+
+
+@pytest.mark.parametrize("split_size", ["128m", "500", "90"])
+def test_any_mix_of_broken_and_multi_line_records_is_read_alike_at_every_size(spark, tmp_path, split_size):
+    rng, expected = random.Random(5), []
+    kinds = ['"', 'a,"b', 'b",c', 'b"x,c', '",b,"', '"a",b', 'a""b', '""', ',"', 'a"b"c', "", "plain " * 20, "a,b,c"]
+    for number, n_lines in enumerate([1, 2, 5, 40, 300]):
+        lines = rng.choices(kinds, k=n_lines)
+        (tmp_path / f"{number}.csv").write_text("\n".join(["id,city,note", *lines]))
+        expected += read_line_by_line(lines)
+    with in_splits_of(spark, split_size):
+        records = read_csv(spark, str(tmp_path)).rows
+    assert rows_of(records.selectExpr("record_text", "is_doubtful IS TRUE")) == in_order(expected)
+
+
+def test_a_byte_order_mark_at_the_start_of_a_bulk_file_is_text(spark, tmp_path):
+    rows = small_frame(spark, [("\ufeffa", None), ("\ufeff", 1)], "name string, n bigint").coalesce(1)
+    write_bulk_files(rows, str(tmp_path / "bulk"))
+    assert next(tmp_path.glob("bulk/part-*")).read_text(encoding="utf-8") == '"\ufeffa",\\N\n"\ufeff",1\n'
+    assert_same_rows(read_bulk_files(spark, str(tmp_path / "bulk"), rows.schema), rows)
+
+
 def test_each_part_is_read_by_its_own_header(read, tmp_path):
     (tmp_path / "a.csv").write_text("\ufeffid,city,note\n1,x,y\n\n2,short\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"City",extra,Id\nz,,3\n'))
@@ -145,6 +204,14 @@ class TestIngestFolder:
             assert load(c="b\n2\n") == [("skipped", 1, 1), ("loaded", 1, 1), ("skipped", None, None)]
         assert "no file for orders" in caplog.text
 
+    def test_many_parts_without_a_header_fail_the_load(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(csv_records, "MAX_HEADERS", 2)
+        (tmp_path / "o.csv").mkdir()
+        for part in range(3):
+            (tmp_path / "o.csv" / f"{part}.csv").write_text(f"{part},x\n")
+        first, *_ = ingest_folder(str(tmp_path), RawStore(spark, str(tmp_path / "raw")), self.FILES)
+        assert first.status == "failed" and "needs a header" in first.problem
+
     @pytest.mark.parametrize("bad", ["b\n1,2\n", 'b\n"open\n', ""])
     def test_a_bad_file_keeps_its_table_and_stops_later_ones(self, load, bad):
         load(c="b\nold\n", p="c\nold\n")

@@ -34,11 +34,6 @@ def is_record(text: str) -> str:
     return rf"({text} RLIKE r'\A{_RECORD}\z')"
 
 
-def split_file(text: str) -> str:
-    """The records of a text without their line ends. A line at which no record begins stands for itself."""
-    return rf"regexp_extract_all({text}, r'({_RECORD}|[^\n]*?)\r?(?:\n|\z)', 1)"
-
-
 def split_record(text: str) -> str:
     """The fields of a record without their outer quotes, or null if the text is not a record.
 

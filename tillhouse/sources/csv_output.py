@@ -24,21 +24,18 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of part files that each begin with a header. Null is the empty field."""
-    _writer(rows).csv(path, header=True)
+    rows.write.options(**_FORMAT, timestampNTZFormat=_TIME_FORMAT).csv(path, header=True)
 
 
 def write_bulk_files(rows: DataFrame, path: str) -> None:
     r"""Write a new folder of headerless files with ``\N`` for null, as database bulk loaders take them.
 
-    Text that spells a missing-value mark is written as null too, so that ``\N`` is never ambiguous.
+    Text that spells a missing-value mark is written as null too, so that ``\N`` is never ambiguous. All other
+    text is quoted, which also keeps a leading U+FEFF from being taken for the file's byte order mark.
     """
-    cleaned = rows.selectExpr(
-        *(
-            f"{read_as(quoted(name), TEXT)} AS {quoted(name)}" if data_type == TEXT else quoted(name)
-            for name, data_type in rows.dtypes
-        )
-    )
-    _writer(cleaned).option("maxRecordsPerFile", ROWS_PER_BULK_FILE).csv(path, nullValue=NULL_MARK)
+    fields = ", ".join(_bulk_field(quoted(name), data_type) for name, data_type in rows.dtypes)
+    lines = rows.selectExpr(f"concat_ws(',', {fields})")
+    lines.write.option("maxRecordsPerFile", ROWS_PER_BULK_FILE).text(path, lineSep=_FORMAT["lineSep"])
 
 
 def read_bulk_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -46,5 +43,6 @@ def read_bulk_files(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.options(**_FORMAT).csv(path, schema, nullValue=NULL_MARK, multiLine=True, mode="FAILFAST")
 
 
-def _writer(rows: DataFrame):
-    return rows.write.options(**_FORMAT, timestampNTZFormat=_TIME_FORMAT)
+def _bulk_field(column: str, data_type: str) -> str:
+    in_quotes = f"""concat('"', replace({read_as(column, TEXT)}, '"', '""'), '"')"""
+    return f"coalesce({in_quotes if data_type == TEXT else f'string({column})'}, r'{NULL_MARK}')"

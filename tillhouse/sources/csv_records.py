@@ -7,10 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import SchemaError
 from tillhouse.functions import constant, quoted, schema_text
 from tillhouse.functions.csv_fields import read_as, split_record, unescaped
 from tillhouse.schemas import TEXT
 
+# Headers become part of the plan. So many different ones mean that the files have none.
+MAX_HEADERS = 1_000
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -46,7 +50,9 @@ class CsvRecords:
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "CsvRecords":
         """The records of a DataFrame with a ``header_line`` on every row. Only distinct headers are collected."""
-        headers = [row.header_line for row in rows.select("header_line").distinct().collect()]
+        headers = [row.header_line for row in rows.select("header_line").distinct().take(MAX_HEADERS + 1)]
+        if len(headers) > MAX_HEADERS:
+            raise SchemaError(f"the files begin with over {MAX_HEADERS} different lines; each needs a header")
         layouts = sorted({tuple(column_names(header)) for header in headers})
         numbers = {header: layouts.index(tuple(column_names(header))) for header in headers}
         layout = constant(numbers, "map<string, int>")[F.col("header_line")]
@@ -68,13 +74,14 @@ class CsvRecords:
         """The rows with their ``fields`` and the flags ``is_malformed`` and ``is_short``.
 
         A record is malformed if its quoting is broken or it has more fields than its header, and short if
-        it has fewer.
+        it has fewer. A short line that ``is_doubtful`` is a fragment of a broken record, and so malformed too.
         """
         width = self._by_layout([len(names) for names in self.layouts])
+        is_doubtful = "(is_doubtful IS TRUE)" if "is_doubtful" in self.rows.columns else "false"
         return self.rows.selectExpr("*", f"{split_record('record_text')} AS fields").selectExpr(
             "*",
-            f"fields IS NULL OR size(fields) > {width} AS is_malformed",
-            f"fields IS NOT NULL AND size(fields) < {width} AS is_short",
+            f"fields IS NULL OR size(fields) > {width} OR {is_doubtful} AND size(fields) < {width} AS is_malformed",
+            f"fields IS NOT NULL AND size(fields) < {width} AND NOT {is_doubtful} AS is_short",
         )
 
     def well_formed(self) -> DataFrame:
