@@ -6,13 +6,15 @@ import pytest
 
 from tests.simulated_shop import simulated_shop
 from tests.support import write_tables
-from tillhouse.quality.jobs import load_anomaly_alerts
+from tillhouse.quality.jobs import load_anomaly_alerts, outlet_load_alerts
 
 OUTAGE, DOUBLE_LOAD, STATE_OUTAGE, LOST_PAYMENTS, NULL_STATUSES = (date(2024, 3, day) for day in (5, 7, 12, 14, 19))
+NULL_PRODUCTS, NULL_TYPES, NULL_BUYERS, IN_CENTS, CUT_SHORT = (date(2024, 4, day) for day in (2, 4, 9, 11, 16))
+EARLY_NULL_SELLERS, LAST_DAY = date(2023, 9, 1), date(2024, 8, 31)
 
 
-def alerts_for(spark, folder, tables: dict[str, list[dict]]) -> set[tuple]:
-    found = load_anomaly_alerts(spark, write_tables(folder, **tables))
+def alerts_for(spark, folder, tables: dict[str, list[dict]], as_of: date | None = None) -> set[tuple]:
+    found = load_anomaly_alerts(spark, write_tables(folder, **tables), as_of=as_of)
     return {(row.full_date, row.state, row.metric, row.alert) for row in found.collect()}
 
 
@@ -26,37 +28,56 @@ def alerts(spark, tmp_path_factory):
     tables = simulated_shop(orders_per_weekday=60)
     states = {customer["customer_id"]: customer["customer_state"] for customer in tables["raw_customers"]}
 
-    orders, unpaid = [], set()
-    for order in tables["raw_orders"]:
-        day = purchase_date(order)
-        if day == OUTAGE or (day == STATE_OUTAGE and states.get(order["customer_id"]) == "KV"):
-            continue
-        if day == LOST_PAYMENTS:
-            unpaid.add(order["order_id"])
-        orders += [order | {"order_status": None} if day == NULL_STATUSES else order] * (2 if day == DOUBLE_LOAD else 1)
-    payments = [payment for payment in tables["raw_order_payments"] if payment["order_id"] not in unpaid]
-
-    faulty = tables | {"raw_orders": orders, "raw_order_payments": payments}
-    return alerts_for(spark, tmp_path_factory.mktemp("faults"), faulty)
-
-
-@pytest.mark.parametrize(
-    "expected",
-    [
-        (OUTAGE, None, "orders", "missing"),
-        (OUTAGE, None, "revenue", "missing"),
-        (DOUBLE_LOAD, None, "orders", "too_high"),
-        (STATE_OUTAGE, "KV", "orders", "missing"),
-        (LOST_PAYMENTS, None, "no_payment_rate", "too_high"),
-        (NULL_STATUSES, None, "null_fields_rate", "too_high"),
-    ],
-)
+    days = {order[key]: purchase_date(order) for order in tables["raw_orders"] for key in ("order_id", "customer_id")}
+
+    def change(table: str, day: date, column: str, to=lambda row: None) -> None:
+        key = "customer_id" if table == "raw_customers" else "order_id"
+        tables[table] = [row | {column: to(row)} if days.get(row[key]) == day else row for row in tables[table]]
+
+    def lost_in_one_state(customer: dict) -> str | None:
+        return None if customer["customer_state"] == "ZU" else customer["customer_unique_id"]
+
+    def copies(order: dict) -> int:
+        day, state = purchase_date(order), states.get(order["customer_id"])
+        is_cut_off = day == CUT_SHORT and order["order_purchase_timestamp"].hour >= 6
+        is_lost = day in (OUTAGE, LAST_DAY) or (day, state) == (STATE_OUTAGE, "KV") or is_cut_off
+        return 0 if is_lost else 2 if day == DOUBLE_LOAD else 1
+
+    change("raw_orders", NULL_STATUSES, "order_status")
+    change("raw_order_items", NULL_PRODUCTS, "product_id")
+    change("raw_order_items", EARLY_NULL_SELLERS, "seller_id")
+    change("raw_order_items", IN_CENTS, "price", lambda row: row["price"] and round(row["price"] * 100))
+    change("raw_order_payments", NULL_TYPES, "payment_type")
+    change("raw_order_payments", LOST_PAYMENTS, "order_id")
+    change("raw_customers", NULL_BUYERS, "customer_unique_id", lost_in_one_state)
+    orders = [order for order in tables["raw_orders"] for _ in range(copies(order))]
+    return alerts_for(spark, tmp_path_factory.mktemp("faults"), tables | {"raw_orders": orders}, as_of=LAST_DAY)
+
+
+FAULTS = [
+    (OUTAGE, None, "orders", "missing"),
+    (OUTAGE, None, "revenue", "missing"),
+    (LAST_DAY, None, "orders", "missing"),
+    (CUT_SHORT, None, "orders", "too_low"),
+    (DOUBLE_LOAD, None, "orders", "too_high"),
+    (STATE_OUTAGE, "KV", "orders", "missing"),
+    (LOST_PAYMENTS, None, "no_payment_rate", "too_high"),
+    (IN_CENTS, None, "typical_price", "too_high"),
+    (NULL_STATUSES, None, "null_order_status_rate", "too_high"),
+    (NULL_PRODUCTS, None, "null_product_id_rate", "too_high"),
+    (NULL_TYPES, None, "null_payment_type_rate", "too_high"),
+    (NULL_BUYERS, "ZU", "null_customer_unique_id_rate", "too_high"),
+    (EARLY_NULL_SELLERS, None, "null_seller_id_rate", "too_high"),
+]
+
+
+@pytest.mark.parametrize("expected", FAULTS)
 def test_fault_is_found(alerts, expected):
     assert expected in alerts
 
 
 def test_ordinary_days_raise_no_alert(alerts):
-    assert {day for day, *_ in alerts} == {OUTAGE, DOUBLE_LOAD, STATE_OUTAGE, LOST_PAYMENTS, NULL_STATUSES}
+    assert {day for day, *_ in alerts} == {day for day, *_ in FAULTS}
 
 
 def test_a_state_outage_does_not_blame_other_states(alerts):
@@ -76,5 +97,11 @@ def test_a_sale_day_raises_no_alert(spark, tmp_path):
     assert alerts_for(spark, tmp_path, tables | {"raw_orders": orders}) == set()
 
 
-def test_too_short_a_history_raises_no_alert(spark, awkward_dir):
-    assert load_anomaly_alerts(spark, awkward_dir).isEmpty()
+def test_a_shop_with_a_few_days_of_history_raises_no_alert(spark, tmp_path):
+    assert alerts_for(spark, tmp_path, simulated_shop(), as_of=date(2023, 9, 5)) == set()
+
+
+def test_only_some_of_the_outlets_days_are_blamed(spark, large_dir):
+    alerts = outlet_load_alerts(spark, large_dir).collect()
+    assert {"orders", "typical_price", "no_items_rate", "no_payment_rate"} <= {row.metric for row in alerts}
+    assert len({row.full_date for row in alerts}) <= 15

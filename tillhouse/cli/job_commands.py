@@ -44,6 +44,7 @@ _JOB_PARAMETERS = {
     "target": option("--target", "the folder in which the job keeps its tables", metavar="FOLDER"),
     "n": option("--top", "how many categories to list", type=int, dest="n"),
     "cutoff": option("--cutoff", "learn from the rows before this date", type=date.fromisoformat),
+    "as_of": option("--as-of", "the last day whose load is due", type=date.fromisoformat),
     "months": option("--months", "one date in each month to reload", type=date.fromisoformat, nargs="+"),
     "suite_folder": option("--suite-folder", "a local folder of JSON rule suites", metavar="FOLDER"),
     "strict": option("--strict", "fail if any check fails", action="store_true", default=None),

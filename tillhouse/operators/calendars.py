@@ -1,13 +1,14 @@
 """Daily series without gaps."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_days(daily: DataFrame, day: str, series: Sequence[str] = ()) -> DataFrame:
-    """Give every series a row for each day from the first to the last day of the whole table.
+def fill_days(daily: DataFrame, day: str, series: Sequence[str] = (), until: date | None = None) -> DataFrame:
+    """Give every series a row for each day from the first to the last day of the whole table, or on ``until``.
 
     ``daily`` is already aggregated to one row per series and day, so the calendar bounds its size. All
     its other columns are measures, which are zero on the added days.
@@ -16,7 +17,7 @@ def fill_days(daily: DataFrame, day: str, series: Sequence[str] = ()) -> DataFra
     table = Window.partitionBy()
     in_order = Window.partitionBy(*series).orderBy(day)
     first = F.when(F.row_number().over(in_order) == 1, F.min(day).over(table)).otherwise(F.col(day))
-    last = F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), F.max(day).over(table))
+    last = F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), F.greatest(F.max(day).over(table), F.lit(until)))
     spans = daily.withColumns({"_first": first, "_last": last})
     days = spans.withColumn("_day", F.explode(F.sequence("_first", "_last")))
     is_own_day = F.col("_day") == F.col(day)

@@ -1,185 +1,153 @@
 """Alerts for days that look like a broken or incomplete load.
 
-What is normal is learned from the preceding days only, so an alert would have been the same on its day.
-Days without any order are taken for outages and teach nothing: a long gap stays an alert to its end.
-A busy day is no fault. There are too many orders only if their ids repeat more than usual.
+Every day, the first ones too, is held against the other days. What is normal comes from medians, so that
+neither faults nor sale days shift it. Days without any order teach nothing: a long gap stays an alert to its
+end. A busy day is no fault; there are too many orders only if their ids repeat more than usual.
+
+All windows here run on one row per day, series and metric, however large the tables are.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName
-from tillhouse.functions.dates import date_of
-from tillhouse.functions.money import cents, from_cents, or_zero, safe_ratio
+from tillhouse.functions.money import safe_ratio
 from tillhouse.models.staging import Staging
-from tillhouse.operators.calendars import fill_days
-from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.rows import union_all
+from tillhouse.quality.load_metrics import DEFECTS, SERIES, daily_load_metrics
 from tillhouse.sources.storage import materialize
 
 ALERT_SCORE = 5.0
-LEVEL_DAYS = 28
-PATTERN_DAYS = 182
-MIN_HISTORY_DAYS = 14
 
-# Orders that have a null in a needed column, or that miss their rows in another table.
-_DEFECTS = ("null_fields", "no_customer", "no_items", "no_payment")
-_SERIES = ("scope", "state")
-_WEEKDAY_PRIOR_ORDERS = 20
-# Most deviations count on one side only, which makes their mean size about half a standard error.
-_ERRORS_PER_MEAN_DEVIATION = 2
+_LEVEL_DAYS_EACH_SIDE = 14
+_SUSPECT_DEVIATION = 3
+# Four in five one-sided deviations lie within this many standard errors.
+_SCATTER_QUANTILE, _ERRORS_AT_QUANTILE = 0.8, 0.84
+_LOG_PRICE_SPREAD = 1.0
 
 
-def daily_load_metrics(staging: Staging) -> DataFrame:
-    """Orders, revenue and defective orders for every day, per state and for the whole shop.
+def load_alerts(staging: Staging, alert_score: float = ALERT_SCORE, as_of: date | None = None) -> DataFrame:
+    """The scored metrics that lie at least ``alert_score`` standard errors from normal, with the kind of ``alert``.
 
-    ``scope`` is ``state`` or ``shop``. Orders whose state is unknown count for the shop only.
+    ``as_of`` is the last day whose load is due. Without it, a missing latest load cannot be noticed.
     """
-    states = staging.customers.groupBy("customer_id").agg(
-        F.min("state").alias("state"), F.count("*").alias("customer_rows")
-    )
-    content = union_all(
-        [
-            staging.orders.select("order_id", F.lit(1).alias("id_rows")),
-            staging.order_items.select("order_id", cents("price").alias("price_cents")),
-            staging.order_payments.select("order_id", "payment_value"),
-        ]
-    )
-    content = content.groupBy("order_id").agg(
-        F.sum("id_rows").alias("id_rows"),
-        F.sum("price_cents").alias("value_cents"),
-        F.max("payment_value").alias("payment"),
-    )
-    orders = staging.orders.where(F.col("purchased_at").isNotNull())
-    orders = skew_safe_join(skew_safe_join(orders, states, "customer_id", "left"), content, "order_id", "left")
-
-    null_fields = F.expr(
-        "order_id IS NULL OR customer_id IS NULL OR order_status IS NULL OR estimated_delivery_at IS NULL"
-    )
-    daily = (
-        orders.withColumn("full_date", date_of("purchased_at"))
-        .groupingSets([["full_date", "state"], ["full_date"]], "full_date", "state")
-        .agg(
-            F.when(F.grouping("state") == 0, "state").otherwise("shop").alias("scope"),
-            F.count("*").alias("orders"),
-            F.sum(1 / F.coalesce("id_rows", F.lit(1))).alias("distinct_orders"),
-            from_cents(or_zero(F.sum("value_cents"))).alias("revenue"),
-            or_zero(F.sum(from_cents("value_cents") ** 2)).alias("squared_values"),
-            F.count_if(null_fields).alias("null_fields"),
-            F.count_if(F.isnull("customer_rows")).alias("no_customer"),
-            F.count_if(F.isnull("value_cents")).alias("no_items"),
-            F.count_if(F.isnull("payment")).alias("no_payment"),
-        )
-    )
-    return fill_days(daily.where("scope = 'shop' OR state IS NOT NULL"), "full_date", _SERIES)
+    daily = materialize(daily_load_metrics(staging, as_of), "daily-metrics")
+    alerts = score_days(daily).where(F.abs("score") >= alert_score)
+    kind = F.when(F.col("score") > 0, "too_high").when(F.col("observed") == 0, "missing").otherwise("too_low")
+    return alerts.withColumn("alert", kind)
 
 
 def score_days(daily: DataFrame) -> DataFrame:
     """One row per series, day and ``metric`` with its ``observed`` and ``expected`` value and ``score``.
 
     The score is a deviation in standard errors, so that small and large states can share one threshold. The
-    error is that of a count or, where a metric has scattered more than counts do, what its past days show.
+    error is that of a count or, where a metric scatters more than counts do, what its other days show.
     """
-    deviation, is_open = F.col("deviation"), F.col("is_open")
-    mean_deviation = safe_ratio(
-        _past_sum(F.when(is_open, F.abs(deviation)), PATTERN_DAYS, *_SERIES, "metric"),
-        F.least("open_days_before", F.lit(PATTERN_DAYS)),
-    )
-    error = F.greatest(_ERRORS_PER_MEAN_DEVIATION * mean_deviation, F.lit(1.0))
-    scored = _deviations(_with_history(daily)).withColumn("score", deviation / error)
-    has_history = F.col("open_days_before") >= MIN_HISTORY_DAYS
-    return scored.where(has_history).select("full_date", *_SERIES, "metric", "observed", "expected", "score")
-
-
-def load_alerts(staging: Staging, alert_score: float = ALERT_SCORE) -> DataFrame:
-    """The scored metrics that lie at least ``alert_score`` standard errors from normal."""
-    daily = materialize(daily_load_metrics(staging), "daily-metrics")
-    alerts = score_days(daily).where(F.abs("score") >= alert_score)
-    kind = F.when(F.col("score") > 0, "too_high").when(F.col("observed") == 0, "missing").otherwise("too_low")
-    return alerts.withColumn("alert", kind)
+    deviations = union_all([_volume_deviations(daily), _defect_deviations(daily)])
+    size = F.when(F.col("has_orders"), F.abs("deviation"))
+    scatter = F.percentile(size, _SCATTER_QUANTILE).over(Window.partitionBy(*SERIES, "metric"))
+    score = F.col("deviation") / F.greatest(scatter / _ERRORS_AT_QUANTILE, F.lit(1.0))
+    return deviations.select("full_date", *SERIES, "metric", "observed", "expected", score.alias("score"))
 
 
-def _with_history(daily: DataFrame) -> DataFrame:
-    """Add sums over the past, ``usual_orders`` for the day, and the ``missed_orders`` since the series' last one.
+def _volume_deviations(daily: DataFrame) -> DataFrame:
+    """Orders, revenue and the typical price. A series usually has its constant share of the shop's usual orders.
 
-    Usual orders are the series' recent level times the shop's pattern for that weekday.
+    A day without orders is judged with the whole gap so far, since in a small state no single day stands out.
+    Days on which the whole shop has none are not held against a state.
     """
-    # The weights have one row per calendar day.
-    days = daily.join(F.broadcast(_day_weights(daily)), "full_date")
-    weight, orders = F.col("weight"), F.col("orders")
-    recent_weight = _past_sum(F.when(F.col("is_open"), weight), LEVEL_DAYS, *_SERIES)
-    so_far = Window.partitionBy(*_SERIES).orderBy("full_date")
-    days = days.withColumns(
+    orders, revenue, series = F.col("orders"), F.col("revenue"), Window.partitionBy(*SERIES)
+    share = F.sum("distinct_orders").over(series) / F.sum("shop_orders").over(series)
+    # The norms have one row per calendar day.
+    days = daily.join(F.broadcast(_shop_norms(daily)), "full_date").withColumns(
         {
-            "usual_orders": safe_ratio(_past_sum(orders, LEVEL_DAYS, *_SERIES), recent_weight) * weight,
-            "last_order_date": F.max(F.when(orders > 0, F.col("full_date"))).over(so_far),
-            **{
-                f"past_{name}": _past_sum(F.col(name), PATTERN_DAYS, *_SERIES)
-                for name in ("orders", "distinct_orders", "revenue", "squared_values", *_DEFECTS)
-            },
+            "expected_orders": F.greatest(share * F.col("usual_orders"), "distinct_orders") * F.col("usual_copies"),
+            "last_order_date": F.max(F.when(orders > 0, F.col("full_date"))).over(series.orderBy("full_date")),
         }
     )
-    in_gap = Window.partitionBy(*_SERIES, "last_order_date").orderBy("full_date")
-    return days.withColumn("missed_orders", F.sum(F.when(orders == 0, F.col("usual_orders"))).over(in_gap))
+    expected_orders = F.col("expected_orders")
+    in_gap = Window.partitionBy(*SERIES, "last_order_date").orderBy("full_date")
+    is_missed = (orders == 0) & ((F.col("scope") == "shop") | (F.col("shop_orders") > 0))
+    days = days.withColumn("missed_orders", F.sum(F.when(is_missed, expected_orders)).over(in_gap))
+    # None of n expected orders has the probability exp(-n), about that of sqrt(2n) standard errors.
+    order_shift = F.when(orders == 0, -F.sqrt(2 * F.col("missed_orders"))).otherwise(
+        _count_deviation(orders, expected_orders)
+    )
 
+    # A sum of orders of varying value scatters like a count of orders of one value, the unit. One big order is
+    # no load fault, so a day's own orders may widen the unit.
+    expected_revenue = expected_orders * F.col("usual_value")
+    unit = F.greatest("usual_unit", F.when(revenue > expected_revenue, safe_ratio("squared_values", revenue)))
+    in_units = _count_deviation(safe_ratio(revenue, unit), safe_ratio(expected_revenue, unit))
+    log_price = safe_ratio("log_prices", "priced_orders")
+    price_shift = (log_price - F.col("usual_log_price")) * F.sqrt("priced_orders") / _LOG_PRICE_SPREAD
+    metrics = F.array(
+        _metric("orders", orders, expected_orders, order_shift),
+        _metric("revenue", revenue, expected_revenue, in_units),
+        _metric("typical_price", F.exp(log_price), F.exp("usual_log_price"), price_shift),
+    )
+    return days.select("full_date", *SERIES, (orders > 0).alias("has_orders"), F.inline(metrics))
 
-def _deviations(days: DataFrame) -> DataFrame:
-    """Each day's metrics with their ``deviation`` as counts. Defects are shown as shares of the day's orders.
 
-    A day without orders is judged with the whole gap so far, since in a small state no single day stands out.
-    """
-    orders, revenue = F.col("orders"), F.col("revenue")
-    if_busy = F.col("distinct_orders") * safe_ratio("past_orders", "past_distinct_orders")
-    expected_orders = F.greatest("usual_orders", if_busy)
-    expected_revenue = expected_orders * safe_ratio("past_revenue", "past_orders")
-    # A sum of orders of varying value scatters like a count of orders of this one value.
-    unit = safe_ratio("past_squared_values", "past_revenue")
-    # One big order is no load fault, so a day's own order values may widen the unit.
-    unit = F.greatest(unit, F.when(revenue > expected_revenue, safe_ratio("squared_values", revenue)))
-
-    metrics = [
-        _metric("orders", orders, expected_orders, _deviation(orders, F.coalesce("missed_orders", expected_orders))),
-        _metric(
-            "revenue",
-            revenue,
-            expected_revenue,
-            _deviation(safe_ratio(revenue, unit), safe_ratio(expected_revenue, unit)),
-        ),
-    ]
-    for defect in _DEFECTS:
-        usual_share = safe_ratio(f"past_{defect}", "past_orders")
-        excess = F.greatest(_deviation(F.col(defect), usual_share * orders), F.lit(0.0))
-        metrics.append(_metric(f"{defect}_rate", safe_ratio(defect, orders), usual_share, excess))
-    return days.select("full_date", *_SERIES, "is_open", "open_days_before", F.inline(F.array(*metrics)))
-
-
-def _day_weights(daily: DataFrame) -> DataFrame:
-    """One row per calendar day: whether the shop had orders, and how busy its weekday has been (1 is usual)."""
-    so_far = Window.orderBy("full_date").rowsBetween(Window.unboundedPreceding, -1)
-    shop = daily.where(F.col("scope") == "shop").withColumn("is_open", F.col("orders") > 0)
-    shop = shop.withColumn("open_days_before", F.count_if("is_open").over(so_far))
-
-    orders, open_day, weekday = F.col("orders"), F.col("is_open").cast("int"), F.dayofweek("full_date")
-    per_day = safe_ratio(_past_sum(orders, PATTERN_DAYS), _past_sum(open_day, PATTERN_DAYS))
-    if_even = or_zero(per_day * _past_sum(open_day, PATTERN_DAYS, weekday))
-    weight = (_past_sum(orders, PATTERN_DAYS, weekday) + _WEEKDAY_PRIOR_ORDERS) / (if_even + _WEEKDAY_PRIOR_ORDERS)
-    return shop.select("full_date", "is_open", "open_days_before", weight.alias("weight"))
-
-
-def _past_sum(value: Column, n_days: int, *series: ColumnOrName) -> Column:
-    """The sum over the last open days as a difference of running sums; a sliding frame is added anew per row."""
-    in_order = Window.partitionBy(*series).orderBy("open_days_before")
-    until_yesterday, until_first_day = (
-        or_zero(F.sum(value).over(in_order.rangeBetween(Window.unboundedPreceding, -back))) for back in (1, n_days + 1)
+def _shop_norms(daily: DataFrame) -> DataFrame:
+    """For each calendar day, what the shop usually has: orders by season and weekday, and values per order."""
+    all_days, weekday = Window.partitionBy(), Window.partitionBy(F.dayofweek("full_date"))
+    if_open = F.nullif("distinct_orders", F.lit(0))
+    shop = daily.where(F.col("scope") == "shop").withColumns(
+        {
+            "weight": F.coalesce(_median(if_open, weekday) / _median(if_open, all_days), F.lit(1.0)),
+            "open_days": F.count(if_open).over(all_days.orderBy("full_date")),
+        }
+    )
+    nearby = all_days.orderBy("open_days").rangeBetween(-_LEVEL_DAYS_EACH_SIDE, _LEVEL_DAYS_EACH_SIDE)
+    return shop.select(
+        "full_date",
+        F.col("distinct_orders").alias("shop_orders"),
+        (_median(if_open / F.col("weight"), nearby) * F.col("weight")).alias("usual_orders"),
+        _median(safe_ratio("orders", "distinct_orders"), all_days).alias("usual_copies"),
+        _median(safe_ratio("revenue", "orders"), nearby).alias("usual_value"),
+        _median(safe_ratio("squared_values", "revenue"), all_days).alias("usual_unit"),
+        _median(safe_ratio("log_prices", "priced_orders"), nearby).alias("usual_log_price"),
+    )
+
+
+def _defect_deviations(daily: DataFrame) -> DataFrame:
+    """The share of a day's orders that have each defect, against its share on the days that do not stand out."""
+    days = daily.where("orders > 0").unpivot(["full_date", *SERIES, "distinct_orders"], list(DEFECTS), "defect", "hit")
+    hit, n_orders, same_defect = F.col("hit"), F.col("distinct_orders"), Window.partitionBy(*SERIES, "defect")
+
+    def share_on(is_chosen: Column) -> Column:
+        return safe_ratio(*(F.sum(F.when(is_chosen, count)).over(same_defect) for count in (hit, n_orders)))
+
+    excess = F.greatest(_share_deviation(hit, F.col("expected") * n_orders, n_orders), F.lit(0.0))
+    days = days.withColumn("expected", share_on(F.lit(True)))
+    return days.withColumn("expected", share_on(excess < _SUSPECT_DEVIATION)).select(
+        "full_date",
+        *SERIES,
+        F.lit(True).alias("has_orders"),
+        F.concat("defect", F.lit("_rate")).alias("metric"),
+        (hit / n_orders).alias("observed"),
+        "expected",
+        excess.alias("deviation"),
     )
-    return until_yesterday - until_first_day
 
 
-def _deviation(count: Column, expected: Column) -> Column:
+def _median(value: Column, days: WindowSpec) -> Column:
+    return F.percentile(value, 0.5).over(days)
+
+
+def _count_deviation(count: Column, expected: Column) -> Column:
     """Anscombe's transform gives a Poisson count a standard error of about 1, however small its mean."""
     return 2 * (F.sqrt(count + 3 / 8) - F.sqrt(expected + 3 / 8))
 
 
+def _share_deviation(count: Column, expected: Column, total: Column) -> Column:
+    """The same for a count out of a total."""
+    observed_angle, expected_angle = (F.asin(F.sqrt((part + 3 / 8) / (total + 3 / 4))) for part in (count, expected))
+    return 2 * F.sqrt(total + 1 / 2) * (observed_angle - expected_angle)
+
+
 def _metric(name: str, observed: Column, expected: Column, deviation: Column) -> Column:
     return F.struct(
         F.lit(name).alias("metric"),

@@ -1,11 +1,14 @@
 """Quality jobs on the raw tables of an input folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.marts import FACT, Marts, build_fact
 from tillhouse.models.sales import SALES_TABLES
 from tillhouse.models.staging import Staging
 from tillhouse.quality import anomalies, expectations
+from tillhouse.quality.load_metrics import LOADED_TABLES
 from tillhouse.quality.model_checks import MODEL_CHECKS, broken_links, check_models, require_checks_passed
 from tillhouse.quality.profile import profile_columns
 from tillhouse.quality.quarantine import quarantine_raw_rows
@@ -13,9 +16,11 @@ from tillhouse.quality.raw_suites import VALIDATED_TABLES, failure_cases, requir
 from tillhouse.quality.reconciliation import reconcile_payments, reconcile_revenue
 from tillhouse.quality.rules import offending_rows, offending_values, only
 from tillhouse.quality.timeline import timeline_violations
-from tillhouse.sources.inputs import RawTables
+from tillhouse.sources.inputs import RawTables, read_input
 from tillhouse.sources.storage import materialize, scratch_path
 
+OUTLET_LAST_DUE_DAY = date(2023, 12, 17)
+
 
 def model_check_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The verdicts of all 44 model checks. With ``strict``, any failure raises a ``QualityError``."""
@@ -99,11 +104,18 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_anomaly_alerts(
-    spark: SparkSession, data_dir: str, alert_score: float = anomalies.ALERT_SCORE
+    spark: SparkSession, data_dir: str, alert_score: float = anomalies.ALERT_SCORE, as_of: date | None = None
+) -> DataFrame:
+    """The days on which a state's or the shop's volume, revenue, prices or null rates suggest a broken load."""
+    return anomalies.load_alerts(Staging.from_folder(spark, data_dir, *LOADED_TABLES), alert_score, as_of)
+
+
+def outlet_load_alerts(
+    spark: SparkSession, data_dir: str, alert_score: float = anomalies.ALERT_SCORE, as_of: date = OUTLET_LAST_DUE_DAY
 ) -> DataFrame:
-    """The days on which a state's or the shop's volume, revenue or null rates suggest a broken load."""
-    staging = Staging.from_folder(spark, data_dir, "orders", "customers", "order_items", "order_payments")
-    return anomalies.load_alerts(staging, alert_score)
+    """The same alerts for the outlet storefront, whose tables are loaded one purchase day at a time."""
+    staging = Staging({table: read_input(spark, data_dir, f"outlet_{table}") for table in LOADED_TABLES})
+    return anomalies.load_alerts(staging, alert_score, as_of)
 
 
 def _all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -57,11 +57,13 @@ RAW_SCHEMAS = {
 # A row of a change feed has these columns, followed by the whole row as it is after the change.
 _UPDATE = {"update_id": INTEGER, "changed_at": TIME, "sent_at": TIME}
 
-# All tables of an input folder: the raw tables, two change feeds and the archive of delivered CSV records.
+# All tables of an input folder: the raw tables, three change feeds, the archive of delivered CSV records,
+# and the raw tables of the outlet storefront, whose ids are numbers.
 INPUT_SCHEMAS = {
     **{f"raw_{name}": columns for name, columns in RAW_SCHEMAS.items()},
     "order_updates": _UPDATE | RAW_SCHEMAS["orders"],
     "customer_updates": _UPDATE | RAW_SCHEMAS["customers"],
+    "past_customer_updates": _UPDATE | RAW_SCHEMAS["customers"],
     "export_records": {
         "record_id": INTEGER,
         "export_date": "date",
@@ -69,6 +71,11 @@ INPUT_SCHEMAS = {
         "header_line": TEXT,
         "record_text": TEXT,
     },
+    **{
+        f"outlet_{name}": {column: INTEGER if column.endswith("_id") else kind for column, kind in columns.items()}
+        for name, columns in RAW_SCHEMAS.items()
+        if name != "products"
+    },
 }
 
 # The columns that hold money, with at most two decimals.
