@@ -4,11 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_tables import awkward_tables
 from tests.simulated_shop import simulated_shop
 from tests.small_shop import flawed_tables
-from tests.support import write_tables
+from tests.support import planned, write_tables
 from tillhouse.session import start_session
 
 
@@ -65,3 +66,16 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """The input folder whose fixture a test names as its parameter."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all that is written as Parquet during a test, which a stored result's own plan would hide."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(planned(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -15,6 +15,8 @@ from tillhouse.functions import schema_text
 from tillhouse.schemas import INPUT_SCHEMAS, INTEGER, NUMBER, TEXT, TIME
 from tillhouse.session import run_concurrently
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     TEXT: pa.string(),
     INTEGER: pa.int64(),
@@ -95,10 +97,15 @@ def assert_job_equals_sql(
     return run_concurrently(spark, compare, folders)
 
 
+def planned(rows: DataFrame) -> str:
+    """The physical plan of a query."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(result).split("== Initial Plan ==")[0]
 
 
 def _is_close(got, wanted) -> bool:

@@ -10,15 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, in_order, rows_of
+from tillhouse.operators import joins
 from tillhouse.operators.calendars import fill_days
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.joins import hot_values, left_join_repeated, skew_safe_join
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.operators.periods import value_periods
 from tillhouse.operators.quantiles import exact_medians, with_quantile_scores
 from tillhouse.operators.ranking import running_totals
 from tillhouse.operators.rows import repeat_rows
-from tillhouse.operators.salting import hot_values, salted_join
 from tillhouse.session import small_frame, temporary_settings
 
 # With these, a few megabytes are handled the way that terabytes are by default.
@@ -69,15 +69,16 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark):
         assert "skew=true" in final_plan(totals(skew_safe_join(rows, sizes, "key")))
 
 
-@pytest.mark.parametrize(("hot_left", "hot_right"), [((), ()), (["hot"], ()), (["hot", "a"], ["hot", "b"])])
-def test_salted_join_equals_the_plain_join(sides, hot_left, hot_right):
-    left, right = sides
-    assert_same_rows(salted_join(left, right, "key", hot_left, hot_right), left.join(right, "key"))
-
-
-def test_hot_values_need_both_a_share_and_a_number_of_rows(sides):
-    assert hot_values(sides[0], "key", share=0.3, min_rows=1) == ["hot"]
-    assert hot_values(sides[0], "key", share=0.3, min_rows=100) == []
+def test_a_much_repeated_id_on_the_right_of_a_left_join_is_split(spark, monkeypatch):
+    left = spark.range(2_000).selectExpr("nullif(id * 50, 50) AS key")
+    right = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id * 7919 AS amount")
+    assert hot_values(right, "key") == []
+    monkeypatch.setattr(joins, "ONE_TASK_BYTES", 0)
+    assert hot_values(right, "key") == [0]
+    with temporary_settings(spark, AS_IF_LARGE):
+        assert "skew=true" not in final_plan(skew_safe_join(left, right, "key", "left"))
+        assert "skew=true" in final_plan(left_join_repeated(left, right, "key"))
+    assert_same_rows(left_join_repeated(left, right, "key"), left.join(right, "key", "left"))
 
 
 @pytest.mark.parametrize("small_basket", [0, 5, 500])

@@ -1,11 +1,17 @@
 """Joins that tolerate hot keys."""
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions import quoted
+from tillhouse.sources.storage import estimated_bytes
+
+# A value is hot if it holds this share of a table that is too large for one task.
+HOT_SHARE = 0.001
+ONE_TASK_BYTES = 64 * 2**20
 
 _SPREAD = "_spread"
 
@@ -32,9 +38,46 @@ def skew_safe_join(
     return left.selectExpr("*", spread).join(right.selectExpr("*", spread), [_SPREAD, *keys], how).drop(_SPREAD)
 
 
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The hot non-null values of a column, at most ``1 / HOT_SHARE``, from a sketch that needs no shuffle.
+
+    Only plans may depend on them, not results. A small table has none and is not read.
+    """
+    if estimated_bytes(rows) <= ONE_TASK_BYTES:
+        return []
+    most = round(1 / HOT_SHARE)
+    sketch = F.expr(f"approx_top_k({quoted(column)}, {most}, {20 * most})")
+    n_rows, frequent = rows.where(F.col(column).isNotNull()).agg(F.count("*"), sketch).first()
+    return sorted(value for value, count in frequent if count > 1 and count >= HOT_SHARE * n_rows)
+
+
+def grouped_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows by a key once for several steps on it. With a hot key, they are left to shrink map-side first."""
+    return rows if hot_values(rows, key) else rows.repartition(key)
+
+
+def join_for(rows: DataFrame, key: str) -> Callable[..., DataFrame]:
+    """How to join these rows to an aggregate on their key: plainly, which reuses its shuffle, unless a key is hot."""
+    return skew_safe_join if hot_values(rows, key) else lambda left, *arguments: left.join(*arguments)
+
+
+def left_join_repeated(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join whose hot keys Spark can split on either side.
+
+    It cannot split the right side of a left join. But a key that is hot there is sure to match, so its rows
+    take an inner join.
+    """
+    hot = hot_values(right, key)
+    if not hot:
+        return skew_safe_join(left, right, key, "left")
+    is_hot = F.col(key).isin(hot).eqNullSafe(True)
+    others = skew_safe_join(left.where(~is_hot), right.where(~is_hot), key, "left")
+    return others.unionByName(skew_safe_join(left.where(is_hot), right.where(is_hot), key))
+
+
 def lookup_key(rows: DataFrame, dimension: DataFrame, natural_id: str, key: str) -> DataFrame:
     """Add a dimension's key by natural id. A miss gives null, and a repeated id repeats the row."""
-    return skew_safe_join(rows, dimension.select(natural_id, key), natural_id, "left")
+    return left_join_repeated(rows, dimension.select(natural_id, key), natural_id)
 
 
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:

@@ -50,6 +50,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def folder_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The numbers of files and bytes below a folder; zeros if there is no such folder."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return 0, 0
+    content = file_system.getContentSummary(location)
+    return content.getFileCount(), content.getLength()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a DataFrame's size, which runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def write_note(spark: SparkSession, folder: str, name: str, content: Any) -> None:
     """Add a small JSON file to a folder. It appears whole or not at all, and never replaces another."""
     file_system, draft = locate(spark, child(folder, f"_{uuid.uuid4().hex}"))
