@@ -1,17 +1,20 @@
 """Streams give the batch result, whatever the order of arrival, and also when a batch is run twice."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_same_rows, in_order, query, rows_of, run_sql, write_tables
+from tests.support import NO_BROADCASTS, arrow_table, assert_same_rows, in_order, query, rows_of, run_sql, write_tables
 from tillhouse.definitions import sql_definition
-from tillhouse.operators.salting import HOT_ROWS
 from tillhouse.schemas import ORDER_STATUSES
+from tillhouse.session import temporary_settings
 from tillhouse.sources.storage import scratch_path
 from tillhouse.streaming.inbox import open_stream
 from tillhouse.streaming.runner import StreamRunner
@@ -27,6 +30,11 @@ def catch_up(spark, folder: Path, name: str, data_dir: str | None = None):
     return stream.read()
 
 
+def land(folder: Path, table: str, wave: int, rows: list[dict]) -> None:
+    (folder / "inbox" / table).mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / "inbox" / table / f"{wave}.parquet")
+
+
 def crash_before_commit(folder: Path, batch_id: int) -> None:
     """Make a batch look as if the process had died after writing its output."""
     for name in (str(batch_id), f".{batch_id}.crc"):
@@ -39,8 +47,7 @@ def streamed(spark, folder: Path, name: str, feeds: dict[str, list[dict]], data_
 
     def deliver(wave: int) -> None:
         for table, rows in shuffled.items():
-            (folder / "inbox" / table).mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(table, rows[wave::3]), folder / "inbox" / table / f"{wave}.parquet")
+            land(folder, table, wave, rows[wave::3])
 
     deliver(0)
     deliver(1)
@@ -89,7 +96,7 @@ def test_the_monitor_counts_a_resent_update_once(spark, tmp_path):
 
 
 def test_payments_meet_their_orders_also_for_a_hot_one(spark, tmp_path):
-    hot = [{"order_id": "hot", "payment_sequential": number, "payment_value": 1.0} for number in range(HOT_ROWS)]
+    hot = [{"order_id": "hot", "payment_sequential": number, "payment_value": 1.0} for number in range(1_000)]
     feeds = {
         "raw_orders": [*TABLES["raw_orders"], {"order_id": "hot"}, {"order_id": "hot"}],
         "raw_order_payments": TABLES["raw_order_payments"] + hot,
@@ -98,18 +105,39 @@ def test_payments_meet_their_orders_also_for_a_hot_one(spark, tmp_path):
     pairs = """SELECT order_id, order_status, order_purchase_timestamp AS purchased_at,
                       payment_sequential, payment_type, payment_value
                FROM raw_orders JOIN raw_order_payments USING (order_id) WHERE payment_value >= 0"""
-    assert_same_rows(streamed(spark, tmp_path, "order_payments", feeds, data_dir), run_sql(data_dir, pairs))
+    assert_same_rows(streamed(spark, tmp_path, "order_payments", feeds), run_sql(data_dir, pairs))
+
+
+def test_an_order_may_turn_hot_on_both_sides_after_a_restart(spark, tmp_path):
+    def deliver(wave: int, n_orders: int, n_payments: int) -> int:
+        land(tmp_path, "raw_orders", wave, [{"order_id": "o1"}] * n_orders)
+        land(tmp_path, "raw_order_payments", wave, [{"order_id": "o1", "payment_value": 1.0}] * n_payments)
+        return catch_up(spark, tmp_path, "order_payments").count()
+
+    assert [deliver(0, 1, 2), deliver(1, 30, 20_000)] == [2, 31 * 20_002]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+@pytest.mark.parametrize("name", ["fact_orders", "monthly_trend"])
+def test_a_batch_cuts_stored_tables_to_its_keys_before_any_shuffle(spark, awkward_dir, tmp_path, written_plans, name):
+    for wave in range(2):
+        land(tmp_path, "raw_order_items", wave, TABLES["raw_order_items"][:20])
+    with temporary_settings(spark, NO_BROADCASTS):
+        catch_up(spark, tmp_path, name, awkward_dir)
+    steps = [line for plan in written_plans for line in plan.splitlines() if re.search("Scan|Join|Exchange", line)]
+    readers = [above for above, step in pairwise(steps) if "key_batch" in step]
+    assert len(readers) >= 4 and all("BroadcastHashJoin" in step and "LeftSemi" in step for step in readers)
 
 
 def test_each_csv_file_is_loaded_once_by_its_own_header(spark, tmp_path):
-    def land(day: str, name: str, content: str) -> None:
+    def land_csv(day: str, name: str, content: str) -> None:
         (tmp_path / "inbox" / "payment_files" / day).mkdir(parents=True)
         (tmp_path / "inbox" / "payment_files" / day / name).write_text(content)
 
     # The broken record and the unreadable amount are made up for the test.
-    land("2024-01-01", "payments.csv", 'order_id,payment_value\no1,5\no1,5\no2,"never closed\n')
+    land_csv("2024-01-01", "payments.csv", 'order_id,payment_value\no1,5\no1,5\no2,"never closed\n')
     catch_up(spark, tmp_path, "csv_ingest")
     crash_before_commit(tmp_path, 0)
-    land("2024-01-02", "late [1] 100%.csv", 'Payment Value,note,ORDER_ID\n"1,5",x,o3\n')
+    land_csv("2024-01-02", "late [1] 100%.csv", 'Payment Value,note,ORDER_ID\n"1,5",x,o3\n')
     loaded = catch_up(spark, tmp_path, "csv_ingest").select("export_date", "order_id", "payment_value")
     assert rows_of(loaded) == [(date(2024, 1, 1), "o1", 5), (date(2024, 1, 1), "o1", 5), (date(2024, 1, 2), "o3", None)]

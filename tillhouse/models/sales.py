@@ -19,10 +19,11 @@ from tillhouse.functions.money import cents, from_cents, or_zero, safe_ratio
 from tillhouse.models.marts import PURCHASE_MONTH, Marts
 from tillhouse.models.selection import EVERYTHING, Selection
 from tillhouse.models.staging import Staging
-from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.joins import grouped_by, skew_safe_join
 from tillhouse.operators.rows import repeated_values, sum_by
 from tillhouse.schemas import UNKNOWN_CATEGORY
-from tillhouse.sources.storage import materialize
+from tillhouse.session import run_concurrently
+from tillhouse.sources.keyed import KeyedTable
 
 BUYER = "customer_unique_id"
 SALES_TABLES = ("order_items", "orders", "customers", "products")
@@ -80,12 +81,18 @@ class StagedSales(Sales):
         return cls(Staging.from_folder(spark, data_dir, *SALES_TABLES))
 
     def prepared_for_items(self, *attributes: str) -> Callable[[DataFrame], DataFrame]:
-        """A function from raw items to their lines, for many batches: the other tables are joined once."""
-        orders = materialize(self._orders(attributes, EVERYTHING), "orders")
-        products = materialize(self._products(attributes), "products")
+        """A function from raw items to their lines, for many batches.
+
+        The other tables are joined once and stored by key, and each batch looks up only the rows that it needs.
+        """
+        tables = [
+            KeyedTable.of(self._products(attributes), "product_id"),
+            KeyedTable.of(self._orders(attributes, EVERYTHING), "order_id"),
+        ]
 
         def lines_of(raw_items: DataFrame) -> DataFrame:
             items = self.staging.replacing(order_items=raw_items).order_items
+            products, orders = run_concurrently(items.sparkSession, lambda table: table.matching(items), tables)
             return self._joined(items, products, orders, attributes)
 
         return lines_of
@@ -126,6 +133,8 @@ class StagedSales(Sales):
     def _customers(self, attributes: Sequence[str]) -> DataFrame:
         """One row per customer id and attribute values, with the copies that the two joins make of it."""
         customers = self.staging.customers.where(F.col("customer_id").isNotNull())
+        if attributes and BUYER not in attributes:
+            customers = grouped_by(customers, "customer_id")
         variants = customers.groupBy("customer_id", *attributes).agg(F.count("*").alias("variant_rows"))
         if BUYER in attributes:
             # An id can have any number of buyers, so its variants must not meet in one window.
@@ -210,7 +219,7 @@ def _measures(copies: Column, names: Sequence[str] = MEASURES) -> dict[str, Colu
 
 def _category_listings(products: DataFrame, key: str) -> DataFrame:
     """One row per product and category, with the rows of that pair and of the whole product."""
-    known = products.where(F.col(key).isNotNull())
+    known = grouped_by(products.where(F.col(key).isNotNull()), key)
     listings = known.groupBy(key, "category_name").agg(F.count("*").alias("category_rows"))
     product = Window.partitionBy(key)
     return listings.withColumns(

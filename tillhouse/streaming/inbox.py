@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions import schema_text
 from tillhouse.models.staging import Staging
 from tillhouse.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
-from tillhouse.sources.inputs import RawTables
 from tillhouse.sources.storage import child
 from tillhouse.streaming.csv_ingest import CsvIngestStream
 from tillhouse.streaming.orders import OrderStatusStream, PaymentMatchStream, QualityMonitorStream
@@ -49,8 +48,7 @@ def open_stream(
 ) -> Stream:
     """One of the ``STREAMS``, which keeps its result at ``path``.
 
-    ``data_dir`` is an input folder. The ``ITEM_STREAMS`` need it for the tables that they join, and the
-    payment match looks for hot orders in it if it is given.
+    ``data_dir`` is an input folder. The ``ITEM_STREAMS`` need it for the tables that they join.
     """
 
     def feed(table: str) -> DataFrame:
@@ -71,6 +69,5 @@ def open_stream(
         case "quality_monitor":
             return QualityMonitorStream(feed("order_updates"), path)
         case "order_payments":
-            history = RawTables(spark, data_dir, "orders", "order_payments") if data_dir else None
-            return PaymentMatchStream(feed("raw_orders"), feed("raw_order_payments"), path, history)
+            return PaymentMatchStream(feed("raw_orders"), feed("raw_order_payments"), path)
     raise ValueError(f"unknown stream {name}; choose one of {', '.join(STREAMS)}")

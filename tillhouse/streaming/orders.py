@@ -1,139 +1,139 @@
 """Following orders as they change and get paid.
 
 Updates may be resent or arrive after newer ones, and a payment may come any time before or after its
-order. A watermark would drop such rows, so these streams keep their state for good.
+order. A watermark would drop such rows, so these streams remember what they have seen for good.
 """
 
-from collections.abc import Iterator, Mapping
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import MICROS_PER_DAY, date_key, date_of, micros_between, month_key
-from tillhouse.incremental.merge import VERSION, merge_latest
+from tillhouse.functions.dates import MICROS_PER_DAY, date_of, micros_between
+from tillhouse.incremental.merge import VERSION
 from tillhouse.models.staging import Staging
+from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.rows import union_all
-from tillhouse.operators.salting import hot_values, salted_join
 from tillhouse.quality.rules import accepted_values
 from tillhouse.schemas import ORDER_STATUSES
-from tillhouse.session import run_concurrently
-from tillhouse.sources.storage import materialize
-from tillhouse.sources.tables import Partitioning, StoredTable
-from tillhouse.streaming.runner import StreamRunner
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.storage import child
+from tillhouse.sources.tables import StoredTable
+from tillhouse.streaming.runner import BATCH, StreamRunner, append_batch, batch_partitioning, fold_batch
 
 LATE_AFTER_MICROS = MICROS_PER_DAY
 
 
-def first_copies(updates: DataFrame) -> DataFrame:
-    """Each update of a stream once, however often it is resent.
+def counted_copies(rows: DataFrame) -> DataFrame:
+    """In update mode, each distinct row of a batch with its ``n_copies`` so far and whether it ``is_new``.
 
-    A stream's ``dropDuplicates`` has no map-side step, so a flood of resends would all reach one task.
-    Each task therefore first drops the copies within the small batches that it reads.
+    A stream's ``dropDuplicates`` has no map-side step, so a flood of resends would all reach one task. An
+    aggregate has one. The clock is that of the batch, which a repeated batch gets again.
     """
-
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return updates.mapInArrow(without_nearby_copies, updates.schema).dropDuplicates(["update_id"])
+    copies = rows.withColumn("seen_at", F.current_timestamp()).groupBy(rows.columns)
+    return copies.agg(F.count("*").alias("n_copies"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
 
 
 class OrderStatusStream:
-    """Keeps a table of each order's current status, its number of distinct updates and its first change."""
+    """Keeps a table of each order's current status, its number of distinct updates and its first change.
+
+    A batch appends one row per order that it changes and reads nothing. Reading the table adds those rows up.
+    """
 
     def __init__(self, updates: DataFrame, path: str):
         known = updates.where(F.col("order_id").isNotNull()).select("order_id", "order_status", *VERSION)
-        orders = first_copies(known).groupBy("order_id").agg(
-            F.max(F.struct(*VERSION, "order_status")).alias("latest"),
-            F.count("*").alias("n_updates"),
-            F.min("changed_at").alias("first_changed_at"),
-        )
-        self._statuses = orders.select(
-            "order_id", "latest.order_status", "latest.changed_at", "latest.update_id", "n_updates", "first_changed_at"
-        )
-        by_first_change = Partitioning("first_month", month_key(date_key("first_changed_at")))
-        self._table = StoredTable(updates.sparkSession, path, by_first_change)
+        new = counted_copies(known).where("is_new")
+        self._changes = new.selectExpr(*known.columns, "bigint(1) AS n_updates", "changed_at AS first_changed_at")
+        self._table = StoredTable(updates.sparkSession, path, batch_partitioning())
 
     def start(self, runner: StreamRunner) -> StreamingQuery:
         """Start or resume the stream."""
-        return runner.for_each_batch(self._statuses, self._store, mode="update")
+        return runner.for_each_batch(self._changes, self._store, mode="update")
 
     def read(self) -> DataFrame:
         """The statuses as of the last finished batch."""
-        return self._table.read_or_empty(self._statuses.schema)
+        return self._per_order(self._table.read_or_empty(self._changes.schema))
 
-    def _store(self, changed: DataFrame, _batch_id: int) -> None:
-        if self._table.exists():
-            # The merge reads its input twice, which must not run the stateful operators twice.
-            merge_latest(self._table, materialize(changed, "statuses"), "order_id", version=["n_updates"])
-        else:
-            self._table.replace(changed)
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        append_batch(self._table, self._per_order(changes), batch_id)
+
+    @staticmethod
+    def _per_order(changes: DataFrame) -> DataFrame:
+        orders = changes.groupBy("order_id").agg(
+            F.max(F.struct(*VERSION, "order_status")).alias("latest"),
+            F.sum("n_updates").alias("n_updates"),
+            F.min("first_changed_at").alias("first_changed_at"),
+        )
+        return orders.select("*", "latest.*").select(changes.columns)
 
 
 class QualityMonitorStream:
     """Keeps daily counts of order updates, and of those that are incomplete, invalid or sent late."""
 
+    _OF_UPDATES = ("n_updates", "n_missing", "n_invalid", "n_late")
+
     def __init__(self, updates: DataFrame, path: str):
         flagged = updates.select(
             "update_id",
             date_of("changed_at").alias("change_date"),
-            (F.isnull("order_id") | F.isnull("customer_id") | F.isnull("order_status")).alias("is_missing"),
-            F.expr(accepted_values("order_status", ORDER_STATUSES).suspect).alias("is_invalid"),
-            (micros_between("changed_at", "sent_at") > LATE_AFTER_MICROS).alias("is_late"),
+            F.lit(True).alias("n_updates"),
+            (F.isnull("order_id") | F.isnull("customer_id") | F.isnull("order_status")).alias("n_missing"),
+            F.expr(accepted_values("order_status", ORDER_STATUSES).suspect).alias("n_invalid"),
+            (micros_between("changed_at", "sent_at") > LATE_AFTER_MICROS).alias("n_late"),
         )
-        # Every row counts as received, and its first copy counts again with its id and flags.
-        counted = union_all([flagged.select("change_date"), first_copies(flagged)])
-        days = counted.groupBy("change_date").agg(
-            F.count_if(F.isnull("update_id")).alias("n_rows"),
-            F.count("update_id").alias("n_updates"),
-            F.count_if("is_missing").alias("n_missing"),
-            F.count_if("is_invalid").alias("n_invalid"),
-            F.count_if("is_late").alias("n_late"),
+        # Every row counts as received under its date alone, and its first copy counts again with its id and flags.
+        self._counts = counted_copies(union_all([flagged.select("change_date"), flagged])).selectExpr(
+            "change_date",
+            "if(update_id IS NULL, n_copies, 0) AS n_rows",
+            *(f"bigint((is_new AND {name}) IS TRUE) AS {name}" for name in self._OF_UPDATES),
         )
-        self._days = days.withColumn("passed", (F.col("n_missing") == 0) & (F.col("n_invalid") == 0))
         self._table = StoredTable(updates.sparkSession, path)
 
     def start(self, runner: StreamRunner) -> StreamingQuery:
         """Start or resume the stream. The table has one row per day, so each batch rewrites it."""
-        return runner.for_each_batch(self._days, lambda days, _: self._table.replace(days), mode="complete")
+        return runner.for_each_batch(self._counts, self._store, mode="update")
 
     def read(self) -> DataFrame:
         """The counts as of the last finished batch."""
-        return self._table.read_or_empty(self._days.schema)
+        days = self._table.read_or_empty(self._counts.schema).drop(BATCH)
+        return days.withColumn("passed", (F.col("n_missing") == 0) & (F.col("n_invalid") == 0))
+
+    def _store(self, counts: DataFrame, batch_id: int) -> None:
+        totals = [F.max("n_rows").alias("n_rows"), *(F.sum(name).alias(name) for name in self._OF_UPDATES)]
+        fold_batch(self._table, counts, batch_id, lambda rows: rows.groupBy("change_date").agg(*totals))
 
 
 class PaymentMatchStream:
     """Appends each pair of a raw order and one of its usable payments, whichever of them arrives first.
 
-    ``history`` holds earlier raw ``orders`` and ``order_payments``. Order ids that are hot in it are spread
-    over many partitions. The join state depends on those ids, so the checkpoint keeps the first start's.
+    What has arrived is kept in a table and not in operator state. A batch's joins are then ordinary ones, in which
+    adaptive execution splits any order id that turns hot, at any time.
     """
 
-    def __init__(
-        self, orders: DataFrame, payments: DataFrame, path: str, history: Mapping[str, DataFrame] | None = None
-    ):
-        staging = Staging({"orders": orders, "order_payments": payments})
-        self._orders = staging.orders.select("order_id", "order_status", "purchased_at")
-        self._payments = staging.order_payments.drop("payment_installments")
-        self._history = history or {}
-        self._path = path
+    def __init__(self, orders: DataFrame, payments: DataFrame, folder: str):
+        spark, staging = orders.sparkSession, Staging({"orders": orders, "order_payments": payments})
+        order = F.struct("order_status", "purchased_at").alias("order")
+        payment = F.struct("payment_sequential", "payment_type", "payment_value").alias("payment")
+        self._arrivals = union_all(
+            [staging.orders.select("order_id", order), staging.order_payments.select("order_id", payment)]
+        )
+        self._arrived = KeyedTable(spark, child(folder, "arrived"), "order_id", self._arrivals.schema)
+        self._pairs = StoredTable.under(spark, folder, "pairs", batch_partitioning())
 
     def start(self, runner: StreamRunner) -> StreamingQuery:
         """Start or resume the stream."""
-        hot = runner.fixed_at_first_start(self._orders.sparkSession, "hot-orders", self._find_hot_orders)
-        pairs = salted_join(self._orders, self._payments, "order_id", hot["orders"], hot["order_payments"])
-        return runner.append_files(pairs, self._path)
+        return runner.for_each_batch(self._arrivals, self._match)
 
     def read(self) -> DataFrame:
         """The pairs stored so far."""
-        columns = self._orders.join(self._payments, "order_id").schema
-        return self._orders.sparkSession.read.schema(columns).parquet(self._path)
-
-    def _find_hot_orders(self) -> dict[str, list[str]]:
-        def hot_in(table: str) -> list[str]:
-            return hot_values(self._history[table], "order_id") if table in self._history else []
-
-        tables = ("orders", "order_payments")
-        return dict(zip(tables, run_concurrently(self._orders.sparkSession, hot_in, tables)))
+        return self._pairs.read_or_empty(self._paired(self._arrivals, self._arrivals).schema)
+
+    def _match(self, new: DataFrame, batch_id: int) -> None:
+        earlier = self._arrived.matching(new, before_batch=batch_id)
+        pairs = self._paired(new, new.union(earlier)).union(self._paired(earlier, new))
+        append_batch(self._pairs, pairs.hint("rebalance"), batch_id)
+        self._arrived.add(new, batch_id)
+
+    @staticmethod
+    def _paired(with_orders: DataFrame, with_payments: DataFrame) -> DataFrame:
+        orders, payments = with_orders.drop("payment").dropna(), with_payments.drop("order").dropna()
+        return skew_safe_join(orders, payments, "order_id").select("order_id", "order.*", "payment.*")

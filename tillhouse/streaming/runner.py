@@ -1,20 +1,20 @@
 """Starting streams, and the sinks that they share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.rows import union_all
 from tillhouse.session import temporary_settings
 from tillhouse.sources import storage
 from tillhouse.sources.tables import Partitioning, StoredTable
 
 BATCH = "batch_id"
 
-# Stateful operators bring all of a batch's rows of one key to one task, so the size of a batch is limited.
+# A backlog is worked off in steps, so that a failure costs one step and not all of it.
 FILES_PER_BATCH = 1_000
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -39,10 +39,6 @@ class StreamRunner:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def append_files(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
-        """Append to a Parquet table whose commit log hides the files of failed attempts from Spark readers."""
-        return self._start(rows, rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
-
     def for_each_batch(
         self, rows: DataFrame, action: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
@@ -52,17 +48,7 @@ class StreamRunner:
             with storage.short_lived_scratch(batch.sparkSession):
                 action(batch, batch_id)
 
-        return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(run))
-
-    def fixed_at_first_start(self, spark: SparkSession, name: str, decide: Callable[[], Any]) -> Any:
-        """A small JSON value that the stream's state depends on. It is decided once and kept with that state."""
-        folder, note = storage.child(self.checkpoint, "decisions"), f"{name}.json"
-        if note not in storage.list_names(spark, folder):
-            storage.write_note(spark, folder, note, decide())
-        return storage.read_note(spark, folder, note)
-
-    def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
-        spark = rows.sparkSession
+        spark, writer = rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(run)
         settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
@@ -79,3 +65,13 @@ def batch_partitioning() -> Partitioning:
 def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch to a table with ``batch_partitioning``. A repeated batch replaces its first attempt."""
     table.replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)))
+
+
+def fold_batch(summary: StoredTable, rows: DataFrame, batch_id: int, add_up: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a batch to a small table that is rewritten as a whole. A batch that it already has changes nothing."""
+    earlier = [summary.read()] if summary.exists() else []
+    if earlier and not earlier[0].where(F.col(BATCH) >= batch_id).isEmpty():
+        # Stateful operators save their state only when the batch is computed.
+        rows.write.format("noop").mode("overwrite").save()
+    else:
+        summary.replace(add_up(union_all([rows, *earlier])).withColumn(BATCH, F.lit(batch_id)))

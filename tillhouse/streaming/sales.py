@@ -8,34 +8,51 @@ from tillhouse.functions.dates import month_start
 from tillhouse.models import marts
 from tillhouse.models.sales import AMOUNTS, TOTALS, StagedSales, with_amounts
 from tillhouse.models.staging import Staging
-from tillhouse.operators.rows import sum_by, union_all
-from tillhouse.sources.storage import materialize
+from tillhouse.operators.rows import sum_by
+from tillhouse.session import run_concurrently, small_frame
+from tillhouse.sources import storage
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import StoredTable
-from tillhouse.streaming.runner import BATCH, StreamRunner, append_batch, batch_partitioning
+from tillhouse.streaming.runner import BATCH, StreamRunner, fold_batch
 
 _SUMMARY = "month date, state string, revenue_cents bigint, freight_cents bigint, orders bigint"
 
 
 class FactStream:
-    """Appends the fact rows of arriving raw items to a table, with the batch build's own transformation."""
+    """Appends the fact rows of arriving raw items to a table by month, with the batch build's own transformation.
+
+    The other tables are joined once and stored by key, and each batch looks up only the rows that it needs.
+    """
 
     def __init__(self, items: DataFrame, staging: Staging, path: str):
         customers = marts.customer_dimension(staging.customers)
-        # Stored once, or every batch would join orders, customers and payments again.
-        headers = materialize(marts.order_headers(staging.orders, staging.order_payments, customers), "headers")
-        staged = staging.replacing(order_items=items).order_items
-        facts = marts.item_facts(staged, headers, marts.product_dimension(staging.products))
-        self._facts = facts.withColumn(marts.PURCHASE_MONTH, marts.fact_partitioning().value)
-        self._path = path
+        headers = marts.order_headers(staging.orders, staging.order_payments, customers)
+        products = marts.product_dimension(staging.products).select("product_id", "product_key")
+        self._lookups = [KeyedTable.of(headers, "order_id"), KeyedTable.of(products, "product_id")]
+        self._items = staging.replacing(order_items=items).order_items
+        self._columns = marts.item_facts(self._items, headers, products.limit(0)).schema
+        self._spark, self._path = items.sparkSession, path
 
     def start(self, runner: StreamRunner) -> StreamingQuery:
         """Start or resume the stream."""
-        return runner.append_files(self._facts, self._path, [marts.PURCHASE_MONTH])
+        return runner.for_each_batch(self._items, self._append)
 
     def read(self) -> DataFrame:
         """The facts stored so far."""
-        reader = self._facts.sparkSession.read.schema(self._facts.schema)
-        return reader.parquet(self._path).drop(marts.PURCHASE_MONTH)
+        if not storage.exists(self._spark, self._path):
+            return small_frame(self._spark, [], self._columns)
+        return self._spark.read.schema(self._columns).parquet(self._path).select(self._columns.names)
+
+    def _append(self, items: DataFrame, batch_id: int) -> None:
+        """A repeated batch has the same rows, and so replaces the folders of its first attempt."""
+
+        def needed(table: KeyedTable) -> DataFrame:
+            return storage.materialize(table.matching(items), "needed")
+
+        facts = marts.item_facts(items, *run_concurrently(self._spark, needed, self._lookups))
+        folders = {marts.PURCHASE_MONTH: marts.fact_partitioning().value, BATCH: F.lit(batch_id)}
+        writer = facts.withColumns(folders).hint("rebalance", marts.PURCHASE_MONTH).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, "overwrite", partitionBy=list(folders))
 
 
 class MonthlyTrendStream:
@@ -50,7 +67,8 @@ class MonthlyTrendStream:
         spark = items.sparkSession
         self._items = items
         self._lines_of = StagedSales(staging).prepared_for_items("state")
-        self._ledger = StoredTable.under(spark, folder, "order_ledger", batch_partitioning())
+        entry = items.selectExpr("order_id", "CAST(NULL AS struct<month date, state string>) AS cell").schema
+        self._ledger = KeyedTable(spark, storage.child(folder, "order_ledger"), "order_id", entry)
         self._summary = StoredTable.under(spark, folder, "monthly_trend")
 
     def start(self, runner: StreamRunner) -> StreamingQuery:
@@ -58,26 +76,16 @@ class MonthlyTrendStream:
         return runner.for_each_batch(self._items, self.add_batch)
 
     def add_batch(self, items: DataFrame, batch_id: int) -> None:
-        """Add a batch of raw items to the ledger and the summary, unless the summary already has it."""
-        earlier = [self._summary.read()] if self._summary.exists() else []
-        if earlier and not earlier[0].where(F.col(BATCH) >= batch_id).isEmpty():
-            return
-        append_batch(self._ledger, self._ledger_entries(items, batch_id), batch_id)
-        added = self._ledger.scan().where(F.col(BATCH) == batch_id).select("cell.*", *TOTALS)
-        totals = sum_by(union_all([*earlier, added]), ["month", "state"], TOTALS)
-        self._summary.replace(totals.withColumn(BATCH, F.lit(batch_id)))
+        """Add a batch of raw items to the ledger and the summary. An order counts where it is new in a cell."""
+        cell, entry = F.struct(month_start("full_date").alias("month"), "state").alias("cell"), ["order_id", "cell"]
+        amounts = storage.materialize(sum_by(self._lines_of(items), ["order_id", cell], AMOUNTS), "amounts")
+        counted = self._ledger.matching(amounts, before_batch=batch_id).withColumn("orders", F.lit(0))
+        amounts = storage.materialize(amounts.join(counted, entry, "left").fillna({"orders": 1}), "amounts")
+        self._ledger.add(amounts.where("orders = 1"), batch_id)
+        added = amounts.select("cell.*", *TOTALS)
+        fold_batch(self._summary, added, batch_id, lambda rows: sum_by(rows, ["month", "state"], TOTALS))
 
     def read(self) -> DataFrame:
         """The summary as of the last finished batch."""
         summary = self._summary.read_or_empty(_SUMMARY)
         return with_amounts(summary).select("month", "state", "revenue", "freight", "orders")
-
-    def _ledger_entries(self, items: DataFrame, batch_id: int) -> DataFrame:
-        """A batch's amounts per order and (month, state) cell; ``orders`` is 1 if that pair is new."""
-        cell = F.struct(month_start("full_date").alias("month"), "state").alias("cell")
-        entries = sum_by(self._lines_of(items), ["order_id", cell], AMOUNTS)
-        if not self._ledger.exists():
-            return entries.withColumn("orders", F.lit(1))
-        counted = self._ledger.scan().where((F.col(BATCH) < batch_id) & (F.col("orders") == 1))
-        entries = entries.join(counted.select("order_id", "cell", "orders"), ["order_id", "cell"], "left")
-        return entries.withColumn("orders", F.col("orders").isNull().cast("int"))
