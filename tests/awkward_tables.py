@@ -51,7 +51,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     sizes = {"orders": 110, "customers": 80, "products": 40, "order_items": 300, "order_payments": 100}
     tables = {f"raw_{name}": _with_copies(rng, [_row(rng, name) for _ in range(n)]) for name, n in sizes.items()}
     feeds = {"order_updates": _feed(rng, "orders", 60), "customer_updates": _feed(rng, "customers", 70)}
-    return tables | feeds | {"export_records": _export_records(rng)}
+    records = _export_records(rng)
+    # Earlier address changes fall on the very times of purchases.
+    past = [row | {"changed_at": TIMES[row["update_id"] % len(TIMES)]} for row in _feed(rng, "customers", 150)]
+    return tables | feeds | {"export_records": records, "past_customer_updates": past}
 
 
 def csv_line(fields, always_quote: bool = False) -> str:

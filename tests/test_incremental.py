@@ -9,7 +9,8 @@ from tests.awkward_tables import awkward_tables
 from tests.small_shop import flawed_tables
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 from tillhouse.definitions import sql_definition
-from tillhouse.incremental import jobs, merge
+from tillhouse.incremental import current, jobs, merge
+from tillhouse.incremental.current import CurrentTable
 from tillhouse.incremental.facts import order_partitioning
 from tillhouse.incremental.merge import merge_latest, monthly_batches, unversioned
 from tillhouse.sources.inputs import read_input
@@ -53,6 +54,45 @@ def test_a_merge_rewrites_only_the_months_that_an_order_leaves_and_enters(spark,
     assert files_by_month(tmp_path) == after
 
 
+def test_a_merge_of_one_key_neither_reads_nor_rewrites_the_stored_rows(spark, flawed_dir, tmp_path, written_plans):
+    table = CurrentTable(spark, tmp_path, "order_id")
+    table.create(read_input(spark, flawed_dir, "raw_orders"))
+    before = set(tmp_path.rglob("*.parquet"))
+    written_plans.clear()
+    table.merge(frame(spark, "order_updates", [update(2, "o2", datetime(2018, 5, 1))]))
+    assert before < set(tmp_path.rglob("*.parquet")) and table.changes.size()[0] == 1
+    assert written_plans and not any("FileScan" in plan for plan in written_plans)
+    assert rows_of(table.read().select("order_id", "update_id"))[:3] == [("o1", None), ("o2", 2), ("o3", None)]
+
+
+def test_compaction_between_reversed_and_repeated_batches_changes_nothing(spark, awkward_dir, tmp_path):
+    table = CurrentTable(spark, tmp_path, "order_id", order_partitioning())
+    table.create(read_input(spark, awkward_dir, "raw_orders"))
+    batches = monthly_batches(read_input(spark, awkward_dir, "order_updates"))[::-1]
+    for number, batch in enumerate([*batches, batches[1]]):
+        table.merge(batch)
+        if number == 1:
+            table.compact()
+            assert table.changes.size()[0] == 0
+    assert_same_rows(table.read().drop("changed_at"), run_sql(awkward_dir, sql_definition("orders_upsert")))
+
+
+def test_facts_are_the_same_if_every_merge_is_compacted(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(current, "COMPACTION_BYTES", 0)
+    monkeypatch.setattr(current, "COMPACTION_SHARE", 0)
+    expected = run_sql(awkward_dir, sql_definition("fact_orders_merge"))
+    assert_same_rows(jobs.fact_orders_merge(spark, awkward_dir), expected)
+
+
+def test_an_update_without_rows_removes_the_old_ones(spark, flawed_dir, tmp_path):
+    table = CurrentTable(spark, tmp_path, "order_id")
+    table.create(read_input(spark, flawed_dir, "raw_orders"))
+    table.merge(frame(spark, "order_updates", [update(2, "o2", datetime(2018, 5, 1))]), lambda rows: rows.limit(0))
+    for _ in range(2):
+        assert rows_of(table.read().select("order_id")) == [("o1",), ("o3",), ("o4",), ("o5",)]
+        table.compact()
+
+
 @pytest.mark.parametrize("name", ["orders_upsert", "dim_customer_upsert", "fact_orders_merge"])
 def test_a_later_run_brings_the_same_target_forward(spark, awkward_dir, tmp_path_factory, name):
     tables, target = awkward_tables(seed=1), str(tmp_path_factory.mktemp("target"))

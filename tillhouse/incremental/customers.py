@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.merge import VERSION, merge_latest
+from tillhouse.incremental.current import CurrentTable
+from tillhouse.incremental.merge import VERSION
 from tillhouse.models.marts import customer_dimension
-from tillhouse.models.staging import STAGING_VIEWS
-from tillhouse.operators.periods import value_periods
+from tillhouse.models.staging import STAGING_VIEWS, Staging
+from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.periods import value_periods, with_version_at
 from tillhouse.operators.rows import union_all
-from tillhouse.sources.tables import StoredTable
+from tillhouse.sources.storage import materialize
 
 ADDRESS = ("zip_code_prefix", "city", "state")
 
 
-def upsert_customers(dimension: StoredTable, updates: DataFrame) -> int:
+def upsert_customers(dimension: CurrentTable, updates: DataFrame) -> None:
     """Overwrite changed customers and insert new ones, cleaned and keyed as a rebuild would do it."""
-    return merge_latest(dimension, customer_dimension(_staged(updates)), "customer_id")
+    dimension.merge(customer_dimension(_staged(updates)))
 
 
 def address_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -38,5 +40,23 @@ def address_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     return history.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def addresses_at_purchase(staging: Staging, updates: DataFrame) -> DataFrame:
+    """Each pair of a staged item and its order, with the address version that was valid at the time of purchase.
+
+    The version's columns are null without a purchase time or such a version. ``current_state`` is that of the
+    customer's last version. Versions are looked up once per order and never multiply rows.
+    """
+    history = materialize(address_history(staging.customers, updates), "addresses")
+    orders = staging.orders.select("order_id", "customer_id", "purchased_at")
+    orders = with_version_at(orders, history, "customer_id", "purchased_at")
+    version = ["customer_id", "version"]
+    orders = skew_safe_join(orders, history.select(*version, *ADDRESS), version, "left")
+    current = history.where("is_current").select("customer_id", F.col("state").alias("current_state"))
+    sales = skew_safe_join(staging.order_items, skew_safe_join(orders, current, "customer_id", "left"), "order_id")
+    return sales.select(
+        "order_id", "order_item_id", "customer_id", "purchased_at", "price", "version", *ADDRESS, "current_state"
+    )
+
+
 def _staged(updates: DataFrame) -> DataFrame:
     return STAGING_VIEWS["customers"].apply(updates, *VERSION)

@@ -3,18 +3,20 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, month_key, month_start
-from tillhouse.functions.money import from_cents
-from tillhouse.incremental.merge import VERSION, latest_per_key, merge_latest
+from tillhouse.functions.money import from_cents, or_zero
+from tillhouse.incremental.current import CurrentTable
+from tillhouse.incremental.merge import VERSION, latest_per_key
 from tillhouse.models.marts import build_fact
 from tillhouse.models.sales import StagedSales, sales_totals
 from tillhouse.models.staging import Staging
-from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.joins import join_for, skew_safe_join
 from tillhouse.operators.rows import union_all
 from tillhouse.schemas import RAW_SCHEMAS
+from tillhouse.session import run_concurrently
 from tillhouse.sources.storage import materialize, short_lived_scratch
 from tillhouse.sources.tables import Partitioning, StoredTable
 
@@ -33,14 +35,22 @@ def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     return union_all([unchanged, winners]).select(*RAW_SCHEMAS["orders"])
 
 
-def merge_changed_orders(fact: StoredTable, staging: Staging, updates: DataFrame) -> int:
-    """Rebuild the fact rows of the orders in a batch of updates. The table carries the version columns."""
+def narrowed_to(staging: Staging, updates: DataFrame) -> Staging:
+    """Stored copies of just the raw rows that a feed's orders need, so that its batches scan no whole table."""
+    needed = _belonging_to(updates, staging)
+    copies = run_concurrently(updates.sparkSession, lambda name: materialize(needed[name], name), needed)
+    stored = dict(zip(needed, copies))
+    products = _with_keys_of(staging.raw["products"], stored["order_items"], "product_id")
+    return staging.replacing(**stored, products=materialize(products, "products"))
+
+
+def merge_changed_orders(fact: CurrentTable, staging: Staging, updates: DataFrame) -> None:
+    """Rebuild the fact rows of the orders in a batch of updates, from tables ``narrowed_to`` it or to its feed."""
 
     def rebuilt(orders: DataFrame) -> DataFrame:
-        return skew_safe_join(_facts_of(orders, staging), orders.select("order_id", *VERSION), "order_id")
+        return skew_safe_join(build_fact(staging.replacing(orders=orders)), orders[["order_id", *VERSION]], "order_id")
 
-    dated = updates.withColumn("date_key", date_key(_PURCHASE_TIME))
-    return merge_latest(fact, dated, "order_id", to_rows=rebuilt)
+    fact.merge(updates, rebuilt)
 
 
 def reload_months(fact: StoredTable, staging: Staging, updates: DataFrame, months: Collection[date]) -> None:
@@ -51,40 +61,41 @@ def reload_months(fact: StoredTable, staging: Staging, updates: DataFrame, month
     partitions = [month.year * 100 + month.month for month in months]
     chosen = updated_orders(staging.raw["orders"], updates).where(order_partitioning().value.isin(partitions))
     with short_lived_scratch(fact.spark):
-        rebuilt = _facts_of(materialize(chosen, "orders"), staging)
+        orders = materialize(chosen, "orders")
+        rebuilt = build_fact(staging.replacing(orders=orders, **_belonging_to(orders, staging)))
         fact.replace_partitions(union_all([fact.read().limit(0), rebuilt]), partitions)
 
 
 def restated_revenue(staging: Staging, updates: DataFrame) -> DataFrame:
-    """Each month's dashboard revenue and orders as reported, and as they will be once the updates are applied."""
-
-    def monthly(models: Staging, version: str) -> DataFrame:
-        totals = sales_totals(StagedSales(models).lines(), month_start("full_date").alias("month"))
-        return totals.select("month", "revenue_cents", "orders").toDF("month", version, f"{version}_orders")
-
-    updated = staging.replacing(orders=updated_orders(staging.raw["orders"], updates))
-    months = monthly(staging, "reported").join(monthly(updated, "restated"), "month", "full").fillna(0)
-    return months.select(
-        "month",
-        from_cents("reported").alias("reported_revenue"),
-        from_cents("restated").alias("restated_revenue"),
-        from_cents(F.col("restated") - F.col("reported")).alias("revenue_change"),
-        "reported_orders",
-        "restated_orders",
-    ).orderBy("month")
-
-
-def _facts_of(orders: DataFrame, staging: Staging) -> DataFrame:
-    """The fact rows of some raw orders. The other tables are first cut down to them, so little is shuffled."""
-
-    def belonging(table: str, key: str) -> DataFrame:
-        return skew_safe_join(staging.raw[table], orders.select(key), key, "left_semi")
-
-    return build_fact(
-        staging.replacing(
-            orders=orders,
-            customers=belonging("customers", "customer_id"),
-            order_items=belonging("order_items", "order_id"),
-            order_payments=belonging("order_payments", "order_id"),
-        )
+    """Each month's dashboard revenue and orders as reported, and as they will be once the updates are applied.
+
+    Sales are totalled once. The status, which revenue ignores, is used to tell for which side an order row counts.
+    """
+    changed = updates.select("order_id", F.lit("reported").alias("side")).distinct()
+    old = join_for(staging.raw["orders"], "order_id")(staging.raw["orders"], changed, "order_id", "left")
+    orders = union_all([old, latest_per_key(updates, "order_id").withColumn("side", F.lit("restated"))])
+    sales = StagedSales(staging.replacing(orders=orders.withColumn("order_status", F.coalesce("side", F.lit("both")))))
+    totals = sales_totals(sales.lines("order_status"), month_start("full_date").alias("month"), "order_status")
+
+    def total(measure: str, side: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("order_status").isin(side, "both"), F.col(measure))))
+
+    reported, restated = total("revenue_cents", "reported"), total("revenue_cents", "restated")
+    months = totals.groupBy("month").agg(
+        from_cents(reported).alias("reported_revenue"),
+        from_cents(restated).alias("restated_revenue"),
+        from_cents(restated - reported).alias("revenue_change"),
+        total("orders", "reported").alias("reported_orders"),
+        total("orders", "restated").alias("restated_orders"),
     )
+    return months.orderBy("month")
+
+
+def _belonging_to(orders: DataFrame, staging: Staging) -> dict[str, DataFrame]:
+    """The raw customers, items and payments of some orders."""
+    keys = {"customers": "customer_id", "order_items": "order_id", "order_payments": "order_id"}
+    return {table: _with_keys_of(staging.raw[table], orders, key) for table, key in keys.items()}
+
+
+def _with_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    return skew_safe_join(rows, wanted.select(key).distinct(), key, "left_semi")

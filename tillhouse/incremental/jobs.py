@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, month_of_key
 from tillhouse.functions.money import money_sum
-from tillhouse.incremental.customers import address_history, upsert_customers
-from tillhouse.incremental.facts import merge_changed_orders, order_partitioning, reload_months, restated_revenue
-from tillhouse.incremental.merge import VERSION, insert_new, merge_latest, monthly_batches, unversioned
+from tillhouse.incremental.current import CurrentTable
+from tillhouse.incremental.customers import address_history, addresses_at_purchase, upsert_customers
+from tillhouse.incremental.facts import (
+    merge_changed_orders,
+    narrowed_to,
+    order_partitioning,
+    reload_months,
+    restated_revenue,
+)
+from tillhouse.incremental.merge import VERSION, insert_new, monthly_batches
 from tillhouse.models.marts import FACT, PURCHASE_MONTH, build_fact, customer_dimension, fact_partitioning
 from tillhouse.models.sales import SALES_TABLES
 from tillhouse.models.staging import Staging
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import materialize, output_path
 from tillhouse.sources.tables import StoredTable, store
 
 LOAD_CUTOFFS = (date(2023, 9, 1), date(2024, 3, 1), date(2024, 8, 1))
@@ -29,19 +36,19 @@ RELOADED_MONTHS = (date(2024, 7, 1), date(2024, 8, 1))
 
 def orders_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the raw orders and merge the order feed into them month by month."""
-    table = StoredTable.under(spark, target, "current_orders", order_partitioning())
+    table = CurrentTable(spark, output_path(spark, target, "current_orders"), "order_id", order_partitioning())
     if not table.exists():
-        table.replace(unversioned(read_input(spark, data_dir, "raw_orders")))
+        table.create(read_input(spark, data_dir, "raw_orders"))
     for batch in _deliveries(spark, data_dir, "order_updates"):
-        merge_latest(table, batch, "order_id")
+        table.merge(batch)
     return table.read().drop("changed_at")
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the customer dimension and merge the customer feed into it month by month."""
-    table = StoredTable.under(spark, target, "current_customers")
+    table = CurrentTable(spark, output_path(spark, target, "current_customers"), "customer_id")
     if not table.exists():
-        table.replace(unversioned(customer_dimension(Staging.from_folder(spark, data_dir, "customers").customers)))
+        table.create(customer_dimension(Staging.from_folder(spark, data_dir, "customers").customers))
     for batch in _deliveries(spark, data_dir, "customer_updates"):
         upsert_customers(table, batch)
     return table.read().drop("changed_at")
@@ -54,6 +61,12 @@ def dim_customer_history(spark: SparkSession, data_dir: str, target: str | None
     return store(history, target, "dim_customer_history")
 
 
+def sales_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sold item with the address that its customer had when buying it, and the customer's latest state."""
+    staging = Staging.from_folder(spark, data_dir, "order_items", "orders", "customers")
+    return addresses_at_purchase(staging, read_input(spark, data_dir, "past_customer_updates"))
+
+
 def fact_orders_incremental(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoffs: Sequence[date] = LOAD_CUTOFFS
 ) -> DataFrame:
@@ -73,11 +86,12 @@ def fact_orders_incremental(
 def fact_orders_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the fact table and, for each month of the order feed, rebuild just the changed orders' rows."""
     staging = Staging.from_folder(spark, data_dir)
-    table = StoredTable.under(spark, target, "current_facts", fact_partitioning())
+    table = CurrentTable(spark, output_path(spark, target, "current_facts"), "order_id", fact_partitioning())
     if not table.exists():
-        table.replace(unversioned(build_fact(staging)))
+        table.create(build_fact(staging))
+    needed = narrowed_to(staging, read_input(spark, data_dir, "order_updates"))
     for batch in _deliveries(spark, data_dir, "order_updates"):
-        merge_changed_orders(table, staging, batch)
+        merge_changed_orders(table, needed, batch)
     return table.read().drop(*VERSION)
 
 

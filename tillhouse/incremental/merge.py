@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import skew_safe_join
+from tillhouse.sources.keyed import BROADCAST_KEY_BYTES, KEY_OVERHEAD_BYTES
 from tillhouse.sources.storage import materialize, short_lived_scratch
 from tillhouse.sources.tables import StoredTable
 
 # Of two updates of one key, the one that is greater in these columns wins.
 VERSION = ("changed_at", "update_id")
 
-# The keys of a merge are broadcast up to this size, which lets the table be rewritten without a shuffle.
-BROADCAST_KEY_BYTES = 32 * 2**20
-_ROW_OVERHEAD_BYTES = 64
-
 
 def unversioned(rows: DataFrame) -> DataFrame:
     """Rows with null version columns, which any update beats."""
@@ -56,7 +53,7 @@ def merge_latest(
     winners = _newer_than_stored(table, updates, key, version).observe(
         seen,
         F.count("*").alias("applied"),
-        F.sum(F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES).alias("key_bytes"),
+        F.sum(F.octet_length(F.col(key).cast("string")) + KEY_OVERHEAD_BYTES).alias("key_bytes"),
         F.array_distinct(F.flatten(F.collect_set(F.sort_array("_partitions")))).alias("left"),
         F.collect_set(table.partitioning.value).alias("entered"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of
 from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.ranking import running_totals
 from tillhouse.operators.rows import union_all
 
 
@@ -61,3 +62,18 @@ def value_periods(events: DataFrame, key: str, time: str, attributes: Sequence[s
         "valid_from",
         F.coalesce("next_in_hour", "next_after_hour").alias("valid_to"),
     )
+
+
+def with_version_at(rows: DataFrame, periods: DataFrame, key: str, time: str) -> DataFrame:
+    """Add the ``version`` of ``value_periods`` that held for each row's key at its time, or null if none did.
+
+    That is the number of periods begun by then, so this as-of join is a running count. Joining on the key would
+    compare each row of a busy key with every one of its periods.
+    """
+    is_placed = F.col(key).isNotNull() & F.col(time).isNotNull()
+    starts = periods.select(key, F.col("valid_from").alias(time), F.lit(1).alias("_begins"))
+    timeline = union_all([rows.where(is_placed).withColumn("_begins", F.lit(0)), starts])
+    order = [time, F.desc("_begins"), F.xxhash64(*rows.columns)]
+    counted = running_totals(timeline, order, {"version": F.col("_begins")}, within=[key]).where("_begins = 0")
+    version = F.nullif("version", F.lit(0)).cast("int").alias("version")
+    return union_all([counted.select(*rows.columns, version), rows.where(~is_placed)])
