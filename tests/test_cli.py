@@ -66,7 +66,7 @@ def test_a_job_runs_on_the_raw_tables_of_a_warehouse(result_of, warehouse):
 def test_export_copies_the_marts_to_a_database(spark, warehouse):
     database = Database.embedded(spark)
     assert main(["export", str(warehouse), database.url]) == 0
-    assert rows_of(database.read_table(spark, "fact_orders").select("price")) == [(50,), (70,), (100.5,)]
+    assert rows_of(database.read_table(spark, "warehouse.fact_orders").select("price")) == [(50,), (70,), (100.5,)]
 
 
 def test_single_steps_report_failure_by_their_status(spark, tmp_path):

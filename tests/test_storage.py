@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, frame, rows_of
+from tillhouse.errors import QualityError
+from tillhouse.plans.database_copy import validate_database
 from tillhouse.session import run_concurrently
-from tillhouse.sources import storage
+from tillhouse.sources import keyed, storage
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import Partitioning, StoredTable
 
@@ -70,6 +72,17 @@ def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
     assert [storage.exists(spark, file) for file in files] == [True, False, False, True]
 
 
+@pytest.mark.parametrize(("n_keys", "limit"), [(0, 10**6), (3, 10**6), (3_000, 10**6), (3_000, 150_000), (2, 1)])
+def test_a_keyed_table_gives_the_earlier_rows_of_any_number_of_keys(spark, tmp_path, monkeypatch, n_keys, limit):
+    monkeypatch.setattr(keyed, "BROADCAST_KEY_BYTES", limit)
+    rows = spark.range(9_000).selectExpr("nullif(id % 4000, 7) AS key", "id")
+    table = keyed.KeyedTable(spark, tmp_path / "table", "key", rows.schema)
+    for batch_id in (0, 0, 1):
+        table.add(rows, batch_id)
+    wanted = spark.range(2 * n_keys).selectExpr("nullif(id div 2, 9) AS key")
+    assert_same_rows(table.matching(wanted, before_batch=1), rows.join(wanted, "key", "left_semi"))
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     return Database.embedded(spark)
@@ -82,6 +95,34 @@ class TestDatabase:
             database.replace_table(rows, "delivery")
             assert_same_rows(database.read_table(spark, "delivery"), rows)
 
+    def test_a_table_in_a_schema_has_only_its_own_columns(self, spark, database):
+        rows = frame(spark, "raw_orders", awkward_tables(seed=2)["raw_orders"])
+        for loaded in (spark.range(3), rows):
+            database.replace_table(loaded, "staging.orders")
+        assert spark.read.jdbc(database.url, "staging.orders").columns == rows.columns
+        assert_same_rows(database.read_table(spark, "staging.orders"), rows)
+
+    @pytest.mark.parametrize("value", ["id * 99999999999999999", "id / 7", "date_add('2024-01-01', int(id))"])
+    def test_a_table_of_another_program_is_read_in_parallel(self, spark, database, value):
+        rows = spark.range(-40, 50).selectExpr("'a ' AS TEXT", f"if(id % 9 = 0, NULL, {value}) AS AMOUNT")
+        rows.write.jdbc(database.url, "other.readings", "overwrite")
+        found = database.read_table(spark, "other.readings")
+        assert found.select(F.spark_partition_id()).distinct().count() == database.connections
+        assert_same_rows(found, rows.toDF("text", "amount"))
+        assert found.where("text = 'a'").isEmpty()
+
+    def test_validation_names_every_failed_suite_and_keeps_the_cases(self, spark, database, flawed_dir, tmp_path):
+        for name in ("orders", "order_items"):
+            spark.read.parquet(f"{flawed_dir}/raw_{name}.parquet").write.jdbc(database.url, f"shop.{name}")
+        spark.range(2).write.jdbc(database.url, "shop.order_payments")
+        with pytest.raises(QualityError) as raised:
+            validate_database(spark, database, "shop", str(tmp_path / "cases"), strict=True)
+        assert raised.value.failed == ["staging_order_items", "staging_order_payments", "staging_orders"]
+        cases = spark.read.parquet(str(tmp_path / "cases")).select("check_name", "failure_case").distinct()
+        assert rows_of(cases) == [
+            ("at_least_zero", "-1.00"), ("column_exists", None), ("in_set", "lost"), ("not_null", None),
+        ]
+
     def test_a_failed_load_leaves_the_old_table(self, spark, database, failing_rows):
         database.replace_table(spark.range(2), "numbers")
         with pytest.raises(Exception, match="lost task"):

@@ -24,6 +24,7 @@ from tillhouse.dashboard.adhoc import run_query
 from tillhouse.ingest.inference import DECLARED_TYPES
 from tillhouse.ingest.loader import ingest_folder, require_loaded
 from tillhouse.plans.audit import audit
+from tillhouse.plans.database_copy import copy_tables, validate_database
 from tillhouse.plans.refresh import RefreshOptions, refresh
 from tillhouse.plans.warehouse import MART_LAYER, STAGING_LAYER, Warehouse
 from tillhouse.quality.model_checks import check_models, require_checks_passed
@@ -108,13 +109,31 @@ def _sql(given: Namespace) -> None:
     deliver(run_query(warehouse.marts(), given.text, parameters), given)
 
 
+def _failures(given: Namespace) -> None:
+    """List the offending values that failed refreshes have left, of all runs or of one."""
+    logged = _open(given).failures.read()
+    deliver(logged.where(logged["run"] == given.run_id) if given.run_id else logged, given)
+
+
 def _export(given: Namespace) -> None:
-    """Copy the published marts, or the raw tables, to a relational database, replacing earlier copies."""
-    properties = json.loads(Path(given.properties).read_text(encoding="utf-8")) if given.properties else {}
-    database = Database(given.url, properties, given.connections)
+    """Copy the published marts, or the raw tables, to their schema of a database, replacing earlier copies."""
     warehouse = _open(given)
-    for name, rows in (warehouse.raw if given.raw else warehouse.marts().models()).items():
-        database.replace_table(rows, name)
+    if given.raw:
+        copy_tables(_database(given), warehouse.staging_schema, warehouse.raw)
+    else:
+        copy_tables(_database(given), warehouse.mart_schema, warehouse.marts().models())
+
+
+def _validate_database(given: Namespace) -> None:
+    """Validate the raw orders, items and payments that another program has loaded into a database."""
+    verdicts = validate_database(start_session(), _database(given), given.schema, given.failure_cases)
+    deliver(verdicts.orderBy("suite", "check_name", "column_name"), given)
+    require_suites_passed(verdicts.collect())
+
+
+def _database(given: Namespace) -> Database:
+    properties = json.loads(Path(given.properties).read_text(encoding="utf-8")) if given.properties else {}
+    return Database(given.url, properties, given.connections)
 
 
 def _open(given: Namespace) -> Warehouse:
@@ -166,10 +185,11 @@ _QUERY = (
 )
 _DATABASE = (
     option("url", "the JDBC URL of the database"),
-    option("--raw", "copy the raw tables instead of the marts", action="store_true"),
     option("--properties", "a JSON file of connection properties, such as user and password", metavar="FILE"),
     option("--connections", "connections to open (default: %(default)s)", type=int, default=Database.connections),
 )
+_RAW = option("--raw", "copy the raw tables instead of the marts", action="store_true")
+_SCHEMA = option("--schema", "the database schema of the raw tables (default: %(default)s)", default=STAGING_LAYER)
 
 COMMANDS = (
     Command("refresh", _refresh, [*_DELIVERY, *_WAREHOUSE, *_RUN, *OUTPUT]),
@@ -177,7 +197,9 @@ COMMANDS = (
     Command("build", _build, [*_WAREHOUSE, *OUTPUT]),
     Command("check", _check, [*_WAREHOUSE, *OUTPUT]),
     Command("validate", _validate, [*_WAREHOUSE, _FAILURE_CASES, *OUTPUT]),
+    Command("failures", _failures, [*_WAREHOUSE, option("--run-id", "the run whose values to list"), *OUTPUT]),
     Command("dashboard", _dashboard, [*_WAREHOUSE, _PANEL, *SELECTION, *OUTPUT]),
     Command("sql", _sql, [*_WAREHOUSE, *_QUERY, *OUTPUT]),
-    Command("export", _export, [*_WAREHOUSE, *_DATABASE]),
+    Command("export", _export, [*_WAREHOUSE, *_DATABASE, _RAW]),
+    Command("validate-database", _validate_database, [*_DATABASE, _SCHEMA, _FAILURE_CASES, *OUTPUT]),
 )

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dashboard import extracts, panels
 from tillhouse.dashboard.adhoc import run_query
-from tillhouse.models.marts import Marts, customer_dimension, date_dimension, fact_payments
+from tillhouse.models.marts import customer_dimension, date_dimension, fact_payments
 from tillhouse.models.sales import StagedSales
 from tillhouse.models.selection import EVERYTHING, Selection
 from tillhouse.models.staging import Staging
 from tillhouse.models.summary import SUMMARY, SummarySales, summarize_sales
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.inputs import RawTables
 from tillhouse.sources.tables import store
 
 # The dashboard's saved filters: all sales, the three focus states and the month when the shop was closed.
@@ -110,9 +112,15 @@ def parameterized_query(
     data_dir: str,
     text: str = DAILY_STATE_SALES,
     parameters: Mapping[str, Any] = HOLIDAY_SEASON,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """A caller's SQL on the marts with bound values; by default, daily sales of some states."""
-    return run_query(Marts.from_staging(Staging.from_folder(spark, data_dir)), text, parameters)
+    """A caller's SQL on the stored marts with bound values; by default, daily sales of some states.
+
+    Without a ``warehouse`` that has published marts, they are first built from the input folder, by day.
+    """
+    warehouse = warehouse or Warehouse.in_scratch_space(spark, daily_facts=True)
+    build = warehouse.published_build() or warehouse.build(RawTables(spark, data_dir))
+    return run_query(warehouse.marts(build), text, parameters)
 
 
 def sales_detail(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

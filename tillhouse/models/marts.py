@@ -13,14 +13,16 @@ from tillhouse.functions.dates import calendar_attributes, date_key, date_of, mo
 from tillhouse.functions.keys import composite_key, surrogate_key, whole_number_text
 from tillhouse.functions.money import money_sum
 from tillhouse.models.staging import Staging
-from tillhouse.operators.joins import lookup_key, skew_safe_join
+from tillhouse.operators.joins import join_for, lookup_key, skew_safe_join
 from tillhouse.operators.rows import union_all
 from tillhouse.schemas import NUMBER
 from tillhouse.sources.tables import Partitioning
 
 DIMENSIONS = ("dim_customer", "dim_product", "dim_date")
 FACT = "fact_orders"
-PURCHASE_MONTH = "purchase_month"
+PURCHASE_MONTH, PURCHASE_DAY = "purchase_month", "purchase_day"
+
+_NO_DAY = 0
 
 
 def fact_partitioning() -> Partitioning:
@@ -28,6 +30,25 @@ def fact_partitioning() -> Partitioning:
     return Partitioning(PURCHASE_MONTH, month_key("date_key"))
 
 
+def daily_fact_partitioning() -> Partitioning:
+    """One folder per purchase day, for a fact that is large enough to fill them."""
+    return Partitioning(PURCHASE_DAY, F.coalesce("date_key", F.lit(_NO_DAY)))
+
+
+def stored_fact_columns(stored: DataFrame) -> list[str]:
+    """SQL for the fact's own columns in a scan of its folders.
+
+    With daily folders, ``date_key`` is taken from the folder's name. Spark then prunes the folders by any join
+    to a filtered date dimension, without the query knowing of them.
+    """
+    by_day = PURCHASE_DAY in stored.columns
+    return [
+        f"if({PURCHASE_DAY} = {_NO_DAY}, NULL, {PURCHASE_DAY}) AS date_key" if by_day and name == "date_key" else name
+        for name in stored.columns
+        if name not in (PURCHASE_MONTH, PURCHASE_DAY)
+    ]
+
+
 def customer_dimension(customers: DataFrame) -> DataFrame:
     """Staged customers under their surrogate key."""
     return customers.select(surrogate_key("customer_id").alias("customer_key"), "*")
@@ -66,8 +87,8 @@ def order_headers(orders: DataFrame, payments: DataFrame, dim_customer: DataFram
     The date dimension is made from these same orders, so its key is computed and needs no join.
     """
     dated = orders.select("order_id", "customer_id", "order_status", date_key("purchased_at").alias("date_key"))
-    keyed = lookup_key(dated, dim_customer, "customer_id", "customer_key").drop("customer_id")
-    return skew_safe_join(keyed, payments_per_order(payments), "order_id", "left")
+    keyed = lookup_key(dated.dropna(subset="order_id"), dim_customer, "customer_id", "customer_key").drop("customer_id")
+    return join_for(orders, "order_id")(keyed, payments_per_order(payments), "order_id", "left")
 
 
 def item_facts(items: DataFrame, headers: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -126,6 +147,13 @@ class Marts:
         facts = build_fact(staging).withColumn(PURCHASE_MONTH, fact_partitioning().value)
         return cls(**build_dimensions(staging), monthly_facts=facts)
 
+    @classmethod
+    def from_stored(cls, facts: DataFrame, **dimensions: DataFrame) -> "Marts":
+        """The marts of a scan of the fact's monthly or daily folders, and the three dimensions."""
+        if PURCHASE_DAY in facts.columns:
+            facts = facts.selectExpr(*stored_fact_columns(facts)).withColumn(PURCHASE_MONTH, fact_partitioning().value)
+        return cls(**dimensions, monthly_facts=facts)
+
     @property
     def fact_orders(self) -> DataFrame:
         return self.monthly_facts.drop(PURCHASE_MONTH)

@@ -50,3 +50,9 @@ def published_facts(warehouse: Warehouse) -> DataFrame:
         return nothing
     facts = warehouse.marts(build).fact_orders.withColumn("export_date", F.lit(date.fromisoformat(build.label)))
     return facts.select(*(F.col(column.name).try_cast(column.dataType) for column in nothing.schema))
+
+
+def daily_failures(warehouse: Warehouse) -> DataFrame:
+    """The offending values that the runs of ``refresh_each_day`` have logged, each with its ``export_date``."""
+    logged = warehouse.failures.read()
+    return logged.withColumn("run", F.col("run").try_cast("date")).withColumnRenamed("run", "export_date")

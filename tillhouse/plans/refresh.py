@@ -11,14 +11,16 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from tillhouse.errors import DataError
 from tillhouse.ingest.inference import DECLARED_TYPES, DeclaredTypes
 from tillhouse.ingest.loader import DEFAULT_FILES, ingest_folder, require_loaded
 from tillhouse.plans.journal import Journal
 from tillhouse.plans.warehouse import Build, Warehouse
-from tillhouse.quality.model_checks import check_models, require_checks_passed
-from tillhouse.quality.raw_suites import require_suites_passed, validate_raw
-from tillhouse.sources.storage import child
+from tillhouse.quality.model_checks import failed_values, require_checks_passed, verdicts_of
+from tillhouse.quality.raw_suites import counted_failure_cases, require_suites_passed, validate_raw
+from tillhouse.sources.storage import child, materialize, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +82,7 @@ def refresh(
 ) -> RefreshReport:
     """Refresh a warehouse from a folder of CSV files. ``label`` is kept with the marts that are built.
 
+    A failed check leaves its offending values in ``warehouse.failures``, under the label or else the run's id.
     Bad data gives a report with ``failed_step``; other errors raise ``RefreshFailed`` once the retries are
     used up. Calling again with the ``run_id`` of a stopped run continues it at its first unfinished step.
     """
@@ -149,14 +152,20 @@ class _Run:
             self._publish()
 
     def _check_models(self) -> None:
-        verdicts = check_models(self.warehouse.models(Build(**self.outcomes[BUILD]))).collect()
-        self.outcomes[MODEL_CHECKS] = [verdict.asDict() for verdict in verdicts]
-        require_checks_passed(verdicts)
+        with short_lived_scratch(self.warehouse.spark):
+            cases = materialize(failed_values(self.warehouse.models(Build(**self.outcomes[BUILD]))), "failed-values")
+            self._keep_verdicts(MODEL_CHECKS, verdicts_of(cases), lambda: cases)
+        require_checks_passed(self.outcomes[MODEL_CHECKS])
 
     def _validate_raw(self) -> None:
-        verdicts = validate_raw(dict(self.warehouse.raw)).collect()
-        self.outcomes[RAW_VALIDATION] = [verdict.asDict() for verdict in verdicts]
-        require_suites_passed(verdicts)
+        raw = dict(self.warehouse.raw)
+        self._keep_verdicts(RAW_VALIDATION, validate_raw(raw), lambda: counted_failure_cases(raw))
+        require_suites_passed(self.outcomes[RAW_VALIDATION])
+
+    def _keep_verdicts(self, step: str, verdicts: DataFrame, failure_cases: Callable[[], DataFrame]) -> None:
+        self.outcomes[step] = [verdict.asDict() for verdict in verdicts.collect()]
+        if self.report.count_failed(step):
+            self.warehouse.failures.record(self.label or self.report.run_id, step, failure_cases())
 
     def _publish(self) -> None:
         self.warehouse.publish(Build(**self.outcomes[BUILD]))

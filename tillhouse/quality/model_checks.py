@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.errors import QualityError
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.rows import sum_by, union_all
 from tillhouse.quality.rules import (
     Rule,
     RuleBook,
     accepted_values,
-    count_failures,
     not_null,
+    offending_values,
     orphans,
     relationship,
     unique,
 )
 from tillhouse.schemas import ORDER_STATUSES, PAYMENT_TYPES
+from tillhouse.session import small_frame
 
 
 def _filled(*columns: str) -> list[Rule]:
@@ -66,15 +67,24 @@ def check_models(models: Mapping[str, DataFrame], checks: RuleBook = MODEL_CHECK
 
     ``failures`` counts distinct values for uniqueness and accepted values, and rows for the other checks.
     """
-    counts_values = F.col("check_name").isin("unique", "accepted_values")
-    failures = F.when(counts_values, F.col("n_values")).otherwise(F.col("n_records"))
-    return count_failures(models, checks).select(
-        F.col("table_name").alias("model"),
-        "column_name",
-        "check_name",
-        failures.alias("failures"),
-        (failures == 0).alias("passed"),
-    )
+    return verdicts_of(failed_values(models, checks), checks)
+
+
+def failed_values(models: Mapping[str, DataFrame], checks: RuleBook = MODEL_CHECKS) -> DataFrame:
+    """One row per model (``relation``), check and distinct offending value, with the ``n_rows`` that hold it."""
+    names = {"table_name": "relation", "value": "failure_case", "n_records": "n_rows"}
+    return offending_values(models, checks).withColumnsRenamed(names)
+
+
+def verdicts_of(failed: DataFrame, checks: RuleBook = MODEL_CHECKS) -> DataFrame:
+    """The rows of ``check_models`` from those of ``failed_values``."""
+    named = [(model, rule.column, rule.name, 0) for model, rules in checks.items() for rule in rules]
+    schema = "model string, column_name string, check_name string, failures bigint"
+    counted = F.when(F.col("check_name").isin("unique", "accepted_values"), 1).otherwise(F.col("n_rows"))
+    found = failed.select("relation", "column_name", "check_name", counted)
+    stacked = small_frame(failed.sparkSession, named, schema).union(found)
+    verdicts = sum_by(stacked, ["model", "column_name", "check_name"], ["failures"])
+    return verdicts.withColumn("passed", F.col("failures") == 0)
 
 
 def require_checks_passed(verdicts: Iterable[Row | Mapping]) -> None:
