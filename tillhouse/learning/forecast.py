@@ -19,7 +19,8 @@ HALF_LIFE_DAYS = 182
 def backtest_revenue(sales: Sales, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the last ``horizon`` days from the days before them, next to the real ``revenue``.
 
-    Only states that have sales before those days are forecast.
+    Only states that have sales before those days are forecast. Sales without a state take no part, so the
+    days end with the latest sale that has one.
     """
     lines = sales.lines("state").where(F.col("state").isNotNull())
     daily = lines.groupBy("state", "full_date").agg(
