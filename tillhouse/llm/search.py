@@ -22,6 +22,7 @@ _LOCATION = "cell int, distance double"
 _MATCHES = ("query_row", "query_id", "id", "score")
 _ROUTES = "cell int, group int, least_distance double, query_blocks int, data_blocks int"
 _TASK = ("group", "query_block", "data_block")
+_ID_CLASSES_PER_NEIGHBOUR = 3
 _EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2.0**52, 2.0**62
 _NO_SCORE = np.iinfo(np.int64).min
 
@@ -119,21 +120,19 @@ def _plan_routes(
     queries: DataFrame, data: DataFrame, cells: Cells, k: int, block_rows: int
 ) -> tuple[list[tuple], list[tuple]]:
     """The group of each query cell, and the groups that need each data cell: at most a row per pair of pivots."""
-    # One witness more than k, all with different ids, since a query cannot use its own.
-    once_per_id = data.groupBy("id").agg(F.min_by("cell", "distance").alias("cell"), F.min("distance").alias("distance"))
-    closeness = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-    witnesses = once_per_id.withColumn("place", closeness).where(F.col("place") <= k + 1).select("cell", "distance")
+    # A query cannot use its own id, so it takes k + 1 rows from different classes of ids to vouch for k neighbours.
+    n_classes = _ID_CLASSES_PER_NEIGHBOUR * (k + 1)
+    witnesses = data.groupBy("cell", F.pmod(F.xxhash64("id"), F.lit(n_classes))).agg(F.min("distance"))
     summaries = [rows.groupBy("cell").agg(F.count("*"), F.max("distance")) for rows in (queries, data)]
     query_cells, data_cells, near = run_concurrently(
         data.sparkSession, lambda summary: summary.collect(), [*summaries, witnesses]
     )
-    near_cells, near_distances = map(np.array, zip(*near))
+    closest = np.full((len(cells.pivots), n_classes), np.inf)
+    for cell, id_class, distance in near:
+        closest[cell, id_class] = distance
     filled, sizes, radii = map(np.array, zip(*data_cells))
     n_queries = {cell: size for cell, size, _ in query_cells}
-    least = {
-        cell: cells.least_needed_distances(cell, radius, near_cells, near_distances, k + 1)[filled]
-        for cell, _, radius in query_cells
-    }
+    least = {cell: cells.least_needed(cell, radius, closest, k + 1)[filled] for cell, _, radius in query_cells}
 
     query_routes, data_routes = [], []
     for group, members in enumerate(cells.neighbourhoods(n_queries, block_rows)):

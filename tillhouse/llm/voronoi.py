@@ -38,17 +38,14 @@ class Cells:
         matrix = as_matrix(vectors, self.pivots.shape[1]).astype(np.float64)
         return self._locate(matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1))
 
-    def least_needed_distances(
-        self, query_cell: int, query_radius: float, near_cells: np.ndarray, near_distances: np.ndarray, k: int
-    ) -> np.ndarray:
+    def least_needed(self, query_cell: int, query_radius: float, closest: np.ndarray, k: int) -> np.ndarray:
         """For each cell, how far from its pivot a data vector must lie to be among a query cell's k nearest.
 
-        The ``near_`` arrays describe data vectors by cell and distance from its pivot. They bound how far
-        away any of these queries' k-th neighbour can be, and whatever is surely farther is not needed.
+        ``closest`` has, for each cell and each of at least k disjoint classes of data, the smallest distance from
+        the pivot. That bounds how far any of these queries' k-th neighbour can be; nothing farther is needed.
         """
         between = np.linalg.norm(self.pivots - self.pivots[query_cell], axis=1)
-        at_most = query_radius + between[near_cells] + near_distances
-        kth_neighbour = np.partition(at_most, k - 1)[k - 1] if len(at_most) >= k else np.inf
+        kth_neighbour = query_radius + np.sort((between[:, None] + closest).min(axis=0))[k - 1]
         return between - query_radius - kth_neighbour - _SLACK
 
     def neighbourhoods(self, sizes: dict[int, int], capacity: int) -> list[list[int]]:
