@@ -21,7 +21,7 @@ from tillhouse.sources.storage import materialize
 
 RECORD_OVERHEAD_BYTES = 8
 
-_MIN_BUCKETS = 64
+_MIN_BUCKETS = 512
 _HEAVY_SHARE_OF_BUCKET = 1 / 16
 _DIGEST = ["digest_high", "digest_low"]
 
