@@ -18,6 +18,7 @@ COVERING_RADIUS = 1
 MAX_DISTANCE = 3
 
 _SHORTEST_CODE, _LONGEST_CODE = 31, 63
+_FINGERPRINTS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -86,9 +87,12 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode |
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
-    code = code or HammingCode.for_size(fingerprints.count())
+    n_fingerprints = fingerprints.count()
+    code = code or HammingCode.for_size(n_fingerprints)
+    # Fingerprints are so small that a task would otherwise get millions, and make hundreds of replicas of each.
+    dealt = fingerprints.repartition(1 + n_fingerprints // _FINGERPRINTS_PER_TASK, "fingerprint")
     residents = code.homes(fingerprints).toDF("anchor", "low")
-    visitors = code.replicate(fingerprints, COVERING_RADIUS + max_distance).toDF("anchor", "high")
+    visitors = code.replicate(dealt, COVERING_RADIUS + max_distance).toDF("anchor", "high")
     low, high = F.col("low"), F.col("high")
     return (
         visitors.join(residents.hint("shuffle_hash"), "anchor")
