@@ -123,4 +123,4 @@ def _derivative(origin: dict, record_type: str, text: str, more_headers: dict[st
         **more_headers,
     }
     record = format_record([(name, value) for name, value in headers.items() if value], block)
-    return {**origin, "record_type": record_type, "record_id": record_id, "block_digest": block_digest, "record": record}
+    return dict(origin, record_type=record_type, record_id=record_id, block_digest=block_digest, record=record)

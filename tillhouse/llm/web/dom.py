@@ -61,7 +61,7 @@ ATTRIBUTE_WORDS = {
 }
 
 _NOT_TEXT = frozenset({"template", "svg", "select", "button", "label", "object", "video", "audio", "canvas"})
-_IGNORED = frozenset({"html", "head", "body"})
+_OF_ROOT = frozenset({"html", "head", "body"})
 _HEADINGS = frozenset(_TAGS[Trait.HEADING].split())
 # Open elements that end when another one starts. Every block ends a paragraph.
 _ENDED_BY = dict.fromkeys(BLOCK_TAGS, {"p"}) | {
@@ -75,7 +75,8 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNSEEN, _UNLABELLED = -1, -1
 _TEXT, _ASIDE_FROM_TEXT = int(Trait.TEXT), int(Trait.FRAME_WORD | Trait.COMMENT_WORD)
-_PARENT, _END, _DEPTH, _TRAITS, _SHAPE, _LABEL, _CHARS, _LINK_CHARS, _INLINE_TAGS, _CONTROLS = range(10)
+# While a page is read, a node is a list in the order of the fields of ``Forest``.
+_END, _DEPTH, _LABEL, _INLINE_TAGS, _CONTROLS = 1, 2, 5, 8, 9
 
 
 @dataclass(frozen=True)
@@ -166,10 +167,14 @@ class _PageBuilder:
             self._close()
         parent_tag, parent = self._open[-1]
         traits, shape, label, is_hidden = _describe(tag, source)
+        if tag in _OF_ROOT:
+            root = self._nodes[self._open[0][1]]
+            root[_LABEL] = max(root[_LABEL], label)
+            return
         if parent != _UNSEEN and tag not in BLOCK_TAGS:
             self._nodes[parent][_CONTROLS if tag in ("input", "button", "select") else _INLINE_TAGS] += 1
 
-        if tag in VOID_TAGS or tag in _IGNORED or tag not in BLOCK_TAGS and tag != "a" and source.endswith("/"):
+        if tag in VOID_TAGS or tag not in BLOCK_TAGS and tag != "a" and source.endswith("/"):
             if tag in BREAK_TAGS and parent != _UNSEEN:
                 self._run.append(" ")
         elif is_hidden or parent == _UNSEEN:

@@ -22,9 +22,9 @@ def fit_extractor(
     pages: DataFrame,
     html_column: str = "html",
     max_sampled_pages: int = 300,
-    composed_pages: int = 1_500,
-    max_nodes_per_page: int = 80,
-    n_trees: int = 150,
+    composed_pages: int = 3_000,
+    max_nodes_per_page: int = 32,
+    n_trees: int = 250,
 ) -> BoostedTrees:
     """Learn which nodes are, or hold, main content. No hand labels are needed.
 
@@ -36,7 +36,7 @@ def fit_extractor(
     html = pages.select(text_of(html_column).alias("html")).withColumn("draw", F.xxhash64("html"))
     draws = html.select("draw").distinct().orderBy("draw").limit(max_sampled_pages)
     compose = batch_function(spark, _composed_pages, "string")
-    composed = spark.range(composed_pages).select(F.col("id").alias("draw"), compose(F.expr("string(id)")).alias("html"))
+    composed = spark.range(composed_pages).select("id", compose(F.expr("string(id)"))).toDF("draw", "html")
 
     describe = batch_function(spark, partial(_examples, max_nodes_per_page), _EXAMPLES)
     chosen = html.join(F.broadcast(draws), "draw").distinct().unionByName(composed)
@@ -123,5 +123,5 @@ def _known_content(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     is_odd_inside = in_article & (~is_plain | is_set_aside | (2 * forest.link_chars > forest.chars))
     is_unexplained = is_text & ~in_article & ~is_set_aside
     is_evident = (per_page(forest.has(Trait.ARTICLE)) == 1) & (per_page(is_odd_inside | is_unexplained) == 0)
-    is_marked = per_page(forest.label == 1) > 0
+    is_marked = per_page(forest.label >= 0) > 0
     return is_text & np.where(is_marked[forest.page], forest.label == 1, in_article), is_marked | is_evident

@@ -7,16 +7,8 @@ from tillhouse.llm.web.dom import Forest, Trait
 NOT_CONTENT = Trait.FRAME | Trait.FRAME_WORD | Trait.COMMENT_WORD
 
 # Traits that say something about everything below the element that has them.
-_INHERITED = (
-    Trait.ARTICLE,
-    Trait.MAIN,
-    Trait.CONTENT_WORD,
-    Trait.TITLE,
-    Trait.HEADER | Trait.HEADER_WORD,
-    Trait.FORM,
-    Trait.SIDEBAR_WORD,
-    NOT_CONTENT,
-)
+_OF_CONTENT = (Trait.ARTICLE, Trait.MAIN, Trait.CONTENT_WORD, Trait.TITLE)
+_INHERITED = (*_OF_CONTENT, Trait.HEADER | Trait.HEADER_WORD, Trait.FORM, Trait.SIDEBAR_WORD, NOT_CONTENT)
 _PROSE = Trait.TEXT | Trait.PARAGRAPH | Trait.HEADING | Trait.LIST
 _FAR = 99
 
@@ -93,7 +85,7 @@ def _page_measures(forest: Forest, root: np.ndarray, box: np.ndarray, plain: np.
         before(own_text) / np.maximum(plain[root], 1),
         before(is_title),
         in_box[box] / np.maximum(fullest, 1),
-        *(forest.below(forest.has(kind))[root] for kind in (Trait.ARTICLE, Trait.MAIN, Trait.CONTENT_WORD, Trait.TITLE)),
+        *(forest.below(forest.has(kind))[root] for kind in _OF_CONTENT),
     ]
     for landmark in (is_title, in_box == fullest):
         meeting = forest.nearest(forest.below(landmark) > 0)

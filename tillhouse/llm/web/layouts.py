@@ -41,16 +41,21 @@ class _Composer:
         self._semantic = generator.choice([0, 0, 0.5, 1, 1])
         self._telling = generator.choice([0, 0.7, 1, 1])
         self._paragraph_length = generator.lognormvariate(5.1, 0.7)
+        self._inline_share = generator.choice([0, 0.2, 0.3, 0.9])
         self._paragraph_tag = generator.choice(["p"] * 8 + ["div", "br"])
 
     def page(self) -> str:
+        if self._chance(0.08):
+            content = self._article("") if self._chance(0.4) else self._several(1, 2, lambda: self._line(100))
+            return f'<body {LABEL_ATTRIBUTE}="1">{content}</body>'
         comments = self._some(0.4, self._comments)
         inside, after = (comments, "") if self._chance(0.3) else ("", comments)
-        column = self._some(0.15, self._advert, self._menu) + self._article(inside)
+        column = self._some(0.15, self._advert, self._menu) + self._some(0.92, lambda: self._article(inside))
         column += self._some(0.2, self._related, self._advert, self._form) + after
         columns = [self._part("main", column) if self._chance(0.5) else column, self._some(0.5, self._sidebar)]
         self._random.shuffle(columns)
-        middle = self._in_table(columns) if not self._semantic and self._chance(0.2) else self._wrapped("".join(columns))
+        uses_table = not self._semantic and self._chance(0.2)
+        middle = self._in_table(columns) if uses_table else self._wrapped("".join(columns))
         top = self._some(0.65, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.15, self._advert, self._related) + self._some(0.85, self._footer)
         body = self._wrapped(top + middle + bottom + self._some(0.15, self._notice))
@@ -66,6 +71,11 @@ class _Composer:
         body = self._part("body", "".join(blocks)) if self._chance(0.3) else "".join(blocks)
         title = self._some(0.85, lambda: self._element(self._random.choice(["h1", "h1", "h1", "h2"]), 45))
         title = self._part("headline", title) if self._chance(0.2) else title
+        if self._chance(0.08):
+            return "".join(f'<p {LABEL_ATTRIBUTE}="1">{self._prose(self._paragraph_length)}</p>' for _ in blocks)
+        if self._chance(0.08):
+            frame, rest = self._part("body", "{}", label=1), self._several(1, 5, self._paragraph)
+            return frame.format(title + body) + self._some(0.7, self._advert) + frame.format(rest)
         if self._chance(0.1):
             return f'<div {LABEL_ATTRIBUTE}="1">{title}</div>' + self._part("article", body + comments, label=1)
         return self._part("article", title + body + self._some(0.08, self._footer) + comments, label=1)
@@ -88,7 +98,7 @@ class _Composer:
 
     def _prose(self, length: float) -> str:
         inline = self._several(1, 3, lambda: self._link(length / 8) if self._chance(0.6) else self._element("b", 8))
-        return self._text(length) + (inline if self._chance(0.25) else "")
+        return self._text(length) + (inline if self._chance(self._inline_share) else "")
 
     def _header(self) -> str:
         name = self._link(14) if self._chance(0.6) else self._text(14)
@@ -132,14 +142,16 @@ class _Composer:
         frame = self._part("comment", "{}") if self._chance(0.85) else self._random.choice(["<li>{}</li>", "{}"])
         author = self._some(0.7, lambda: self._element(self._random.choice(["div", "b", "h4", "p"]), 14))
         reply = self._some(0.4, lambda: self._link(5))
-        comments = self._several(1, 6, lambda: frame.format(author + self._element("p", 160) + reply))
+        most, length = self._random.choice([3, 6, 6, 25]), self._random.choice([60, 160, 400])
+        comments = self._several(1, most, lambda: frame.format(author + self._element("p", length) + reply))
         heading = self._some(0.6, lambda: self._element(self._random.choice(["h2", "h3"]), 12))
         return self._part("comments", heading + comments + self._some(0.3, self._form), label=0)
 
     def _links(self, length: float) -> str:
+        most = self._random.choice([4, 7, 7, 20])
         if self._chance(0.65):
-            return f"<ul>{self._several(1, 7, lambda: f'<li>{self._link(length)}</li>')}</ul>"
-        return self._several(2, 7, lambda: f"{self._link(length)} | ")
+            return f"<ul>{self._several(1, most, lambda: f'<li>{self._link(length)}</li>')}</ul>"
+        return self._several(2, most, lambda: f"{self._link(length)} | ")
 
     def _in_table(self, columns: list[str]) -> str:
         def banner_row() -> str:
