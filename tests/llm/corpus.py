@@ -25,11 +25,15 @@ def prose(seed: int, n_words: int = 80, language: str = "north") -> str:
     """Sentences of invented words."""
     rng = random.Random(seed)
     words = ("".join(rng.choices(_SYLLABLES[language], k=rng.randint(1, 4))) for _ in range(n_words))
-    return "".join(word + rng.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1])[0] for word in words).rstrip(" ,.\n") + "."
+    text = "".join(word + rng.choices([" ", ", ", ". ", ".\n"], [20, 2, 2, 1])[0] for word in words)
+    return text.rstrip(" ,.\n") + "."
 
 
 LONG_TEXT = prose(0, 200_000)
-ODD_TEXTS = [None, "", " ", " \t\n\r\x0b\x0c", "...", "a", "A b", "a B", "é É x", "\x00", "😀 漢字 ﻿", "x" * 70_000]
+ODD_TEXTS = [
+    None, "", " ", " \t\n\r\x0b\x0c", "...", "a", "A b", "a B", "é\u00a0É x", "\x00",
+    "😀 漢字 \ufeff", "x" * 70_000,
+]
 # Null ids, repeated rows, one id with two texts, and a text longer than a slice.
 ODD_ROWS = [
     *enumerate(ODD_TEXTS),

@@ -19,7 +19,7 @@ from tillhouse.llm import bpe, jobs
 from tillhouse.llm.vocabulary import Vocabulary
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [*" \n\t\r\x85\xa0 　'.1aAé×漢😀́\x00\x1f", "  ", "'s", "'ll", "the", "aaa", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x85\xa0\u2003\u3000'.1aAé×漢😀\u0301\x00\x1f", "  ", "'s", "'ll", "the", "aaa", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8", max_codepoint=0x3000)).map("".join))
 
 
@@ -78,9 +78,10 @@ def test_ids_and_offsets_equal_those_of_the_tokenizers_library():
 def test_lists_that_end_inside_a_character_keep_its_bytes(spark, vocabulary, by_ranks):
     ids = by_ranks("a𐍈")
     rows = table(spark, enumerate([ids[:-1], ids[-1:], None, [None, -1, 10**6]]), "doc_id long, token_ids array<long>")
-    head, tail, nothing, unknown = rows_of(bpe.decode(rows, vocabulary).select("doc_id", "decoded_bytes", "decoded_text"))
+    decoded = bpe.decode(rows, vocabulary)
+    head, tail, nothing, unknown = rows_of(decoded.select("doc_id", "decoded_bytes", "decoded_text"))
     assert (head[1] + tail[1]).decode() == "a𐍈"
-    assert [head[2], nothing[2], unknown[2]] == ["a�", "", "�" * 3]
+    assert [head[2], nothing[2], unknown[2]] == ["a\ufffd", "", "\ufffd" * 3]
 
 
 def test_a_tokenizer_that_changes_its_text_is_refused():

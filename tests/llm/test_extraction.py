@@ -21,12 +21,13 @@ SCHEMA = "page_id long, html string"
 ONE, TWO, THREE, OTHER = (tidy(prose(seed, 45)) for seed in range(4))
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "Sport", "About us"))
 STORY = f"<h1>The title</h1><p>{ONE}</p><p>{TWO}</p><p>Short.</p><p>{THREE}</p>"
+WITH_ADVERT = STORY.replace("<p>Short", "<div class=ad>Buy!</div><p>Short")
 LAYOUTS = {
     "semantic": f"<header><h2>Daily Site</h2><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}</article>"
     f'<section id="comments"><article><p>{OTHER}</p></article><article><p>{OTHER} {OTHER}</p></article></section>'
     f"</main><aside><p>{OTHER}</p></aside><footer>All rights reserved.</footer>",
     "named": f'<div class="cookieBanner">We use cookies. <button>OK</button></div><div id="menu"><ul>{LINKS}</ul></div>'
-    f'<div class="layout with-sidebar"><div class="post">{STORY.replace("<p>Short", "<div class=ad>Buy!</div><p>Short")}'
+    f'<div class="layout with-sidebar"><div class="post">{WITH_ADVERT}'
     f'<div class="comments"><div class="comment-content"><p>{OTHER}</p></div></div></div>'
     f'<div class="sidebar"><p>{OTHER}</p></div></div><form><p>Sign up for news</p><input></form>',
     "anonymous": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><h3>More</h3><ul>{LINKS}</ul></div></div>"
@@ -90,7 +91,8 @@ def test_odd_pages(extract):
         ("<p>&lt;p&gt; &amp;amp; 1 < 2</p>", ["<p> &amp; 1 < 2"]),
         ('<title>t</title><script>"</p><p>x"</script><style>p{}</style><!-- <p>c --><p title="a>b">y', ["y"]),
         ("<p><b>one<p>two<div>three</div>four", ["one", "two", "three", "four"]),
-        ('<p>a<span hidden>x</span> b<svg><title/><text>x</text></svg></p><p style="display: none">x<p>c', ["a b", "c"]),
+        ('<p>a<span hidden>x</span> b<svg><title/><text>x</text></svg></p>', ["a b"]),
+        ('<p style="display: none">x<p>c', ["c"]),
         ("<select><option>x</select><textarea><p>x</textarea><ul><li>a<li>b</ul>", ["a", "b"]),
     ],
 )

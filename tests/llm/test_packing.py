@@ -92,7 +92,8 @@ def test_plans_meet_the_demand_and_come_close_to_the_relaxation(seed):
 def test_the_knapsack_equals_brute_force():
     for prices in np.random.default_rng(0).normal(0.3, 0.5, (20, 7)) * np.arange(1, 8):
         patterns = np.array(list(product(*(range(7 // size + 1) for size in range(1, 8)))))
-        assert best_pattern(prices) @ prices == pytest.approx((patterns[patterns @ np.arange(1, 8) <= 7] @ prices).max())
+        fitting = patterns[patterns @ np.arange(1, 8) <= 7]
+        assert best_pattern(prices) @ prices == pytest.approx((fitting @ prices).max())
 
 
 def test_no_rows(spark, vocabulary):

@@ -36,10 +36,11 @@ def test_job_lists_what_it_wrote(spark, sample_dir, sample_documents, tmp_path):
 
 @pytest.mark.parametrize("n_shards", [3, 50])
 def test_odd_rows_keep_all_their_columns(spark, tmp_path, n_shards):
-    extras = {"slot": F.lit("old"), "seen": F.lit(datetime(2024, 3, 10, 12)), "tags": F.create_map(F.lit("a"), "doc_id")}
-    documents = table(spark, ODD_ROWS).withColumns(extras)
+    extras = {"slot": F.lit("old"), "seen": F.lit(datetime(2024, 3, 10, 12))}
+    documents = table(spark, ODD_ROWS).withColumns(extras).withColumn("tags", F.create_map(F.lit("a"), "doc_id"))
     shards = write_shuffled_shards(documents, str(tmp_path / "shards"), n_shards)
-    assert Counter(map(repr, shards.drop("shard", "slot").collect())) == Counter(map(repr, documents.drop("slot").collect()))
+    written, given = (Counter(map(repr, rows.drop("shard", "slot").collect())) for rows in (shards, documents))
+    assert written == given
     assert_even_and_gapless(shards, n_shards)
 
 

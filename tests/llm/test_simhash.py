@@ -58,7 +58,7 @@ def test_every_code_finds_each_close_pair_once(spark, length, distance):
         centre = rng.getrandbits(64)
         flipped = (centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 3))) for _ in range(8))
         values |= {value - 2**63 for value in flipped}
-    expected = [pair for pair in combinations(sorted(values), 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance]
+    expected = [(a, b) for a, b in combinations(sorted(values), 2) if ((a ^ b) % 2**64).bit_count() <= distance]
     fingerprints = small_frame(spark, zip(values), "fingerprint long")
     assert rows_of(close_pairs(fingerprints, distance, HammingCode(length))) == expected
 

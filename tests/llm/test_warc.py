@@ -63,7 +63,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(derive):
         assert (fields["warc-date"], fields["warc-target-uri"]) == ("2024-05-06T07:08:09Z", "https://example.org/")
         assert fields["warc-block-digest"] == row.block_digest == sha1(record.body)
         assert row.record.endswith(record.body + b"\r\n\r\n") and row.source_payload_digest == sha1(PAGE.encode())
-    assert conversion.by_name()["warc-concurrent-to"] == derived["metadata"].record_id != derived["conversion"].record_id
+    assert conversion.by_name()["warc-concurrent-to"] == derived["metadata"].record_id
+    assert derived["metadata"].record_id != derived["conversion"].record_id
     assert text_in(derived) == PAGE_TEXT
 
     envelope = json.loads(metadata.body)["Envelope"]
@@ -73,7 +74,10 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(derive):
     assert http["Headers"][1:] == [["Set-Cookie", "a"], ["Set-Cookie", "b, folded"]]
     assert http["HTML-Metadata"] == {
         "Head": {"Title": "Café", "Metas": [{"name": "robots", "content": "all"}]},
-        "Links": [{"path": "A@/href", "url": "/a?x=1&copy=2", "text": "first link"}, {"path": "IMG@/src", "url": "i.png"}],
+        "Links": [
+            {"path": "A@/href", "url": "/a?x=1&copy=2", "text": "first link"},
+            {"path": "IMG@/src", "url": "i.png"},
+        ],
     }
 
 
@@ -117,7 +121,7 @@ def test_odd_records_are_reported_not_dropped(derive):
 
 
 def test_files_come_back_byte_for_byte(spark, tmp_path):
-    records = [response(PAGE.encode()), response(bytes(range(256))), response(response(b"a record inside")), response(b"")]
+    records = list(map(response, [PAGE.encode(), bytes(range(256)), response(b"a record inside"), b""]))
     write_records(table(spark, zip([*records, None]), "record binary"), str(tmp_path / "out"))
     assert rows_of(read_records(spark, str(tmp_path / "out")).select("record")) == sorted(zip(records))
 

@@ -109,7 +109,8 @@ def estimate_models(counts: DataFrame, order: int, max_entries: int) -> dict[str
     orders = grams.groupBy("lang", "n").agg((once / (once + 2 * twice)).alias("discount"), F.sum("uses").alias("all"))
     # A context is followed by at most one row per character.
     context_total = F.sum("count").over(Window.partitionBy("lang", F.left("gram", n - 1)))
-    entries = grams.join(orders, ["lang", "n"]).withColumn("share", (F.col("count") - F.col("discount")) / context_total)
+    share = (F.col("count") - F.col("discount")) / context_total
+    entries = grams.join(orders, ["lang", "n"]).withColumn("share", share)
     stored = entries.orderBy((F.col("uses") / F.col("all")).desc(), "n", "lang", "gram").limit(max_entries)
     stored = stored.select("lang", "n", "gram", "share").toArrow()
     languages = sorted(pc.unique(stored["lang"]).to_pylist())
