@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import NO_BROADCASTS, assert_same_rows, frame, rows_of
 from tillhouse.errors import QualityError
 from tillhouse.plans.database_copy import validate_database
-from tillhouse.session import run_concurrently
+from tillhouse.session import run_concurrently, temporary_settings
 from tillhouse.sources import keyed, storage
 from tillhouse.sources.database import Database
 from tillhouse.sources.tables import Partitioning, StoredTable
@@ -80,7 +80,8 @@ def test_a_keyed_table_gives_the_earlier_rows_of_any_number_of_keys(spark, tmp_p
     for batch_id in (0, 0, 1):
         table.add(rows, batch_id)
     wanted = spark.range(2 * n_keys).selectExpr("nullif(id div 2, 9) AS key")
-    assert_same_rows(table.matching(wanted, before_batch=1), rows.join(wanted, "key", "left_semi"))
+    with temporary_settings(spark, NO_BROADCASTS):
+        assert_same_rows(table.matching(wanted, before_batch=1), rows.join(wanted, "key", "left_semi"))
 
 
 @pytest.fixture(scope="module")

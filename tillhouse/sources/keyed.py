@@ -46,16 +46,20 @@ class KeyedTable:
     def matching(self, wanted: DataFrame, before_batch: int = 1) -> DataFrame:
         """The rows of earlier batches whose key occurs in ``wanted``.
 
-        Keys are broadcast. Too many for one broadcast are taken a range of buckets at a time.
+        Unless the table itself is tiny, the keys are measured and broadcast. Too many for one broadcast are taken
+        a range of buckets at a time.
         """
         nothing = small_frame(self._spark, [], self._schema)
         if not storage.exists(self._spark, self._path):
             return nothing
+        layout = StructType([*self._schema, *StructType.fromDDL(f"{_BUCKET} int, {_BATCH} bigint")])
+        stored = self._spark.read.schema(layout).parquet(self._path).where(F.col(_BATCH) < before_batch)
         keys = wanted.select(self._key, self._bucket).dropna().distinct()
+        if storage.is_broadcastable(stored):
+            return stored.join(keys, self._key, "left_semi").select(self._schema.names)
+
         size = F.sum(F.octet_length(F.col(self._key).cast("string")) + KEY_OVERHEAD_BYTES)
         ranges = _broadcastable_ranges(dict(keys.groupBy(_BUCKET).agg(size).collect()))
-        layout = StructType([*self._schema, *StructType.fromDDL(f"{_BUCKET} int, {_BATCH} bigint")])
-        stored = self._spark.read.schema(layout).parquet(self._path).where(F.col(_BATCH) < before_batch)
         if len(ranges) <= 1:
             return self._fetch(stored, keys, ranges[0]) if ranges else nothing
 

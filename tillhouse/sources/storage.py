@@ -64,6 +64,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the session's planner would take these rows for small enough to broadcast."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def write_note(spark: SparkSession, folder: str, name: str, content: Any) -> None:
     """Add a small JSON file to a folder. It appears whole or not at all, and never replaces another."""
     file_system, draft = locate(spark, child(folder, f"_{uuid.uuid4().hex}"))

@@ -28,7 +28,8 @@ class FactStream:
         customers = marts.customer_dimension(staging.customers)
         headers = marts.order_headers(staging.orders, staging.order_payments, customers)
         products = marts.product_dimension(staging.products).select("product_id", "product_key")
-        self._lookups = [KeyedTable.of(headers, "order_id"), KeyedTable.of(products, "product_id")]
+        by_key = {"order_id": headers, "product_id": products}
+        self._lookups = run_concurrently(items.sparkSession, lambda key: KeyedTable.of(by_key[key], key), by_key)
         self._items = staging.replacing(order_items=items).order_items
         self._columns = marts.item_facts(self._items, headers, products.limit(0)).schema
         self._spark, self._path = items.sparkSession, path
@@ -45,11 +46,8 @@ class FactStream:
 
     def _append(self, items: DataFrame, batch_id: int) -> None:
         """A repeated batch has the same rows, and so replaces the folders of its first attempt."""
-
-        def needed(table: KeyedTable) -> DataFrame:
-            return storage.materialize(table.matching(items), "needed")
-
-        facts = marts.item_facts(items, *run_concurrently(self._spark, needed, self._lookups))
+        headers, products = run_concurrently(self._spark, lambda table: table.matching(items), self._lookups)
+        facts = marts.item_facts(items, headers, products)
         folders = {marts.PURCHASE_MONTH: marts.fact_partitioning().value, BATCH: F.lit(batch_id)}
         writer = facts.withColumns(folders).hint("rebalance", marts.PURCHASE_MONTH).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, "overwrite", partitionBy=list(folders))
