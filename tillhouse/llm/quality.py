@@ -66,8 +66,8 @@ def fit_quality_model(
     metadata_columns: Sequence[str] = (),
     rank: int = 4,
     n_buckets: int = 1 << 16,
-    max_training_rows: int = 10_000,
-    max_training_entries: int = 4_000_000,
+    max_training_rows: int = 5_000,
+    max_training_entries: int = 2_000_000,
 ) -> QualityModel:
     """Learn from the documents that ``labels`` marks 0 or 1.
 
@@ -83,7 +83,8 @@ def fit_quality_model(
     chosen = inputs.join(F.broadcast(marks.orderBy(F.xxhash64("id")).limit(max_training_rows)), "id")
 
     describe = batch_function(documents.sparkSession, partial(_features, n_buckets), _FEATURES)
-    described = chosen.select(F.xxhash64("id", "text").alias("draw"), "label", describe("text", "metadata").alias("row"))
+    draw = F.xxhash64("id", "text").alias("draw")
+    described = chosen.select(draw, "label", describe("text", "metadata").alias("row"))
     entries_so_far = F.sum(F.size("row.features")).over(Window.orderBy("draw"))
     sample = described.dropDuplicates(["draw"]).orderBy("draw").limit(max_training_rows)
     sample = sample.withColumn("entries", entries_so_far).where(F.col("entries") <= max_training_entries).toArrow()
