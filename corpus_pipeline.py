@@ -77,7 +77,8 @@ def _boxed(docs: DataFrame, *inputs: str) -> DataFrame:
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Add a ``key`` that orders like ``doc_id``, null first, and tells texts apart where ids are null or repeat."""
-    key = F.struct("document.doc_id", F.xxhash64(text_of("text")).alias("text_hash"))
+    stored_type = f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, text_hash: bigint>"
+    key = F.struct("document.doc_id", F.xxhash64(text_of("text"))).cast(stored_type)
     return _boxed(docs, "text").withColumn("key", key)
 
 
