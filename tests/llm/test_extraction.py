@@ -90,6 +90,7 @@ def test_odd_pages(extract):
         ("<P>a\n &amp;\t&#x41;&eacute; <B>b</B>c<br>d</P>", ["a & Aé bc d"]),
         ("<p>&lt;p&gt; &amp;amp; 1 < 2</p>", ["<p> &amp; 1 < 2"]),
         ('<title>t</title><script>"</p><p>x"</script><style>p{}</style><!-- <p>c --><p title="a>b">y', ["y"]),
+        pytest.param(f"a&#{'9' * 5_000};&amp;", ["a\ufffd&"], id="overlong reference"),
         ("<p><b>one<p>two<div>three</div>four", ["one", "two", "three", "four"]),
         ('<p>a<span hidden>x</span> b<svg><title/><text>x</text></svg></p>', ["a b"]),
         ('<p style="display: none">x<p>c', ["c"]),

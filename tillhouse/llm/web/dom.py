@@ -4,12 +4,11 @@ import re
 from dataclasses import dataclass
 from enum import IntFlag, auto
 from functools import lru_cache
-from html import unescape
 from zlib import crc32
 
 import numpy as np
 
-from tillhouse.llm.web.markup import BLOCK_TAGS, BREAK_TAGS, VOID_TAGS, attributes, tidy, tokens
+from tillhouse.llm.web.markup import BLOCK_TAGS, BREAK_TAGS, VOID_TAGS, attributes, tidy, tokens, unescape
 
 LABEL_ATTRIBUTE = "data-main-content"
 
@@ -234,7 +233,7 @@ def _traits_by_word(words_by_trait: dict[Trait, str]) -> dict[str, int]:
 _TRAITS_OF_TAG, _TRAITS_OF_WORD = _traits_by_word(_TAGS), _traits_by_word(ATTRIBUTE_WORDS)
 
 
-@lru_cache(maxsize=1024)
+@lru_cache(maxsize=256)
 def _describe(tag: str, source: str) -> tuple[int, int, int, bool]:
     """A start tag's traits, shape and label, and whether its content is hidden."""
     found = attributes(source)

@@ -1,8 +1,8 @@
 """Splitting HTML into text and tags in linear time. As in a browser, what is never closed runs to the end."""
 
+import html
 import re
 from collections.abc import Iterator
-from html import unescape
 
 # Elements of the HTML standard by how they are laid out.
 BLOCK_TAGS = frozenset(
@@ -24,15 +24,16 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _CLOSED_REFERENCE = re.compile(r"&#?\w+;")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-def tokens(html: str) -> Iterator[tuple[str, str | None, str | None, str | None, str | None]]:
+def tokens(page: str) -> Iterator[tuple[str, str | None, str | None, str | None, str | None]]:
     """Each run of text with the markup after it: (text, raw element, its content, tag, the tag's attributes).
 
     A raw element, such as a script or the title, comes whole. An end tag starts with a slash. After a comment,
     a declaration and the last text, all four are None. Names keep their case, and nothing is decoded yet.
     """
-    parts = iter([*_MARKUP.split(html), None, None, None, None])
+    parts = iter([*_MARKUP.split(page), None, None, None, None])
     return zip(parts, parts, parts, parts, parts)
 
 
@@ -45,6 +46,14 @@ def attributes(source: str) -> dict[str, str]:
     return found
 
 
+def unescape(text: str) -> str:
+    """Decode character references, also where one has more digits than Python converts to a number."""
+    try:
+        return html.unescape(text)
+    except ValueError:
+        return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
 def tidy(text: str) -> str:
     """Trim a text and turn each run of white space into one space."""
     return " ".join(text.split())

@@ -4,9 +4,8 @@ import codecs
 import re
 import zlib
 from dataclasses import dataclass, field
-from html import unescape
 
-from tillhouse.llm.web.markup import BLOCK_TAGS, BREAK_TAGS, attributes, tidy, tokens
+from tillhouse.llm.web.markup import BLOCK_TAGS, BREAK_TAGS, attributes, tidy, tokens, unescape
 from tillhouse.llm.web.warc import MalformedRecord, Message
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
