@@ -41,23 +41,34 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     basis meets the demand, so the limit on pivots can cost only padding.
     """
     capacity, wanted = len(demand), np.flatnonzero(demand)
-    basis, bins = _starting_basis(demand)
-    inverse = np.linalg.inv(basis[:, wanted].T)
-    without_waste = demand @ np.arange(1.0, capacity + 1) / capacity
+    basis, inverse = np.eye(capacity, dtype=np.int64)[wanted], np.eye(len(wanted))
+    bins = demand[wanted].astype(np.float64)
+
+    def enter(pattern: np.ndarray) -> int:
+        """Pivot a pattern into the basis, and return the row of the one that leaves."""
+        used = np.flatnonzero(pattern[wanted])
+        direction = (inverse[:, used] * pattern[wanted[used]]).sum(axis=1)
+        shrinking, changed = np.flatnonzero(direction > _TOLERANCE), np.flatnonzero(direction)
+        leaving = shrinking[np.argmin((bins[shrinking] + _TOLERANCE) / direction[shrinking])]
+        entering_bins, entering_row = bins[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+        bins[:] = np.maximum(bins - entering_bins * direction, 0)
+        inverse[changed] -= np.outer(direction[changed], entering_row)
+        basis[leaving], bins[leaving], inverse[leaving] = pattern, entering_bins, entering_row
+        return leaving
 
+    # At first every item has a bin to itself. Greedy patterns, which each use up one size, are a far better start.
+    available = np.where(demand > 0, capacity, 0)
+    for _ in wanted:
+        available[wanted[enter(_largest_first(available))]] = 0
+
+    without_waste = (demand * np.arange(1.0, capacity + 1)).sum() / capacity
     for _ in range(_PIVOTS_PER_SIZE * len(wanted)):
         prices = np.zeros(capacity)
         prices[wanted] = inverse.sum(axis=0)
         pattern = best_pattern(prices)
-        if min(prices @ pattern, bins.sum() / without_waste) <= 1 + _CLOSE_ENOUGH:
+        if min((prices * pattern).sum(), bins.sum() / without_waste) <= 1 + _CLOSE_ENOUGH:
             break
-        direction = inverse @ pattern[wanted]
-        shrinking = np.flatnonzero(direction > _TOLERANCE)
-        leaving = shrinking[np.argmin((bins[shrinking] + _TOLERANCE) / direction[shrinking])]
-        entering_bins, entering_row = bins[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-        bins = np.maximum(bins - entering_bins * direction, 0)
-        inverse -= np.outer(direction, entering_row)
-        basis[leaving], bins[leaving], inverse[leaving] = pattern, entering_bins, entering_row
+        enter(pattern)
     return basis, bins
 
 
@@ -77,20 +88,6 @@ def best_pattern(prices: np.ndarray) -> np.ndarray:
     return pattern * (gains > 0)
 
 
-def _starting_basis(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns that meet the demand. Each uses up one size, so they are linearly independent."""
-    left, available = demand.astype(np.float64), np.where(demand > 0, len(demand), 0)
-    basis = np.zeros((np.count_nonzero(demand), len(demand)), np.int64)
-    bins = np.zeros(len(basis))
-    for row in range(len(basis)):
-        basis[row] = pattern = _largest_first(available)
-        scarcest = min(np.flatnonzero(pattern), key=lambda item: left[item] / pattern[item])
-        bins[row] = max(left[scarcest] / pattern[scarcest], 0)
-        left -= bins[row] * pattern
-        available[scarcest] = 0
-    return basis, bins
-
-
 def _largest_first(left: np.ndarray) -> np.ndarray:
     pattern, room = np.zeros_like(left), len(left)
     for item in np.flatnonzero(left)[::-1]:
