@@ -17,6 +17,7 @@ from tillhouse.sources.storage import absolute, locate, scratch_path
 
 SLICE_SIZE = 1 << 20
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: set[str] = set()
 
 
@@ -26,7 +27,7 @@ def batch_function(spark: SparkSession, work: Callable[..., pa.Array], result_ty
     ``work`` is broadcast with the model that it is bound to, so a worker loads that once. It gets rows in slices
     of about ``SLICE_SIZE`` bytes or list items of its first argument; a longer row is never cut.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(work)
 
     def on_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -66,8 +67,13 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the application's Python workers, wherever it is installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the application's Python workers, wherever it is installed.
+
+    Unless the session sets it, this also lowers the size of Arrow batches. Spark's default suits short rows; with
+    documents, each task would hold several copies of some 30 MB outside the heap.
+    """
+    spark.conf.set(_BATCH_SIZE_SETTING, spark.conf.get(_BATCH_SIZE_SETTING, str(4 * SLICE_SIZE)))
     application = spark.sparkContext.applicationId
     if application in _shipped_to:
         return

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import row_slices, ship_library
+from tillhouse.llm.batches import prepare_workers, row_slices
 from tillhouse.llm.ngrams import gram_blocks, gram_hashes, to_code_points, to_strings
 
 # All models end in the same uniform distribution, so that their entropies can be compared.
@@ -86,7 +86,7 @@ def cross_entropies(models: list[CharacterModel], texts: list[str], order: int)
 
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """For rows with ``lang``, ``part`` and ``text``: how many ``uses`` each ``gram`` has per language and part."""
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     schema = "lang string, part string, gram string, uses long"
     counts = texts.mapInArrow(lambda batches: _count_in_task(batches, order), schema)
     return counts.groupBy("lang", "part", "gram").agg(F.sum("uses").alias("uses"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillhouse.llm.batches import ship_library
+from tillhouse.llm.batches import prepare_workers
 from tillhouse.llm.columns import named, text_of
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.ranking import running_totals
@@ -52,7 +52,7 @@ def write_shuffled_shards(
     scattered, counts, n_rows = scatter(records.drop("shard", "slot"), seed, text_column, bucket_bytes)
     ends = running_totals(counts, ["bucket"], {"end": F.col("n_rows")})
 
-    ship_library(spark)
+    prepare_workers(spark)
     positioned = StructType([scattered.schema["record"], StructField("position", LongType())]).toNullable()
     buckets = scattered.groupBy("bucket").cogroup(ends.groupBy("bucket"))
     in_arrow = to_arrow_schema(positioned)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import SLICE_SIZE, ship_library
+from tillhouse.llm.batches import SLICE_SIZE, prepare_workers
 from tillhouse.llm.columns import named
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -88,7 +88,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     One task holds one compressed file, so files must be under 2 GB, as is customary. A file that breaks off or
     holds something else ends with a null ``record``; the records before that are kept.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_split_files, "file string, position long, record binary")
 
