@@ -71,7 +71,7 @@ def restated_revenue(staging: Staging, updates: DataFrame) -> DataFrame:
 
     Sales are totalled once. The status, which revenue ignores, is used to tell for which side an order row counts.
     """
-    changed = updates.select("order_id", F.lit("reported").alias("side")).distinct()
+    changed = updates.select("order_id").distinct().withColumn("side", F.lit("reported"))
     old = join_for(staging.raw["orders"], "order_id")(staging.raw["orders"], changed, "order_id", "left")
     orders = union_all([old, latest_per_key(updates, "order_id").withColumn("side", F.lit("restated"))])
     sales = StagedSales(staging.replacing(orders=orders.withColumn("order_status", F.coalesce("side", F.lit("both")))))
