@@ -35,10 +35,17 @@ def batch_function(spark: SparkSession, work: Callable[..., pa.Array], result_ty
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in row_slices(columns[0]):
                 yield shared.value(*(column[rows] for column in columns))
+        release_memory()
 
     return F.arrow_udf(on_slices, result_type)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would keep the peaks of all their operators."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def row_slices(values: pa.Array) -> list[slice]:
     """Consecutive ranges of texts, binaries or lists that hold about ``SLICE_SIZE`` bytes or items each."""
     if not len(values):

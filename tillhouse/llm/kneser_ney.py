@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import prepare_workers, row_slices
+from tillhouse.llm.batches import prepare_workers, release_memory, row_slices
 from tillhouse.llm.ngrams import gram_blocks, gram_hashes, to_code_points, to_strings
 
 # All models end in the same uniform distribution, so that their entropies can be compared.
@@ -127,6 +127,7 @@ def _count_in_task(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa
                 held = []
     if held:
         yield from _added_up(held)
+    release_memory()
 
 
 def _count_slice(rows: pa.RecordBatch, order: int) -> Iterator[pa.Table]:
