@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_ROWS, table
+from tests.llm.corpus import ODD_ROWS, prose, table
 from tests.support import in_order, rows_of
 from tillhouse.llm import jobs
-from tillhouse.llm.cutting_stock import best_pattern, plan_bins, solve_relaxation
+from tillhouse.llm.cutting_stock import best_pattern, cuts_to_fill, plan_bins, solve_relaxation
 from tillhouse.llm.packing import assemble_sequences, pack_documents, place_pieces
 from tillhouse.llm.vocabulary import Vocabulary
 from tillhouse.session import small_frame
@@ -65,6 +65,44 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, vocabulary):
         assert sequences[sequence_id][offset : offset + len(ids)] == ids
 
 
+@pytest.mark.parametrize("n_words", [700, 1_100, 1_800])
+def test_many_copies_of_an_awkward_length_are_cut_to_fit(spark, vocabulary, n_words):
+    rows = list(enumerate([" ".join(["one", "two", "red", "sea", "old"] * (n_words // 5))] * 400 + [None, prose(1)]))
+    ids_of = {piece[0]: piece[-1] for piece in expected_pieces(rows, 2048)}
+    pieces = pack_documents(table(spark, rows), vocabulary, 2048, end_id=1)
+    assert np.mean(sequence_lengths(pieces, 2048)) > 0.97 * 2048
+
+    joined = {doc_id: [] for doc_id in ids_of}
+    for doc_id, start, length, checksum, doc_tokens, ids in rows_of(pieces.select(*PIECE, "token_ids")):
+        assert (start, length, doc_tokens) == (len(joined[doc_id]), len(ids), len(ids_of[doc_id]))
+        assert checksum == zlib.crc32(np.array(ids, "<u4"))
+        joined[doc_id] += ids
+    assert joined == ids_of
+
+
+def test_only_awkward_sizes_are_cut_and_only_if_it_matters():
+    def plan_of(counts: dict[int, int]) -> list:
+        return plan_bins(np.array([counts.get(size, 0) for size in range(1, 65)]))
+
+    assert cuts_to_fill(plan_of({36: 1_000, 64: 50, 32: 50}), 0.02) == {36: 32}
+    assert cuts_to_fill(plan_of({36: 1_000}), 1) == {}
+    assert cuts_to_fill(plan_of({36: 1_000, 28: 990}), 0.02) == {}
+    assert cuts_to_fill(plan_of({36: 1}), 0.02) == cuts_to_fill(plan_of({}), 0.02) == {}
+
+
+@pytest.mark.parametrize("capacity", [64, 100])
+def test_cuts_bound_the_waste_for_every_dominant_size(capacity):
+    def parts(size: int, cuts: dict[int, int]) -> list[int]:
+        return [cuts[size], *parts(size - cuts[size], cuts)] if size in cuts else [size]
+
+    def plan_of(sizes: list[int]) -> list:
+        return plan_bins(10_000 * np.bincount(sizes, minlength=capacity + 1)[1:])
+
+    for size in range(1, capacity + 1):
+        n_bins = sum(bins for _, bins in plan_of(parts(size, cuts_to_fill(plan_of([size]), 0.02))))
+        assert 10_000 * size >= (0.98 * n_bins - 1) * capacity
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     schema = "sequence_id long, offset long, length long, token_ids array<int>"
     pieces = small_frame(spark, [(0, 2, 1, [7]), (0, 0, 2, [5, 6]), (1, 0, 4, [1, 2, 3, 4])], schema)

@@ -6,12 +6,14 @@ and a bin holds as much as the largest size. The work depends on that capacity,
 
 import numpy as np
 
+Plan = list[tuple[np.ndarray, int]]
+
 _TOLERANCE = 1e-9
 _CLOSE_ENOUGH = 1e-4
 _PIVOTS_PER_SIZE = 20
 
 
-def plan_bins(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
+def plan_bins(demand: np.ndarray) -> Plan:
     """Patterns, and how many bins follow each, that hold exactly ``demand[i]`` items of each size.
 
     The linear program's solution is rounded down, and the few items left over are packed largest first.
@@ -33,6 +35,30 @@ def plan_bins(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
     return plan
 
 
+def cuts_to_fill(plan: Plan, max_waste: float) -> dict[int, int]:
+    """The sizes to cut in two, each with the size of its head, so that at most a share of the room stays empty.
+
+    No pattern helps if, say, most items are just over half a bin. A size is *handy* if it fills bins well enough
+    by itself, as a half or a third does. The largest other size of each wasteful pattern loses the largest handy
+    head, and what remains of it may be cut again. One bin's worth of waste is always allowed.
+    """
+    cuts: dict[int, int] = {}
+    while plan:
+        patterns, bins = map(np.array, zip(*plan))
+        capacity, demand = patterns.shape[1], bins @ patterns
+        sizes = np.arange(1, capacity + 1)
+        handy, waste = sizes[capacity % sizes <= max_waste * capacity], 1 - patterns @ sizes / capacity
+        awkward = np.where(patterns[waste > max_waste] > 0, sizes * ~np.isin(sizes, handy), 0).max(axis=1)
+        if waste @ bins <= max_waste * bins.sum() + 1 or not awkward.any():
+            break
+        cuts |= {size: int(handy[handy < size][-1]) for size in awkward.tolist() if size}
+        for size, head in sorted(cuts.items(), reverse=True):
+            np.add.at(demand, [head - 1, size - head - 1], demand[size - 1])
+            demand[size - 1] = 0
+        plan = plan_bins(demand)
+    return cuts
+
+
 def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and fractional numbers of bins that meet the demand with the fewest bins.
 

@@ -5,23 +5,54 @@ among those of its length decides which place in which pattern it takes. Only th
 """
 
 import zlib
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import batch_function, lists_of, struct_of
 from tillhouse.llm.columns import named, text_of
-from tillhouse.llm.cutting_stock import plan_bins
+from tillhouse.llm.cutting_stock import Plan, cuts_to_fill, plan_bins
 from tillhouse.llm.vocabulary import Vocabulary
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import small_frame
 from tillhouse.sources.storage import materialize
 
 _PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
+_MAX_SIZES = 512
+
+
+@dataclass(frozen=True)
+class _Sizes:
+    """Lengths are planned as sizes of equal width, rounded up, which costs less than one width of padding per piece."""
+
+    sequence_length: int
+
+    @property
+    def width(self) -> int:
+        return -(-self.sequence_length // _MAX_SIZES)
+
+    @property
+    def largest(self) -> int:
+        return self.sequence_length // self.width
+
+    def of_piece(self) -> Column:
+        return F.least(F.ceil(F.col("length") / self.width), F.lit(self.largest))
+
+    def plan(self, pieces: DataFrame) -> Plan:
+        demand = np.zeros(self.largest, np.int64)
+        for size, n_pieces in pieces.groupBy(self.of_piece()).count().collect():
+            demand[size - 1] = n_pieces
+        return plan_bins(demand)
+
+    def head_lengths(self, cuts: dict[int, int]) -> np.ndarray:
+        """For each length, after how many tokens such a piece is cut; 0 if it stays whole."""
+        sizes = -(-np.arange(self.sequence_length + 1) // self.width)
+        return self.width * np.array([cuts.get(size, 0) for size in sizes.tolist()])
 
 
 def pack_documents(
@@ -32,48 +63,48 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     with_token_ids: bool = True,
+    max_padding: float = 0.02,
 ) -> DataFrame:
     """One row per piece of a document, with its ``sequence_id`` and its ``offset`` in that sequence.
 
-    A document is its tokens and ``end_id``. It is cut only if it is longer than a sequence, into full sequences
-    and a rest. A piece has the document's id, ``start``, ``length``, ``ids_crc32`` (of its ids as little-endian
+    A document is its tokens and ``end_id``. If it is longer than a sequence, it is cut into full sequences and
+    a rest. A piece has the document's id, ``start``, ``length``, ``ids_crc32`` (of its ids as little-endian
     32-bit integers), ``doc_tokens`` and, unless only the layout is wanted, ``token_ids``.
 
+    Where even the best patterns leave more than the share ``max_padding`` empty, as many copies of one text can
+    cause, the pieces of the awkward lengths are cut further. That tokenises the texts a second time. A share of 1
+    keeps every short document whole.
+
     A null or empty text is just ``end_id``. Rows with null or repeated ids are packed like any other, ties in
     length are ranked by id, other columns are ignored, and no rows give no rows.
     """
     fields = f"{_PIECE}, token_ids array<int>" if with_token_ids else _PIECE
-    work = partial(_cut_pieces, vocabulary, sequence_length, end_id, with_token_ids)
-    cut = batch_function(documents.sparkSession, work, f"array<struct<{fields}>>")
-    pieces = documents.select(named(id_column).alias("id"), F.inline(cut(text_of(text_column))))
-    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    sizes = _Sizes(sequence_length)
+
+    def cut_by(cuts: dict[int, int]) -> tuple[DataFrame, Plan]:
+        work = partial(_cut_pieces, vocabulary, sizes.head_lengths(cuts), end_id, with_token_ids)
+        cut = batch_function(documents.sparkSession, work, f"array<struct<{fields}>>")
+        pieces = documents.select(named(id_column).alias("id"), F.inline(cut(text_of(text_column))))
+        pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+        return pieces, sizes.plan(pieces)
 
-    placed = place_pieces(pieces.drop("token_ids"), sequence_length, order=["id", "start", "ids_crc32", "piece"])
+    pieces, plan = cut_by({})
+    if further_cuts := cuts_to_fill(plan, max_padding):
+        pieces, plan = cut_by(further_cuts)
+
+    placed = _assign(pieces.drop("token_ids"), sizes, plan, order=["id", "start", "ids_crc32", "piece"])
     if with_token_ids:
         placed = placed.join(pieces.select("piece", "token_ids"), "piece")
     return placed.drop("piece").withColumnRenamed("id", id_column)
 
 
-def place_pieces(pieces: DataFrame, sequence_length: int, order: list[str], max_classes: int = 512) -> DataFrame:
+def place_pieces(pieces: DataFrame, sequence_length: int, order: list[str]) -> DataFrame:
     """Add ``sequence_id``, gapless from 0, and ``offset`` to rows whose ``length`` is 1 to ``sequence_length``.
 
-    The columns of ``order`` must tell all rows apart. Lengths are planned in at most ``max_classes`` classes
-    of equal width, rounded up, which costs less than one width of padding per piece.
+    The columns of ``order`` must tell all rows apart. No row is cut.
     """
-    width = -(-sequence_length // max_classes)
-    n_classes = sequence_length // width
-    sized = pieces.withColumn("_size", F.least(F.ceil(F.col("length") / width), F.lit(n_classes)))
-    demand = np.zeros(n_classes, np.int64)
-    for size, n_pieces in sized.groupBy("_size").count().collect():
-        demand[size - 1] = n_pieces
-
-    ranked = running_totals(sized, order, {"_rank": F.lit(1)}, within=["_size"])
-    places = F.broadcast(_places(pieces.sparkSession, plan_bins(demand)))
-    assigned = ranked.join(places, "_size").where(F.col("_rank").between(F.col("_first_rank"), F.col("_last_rank")))
-    assigned = assigned.withColumn("sequence_id", F.expr("_first_sequence + (_rank - _first_rank) div _per_sequence"))
-    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("_size"), "_rank")
-    placed = assigned.withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
-    return placed.drop("_rank", *places.columns)
+    sizes = _Sizes(sequence_length)
+    return _assign(pieces, sizes, sizes.plan(pieces), order)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
@@ -91,7 +122,17 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) ->
     )
 
 
-def _places(spark: SparkSession, plan: list[tuple[np.ndarray, int]]) -> DataFrame:
+def _assign(pieces: DataFrame, sizes: _Sizes, plan: Plan, order: list[str]) -> DataFrame:
+    ranked = running_totals(pieces.withColumn("_size", sizes.of_piece()), order, {"_rank": F.lit(1)}, within=["_size"])
+    places = F.broadcast(_places(pieces.sparkSession, plan))
+    assigned = ranked.join(places, "_size").where(F.col("_rank").between(F.col("_first_rank"), F.col("_last_rank")))
+    assigned = assigned.withColumn("sequence_id", F.expr("_first_sequence + (_rank - _first_rank) div _per_sequence"))
+    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("_size"), "_rank")
+    placed = assigned.withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
+    return placed.drop("_rank", *places.columns)
+
+
+def _places(spark: SparkSession, plan: Plan) -> DataFrame:
     """For each pattern and size, the ranks of the pieces that fill it. The number of classes bounds the rows."""
     rows, first_sequence, taken = [], 0, {}
     for pattern, n_sequences in plan:
@@ -104,19 +145,29 @@ def _places(spark: SparkSession, plan: list[tuple[np.ndarray, int]]) -> DataFram
     return small_frame(spark, rows, schema)
 
 
-def _cut_pieces(vocabulary: Vocabulary, longest: int, end_id: int, with_token_ids: bool, texts: pa.Array) -> pa.Array:
+def _cut_pieces(
+    vocabulary: Vocabulary, head_lengths: np.ndarray, end_id: int, with_token_ids: bool, texts: pa.Array
+) -> pa.Array:
     encoded = vocabulary.encode(texts)
     text_bounds = encoded.offsets.to_numpy().astype(np.int64)
     ids = np.insert(encoded.values.to_numpy(), text_bounds[1:], end_id).astype("<i4", copy=False)
-    n_tokens = np.diff(text_bounds) + 1
-    n_pieces = -(-n_tokens // longest)
-    first_pieces = np.append(0, np.cumsum(n_pieces))
-
-    doc_tokens = np.repeat(n_tokens, n_pieces)
-    starts = (np.arange(first_pieces[-1]) - np.repeat(first_pieces[:-1], n_pieces)) * longest
-    lengths = np.minimum(doc_tokens - starts, longest)
-    bounds = np.append(0, np.cumsum(lengths))
+    doc_bounds = text_bounds + np.arange(len(text_bounds))
+    bounds = _piece_bounds(doc_bounds, head_lengths)
+    first_pieces = np.searchsorted(bounds, doc_bounds)
+
+    doc_tokens = np.repeat(np.diff(doc_bounds), np.diff(first_pieces))
+    starts, lengths = bounds[:-1] - np.repeat(doc_bounds[:-1], np.diff(first_pieces)), np.diff(bounds)
     checksums = np.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds.tolist())], np.int64)
     tokens = {"token_ids": lists_of(ids, bounds)} if with_token_ids else {}
     pieces = struct_of(start=starts, length=lengths, ids_crc32=checksums, doc_tokens=doc_tokens, **tokens)
     return lists_of(pieces, first_pieces)
+
+
+def _piece_bounds(doc_bounds: np.ndarray, head_lengths: np.ndarray) -> np.ndarray:
+    """Where pieces begin and end in documents that lie end to end: after each full sequence, and after each head."""
+    longest = len(head_lengths) - 1
+    starts = [at for start, end in pairwise(doc_bounds.tolist()) for at in range(start, end, longest)]
+    bounds = np.array([*starts, doc_bounds[-1]])
+    while (heads := head_lengths[np.diff(bounds)]).any():
+        bounds = np.union1d(bounds, bounds[:-1] + heads)
+    return bounds
