@@ -95,6 +95,15 @@ def test_codings_and_character_sets_are_undone(derive):
     assert [(text_in(each), each["conversion"].problem) for each in results] == [(PAGE_TEXT, None)] * 6
 
 
+def test_mislabelled_pages_are_read_as_a_browser_would(derive):
+    results = derive(
+        response("“5 €”".encode("cp1252"), "Content-Type: text/html; charset=ISO-8859-1"),
+        response("<meta charset=gb2312>漢字".encode("gbk")),
+        response('<meta charset="UTF-16">café'.encode()),
+    )
+    assert list(map(text_in, results)) == ["“5 €”", "漢字", "café"]
+
+
 def test_odd_records_are_reported_not_dropped(derive):
     good = response(PAGE.encode())
     unreadable = derive(None, b"", b"not a record\r\n\r\n", good[:-30], response(b"", Record_ID=None))

@@ -10,10 +10,21 @@ from tillhouse.llm.web.warc import MalformedRecord, Message
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_WIDE = re.compile(r"utf[-_]?(16|32)", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 # The HTML standard has a page declare its character set within so many bytes.
 _DECLARATION_BYTES = 1024
+# Character sets that the Encoding standard reads as a superset, because pages so labelled often use that.
+_SUPERSETS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "shift_jis": "cp932",
+    "euc_kr": "cp949",
+}
 _ADDRESS_OF_TAG = {"a": "href", "area": "href", "link": "href", "img": "src", "form": "action"}
 _LINE_ENDS = {prefix + tag for tag in BLOCK_TAGS | BREAK_TAGS for prefix in ("", "/")}
 
@@ -71,9 +82,11 @@ def _inflated(payload: bytes, coding: str, max_bytes: int) -> bytes:
 def _decoded(data: bytes, content_type: str) -> str:
     """Decode by the byte order mark, the header, the page's own declaration or as UTF-8: the first that is known."""
     marked = [charset for mark, charset in _BYTE_ORDER_MARKS.items() if data.startswith(mark)]
-    for charset in [*marked, *_CHARSET.findall(f"{content_type} {data[:_DECLARATION_BYTES].decode('latin-1')}")]:
+    # A declaration that can be read byte by byte is not in a wide encoding, whatever it says.
+    declared = [name for name in _CHARSET.findall(data[:_DECLARATION_BYTES].decode("latin-1")) if not _WIDE.match(name)]
+    for charset in [*marked, *_CHARSET.findall(content_type), *declared]:
         try:
-            return data.decode(charset, "replace")
+            return data.decode(_SUPERSETS.get(codecs.lookup(charset).name, charset), "replace")
         except (LookupError, UnicodeError):
             continue
     return data.decode("utf-8", "replace")
