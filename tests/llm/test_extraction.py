@@ -34,6 +34,12 @@ LAYOUTS = {
     "<div>Copyright by the owner of this site.</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td colspan=2>Copyright 1999</table>",
     "bare": STORY,
+    "run-on names": f'<div class="cookiebar"><p>{OTHER}</p></div><div class="maincontent">{STORY}</div>'
+    f'<div class="usercomments"><p>{OTHER}</p><p>{OTHER}</p></div><div class="sitefooter"><p>{OTHER}</p></div>',
+    "named paragraphs": f'<article>{STORY}<p class="advert">{OTHER}</p><p class="notice">{OTHER}</p></article>',
+    "nested inline": f'<article>{STORY}<span class="ad"><span>Advert:</span> {OTHER}</span></article>',
+    "spoken labels": f'<article>{STORY}<section aria-label="Reader comments"><p>{OTHER}</p></section></article>',
+    "sections": f"<main>{STORY.replace('<p>', '<section><p>').replace('</p>', '</p></section>')}</main>",
 }
 
 
@@ -93,6 +99,7 @@ def test_odd_pages(extract):
         pytest.param(f"a&#{'9' * 5_000};&amp;", ["a\ufffd&"], id="overlong reference"),
         ("<p><b>one<p>two<div>three</div>four", ["one", "two", "three", "four"]),
         ('<p>a<span hidden>x</span> b<svg><title/><text>x</text></svg></p>', ["a b"]),
+        ('<span class="ad">a<span>b</span>c</span>d', ["abc", "d"]),
         ('<p style="display: none">x<p>c', ["c"]),
         ("<select><option>x</select><textarea><p>x</textarea><ul><li>a<li>b</ul>", ["a", "b"]),
     ],

@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 from enum import IntFlag, auto
 from functools import lru_cache
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -52,12 +53,14 @@ ATTRIBUTE_WORDS = {
     Trait.FRAME_WORD: "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar skip footer "
     "foot contentinfo copyright legal disclaimer ad ads advert adverts advertisement advertising sponsor sponsored "
     "promo banner cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login "
-    "search share sharing social related recommended popular trending teaser tags",
+    "alertdialog search share sharing social related recommended popular trending teaser tags",
     Trait.SIDEBAR_WORD: "sidebar side aside rail widget widgets complementary",
     Trait.HEADER_WORD: "header head masthead logo brand",
     Trait.COMMENT_WORD: "comment comments commentlist reply replies respond responses discussion feedback",
     Trait.CONTENT_WORD: "article content main post entry story body text prose",
 }
+# Words that are run together with those, as in "topnav" and "cookiebar".
+_JOINED_WORDS = "top bottom left right site page main sub user reader bar box slot unit area block section list wrap"
 
 _NOT_TEXT = frozenset({"template", "svg", "select", "button", "label", "object", "video", "audio", "canvas"})
 _OF_ROOT = frozenset({"html", "head", "body"})
@@ -71,8 +74,12 @@ _ENDED_BY = dict.fromkeys(BLOCK_TAGS, {"p"}) | {
     "tr": {"p", "td", "th", "tr"},
 }
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names such as "has-comments" and "category-social" give a state or a topic, not what the element is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNSEEN, _UNLABELLED = -1, -1
+# A longer ``aria-label`` is more likely a title than the name of a part.
+_WORDS_IN_PART_LABEL = 2
 _TEXT, _ASIDE_FROM_TEXT = int(Trait.TEXT), int(Trait.FRAME_WORD | Trait.COMMENT_WORD)
 # While a page is read, a node is a list in the order of the fields of ``Forest``.
 _END, _DEPTH, _LABEL, _INLINE_TAGS, _CONTROLS = 1, 2, 5, 8, 9
@@ -181,6 +188,9 @@ class _PageBuilder:
         elif tag in BLOCK_TAGS or traits & _ASIDE_FROM_TEXT and parent_tag not in ("p", "pre"):
             self._end_run()
             self._push(tag, self._add(parent, traits, shape, label))
+        elif tag == parent_tag != "a":
+            # It makes no node, but its end tag must not be taken for its parent's.
+            self._push(tag, parent)
         if tag == "a" and "href" in source.lower():
             self._link_depth = len(self._open)
 
@@ -199,7 +209,7 @@ class _PageBuilder:
 
     def _close(self) -> str:
         tag, node = self._open[-1]
-        if node != _UNSEEN:
+        if node != _UNSEEN and self._open[-2:-1] != [(tag, node)]:
             self._end_run()
             self._nodes[node][_END] = len(self._nodes)
         if self._link_depth == len(self._open):
@@ -230,14 +240,24 @@ def _traits_by_word(words_by_trait: dict[Trait, str]) -> dict[str, int]:
     return traits
 
 
-_TRAITS_OF_TAG, _TRAITS_OF_WORD = _traits_by_word(_TAGS), _traits_by_word(ATTRIBUTE_WORDS)
+def _with_compounds(traits: dict[str, int]) -> dict[str, int]:
+    compounds: dict[str, int] = {}
+    for word, other in product(traits, _JOINED_WORDS.split()):
+        compounds |= dict.fromkeys([word + other, other + word], traits[word] | traits.get(other, 0))
+    return compounds | traits
+
+
+_TRAITS_OF_TAG, _TRAITS_OF_WORD = _traits_by_word(_TAGS), _with_compounds(_traits_by_word(ATTRIBUTE_WORDS))
 
 
 @lru_cache(maxsize=256)
 def _describe(tag: str, source: str) -> tuple[int, int, int, bool]:
     """A start tag's traits, shape and label, and whether its content is hidden."""
     found = attributes(source)
-    words = _WORD.findall(" ".join(found.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    names = " ".join(found.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    words = _WORD.findall(_MODIFIER.sub("", names))
+    if tag in ("div", "section") and len(spoken := found.get("aria-label", "").split()) <= _WORDS_IN_PART_LABEL:
+        words += spoken
     traits = _TRAITS_OF_TAG.get(tag, 0) | (int(Trait.NAMED) if words else 0)
     for word in words:
         traits |= _TRAITS_OF_WORD.get(word.lower(), 0)

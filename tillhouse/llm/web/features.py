@@ -10,6 +10,7 @@ NOT_CONTENT = Trait.FRAME | Trait.FRAME_WORD | Trait.COMMENT_WORD
 _OF_CONTENT = (Trait.ARTICLE, Trait.MAIN, Trait.CONTENT_WORD, Trait.TITLE)
 _INHERITED = (*_OF_CONTENT, Trait.HEADER | Trait.HEADER_WORD, Trait.FORM, Trait.SIDEBAR_WORD, NOT_CONTENT)
 _PROSE = Trait.TEXT | Trait.PARAGRAPH | Trait.HEADING | Trait.LIST
+_LANDMARK = Trait.NAMED | Trait.ARTICLE | Trait.MAIN | Trait.FRAME
 _FAR = 99
 
 
@@ -35,6 +36,7 @@ def node_features(forest: Forest) -> np.ndarray:
         features.append(np.where(marked[ancestor], forest.depth - forest.depth[ancestor], _FAR))
         features.append(np.where(marked[ancestor], page_share[ancestor], -1))
     features += _page_measures(forest, root, box, plain)
+    features += _candidate_measures(forest, root, box, page_share)
     return np.array(features, np.float32)
 
 
@@ -70,6 +72,27 @@ def _sibling_measures(forest: Forest, plain: np.ndarray) -> list[np.ndarray]:
     ]
 
 
+def _candidate_measures(forest: Forest, root: np.ndarray, box: np.ndarray, page_share: np.ndarray) -> list[np.ndarray]:
+    """Shares of the *candidate* text, which no tag or name sets aside, and the run of such text that a node is in.
+
+    A run is broken by a line that is mostly a link, as menus and the foot of a comment are.
+    """
+    is_named_part = forest.has(NOT_CONTENT | Trait.SIDEBAR_WORD | Trait.FORM) & (page_share < 1)
+    is_set_aside = is_named_part[forest.nearest(is_named_part)]
+    candidate = (forest.chars - forest.link_chars) * ~is_set_aside
+    below = forest.below(candidate)
+    in_page = np.maximum(below[root], 1)
+    is_link_line = (2 * forest.link_chars > forest.chars) & ~is_set_aside
+    run = np.cumsum(is_link_line | (forest.depth == 0))
+    titles = forest.has(Trait.TITLE) & ~is_set_aside
+    in_run, titles_in_run = (np.bincount(run, values)[run] for values in (candidate, titles))
+    measures = [is_set_aside, below / in_page, in_run / in_page, titles_in_run]
+    for around in (box, forest.parent[box], forest.nearest(forest.has(_LANDMARK))):
+        lines = np.maximum(forest.below((forest.chars > 0) & ~is_set_aside)[around], 1)
+        measures += [below[around] / in_page, forest.below(is_link_line)[around] / lines, forest.below(titles)[around]]
+    return measures
+
+
 def _page_measures(forest: Forest, root: np.ndarray, box: np.ndarray, plain: np.ndarray) -> list[np.ndarray]:
     """Where a node lies on its page: in reading order, and seen from the title and from the fullest box."""
 

@@ -26,6 +26,8 @@ _PARTS = {
     "main": ("main", ["main", "content", "primary", "column"]),
     "wrapper": ("div", ["page", "container", "wrap", "row", "site-content", "layout has-sidebar", "page nav-closed"]),
 }
+# What editors put around one or a few blocks of an article.
+_BLOCK_FRAMES = ["<section>{}</section>", "<div>{}</div>", '<div class="block"><div>{}</div></div>']
 
 
 def composed_page(seed: int) -> str:
@@ -64,9 +66,9 @@ class _Composer:
     def _article(self, comments: str) -> str:
         blocks = [self._paragraph(), *(self._block() for _ in range(min(int(self._random.lognormvariate(1.4, 1)), 40)))]
         if self._chance(0.15):
-            tag = self._random.choice(["section", "div"])
-            blocks = [f"<{tag}>{''.join(blocks[at : at + 3])}</{tag}>" for at in range(0, len(blocks), 3)]
-        for insert in (self._advert, self._related, self._notice, self._form):
+            frame, step = self._random.choice(_BLOCK_FRAMES), self._random.choice([1, 1, 2, 3])
+            blocks = [frame.format("".join(blocks[at : at + step])) for at in range(0, len(blocks), step)]
+        for insert in (self._advert, self._related, self._notice, self._form, self._stray_paragraph):
             blocks.insert(self._random.randint(0, len(blocks)), self._some(0.12, insert))
         body = self._part("body", "".join(blocks)) if self._chance(0.3) else "".join(blocks)
         title = self._some(0.85, lambda: self._element(self._random.choice(["h1", "h1", "h1", "h2"]), 45))
@@ -78,7 +80,8 @@ class _Composer:
             return frame.format(title + body) + self._some(0.7, self._advert) + frame.format(rest)
         if self._chance(0.1):
             return f'<div {LABEL_ATTRIBUTE}="1">{title}</div>' + self._part("article", body + comments, label=1)
-        return self._part("article", title + body + self._some(0.08, self._footer) + comments, label=1)
+        part = "main" if self._chance(0.1) else "article"
+        return self._part(part, title + body + self._some(0.08, self._footer) + comments, label=1)
 
     def _block(self) -> str:
         kinds = {
@@ -94,7 +97,13 @@ class _Composer:
 
     def _paragraph(self) -> str:
         text, tag = self._prose(self._paragraph_length * (0.1 if self._chance(0.15) else 1)), self._paragraph_tag
-        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
+        name = f' class="{self._random.choice(["lead", "intro", "text"])}"' if self._chance(0.05) else ""
+        return f"{text}<br><br>" if tag == "br" else f"<{tag}{name}>{text}</{tag}>"
+
+    def _stray_paragraph(self) -> str:
+        """Boilerplate that only its name tells from the paragraphs around it."""
+        name = self._random.choice(["ad", "sponsored", "notice", "share", "comment", "promo-text"])
+        return self._several(1, 2, lambda: f'<p class="{name}" {LABEL_ATTRIBUTE}="0">{self._prose(120)}</p>')
 
     def _prose(self, length: float) -> str:
         inline = self._several(1, 3, lambda: self._link(length / 8) if self._chance(0.6) else self._element("b", 8))
