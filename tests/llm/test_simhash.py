@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, prose, table
-from tests.support import in_order, rows_of
+from tests.support import in_order, planned, rows_of
 from tillhouse.llm import jobs
 from tillhouse.llm.covering import HammingCode, close_pairs
 from tillhouse.llm.simhash import near_duplicates
@@ -63,6 +63,19 @@ def test_every_code_finds_each_close_pair_once(spark, length, distance):
     assert rows_of(close_pairs(fingerprints, distance, HammingCode(length))) == expected
 
 
+@pytest.mark.parametrize(("length", "distance"), [(15, 3), (31, 2), (36, 1), (61, 2)])
+def test_crowded_anchors_are_split_without_losing_or_doubling_a_pair(spark, length, distance):
+    rng = random.Random(length)
+    centre, unsteady = rng.getrandbits(64), [0, 9, 20, 33, 37, 43, 50, 58, 61, 62, 63]
+    crowd = {centre ^ sum(rng.getrandbits(1) << bit for bit in unsteady) for _ in range(700)}
+    lone = {value ^ flip for value in (rng.getrandbits(64) for _ in range(20)) for flip in (0, 1 << 40)}
+    values = sorted(value - 2**63 for value in crowd | lone)
+    expected = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = close_pairs(small_frame(spark, zip(values), "fingerprint long"), distance, HammingCode(length), 3)
+    assert "mask" in planned(pairs)
+    assert rows_of(pairs) == expected
+
+
 def test_every_word_has_exactly_one_home(spark):
     words = spark.range(2**7).toDF("fingerprint")
     homes = rows_of(HammingCode(7).homes(words))

@@ -14,11 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import skew_safe_join
+from tillhouse.sources.storage import materialize
+
 COVERING_RADIUS = 1
 MAX_DISTANCE = 3
 
 _SHORTEST_CODE, _LONGEST_CODE = 31, 63
 _FINGERPRINTS_PER_TASK = 50_000
+_UNCOVERED_PARTS = 6
 
 
 @dataclass(frozen=True)
@@ -79,11 +83,25 @@ class HammingCode:
             .select(word.bitwiseXOR(F.col("flips")).alias("anchor"), "fingerprint")
         )
 
+    def uncovered_masks(self, distance: int) -> list[int]:
+        """Signed masks of the bits that the code leaves out. Fingerprints within the distance agree under one.
+
+        The bits are dealt into parts, and each mask omits as many parts as bits may differ.
+        """
+        places = (range(self.length + first, 64, _UNCOVERED_PARTS) for first in range(_UNCOVERED_PARTS))
+        parts = [sum(1 << place for place in part) for part in places]
+        masks = {sum(chosen) for chosen in combinations(parts, _UNCOVERED_PARTS - distance)}
+        return sorted(mask - (mask >> 63 << 64) for mask in masks)
+
 
-def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode | None = None) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int, code: HammingCode | None = None, max_residents: int = 1_000
+) -> DataFrame:
     """Each pair ``low < high`` of the distinct ``fingerprint`` values that differ in at most so many bits, once.
 
     An anchor compares the few fingerprints whose home it is with its visitors, never visitors with each other.
+    A large group of near copies crowds into few anchors. One that is home to over ``max_residents`` is split by
+    the bits that the code leaves out, which spreads it over tasks and spares most comparisons but no pair.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
@@ -91,11 +109,29 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode |
     code = code or HammingCode.for_size(n_fingerprints)
     # Fingerprints are so small that a task would otherwise get millions, and make hundreds of replicas of each.
     dealt = fingerprints.repartition(1 + n_fingerprints // _FINGERPRINTS_PER_TASK, "fingerprint")
-    residents = code.homes(fingerprints).toDF("anchor", "low")
-    visitors = code.replicate(dealt, COVERING_RADIUS + max_distance).toDF("anchor", "high")
-    low, high = F.col("low"), F.col("high")
-    return (
-        visitors.join(residents.hint("shuffle_hash"), "anchor")
-        .where((low < high) & (F.bit_count(low.bitwiseXOR(high)) <= max_distance))
-        .select(low, high)
-    )
+    residents, visitors = code.homes(fingerprints), code.replicate(dealt, COVERING_RADIUS + max_distance)
+    crowded = residents.groupBy("anchor").count().where(F.col("count") > max_residents)
+    crowded = materialize(crowded.select("anchor"), "crowded-anchors")
+    if crowded.isEmpty():
+        return _compare(residents, visitors, ["anchor"], max_distance).select("low", "high")
+
+    roomy = _compare(skew_safe_join(residents, crowded, "anchor", "left_anti"), visitors, ["anchor"], max_distance)
+    crowds = [skew_safe_join(side, crowded, "anchor", "left_semi") for side in (residents, visitors)]
+    return roomy.select("low", "high").union(_compare_split(*crowds, code.uncovered_masks(max_distance), max_distance))
+
+
+def _compare(residents: DataFrame, visitors: DataFrame, keys: list[str], max_distance: int) -> DataFrame:
+    """The close pairs of a resident, ``low``, and a visitor, ``high``, that have equal keys."""
+    lows, highs = residents.withColumnRenamed("fingerprint", "low"), visitors.withColumnRenamed("fingerprint", "high")
+    return highs.join(lows.hint("shuffle_hash"), keys).where(f"low < high AND bit_count(low ^ high) <= {max_distance}")
+
+
+def _compare_split(residents: DataFrame, visitors: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    """Compare at an anchor only what agrees under a mask. A pair counts under the first such mask."""
+    sides = [
+        side.withColumn("mask", F.explode(F.array(*map(F.lit, masks)))).selectExpr("*", "fingerprint & mask AS bits")
+        for side in (residents, visitors)
+    ]
+    first_mask = F.coalesce(*(F.when(F.expr("low ^ high").bitwiseAND(mask) == 0, mask) for mask in masks))
+    pairs = _compare(*sides, ["anchor", "mask", "bits"], max_distance)
+    return pairs.where(F.col("mask") == first_mask).select("low", "high")
