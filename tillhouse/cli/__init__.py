@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from tillhouse import __version__
 from tillhouse.cli import job_commands, warehouse_commands
-from tillhouse.cli.options import UsageError
+from tillhouse.cli.options import Command, UsageError
 from tillhouse.errors import DataError
 from tillhouse.plans.refresh import RefreshFailed
 
@@ -16,12 +16,18 @@ log = logging.getLogger("tillhouse")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    parser = argparse.ArgumentParser(prog="tillhouse", description="An order-data warehouse on Apache Spark.")
+    """Run one command of the warehouse and return its exit status."""
+    commands = (*warehouse_commands.COMMANDS, *job_commands.COMMANDS)
+    return dispatch("tillhouse", "An order-data warehouse on Apache Spark.", commands, arguments)
+
+
+def dispatch(program: str, description: str, commands: Sequence[Command], arguments: Sequence[str] | None) -> int:
+    """Run the command that the arguments name and return its exit status."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--version", action="version", version=__version__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*warehouse_commands.COMMANDS, *job_commands.COMMANDS):
-        command.configure(commands.add_parser(command.name, help=command.summary, description=command.summary))
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in commands:
+        command.configure(choices.add_parser(command.name, help=command.summary, description=command.summary))
     given = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
