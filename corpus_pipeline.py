@@ -4,6 +4,10 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return some of their input rows unchanged, with all their columns. No documents give no rows at every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +18,11 @@ from tillhouse.llm.language import identify_languages
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.quality import score_quality
 from tillhouse.llm.simhash import near_duplicates
+from tillhouse.llm.stages import StageStore
 from tillhouse.llm.vocabulary import Vocabulary
+from tillhouse.session import start_session
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,14 +68,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Results go to the cluster's shared folder, or stay in ``output_dir``. Another run with the same input and
+    ``output_dir`` continues after the last stage that finished.
+    """
     docs = read_input(spark, sf_dir, "documents")
+    store = StageStore(spark, output_dir or scratch_path(spark, "corpus"))
+    if output_dir:
+        store.claim_for(sf_dir, ["documents", "labels"])
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = store.result(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or continue the pipeline, and print how many rows each stage left and where they lie."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="the folder for the results of the stages")
+    given, spark = parser.parse_args(arguments), start_session()
+    run(spark, given.data_dir, given.output_dir)
+    StageStore(spark, given.output_dir).report([name for name, _ in STAGES]).show(truncate=False)
+
+
 def _boxed(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole row as ``document``, where no added column can replace one of its own."""
     return docs.select(F.struct("*").alias("document"), *inputs)
@@ -85,3 +108,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _one_row_per_key(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
     """Repeated rows collapse map-side, and the join reuses that partitioning, so text is shuffled once."""
     return keyed.dropDuplicates(["key"]).join(chosen.select("key").distinct(), "key").select("document.*")
+
+
+if __name__ == "__main__":
+    main()

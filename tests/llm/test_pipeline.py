@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, table
 from tests.support import rows_of
+from tillhouse.errors import DataError
 from tillhouse.sources.storage import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -63,3 +64,28 @@ def test_the_whole_run_copes(spark, tmp_path, rows):
     table(spark, [], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
     assert packed == ({None, 5, 6, 8, 10, 11, 100, 101} if rows else set())
+
+
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    data_dir, output_dir, calls = str(tmp_path / "in"), str(tmp_path / "out"), []
+    table(spark, [(1, "a"), (2, "a"), (3, "b")]).write.parquet(f"{data_dir}/documents.parquet")
+
+    def deduplicate(*arguments):
+        calls.append("deduplicate")
+        return corpus_pipeline.drop_exact_duplicates(*arguments)
+
+    def fail_once(_spark, docs, _data_dir):
+        calls.append("fail_once")
+        return docs.where(F.assert_true(F.col("doc_id") < len(calls) + 1, "stopped").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("deduplicate", deduplicate), ("fail_once", fail_once)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    assert rows_of(corpus_pipeline.run(spark, data_dir, output_dir).select("doc_id")) == [(2,), (3,)]
+    corpus_pipeline.main([data_dir, output_dir])
+    assert calls == ["deduplicate", "fail_once", "fail_once"]
+    assert "|deduplicate|2 " in capsys.readouterr().out
+
+    table(spark, [(4, "c")]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(DataError, match="other input"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
