@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import batch_function
 from tillhouse.llm.columns import named
 from tillhouse.llm.web.responses import Content, read_content, unchunked
-from tillhouse.llm.web.warc import MalformedRecord, Message, digest, digest_matches, format_record, parse_record
+from tillhouse.llm.web.warc import (
+    MalformedRecord,
+    Message,
+    digest,
+    digest_matches,
+    format_record,
+    parse_record,
+    write_records,
+)
+from tillhouse.sources.storage import child, materialize
 
 _TEXT_FIELDS = (
     "record_type",
@@ -51,6 +60,19 @@ def build_derivatives(
     return records.select(*map(named, carried), F.inline(derive(named(record_column).cast("binary"))))
 
 
+def write_derivatives(records: DataFrame, folder: str) -> DataFrame:
+    """Write the derivatives of ``record`` as WARC files in the new subfolders ``metadata`` and ``conversion``.
+
+    The other columns of ``build_derivatives``, problems included, go to the Parquet table ``index``, which is
+    returned. Each response is parsed once.
+    """
+    derived = materialize(build_derivatives(records), "derivatives")
+    for record_type in ("metadata", "conversion"):
+        write_records(derived.where(F.col("record_type") == record_type), child(folder, record_type))
+    derived.drop("record").write.parquet(child(folder, "index"))
+    return records.sparkSession.read.parquet(child(folder, "index"))
+
+
 def _derive_all(max_inflated_bytes: int, records: pa.Array) -> pa.Array:
     return pa.array([_derive(data or b"", max_inflated_bytes) for data in records.to_pylist()], pa.list_(_ROW))
 
