@@ -55,6 +55,22 @@ def test_job_is_right_on_held_out_rows_without_seeing_their_language(spark, samp
     assert np.mean([row.rejected for row in rows]) < 0.01
 
 
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_an_unlearned_language_in_the_same_script_is_rejected(spark, large_dir, unlearned):
+    documents = spark.read.parquet(f"{large_dir}/documents.parquet")
+    learned = jobs.learn_languages(documents.withColumn("lang", F.nullif("lang", F.lit(unlearned))))
+    found = identify_languages(documents, learned).select("lang", "rejected").collect()
+    assert np.mean([row.rejected for row in found if row.lang == unlearned]) > 0.99
+    assert np.mean([row.rejected for row in found if row.lang != unlearned]) < 0.002
+
+
+def test_copies_of_a_calibration_text_do_not_narrow_the_margin(spark):
+    documents = table(spark, TRAINING, SCHEMA).select("doc_id", "text", "lang")
+    copied = documents.where(F.xxhash64("text") % 10 == 0).orderBy("doc_id", "lang").first()
+    learned = fit_language_models(table(spark, TRAINING + [tuple(copied)] * 2_000, SCHEMA), order=3)
+    assert learned.limits == pytest.approx(fit_language_models(documents, order=3).limits)
+
+
 def test_entropies_equal_the_textbook_formula_in_blocks_of_any_size(models, monkeypatch):
     counts = Counter(gram for _, text, language in TRAINING if language == "north" for gram in trigrams(text))
     texts = ["Kaki,  NOR!", "?", "12 tuk\n\nzz ño", "k"]

@@ -4,11 +4,12 @@ A text is *rejected* if even that model finds it far more surprising than texts
 calibrated on texts that the models have not seen.
 """
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import batch_function, struct_of
@@ -65,8 +66,10 @@ def fit_language_models(
 
     The models store at most ``max_entries`` n-grams together. For calibration, a tenth of the distinct texts
     is scored by models of the other nine tenths. A language's limit is the entropy that only the share
-    ``false_rejections`` of its texts exceeds there, but at least ``least_margin_bits`` above their median, since
-    a few texts say little about a tail. A language that has no such texts gets no limit.
+    ``false_rejections`` of its distinct texts exceeds there. Since a few texts say little about a tail, the limit
+    keeps a margin above their median: ``least_margin_bits`` for one text, shrinking to none for
+    ``1 / false_rejections`` texts. The most surprising text may be mislabelled, so it counts as at most that margin
+    above the next one. A language that has no such texts gets no limit.
     """
     if order < 2:
         raise ValueError(f"order must be at least 2, not {order}")
@@ -77,9 +80,7 @@ def fit_language_models(
 
     trial = LanguageModels(order, estimate_models(counts.where(F.col("part") == "rest"), order, max_entries))
     unseen = labelled.where((F.col("part") == "calibration") & F.col("lang").isin(list(trial.models)))
-    spread = F.percentile_approx("cross_entropy", [0.5, 1 - false_rejections], round(20 / false_rejections))
-    spreads = identify_languages(unseen, trial).groupBy("lang").agg(spread).collect()
-    limits = {lang: max(bits[0] + least_margin_bits, bits[1]) for lang, bits in spreads if bits}
+    limits = _calibrate(identify_languages(unseen, trial), false_rejections, least_margin_bits)
     return LanguageModels(order, estimate_models(counts, order, max_entries), limits)
 
 
@@ -93,3 +94,22 @@ def identify_languages(documents: DataFrame, models: LanguageModels, text_column
     """
     predict = batch_function(documents.sparkSession, models.predict, _PREDICTION)
     return with_fields(documents, predict(text_of(text_column)), _PREDICTION)
+
+
+def _calibrate(scored: DataFrame, false_rejections: float, least_margin_bits: float) -> dict[str, float]:
+    texts = scored.groupBy("lang", F.xxhash64("text")).agg(F.min("cross_entropy").alias("bits"))
+    texts = materialize(texts.select("lang", "bits").dropna(), "calibration")
+    spread = F.percentile_approx("bits", [0.5, 1 - false_rejections], round(20 / false_rejections))
+    ranked = texts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("bits"))))
+    runners_up = ranked.where(F.col("rank") <= 2).groupBy("lang").agg(F.min("bits"))
+    summaries = texts.groupBy("lang").agg(F.count("bits"), spread).join(runners_up, "lang")
+    limits = {}
+    for lang, n_texts, (median, quantile), runner_up in summaries.collect():
+        margin = least_margin_bits * _unseen_tail(n_texts, false_rejections)
+        limits[lang] = max(median + margin, min(quantile, runner_up + margin))
+    return limits
+
+
+def _unseen_tail(n_texts: int, false_rejections: float) -> float:
+    """The share of the way to the wanted quantile that a sample misses. In an exponential tail, n texts reach log n."""
+    return 0.0 if n_texts * false_rejections >= 1 else 1 - math.log(n_texts, 1 / false_rejections)
