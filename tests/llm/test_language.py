@@ -92,6 +92,17 @@ def test_probabilities_sum_to_one_with_and_without_pruning(spark, max_entries):
         assert [each.sum() for each in probabilities(estimated, grams)] == pytest.approx([1, 1])
 
 
+def test_models_too_large_to_broadcast_give_the_same_results(spark):
+    training = table(spark, TRAINING, SCHEMA)
+    rows = ODD_ROWS + [(200, prose(900, language=language)) for language in ("north", "south", "east")]
+    small, large = (fit_language_models(training, max_entries=bound) for bound in (30, 10_000))
+    assert small.limits == pytest.approx(large.limits, rel=1e-9)
+    found, expected = (identify_languages(table(spark, rows), each) for each in (small, large))
+    assert found.dtypes == expected.dtypes
+    for row, wanted in zip(*(each.orderBy("doc_id", "text").collect() for each in (found, expected)), strict=True):
+        assert list(row) == [pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted]
+
+
 def test_whole_texts_decide_and_strange_ones_are_rejected(spark, models):
     mostly_south = prose(1, 2_000) + " " + prose(2, 60_000, "south")
     texts = [prose(900), mostly_south, prose(3, language="east"), "qwzx vvhj pgfy " * 9]

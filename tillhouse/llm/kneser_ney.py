@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import prepare_workers, release_memory, row_slices
 from tillhouse.llm.ngrams import gram_blocks, gram_hashes, to_code_points, to_strings
+from tillhouse.session import small_frame
+from tillhouse.sources.storage import materialize
 
 # All models end in the same uniform distribution, so that their entropies can be compared.
 ALPHABET_SIZE = 1 << 17
 
 _COUNTS_HELD_BY_TASK = 1 << 19
+_COUNTS_SENT_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,45 @@ class CharacterModel:
         )
 
 
+@dataclass(frozen=True)
+class ModelTable:
+    """Models too large to broadcast, as rows with ``lang``, ``n``, ``gram`` and ``share``. Iterates over languages."""
+
+    languages: list[str]
+    entries: DataFrame
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.languages)
+
+    def cross_entropies(self, texts: DataFrame, order: int) -> DataFrame:
+        """For each ``text`` with a letter, by its unique binary ``key``: ``entropies`` by language, and ``length``."""
+        prepare_workers(texts.sparkSession)
+        uses = texts.mapInArrow(lambda batches: _count_by_text(batches, order), "key binary, gram string, uses long")
+        uses = materialize(uses, "text-grams")
+        costs = materialize(self._bits(uses.select("gram").distinct(), order), "gram-bits")
+        length = F.sum("uses")
+        entropies = [F.sum(F.col("uses") * F.col("bits")[slot]) / length for slot in range(len(self.languages))]
+        by_text = uses.join(costs, "gram").groupBy("key")
+        return by_text.agg(F.array(*entropies).alias("entropies"), length.alias("length"))
+
+    def _bits(self, grams: DataFrame, order: int) -> DataFrame:
+        """The ``bits`` of each ``gram`` by language. Each order joins distinct suffixes only, so no key is hot."""
+        uniform = [(lang, "", 1 / ALPHABET_SIZE) for lang in self.languages]
+        known = small_frame(grams.sparkSession, uniform, "lang string, gram string, probability double")
+        probability = F.expr("coalesce(share, 0) + (1 - coalesce(spent, 0)) * probability").alias("probability")
+        for n in range(1, order + 1):
+            context, shorter = F.left("gram", F.lit(n - 1)), F.right("gram", F.lit(n - 1))
+            shares = self.entries.where(F.col("n") == n)
+            spent = shares.groupBy("lang", context.alias("context")).agg(F.sum("share").alias("spent"))
+            level = grams.select(F.right("gram", F.lit(n)).alias("gram")).distinct()
+            level = level.withColumns({"context": context, "shorter": shorter})
+            level = level.join(known.withColumnRenamed("gram", "shorter"), "shorter")
+            level = level.join(shares, ["lang", "gram"], "left").join(spent, ["lang", "context"], "left")
+            known = level.select("lang", "gram", probability)
+        by_language = F.array_sort(F.collect_list(F.struct("lang", (-F.log2("probability")).alias("bits"))))
+        return known.groupBy("gram").agg(by_language["bits"].alias("bits"))
+
+
 def probabilities(models: list[CharacterModel], grams: np.ndarray) -> Iterator[np.ndarray]:
     """For each model, the probability of each n-gram's last character after the ones before it."""
     suffixes = [grams[:, -n:] for n in range(1, grams.shape[1] + 1)]
@@ -98,23 +140,49 @@ def estimate_models(counts: DataFrame, order: int, max_entries: int) -> dict[str
     Of all languages and orders together, the ``max_entries`` n-grams that are most frequent in their language
     are stored; the probability of the others goes to their backoff. This bounds what is collected and broadcast.
     """
+    entries = _entries(counts, order)
+    stored = entries.orderBy((F.col("uses") / F.col("all")).desc(), "n", "lang", "gram").limit(max_entries)
+    stored = stored.select("lang", "n", "gram", "share").toArrow()
+    languages = sorted(pc.unique(stored["lang"]).to_pylist())
+    return {lang: CharacterModel.of(stored.filter(pc.field("lang") == lang)) for lang in languages}
+
+
+def whole_models(counts: DataFrame, order: int, max_entries: int) -> dict[str, CharacterModel] | ModelTable:
+    """Models with every n-gram of ``count_grams``: in memory up to ``max_entries`` n-grams, and else as a table."""
+    if _grams_of_all_orders(counts, order).count() <= max_entries:
+        return estimate_models(counts, order, max_entries)
+    entries = materialize(_entries(counts, order).select("lang", "n", "gram", "share"), "gram-shares")
+    return ModelTable(sorted(row.lang for row in entries.select("lang").distinct().collect()), entries)
+
+
+def _grams_of_all_orders(counts: DataFrame, order: int) -> DataFrame:
     n = F.col("n")
     suffixes = counts.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(order))))
     grams = suffixes.groupBy("lang", "n", F.right("gram", n).alias("gram")).agg(
         F.sum("uses").alias("uses"), F.count_distinct(F.right("gram", n + 1)).alias("predecessors")
     )
-    grams = grams.withColumn("count", F.when(n == order, F.col("uses")).otherwise(F.col("predecessors")))
+    return grams.withColumn("count", F.when(n == order, F.col("uses")).otherwise(F.col("predecessors")))
+
 
+def _entries(counts: DataFrame, order: int) -> DataFrame:
+    n, grams = F.col("n"), _grams_of_all_orders(counts, order)
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
     orders = grams.groupBy("lang", "n").agg((once / (once + 2 * twice)).alias("discount"), F.sum("uses").alias("all"))
     # A context is followed by at most one row per character.
     context_total = F.sum("count").over(Window.partitionBy("lang", F.left("gram", n - 1)))
     share = (F.col("count") - F.col("discount")) / context_total
-    entries = grams.join(orders, ["lang", "n"]).withColumn("share", share)
-    stored = entries.orderBy((F.col("uses") / F.col("all")).desc(), "n", "lang", "gram").limit(max_entries)
-    stored = stored.select("lang", "n", "gram", "share").toArrow()
-    languages = sorted(pc.unique(stored["lang"]).to_pylist())
-    return {lang: CharacterModel.of(stored.filter(pc.field("lang") == lang)) for lang in languages}
+    return grams.join(orders, ["lang", "n"]).withColumn("share", share)
+
+
+def _count_by_text(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[part] for batch in batches for part in row_slices(batch["text"])):
+        for block in gram_blocks(rows["text"].to_pylist(), order):
+            text_of_use = np.repeat(block.texts, np.diff(block.starts, append=len(block.uses)))
+            pairs, uses = np.unique(text_of_use * len(block.grams) + block.uses, return_counts=True)
+            texts, grams = np.divmod(pairs, len(block.grams))
+            keys = {"key": rows["key"].take(texts), "gram": to_strings(block.grams).take(grams)}
+            yield from pa.table({**keys, "uses": uses}).to_batches(_COUNTS_SENT_AT_ONCE)
+    release_memory()
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

@@ -6,15 +6,17 @@ calibrated on texts that the models have not seen.
 
 import math
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import batch_function, struct_of
 from tillhouse.llm.columns import named, text_of, with_fields
-from tillhouse.llm.kneser_ney import CharacterModel, count_grams, cross_entropies, estimate_models
+from tillhouse.llm.kneser_ney import CharacterModel, ModelTable, count_grams, cross_entropies, whole_models
 from tillhouse.sources.storage import materialize
 
 UNDETERMINED = "und"
@@ -28,29 +30,13 @@ class LanguageModels:
     """A character model per language, and the bits per character above which a language rejects a text."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel] | ModelTable
     limits: dict[str, float] = field(default_factory=dict)
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """The columns of ``identify_languages`` for non-null texts."""
-        languages = [*self.models, UNDETERMINED]
+        """The columns of ``identify_languages`` for non-null texts, by models that are held in memory."""
         entropies, lengths = cross_entropies(list(self.models.values()), texts.to_pylist(), self.order)
-        is_known = (lengths > 0) & bool(self.models)
-        best, lowest, score = np.full(len(texts), len(self.models)), np.zeros(len(texts)), np.zeros(len(texts))
-        rejected = lengths == 0
-        if is_known.any():
-            entropies = entropies[is_known]
-            best[is_known], lowest[is_known] = entropies.argmin(axis=1), entropies.min(axis=1)
-            limits = np.array([self.limits.get(language, np.inf) for language in languages])
-            headroom = (limits[best] - lowest)[is_known]
-            posterior = 1 / np.exp2((lowest[is_known, None] - entropies) * lengths[is_known, None]).sum(axis=1)
-            score[is_known], rejected[is_known] = posterior * (1 + np.tanh(headroom)) / 2, headroom < 0
-        return struct_of(
-            lang_pred=pa.array(languages).take(best),
-            score=score,
-            cross_entropy=pa.array(lowest, mask=~is_known),
-            rejected=rejected,
-        )
+        return _decide(list(self.models), self.limits, entropies, lengths)
 
 
 def fit_language_models(
@@ -64,7 +50,8 @@ def fit_language_models(
 ) -> LanguageModels:
     """Learn from the whole text of every row whose language is not null; repeated rows count each time.
 
-    The models store at most ``max_entries`` n-grams together. For calibration, a tenth of the distinct texts
+    The models keep every n-gram. Up to ``max_entries`` n-grams together they are broadcast; larger ones stay in a
+    table in scratch space and give the same results by slower joins. For calibration, a tenth of the distinct texts
     is scored by models of the other nine tenths. A language's limit is the entropy that only the share
     ``false_rejections`` of its distinct texts exceeds there. Since a few texts say little about a tail, the limit
     keeps a margin above their median: ``least_margin_bits`` for one text, shrinking to none for
@@ -78,10 +65,10 @@ def fit_language_models(
     labelled = labelled.where(F.col("lang").isNotNull()).withColumn("part", part)
     counts = materialize(count_grams(labelled, order), "gram-counts")
 
-    trial = LanguageModels(order, estimate_models(counts.where(F.col("part") == "rest"), order, max_entries))
+    trial = LanguageModels(order, whole_models(counts.where(F.col("part") == "rest"), order, max_entries))
     unseen = labelled.where((F.col("part") == "calibration") & F.col("lang").isin(list(trial.models)))
     limits = _calibrate(identify_languages(unseen, trial), false_rejections, least_margin_bits)
-    return LanguageModels(order, estimate_models(counts, order, max_entries), limits)
+    return LanguageModels(order, whole_models(counts, order, max_entries), limits)
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels, text_column: str = "text") -> DataFrame:
@@ -92,10 +79,50 @@ def identify_languages(documents: DataFrame, models: LanguageModels, text_column
     texts without a letter are ``und``, rejected, with score 0. If nothing was learned, other texts are ``und``
     too, but not rejected. Texts are scored whole, and every row stays, repeated or not.
     """
+    if isinstance(models.models, ModelTable):
+        return _identify_by_joins(documents, models, text_column)
     predict = batch_function(documents.sparkSession, models.predict, _PREDICTION)
     return with_fields(documents, predict(text_of(text_column)), _PREDICTION)
 
 
+def _identify_by_joins(documents: DataFrame, models: LanguageModels, text_column: str) -> DataFrame:
+    table, text = models.models, text_of(text_column)
+    key = F.unhex(F.sha2(text, 256)).alias("key")
+    texts = documents.select(key, text.alias("text")).dropDuplicates(["key"])
+    scores = materialize(table.cross_entropies(texts, models.order), "text-entropies")
+    scored = documents.select(F.struct("*").alias("document"), key).join(scores, "key", "left")
+    work = partial(_decide_on_lists, table.languages, models.limits)
+    entropies = F.coalesce("entropies", F.array_repeat(F.lit(0.0), len(table.languages)))
+    prediction = batch_function(documents.sparkSession, work, _PREDICTION)(entropies, F.coalesce("length", F.lit(0)))
+    columns = {name.lower(): F.col("document")[name].alias(name) for name in documents.columns}
+    columns |= {name: prediction[name].alias(name) for name in StructType.fromDDL(_PREDICTION).names}
+    return scored.select(*columns.values())
+
+
+def _decide_on_lists(learned: list[str], limits: dict[str, float], entropies: pa.Array, lengths: pa.Array) -> pa.Array:
+    return _decide(learned, limits, entropies.flatten().to_numpy().reshape(-1, len(learned)), lengths.to_numpy())
+
+
+def _decide(learned: list[str], limits: dict[str, float], entropies: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    languages = [*learned, UNDETERMINED]
+    is_known = (lengths > 0) & bool(learned)
+    best, lowest, score = np.full(len(lengths), len(learned)), np.zeros(len(lengths)), np.zeros(len(lengths))
+    rejected = lengths == 0
+    if is_known.any():
+        entropies = entropies[is_known]
+        best[is_known], lowest[is_known] = entropies.argmin(axis=1), entropies.min(axis=1)
+        limit_of = np.array([limits.get(language, np.inf) for language in languages])
+        headroom = (limit_of[best] - lowest)[is_known]
+        posterior = 1 / np.exp2((lowest[is_known, None] - entropies) * lengths[is_known, None]).sum(axis=1)
+        score[is_known], rejected[is_known] = posterior * (1 + np.tanh(headroom)) / 2, headroom < 0
+    return struct_of(
+        lang_pred=pa.array(languages).take(best),
+        score=score,
+        cross_entropy=pa.array(lowest, mask=~is_known),
+        rejected=rejected,
+    )
+
+
 def _calibrate(scored: DataFrame, false_rejections: float, least_margin_bits: float) -> dict[str, float]:
     texts = scored.groupBy("lang", F.xxhash64("text")).agg(F.min("cross_entropy").alias("bits"))
     texts = materialize(texts.select("lang", "bits").dropna(), "calibration")
