@@ -7,6 +7,7 @@ from itertools import groupby, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, prose, table
@@ -56,6 +57,22 @@ def test_job_packs_every_token_with_little_padding(spark, sample_dir, sample_doc
     assert np.mean(sequence_lengths(pieces, 2048)) > 0.99 * 2048
 
 
+def test_job_digests_the_ids_that_reach_their_places(spark, tmp_path, monkeypatch):
+    # The loss of each piece's first id is made up for the test.
+    def lossy(*arguments, **options):
+        pieces = pack_documents(*arguments, **options)
+        return pieces.withColumn("token_ids", F.slice("token_ids", 2, jobs.SEQUENCE_LENGTH))
+
+    rows = [(1, prose(1)), (2, prose(2, 3_000)), (3, None)]
+    table(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(jobs, "pack_documents", lossy)
+    expected = [
+        (doc_id, start, length - 1, zlib.crc32(np.array(ids[1:], "<u4")), doc_tokens)
+        for doc_id, start, length, _, doc_tokens, ids in expected_pieces(rows, 2048)
+    ]
+    assert rows_of(jobs.sequence_packing(spark, str(tmp_path)).select(PIECE)) == expected
+
+
 def test_odd_rows_can_be_read_back_from_the_sequences(spark, vocabulary):
     pieces = pack_documents(table(spark, ODD_ROWS), vocabulary, 1_001, end_id=1)
     assert rows_of(pieces.select(*PIECE, "token_ids")) == expected_pieces(ODD_ROWS, 1_001)

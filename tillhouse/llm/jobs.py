@@ -7,7 +7,7 @@ from tillhouse.llm import bpe
 from tillhouse.llm.columns import in_fold, text_of
 from tillhouse.llm.exact_dedup import exact_duplicates
 from tillhouse.llm.language import LanguageModels, fit_language_models, identify_languages
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import digest_pieces, pack_documents
 from tillhouse.llm.quality import QualityModel, fit_quality_model, score_quality
 from tillhouse.llm.search import quantize, top_k_inner_products
 from tillhouse.llm.sharding import record_size, write_shuffled_shards
@@ -109,10 +109,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each tokenised document lies in the training sequences."""
+    """Where each piece of each tokenised document lies in the training sequences, and a digest of its ids there."""
     vocabulary = Vocabulary.load(PACKING_VOCABULARY, tokenizer_dir)
     documents = read_input(spark, data_dir, "documents")
-    return pack_documents(documents, vocabulary, SEQUENCE_LENGTH, END_ID, with_token_ids=False)
+    return digest_pieces(pack_documents(documents, vocabulary, SEQUENCE_LENGTH, END_ID))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

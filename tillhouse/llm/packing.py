@@ -98,6 +98,13 @@ def pack_documents(
     return placed.drop("piece").withColumnRenamed("id", id_column)
 
 
+def digest_pieces(pieces: DataFrame) -> DataFrame:
+    """Replace the ``token_ids`` of placed pieces by the ``length`` and ``ids_crc32`` of the ids that arrived there."""
+    checksum = batch_function(pieces.sparkSession, _checksums_of_lists, "long")
+    digests = {"length": F.size("token_ids").cast("long"), "ids_crc32": checksum("token_ids")}
+    return pieces.withColumns(digests).drop("token_ids")
+
+
 def place_pieces(pieces: DataFrame, sequence_length: int, order: list[str]) -> DataFrame:
     """Add ``sequence_id``, gapless from 0, and ``offset`` to rows whose ``length`` is 1 to ``sequence_length``.
 
@@ -157,12 +164,21 @@ def _cut_pieces(
 
     doc_tokens = np.repeat(np.diff(doc_bounds), np.diff(first_pieces))
     starts, lengths = bounds[:-1] - np.repeat(doc_bounds[:-1], np.diff(first_pieces)), np.diff(bounds)
-    checksums = np.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds.tolist())], np.int64)
+    checksums = _checksums(ids, bounds)
     tokens = {"token_ids": lists_of(ids, bounds)} if with_token_ids else {}
     pieces = struct_of(start=starts, length=lengths, ids_crc32=checksums, doc_tokens=doc_tokens, **tokens)
     return lists_of(pieces, first_pieces)
 
 
+def _checksums(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds.tolist())], np.int64)
+
+
+def _checksums_of_lists(token_ids: pa.Array) -> pa.Array:
+    bounds = token_ids.offsets.to_numpy()
+    return pa.array(_checksums(token_ids.flatten().to_numpy().astype("<i4", copy=False), bounds - bounds[0]))
+
+
 def _piece_bounds(doc_bounds: np.ndarray, head_lengths: np.ndarray) -> np.ndarray:
     """Where pieces begin and end in documents that lie end to end: after each full sequence, and after each head."""
     longest = len(head_lengths) - 1
