@@ -1,7 +1,9 @@
 """Building small input folders, and comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -102,6 +104,13 @@ def planned(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_readers(plans: Iterable[str], column: str) -> list[str]:
+    """For each file scan that reads a column, the join or exchange that its rows meet first."""
+    pattern = r"FileScan \S+ \S+|\w*(?:Join|Exchange)"
+    steps = [step for plan in plans for step in ["Result", *re.findall(pattern, plan)]]
+    return [above for above, step in pairwise(steps) if f"{column}#" in step]
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended with."""
     result.collect()

@@ -7,13 +7,15 @@ import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.small_shop import flawed_tables
-from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
+from tests.support import NO_BROADCASTS, assert_same_rows, frame, rows_of, run_sql, scan_readers, write_tables
 from tillhouse.definitions import sql_definition
 from tillhouse.incremental import current, jobs, merge
 from tillhouse.incremental.current import CurrentTable
 from tillhouse.incremental.facts import order_partitioning
-from tillhouse.incremental.merge import merge_latest, monthly_batches, unversioned
+from tillhouse.incremental.merge import insert_new, merge_latest, monthly_batches, unversioned
+from tillhouse.session import temporary_settings
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.storage import materialize
 from tillhouse.sources.tables import StoredTable
 
 
@@ -105,6 +107,24 @@ def test_a_later_run_brings_the_same_target_forward(spark, awkward_dir, tmp_path
     assert_same_rows(stored, run_sql(awkward_dir, sql_definition(name)))
 
 
+def test_an_overlapping_offer_is_cut_down_before_whole_rows_are_shuffled(spark, tmp_path, written_plans):
+    offered = materialize(spark.range(500).selectExpr("id", "nullif(id % 400, 7) AS key", "id AS payload"), "offered")
+    table = StoredTable(spark, tmp_path)
+    with temporary_settings(spark, NO_BROADCASTS):
+        for offer in (offered.where("id >= 450"), offered, offered):
+            insert_new(table, offer, "key")
+    assert set(scan_readers(written_plans, "payload")) == {"BroadcastHashJoin"}
+    firsts = sorted(key + 400 if 50 <= key < 100 else key for key in range(400) if key != 7)
+    assert rows_of(table.read()) == [(number, number % 400, number) for number in firsts]
+
+
+def test_loads_insert_the_same_facts_behind_an_overfull_filter(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.bloom.FILTER_WORDS", 2)
+    expected = run_sql(awkward_dir, sql_definition("fact_orders_incremental"))
+    with temporary_settings(spark, NO_BROADCASTS):
+        assert_same_rows(jobs.fact_orders_incremental(spark, awkward_dir), expected)
+
+
 def test_a_reload_may_empty_a_month_and_ignores_changes_to_others(spark, tmp_path):
     updates = [update(1, "o2", datetime(2018, 1, 9)), update(2, "o1", datetime(2018, 1, 9))]
     data_dir = write_tables(tmp_path, **flawed_tables(), order_updates=updates)

@@ -9,8 +9,8 @@ from itertools import accumulate, combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, in_order, rows_of
-from tillhouse.operators import joins
+from tests.support import NO_BROADCASTS, assert_same_rows, final_plan, in_order, rows_of
+from tillhouse.operators import bloom, joins
 from tillhouse.operators.calendars import fill_days
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import hot_values, left_join_repeated, skew_safe_join
@@ -52,6 +52,23 @@ def test_skew_safe_join_equals_the_plain_join(sides, how):
     assert_same_rows(skew_safe_join(left, right, "key", how), left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("words", [1, bloom.FILTER_WORDS], ids=["overfull", "roomy"])
+def test_joins_behind_a_bloom_filter_are_exact(spark, monkeypatch, words):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", words)
+    rows = spark.range(900).selectExpr("id", "nullif(id % 400, 7) AS key")
+    keys = spark.range(0, 300, 5).selectExpr("nullif(id, 10) AS key")
+    with temporary_settings(spark, NO_BROADCASTS):
+        for join, how in ((bloom.with_keys, "left_semi"), (bloom.without_keys, "left_anti")):
+            assert_same_rows(join(rows, keys, "key"), rows.join(keys, "key", how).select(rows.columns))
+
+
+def test_a_bloom_filter_stays_bounded_and_stops_most_other_keys(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 256)
+    known = bloom.bloom_filter(spark.range(1_000), "id")
+    assert known.count() <= 256
+    assert 1_000 <= bloom.maybe_in(spark.range(11_000), known, "id").count() < 1_200
+
+
 def test_skew_safe_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="bigint and int"):
         skew_safe_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")

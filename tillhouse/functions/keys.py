@@ -19,6 +19,16 @@ def composite_key(first: ColumnOrName, *others: ColumnOrName) -> Column:
     return F.md5(F.concat(*pieces))
 
 
+def key_bytes(key: ColumnOrName) -> Column:
+    """A surrogate or composite key as its 16 bytes, which are half as much to shuffle as its digits."""
+    return F.unhex(as_column(key))
+
+
+def key_digits(packed: ColumnOrName) -> Column:
+    """The key that ``key_bytes`` was given."""
+    return F.lower(F.hex(as_column(packed)))
+
+
 def whole_number_text(number: ColumnOrName) -> Column:
     """A double as text, without ``.0`` or an exponent if it is whole.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, month_of_key
+from tillhouse.functions.keys import key_bytes
 from tillhouse.functions.money import money_sum
 from tillhouse.incremental.current import CurrentTable
 from tillhouse.incremental.customers import address_history, addresses_at_purchase, upsert_customers
@@ -79,7 +80,7 @@ def fact_orders_incremental(
     loads = [offer.withColumn("load_no", F.lit(number)) for number, offer in enumerate(offers, 1)]
     table = StoredTable.under(spark, target, "loaded_facts", fact_partitioning())
     for load in _with_redelivery(loads):
-        insert_new(table, load, "order_item_key")
+        insert_new(table, load, key_bytes("order_item_key"))
     return table.read()
 
 

@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.dates import month_start
+from tillhouse.operators.bloom import bloom_filter, maybe_in, with_keys, without_keys
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.sources.keyed import BROADCAST_KEY_BYTES, KEY_OVERHEAD_BYTES
 from tillhouse.sources.storage import materialize, short_lived_scratch
@@ -14,6 +16,8 @@ from tillhouse.sources.tables import StoredTable
 # Of two updates of one key, the one that is greater in these columns wins.
 VERSION = ("changed_at", "update_id")
 
+_KEY = "_key"
+
 
 def unversioned(rows: DataFrame) -> DataFrame:
     """Rows with null version columns, which any update beats."""
@@ -71,13 +75,32 @@ def merge_latest(
     return changes["applied"]
 
 
-def insert_new(table: StoredTable, offered: DataFrame, key: str) -> None:
-    """Append one whole row for each non-null key that the table lacks. Stored rows are never changed."""
-    new = offered.where(F.col(key).isNotNull())
-    if table.exists():
-        new = _without(new, table.read().select(key), key)
-    others = F.struct(*(name for name in offered.columns if name != key))
-    table.append(new.groupBy(key).agg(F.min(others).alias("row")).select(key, "row.*").select(offered.columns))
+def insert_new(table: StoredTable, offered: DataFrame, key: ColumnOrName) -> None:
+    """Append one whole row for each non-null key that the table lacks. Stored rows are never changed.
+
+    What is new or repeated is found from the keys alone, so an offer that overlaps the table costs little more than
+    its keys and its new rows. ``offered`` is read several times and must give the same rows each time.
+    """
+    rows = offered.withColumn(_KEY, as_column(key)).where(F.col(_KEY).isNotNull())
+    with short_lived_scratch(table.spark):
+        if table.exists():
+            stored = table.read().select(as_column(key).cast(rows.schema[_KEY].dataType).alias(_KEY))
+            lacking = materialize(bloom_filter(_offers_per_key(rows, stored).where("NOT is_stored"), _KEY), "lacking")
+            rows, stored = maybe_in(rows, lacking, _KEY), maybe_in(stored, lacking, _KEY)
+        else:
+            stored = rows.limit(0)
+        clashes = materialize(_offers_per_key(rows, stored).where("offers + int(is_stored) > 1"), "clashes")
+        single = without_keys(rows, clashes.select(_KEY), _KEY).drop(_KEY)
+        repeated = with_keys(rows, clashes.where("NOT is_stored").select(_KEY), _KEY)
+        chosen = repeated.groupBy(_KEY).agg(F.min(F.struct(*offered.columns)).alias("row")).select("row.*")
+        table.append(single.union(chosen))
+
+
+def _offers_per_key(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each key of either side, with its number of ``offers`` and whether it ``is_stored``."""
+    keys = offered.selectExpr(_KEY, "false AS is_stored").union(stored.selectExpr(_KEY, "true"))
+    is_stored = F.col("is_stored")
+    return keys.groupBy(_KEY).agg(F.count_if(~is_stored).alias("offers"), F.bool_or(is_stored).alias("is_stored"))
 
 
 def _without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_attributes, date_key, date_of, month_key
-from tillhouse.functions.keys import composite_key, surrogate_key, whole_number_text
+from tillhouse.functions.keys import composite_key, key_bytes, key_digits, surrogate_key, whole_number_text
 from tillhouse.functions.money import money_sum
 from tillhouse.models.staging import Staging
 from tillhouse.operators.joins import join_for, lookup_key, skew_safe_join
@@ -84,10 +84,14 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
 def order_headers(orders: DataFrame, payments: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """What a fact row takes from its order, looked up once per order instead of once per item.
 
-    The date dimension is made from these same orders, so its key is computed and needs no join.
+    The date dimension is made from these same orders, so its key is computed and needs no join. The customer
+    dimension is as large as the orders, so only its ids are shuffled, and a match's key is computed as well.
     """
     dated = orders.select("order_id", "customer_id", "order_status", date_key("purchased_at").alias("date_key"))
-    keyed = lookup_key(dated.dropna(subset="order_id"), dim_customer, "customer_id", "customer_key").drop("customer_id")
+    known = dim_customer.withColumn("is_known", F.lit(True))
+    matched = lookup_key(dated.dropna(subset="order_id"), known, "customer_id", "is_known")
+    customer_key = F.when(F.col("is_known"), surrogate_key("customer_id"))
+    keyed = matched.withColumn("customer_key", customer_key).drop("customer_id", "is_known")
     return join_for(orders, "order_id")(keyed, payments_per_order(payments), "order_id", "left")
 
 
@@ -96,13 +100,14 @@ def item_facts(items: DataFrame, headers: DataFrame, dim_product: DataFrame) ->
     is_fractional = dict(items.dtypes)["order_item_id"] == NUMBER
     line_number = whole_number_text("order_item_id") if is_fractional else F.col("order_item_id")
     keyed = lookup_key(items, dim_product, "product_id", "product_key")
-    return skew_safe_join(keyed, headers, "order_id").select(
+    keyed = keyed.withColumn("product_key", key_bytes("product_key"))
+    return skew_safe_join(keyed, headers.withColumn("customer_key", key_bytes("customer_key")), "order_id").select(
         composite_key("order_id", line_number).alias("order_item_key"),
         "order_id",
         "order_item_id",
         "order_status",
-        "customer_key",
-        "product_key",
+        key_digits("customer_key").alias("customer_key"),
+        key_digits("product_key").alias("product_key"),
         "date_key",
         "price",
         "freight_value",
