@@ -7,12 +7,13 @@ import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.small_shop import flawed_tables
-from tests.support import NO_BROADCASTS, assert_same_rows, frame, rows_of, run_sql, scan_readers, write_tables
+from tests.support import NO_BROADCASTS, assert_same_rows, frame, planned, rows_of, run_sql, scan_readers, write_tables
 from tillhouse.definitions import sql_definition
 from tillhouse.incremental import current, jobs, merge
 from tillhouse.incremental.current import CurrentTable
-from tillhouse.incremental.facts import order_partitioning
+from tillhouse.incremental.facts import narrowed_to, order_partitioning
 from tillhouse.incremental.merge import insert_new, merge_latest, monthly_batches, unversioned
+from tillhouse.models.staging import Staging
 from tillhouse.session import temporary_settings
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.storage import materialize
@@ -86,6 +87,53 @@ def test_facts_are_the_same_if_every_merge_is_compacted(spark, awkward_dir, monk
     assert_same_rows(jobs.fact_orders_merge(spark, awkward_dir), expected)
 
 
+def test_narrowing_to_many_orders_shuffles_no_whole_table(spark, flawed_dir, written_plans):
+    staging = Staging.from_folder(spark, flawed_dir)
+    with temporary_settings(spark, NO_BROADCASTS):
+        needed = narrowed_to(staging, frame(spark, "order_updates", [update(2, "o2", datetime(2018, 5, 1))]))
+    for column in ("customer_city", "price", "payment_value", "product_category_name"):
+        assert scan_readers(written_plans, column) == ["BroadcastHashJoin"]
+    assert_same_rows(needed.order_items, staging.order_items.where("order_id = 'o2'"))
+
+
+def test_many_changes_leave_the_other_stored_rows_unshuffled(spark, flawed_dir, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(merge, "BROADCAST_KEY_BYTES", 0)
+    table = CurrentTable(spark, tmp_path, "order_id", order_partitioning())
+    table.create(read_input(spark, flawed_dir, "raw_orders"))
+    table.merge(frame(spark, "order_updates", [update(2, "o2", datetime(2018, 5, 1))]))
+    with temporary_settings(spark, NO_BROADCASTS):
+        reading, before = planned(table.read()), rows_of(table.read())
+        written_plans.clear()
+        table.compact()
+    (rewriting,) = (plan for plan in written_plans if "LeftAnti" in plan and "order_status" in plan)
+    for plan in (reading, rewriting):
+        *of_base, _ = scan_readers([plan], "order_status")
+        assert set(of_base) == {"BroadcastHashJoin"}
+    assert rows_of(table.read()) == before and len(before) == 5
+
+
+def test_a_full_log_rewrites_only_the_months_with_their_share_of_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(current, "COMPACTION_BYTES", 0)
+    january, march = datetime(2018, 1, 1), datetime(2018, 3, 1)
+    dates = {f"o{number}": march if number < 4 else january for number in range(50)}
+    orders = [{"order_id": name, "order_purchase_timestamp": day} for name, day in dates.items()]
+    table = CurrentTable(spark, tmp_path, "order_id", order_partitioning())
+    table.create(frame(spark, "raw_orders", orders))
+    before = files_by_month(tmp_path / "base")
+
+    numbers = {"o1": 1, "o2": 2, "o3": 3, "o4": 4}
+    batch = frame(spark, "order_updates", [update(number, name, dates[name]) for name, number in numbers.items()])
+    table.merge(batch)
+    after = files_by_month(tmp_path / "base")
+    assert {month for month in after if after[month] != before[month]} == {"201803"}
+    assert rows_of(table.changes.read().select("order_id")) == [("o4",)]
+
+    monkeypatch.undo()
+    for step in (lambda: None, lambda: table.merge(batch), table.compact):
+        step()
+        assert rows_of(table.read()[["order_id", "update_id"]]) == [(name, numbers.get(name)) for name in sorted(dates)]
+
+
 def test_an_update_without_rows_removes_the_old_ones(spark, flawed_dir, tmp_path):
     table = CurrentTable(spark, tmp_path, "order_id")
     table.create(read_input(spark, flawed_dir, "raw_orders"))

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.merge import VERSION, latest_per_key, merge_latest, unversioned
+from tillhouse.operators.bloom import with_keys, without_keys
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.rows import union_all
 from tillhouse.sources import storage
 from tillhouse.sources.tables import Partitioning, StoredTable
 
 # Changes are folded into the base once they have reached both this size and this share of it. A rewrite is
-# then paid for by the changes that caused it.
+# then paid for by the changes that caused it. For the same reason, a partition waits for its own share of changes.
 COMPACTION_BYTES = 64 * 2**20
 COMPACTION_SHARE = 0.2
 
-_MERGE, _IS_ROW = "merge_no", "is_row"
+_MERGE, _IS_ROW, _PARTITION = "merge_no", "is_row", "_partition"
 
 
 class CurrentTable:
@@ -59,7 +60,7 @@ class CurrentTable:
 
         pending = self._bytes_of(self.changes)
         if pending >= COMPACTION_BYTES and pending >= COMPACTION_SHARE * self._bytes_of(self.base):
-            self.compact()
+            self.compact(COMPACTION_SHARE)
 
     def read(self) -> DataFrame:
         """The current rows with their ``VERSION`` columns, which are null for rows that no update has touched."""
@@ -69,16 +70,38 @@ class CurrentTable:
         logged = self.changes.read()
         versions = union_all([logged, base.where(F.col(VERSION[-1]).isNotNull())])
         newer = self._latest(versions).where(F.col(_MERGE).isNotNull())
-        unchanged = skew_safe_join(base, newer.select(self.key), self.key, "left_anti")
+        unchanged = without_keys(base, newer.select(self.key), self.key)
         return union_all([unchanged, self._rows_of(logged, newer)]).select(base.columns)
 
-    def compact(self) -> None:
-        """Fold the log into the partitions of the base that it touches. Stopping halfway loses nothing."""
-        if self.changes.exists():
-            logged = self.changes.read()
-            latest = latest_per_key(logged, self.key, [*VERSION, _MERGE, _IS_ROW])
-            merge_latest(self.base, latest, self.key, to_rows=lambda winners: self._rows_of(logged, winners))
-            self.changes.replace(logged.limit(0))
+    def compact(self, least_share: float = 0.0) -> None:
+        """Fold the log into the partitions of the base that it touches. Stopping halfway loses nothing.
+
+        A partition with fewer changes than ``least_share`` of its rows is not rewritten, and their keys stay in the
+        log, unless that holds for most of its keys.
+        """
+        if not self.changes.exists():
+            return
+        logged, rank, entry = self.changes.read(), [*VERSION, _MERGE, _IS_ROW], [self.key, _MERGE]
+        entries = logged.select(self.key, *rank, self.base.partitioning.value.cast("int").alias(_PARTITION))
+        with storage.short_lived_scratch(self.spark):
+            latest = storage.materialize(latest_per_key(entries, self.key, rank), "latest")
+            waiting = self._scattered(latest, least_share) if least_share else latest.limit(0)
+            due = without_keys(latest, waiting.select(self.key), self.key)
+            merge_latest(self.base, due, self.key, VERSION, lambda winners: self._rows_of(logged, winners), _PARTITION)
+            # The count of files starts anew, so the one merge that stays of a key gets a number below all later ones.
+            kept = skew_safe_join(logged, waiting.select(entry), entry, "left_semi").withColumn(_MERGE, F.lit(0))
+            self.changes.replace(kept.select(logged.columns))
+
+    def _scattered(self, latest: DataFrame, least_share: float) -> DataFrame:
+        """The entries that leave or enter a partition with too few changes; none if most entries do."""
+        stored = self.base.scan().select(self.key, F.col(self.base.partition_column).alias(_PARTITION))
+        leaving = with_keys(stored, latest.select(self.key), self.key)
+        moves = storage.materialize(leaving.union(latest.select(stored.columns)), "moves")
+        n_rows, n_moves = (dict(rows.groupBy(_PARTITION).count().collect()) for rows in (stored, moves))
+        quiet = [partition for partition, count in n_moves.items() if count < least_share * n_rows.get(partition, 0)]
+        keys = moves.where(F.col(_PARTITION).isin(quiet)).select(self.key).distinct()
+        scattered = storage.materialize(with_keys(latest, keys, self.key), "scattered")
+        return scattered if 2 * scattered.count() <= latest.count() else latest.limit(0)
 
     def _bytes_of(self, table: StoredTable) -> int:
         return storage.folder_size(self.spark, table.path)[1]

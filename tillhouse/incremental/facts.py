@@ -13,6 +13,7 @@ from tillhouse.incremental.merge import VERSION, latest_per_key
 from tillhouse.models.marts import build_fact
 from tillhouse.models.sales import StagedSales, sales_totals
 from tillhouse.models.staging import Staging
+from tillhouse.operators.bloom import bloom_filter, maybe_in
 from tillhouse.operators.joins import join_for, skew_safe_join
 from tillhouse.operators.rows import union_all
 from tillhouse.schemas import RAW_SCHEMAS
@@ -36,7 +37,7 @@ def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def narrowed_to(staging: Staging, updates: DataFrame) -> Staging:
-    """Stored copies of just the raw rows that a feed's orders need, so that its batches scan no whole table."""
+    """Stored copies of little more than the raw rows of a feed's orders, so that its batches scan no whole table."""
     needed = _belonging_to(updates, staging)
     copies = run_concurrently(updates.sparkSession, lambda name: materialize(needed[name], name), needed)
     stored = dict(zip(needed, copies))
@@ -48,7 +49,10 @@ def merge_changed_orders(fact: CurrentTable, staging: Staging, updates: DataFram
     """Rebuild the fact rows of the orders in a batch of updates, from tables ``narrowed_to`` it or to its feed."""
 
     def rebuilt(orders: DataFrame) -> DataFrame:
-        return skew_safe_join(build_fact(staging.replacing(orders=orders)), orders[["order_id", *VERSION]], "order_id")
+        needed = _belonging_to(orders, staging)
+        products = _with_keys_of(staging.raw["products"], needed["order_items"], "product_id")
+        facts = build_fact(staging.replacing(orders=orders, products=products, **needed))
+        return skew_safe_join(facts, orders[["order_id", *VERSION]], "order_id")
 
     fact.merge(updates, rebuilt)
 
@@ -92,10 +96,12 @@ def restated_revenue(staging: Staging, updates: DataFrame) -> DataFrame:
 
 
 def _belonging_to(orders: DataFrame, staging: Staging) -> dict[str, DataFrame]:
-    """The raw customers, items and payments of some orders."""
+    """The raw customers, items and payments of some orders, and a few others, which the fact's own joins drop."""
     keys = {"customers": "customer_id", "order_items": "order_id", "order_payments": "order_id"}
     return {table: _with_keys_of(staging.raw[table], orders, key) for table, key in keys.items()}
 
 
 def _with_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return skew_safe_join(rows, wanted.select(key).distinct(), key, "left_semi")
+    """Ids are compared as text, as in the staging views."""
+    rows, wanted = (side.withColumn(key, F.col(key).cast("string")) for side in (rows, wanted))
+    return maybe_in(rows, bloom_filter(wanted.dropna(subset=key), key), key)

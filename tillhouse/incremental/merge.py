@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.dates import month_start
-from tillhouse.operators.bloom import bloom_filter, maybe_in, with_keys, without_keys
+from tillhouse.operators.bloom import bloom_filter, maybe_in, surely_not_in, with_keys, without_keys
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.sources.keyed import BROADCAST_KEY_BYTES, KEY_OVERHEAD_BYTES
 from tillhouse.sources.storage import materialize, short_lived_scratch
@@ -46,12 +46,13 @@ def merge_latest(
     key: str,
     version: Sequence[str] = VERSION,
     to_rows: Callable[[DataFrame], DataFrame] = lambda winners: winners,
+    partition: ColumnOrName | None = None,
 ) -> int:
     """Let the latest update of each key replace all its stored rows, unless those are as new or newer.
 
-    The table keeps the version columns, and the updates have what its partitioning needs. ``to_rows`` turns
-    winning updates into table rows, any number for each. Only partitions that lose or gain rows are
-    rewritten; of the others, just the key and version are read. Returns the number of updates applied.
+    The table keeps the version columns, and the updates have what its partitioning needs, or name their ``partition``.
+    ``to_rows`` turns winning updates into table rows, any number for each. Only partitions that lose or gain rows
+    are rewritten; of the others, just the key and version are read. Returns the number of updates applied.
     """
     seen = Observation()
     winners = _newer_than_stored(table, updates, key, version).observe(
@@ -59,7 +60,7 @@ def merge_latest(
         F.count("*").alias("applied"),
         F.sum(F.octet_length(F.col(key).cast("string")) + KEY_OVERHEAD_BYTES).alias("key_bytes"),
         F.array_distinct(F.flatten(F.collect_set(F.sort_array("_partitions")))).alias("left"),
-        F.collect_set(table.partitioning.value).alias("entered"),
+        F.collect_set(table.partitioning.value if partition is None else partition).alias("entered"),
     )
     with short_lived_scratch(table.spark):
         winners = materialize(winners.select(updates.columns), "winners")
@@ -71,7 +72,9 @@ def merge_latest(
             if changes["key_bytes"] <= BROADCAST_KEY_BYTES:
                 table.replace_partitions(new, touched, kept=_without(old, F.broadcast(keys), key))
             else:
-                table.replace_partitions(_without(old, keys, key).union(new), touched)
+                bloom = bloom_filter(keys, key)
+                spared = _without(maybe_in(old, bloom, key), keys, key)
+                table.replace_partitions(spared.union(new), touched, kept=surely_not_in(old, bloom, key))
     return changes["applied"]
 
 
@@ -109,7 +112,7 @@ def _without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 def _newer_than_stored(table: StoredTable, updates: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """The winning updates that the table does not hold yet, with the ``_partitions`` of their stored rows."""
-    affected = skew_safe_join(table.scan(), updates.select(key).distinct(), key, "left_semi")
+    affected = with_keys(table.scan(), updates.select(key).distinct(), key)
     # Going by a key's oldest row makes a rerun finish a merge that had replaced only some partitions.
     stored = affected.groupBy(key).agg(
         F.min(F.struct(*version)).alias("_stored_version"), F.collect_set(table.partition_column).alias("_partitions")
