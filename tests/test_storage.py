@@ -1,12 +1,13 @@
 """Stored tables, scratch space and database loads, above all when a write fails."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.support import NO_BROADCASTS, assert_same_rows, frame, rows_of
+from tests.support import NO_BROADCASTS, assert_same_rows, frame, planned, rows_of, scan_readers
 from tillhouse.errors import QualityError
 from tillhouse.plans.database_copy import validate_database
 from tillhouse.session import run_concurrently, temporary_settings
@@ -84,6 +85,19 @@ def test_a_keyed_table_gives_the_earlier_rows_of_any_number_of_keys(spark, tmp_p
         assert_same_rows(table.matching(wanted, before_batch=1), rows.join(wanted, "key", "left_semi"))
 
 
+def test_too_many_keys_for_one_broadcast_stay_on_the_executors(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(keyed, "BROADCAST_KEY_BYTES", 150_000)
+    rows = spark.range(9_000).selectExpr("string(id) AS key", "id")
+    table, wanted = keyed.KeyedTable(spark, tmp_path / "table", "key", rows.schema), rows.where("id % 3 = 0")
+    table.add(rows, 0)
+    with temporary_settings(spark, NO_BROADCASTS):
+        found = table.matching(wanted)
+        plans = [*written_plans, planned(found)]
+        assert_same_rows(found, wanted)
+    assert not any(re.search("BroadcastExchange.*string", plan) for plan in plans)
+    assert scan_readers(plans, "key_batch") == ["BroadcastHashJoin"]
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     return Database.embedded(spark)

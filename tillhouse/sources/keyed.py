@@ -1,11 +1,10 @@
 """Stored tables from which a batch fetches the rows of its own keys, without shuffling the table."""
 
-from itertools import accumulate, groupby
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.bloom import bloom_filter, maybe_in
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.session import small_frame
 from tillhouse.sources import storage
@@ -46,8 +45,8 @@ class KeyedTable:
     def matching(self, wanted: DataFrame, before_batch: int = 1) -> DataFrame:
         """The rows of earlier batches whose key occurs in ``wanted``.
 
-        Unless the table itself is tiny, the keys are measured and broadcast. Too many for one broadcast are taken
-        a range of buckets at a time.
+        Unless the table itself is tiny, the keys are measured and broadcast. Too many for one broadcast stay on
+        the executors: a Bloom filter of them cuts the table down, and only what passes it is shuffled.
         """
         nothing = small_frame(self._spark, [], self._schema)
         if not storage.exists(self._spark, self._path):
@@ -59,28 +58,18 @@ class KeyedTable:
             return stored.join(keys, self._key, "left_semi").select(self._schema.names)
 
         size = F.sum(F.octet_length(F.col(self._key).cast("string")) + KEY_OVERHEAD_BYTES)
-        ranges = _broadcastable_ranges(dict(keys.groupBy(_BUCKET).agg(size).collect()))
-        if len(ranges) <= 1:
-            return self._fetch(stored, keys, ranges[0]) if ranges else nothing
-
-        keys, found = storage.materialize(keys, "keys"), storage.scratch_path(self._spark, "matches")
-        for sizes in ranges:
-            self._fetch(stored, keys, sizes).write.parquet(found, "append")
-        return self._spark.read.schema(self._schema).parquet(found)
+        sizes = dict(keys.groupBy(_BUCKET).agg(size).collect())
+        return self._fetch(stored, wanted.select(self._key).dropna().distinct(), sizes) if sizes else nothing
 
     def _fetch(self, stored: DataFrame, keys: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        """The rows of some distinct keys, given the bytes of those keys by bucket."""
         in_range = F.col(_BUCKET).between(min(sizes), max(sizes))
         is_sparse = len(sizes) < (max(sizes) - min(sizes)) / 2
         stored = stored.where(f"{_BUCKET} IN ({', '.join(map(str, sizes))})" if is_sparse else in_range)
-        keys = keys.where(in_range).select(self._key)
         if sum(sizes.values()) <= BROADCAST_KEY_BYTES:
             keys = F.broadcast(keys)
+        else:
+            stored = maybe_in(stored, bloom_filter(keys, self._key), self._key)
+            # The planner goes by the size of compressed files, and might broadcast the keys after all.
+            keys = keys.hint("merge")
         return skew_safe_join(stored, keys, self._key, "left_semi").select(self._schema.names)
-
-
-def _broadcastable_ranges(sizes: dict[int, int]) -> list[dict[int, int]]:
-    """Cut the buckets, with the bytes of their keys, into runs of about half the broadcast limit."""
-    buckets = sorted(sizes)
-    so_far = dict(zip(buckets, accumulate(map(sizes.get, buckets))))
-    runs = groupby(buckets, lambda bucket: 2 * so_far[bucket] // BROADCAST_KEY_BYTES)
-    return [{bucket: sizes[bucket] for bucket in run} for _, run in runs]
